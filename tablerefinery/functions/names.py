@@ -22,6 +22,11 @@ def text_literal(text: str) -> str:
     return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matches_pattern(name: str, *patterns: str) -> Column:
     """Whether a file name fits one of the patterns. `*` stands for any text, and case matters."""
     choices = "|".join(".*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)

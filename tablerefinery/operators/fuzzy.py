@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 _SEGMENTS = 8
 
 
-def _signatures(rows: DataFrame, name: str, lengths: str) -> DataFrame:
-    """Hash what is left of a name when one segment is cut out, for each segment and assumed length."""
-    head = f"left({name}, int(_length * _segment DIV {_SEGMENTS}))"
-    tail = f"right({name}, int(_length - _length * (_segment + 1) DIV {_SEGMENTS}))"
+def _signatures(rows: DataFrame, name: str, lengths: str, middle: str) -> DataFrame:
+    """For each assumed length and segment: a hash of the text around it, and the `middle` left over."""
+    around = f"left({name}, _head), right({name}, _tail)"
     return (
         rows.selectExpr("*", f"explode({lengths}) AS _length")
         .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 1})) AS _segment")
-        .withColumn("_signature", F.expr(f"xxhash64(_length, _segment, {head}, {tail})"))
-        .drop("_length", "_segment")
+        .selectExpr(
+            "*",
+            f"int(_length * _segment DIV {_SEGMENTS}) AS _head",
+            f"int(_length - _length * (_segment + 1) DIV {_SEGMENTS}) AS _tail",
+        )
+        .where(f"_length >= 0 AND _head + _tail <= length({name})")
+        .selectExpr(
+            *rows.columns,
+            f"unhex(sha2(concat_ws(' ', _length, _segment, {around}), 256)) AS _signature",
+            f"substring({name}, _head + 1, length({name}) - _head - _tail) AS {middle}",
+        )
     )
 
 
@@ -27,15 +35,15 @@ def join_within_one_edit(
 
     A name is cut into eight segments. One edit can spoil only one of them, so two near names agree
     in everything around that segment, and an equi-join on those remainders finds every such pair.
-    The work per name is linear in its length, and only names that share seven eighths of their
-    text ever meet. Reduce both sides to distinct names first.
+    Only names that share seven eighths of their text ever meet, and only their remaining eighths
+    are compared. Reduce both sides to distinct names first.
     """
-    probes = _signatures(left, left_name, f"sequence(length({left_name}) - 1, length({left_name}) + 1)")
-    entries = _signatures(right, right_name, f"array(length({right_name}))")
+    probes = _signatures(left, left_name, f"sequence(length({left_name}) - 1, length({left_name}) + 1)", "_probe")
+    entries = _signatures(right, right_name, f"array(length({right_name}))", "_entry")
     return (
         probes.join(entries, [*on, "_signature"])
-        .drop("_signature")
-        .withColumn("distance", F.levenshtein(left_name, right_name, 1))
+        .withColumn("distance", F.expr("if(_probe = _entry, 0, levenshtein(_probe, _entry, 1))"))
         .where("distance >= 0")
+        .drop("_signature", "_probe", "_entry")
         .distinct()
     )

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their generated code, and the default cache of 100 classes keeps evicting it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

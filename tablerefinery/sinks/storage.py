@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tablerefinery.functions.names import literal_path, quoted
 
 
 @dataclass(frozen=True)
@@ -50,11 +53,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def read_parquet(self, schema: str) -> DataFrame:
-        """The Parquet files below a folder, or no rows if it does not exist yet."""
+    def read_parquet(self, schema: str | StructType) -> DataFrame:
+        """The Parquet files below a folder in the schema's column order; no rows if it does not exist."""
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.exists():
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.uri)
+            return self.spark.createDataFrame([], columns).limit(0)
+        return self.spark.read.schema(columns).parquet(literal_path(self.uri)).select(*map(quoted, columns.names))
 
     @contextmanager
     def temporary_child(self) -> Iterator["Location"]:

@@ -68,9 +68,9 @@ class Warehouse:
 
     def snapshot(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the unpartitioned `<root>/database/name.parquet`, bypassing the catalog."""
-        path = f"{self.location(table).uri}.parquet"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        location = self.location(f"{table}.parquet")
+        rows.write.mode("overwrite").parquet(location.uri)
+        return location.read_parquet(rows.schema)
 
     def _claim(self, table: str) -> bool:
         """Make a table's catalog name available, and tell whether it already points here.

@@ -1,9 +1,9 @@
 """The raw tables of the literacy warehouse, each `<data_dir>/<name>.parquet`, a file or a folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tablerefinery.functions.names import literal_path
+
 TARGET_YEARS = range(2024, 2031)
 TARGETS = tuple(f"meta_final_{year}" for year in TARGET_YEARS)
 # The literacy rate, the yearly targets and the share of pupils assessed, all in percent.
@@ -47,12 +47,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema, which also saves the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A raw table as a stream of the Parquet files that arrive in it."""
-    # A file stream refuses a single file as its path but accepts it as the match of a pattern.
-    literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(literal_dir, "{" + name + "}"))
+    # A file stream refuses a single file as its path but accepts it as the match of a pattern.
+    return reader.parquet(table_path(literal_path(str(data_dir)), "{" + name + "}"))

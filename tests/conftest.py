@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Thousands of tiny queries spend their time being planned and compiled, not run.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -60,3 +63,9 @@ def empty_dir(spark, tmp_path_factory):
 def data_dir(request):
     """Each of the three data sets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def filled_dir(request):
+    """Each of the data sets that have rows."""
+    return request.getfixturevalue(f"{request.param}_dir")

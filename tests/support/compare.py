@@ -1,7 +1,9 @@
 """Compare results as bags of rows, allowing for rounding in doubles."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import pyarrow as pa
@@ -38,3 +40,9 @@ def assert_same_columns(actual: DataFrame, expected: pa.Table) -> None:
         return [(field.name, str(field.type).split("[")[0]) for field in schema]
 
     assert layout(to_arrow_schema(actual.schema)) == layout(expected.schema)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()

@@ -1,14 +1,17 @@
 """Write and read raw tables without going through the code under test."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.tables import SCHEMAS, table_path
 
 
@@ -20,6 +23,12 @@ def _as_arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of local rows. Going through Arrow spares every later action a Python worker."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every raw table as one file; those not given are empty, and absent fields are null."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -39,6 +48,20 @@ def raw_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def read_snapshot(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.spark.read.parquet(f"{warehouse.location(table).uri}.parquet")
+
+
+def local_folder(warehouse: Warehouse, table: str) -> Path:
+    return Path(warehouse.location(table).qualified().removeprefix("file:"))
+
+
+def stored_files(warehouse: Warehouse, table: str) -> set[str]:
+    """The data files of a table, relative to its folder. Every write gives files new names."""
+    folder = local_folder(warehouse, table)
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables."""
     with duckdb.connect() as connection:
