@@ -11,31 +11,34 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive, which keeps matching linear on long remarks.
 _NUMBER = r"r'(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z'"
 _SHORT_INTEGER = r"r'\A\s*+[+-]?+\d{1,18}+\s*+\z'"
+_ZERO = r"r'\A[\s+-]*+[0.]++(?!\d)'"
+_UP_TO_19_SIGNIFICANT_DIGITS = r"r'\A[\s+-]*+[0.]*+(?:\d\.?+){1,19}+[0.]*+(?!\d)'"
 
 
 def _number_sql(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {_NUMBER} THEN CAST({text} AS DOUBLE) END"
 
 
-def _significant_digits_sql(text: str) -> str:
-    return rf"btrim(regexp_replace({text}, r'[eE].*|[\s.+-]', ''), '0')"
+def _whole_value_sql(number: str) -> str:
+    """The text of a number, such as `2023.0` or `2.023e3`, as a BIGINT; null unless it is exactly one.
 
+    A double would lose digits above 2^53. But a 64-bit integer other than zero is at least 1 in
+    size and has at most 19 significant digits, and any such number fits this decimal exactly.
 
-def _integer_sql(text: str, otherwise: str = "NULL") -> str:
-    """An exact BIGINT, null for text that is no number, and `otherwise` for all other numbers.
-
-    Forms such as `2023.0` go through a decimal, as a double would lose digits above 2^53. The
-    number is whole exactly if dropping its fraction leaves its significant digits unchanged.
+    Keep this short: it is inlined for every integer column, and the JVM stops compiling a
+    generated method once that grows past 8000 bytes.
     """
-    nearest = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)"
-    digits = _significant_digits_sql(text)
+    decimal = f"string(try_cast({number} AS DECIMAL(38, 19)))"
+    return f"""CASE
+        WHEN {number} RLIKE {_ZERO} THEN 0L
+        WHEN {number} RLIKE {_UP_TO_19_SIGNIFICANT_DIGITS} AND abs(double({number})) >= 1
+        THEN try_cast(replace({decimal}, '.{"0" * 19}') AS BIGINT) END"""
+
+
+def _by_form_sql(text: str, plain_integer: str, other_number: str) -> str:
     return f"""CASE
-        WHEN {text} RLIKE {_SHORT_INTEGER} THEN CAST({text} AS BIGINT)
-        WHEN {text} IS NULL OR {text} NOT RLIKE {_NUMBER} THEN NULL
-        WHEN {digits} = '' THEN 0
-        WHEN abs(CAST({text} AS DOUBLE)) BETWEEN 1 AND 1e19
-            AND {digits} = {_significant_digits_sql(f"CAST({nearest} AS STRING)")} THEN {nearest}
-        ELSE {otherwise} END"""
+        WHEN {text} RLIKE {_SHORT_INTEGER} THEN {plain_integer}
+        WHEN {text} RLIKE {_NUMBER} THEN {other_number} END"""
 
 
 def is_number(text: str) -> Column:
@@ -65,14 +68,16 @@ def to_finite_number(text: str) -> Column:
 
 def to_integer(text: str) -> Column:
     """Text as an exact 64-bit integer, or null if it is anything else."""
-    return F.expr(_integer_sql(text))
+    return F.expr(_by_form_sql(text, f"bigint({text})", _whole_value_sql(text)))
 
 
 def to_integer_or_fail(text: str) -> Column:
     """Like `to_integer`, but a fractional, infinite or oversized number fails the job."""
-    return F.expr(_integer_sql(text, f"raise_error(concat('Not a 64-bit integer: ', {text}))"))
+    failure = f"raise_error(concat('Not a 64-bit integer: ', {text}))"
+    return F.expr(_by_form_sql(text, f"bigint({text})", f"coalesce({_whole_value_sql(text)}, {failure})"))
 
 
 def is_bad_integer(text: str) -> Column:
     """Whether `to_integer_or_fail` would fail on this text; never null."""
-    return F.expr(f"({_integer_sql(text)}) IS NULL AND ({text} RLIKE {_NUMBER}) IS TRUE")
+    not_whole = f"{_whole_value_sql(text)} IS NULL"
+    return F.expr(f"{_by_form_sql(text, 'false', not_whole)} IS TRUE")

@@ -5,19 +5,37 @@ Null keys match each other in all of them, as they do in a `groupBy`.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerefinery.functions.names import quoted
-from tablerefinery.session import checkpoint
+from tablerefinery.functions.names import quoted, quoted_list
+from tablerefinery.session import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint
 
-BROADCAST_BYTES = 16 * 1024 * 1024
-ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 100_000
+MAX_HOT_KEYS = 100_000
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, as `_key_hash` and `_key_rows`; see `is_hot`.
+
+    The list has at most MAX_HOT_KEYS rows of 16 bytes and is therefore safe to broadcast. A key
+    that it has no room for holds too small a share of the table to unbalance anything.
+    """
+    return (
+        rows.groupBy(F.expr(f"xxhash64({quoted_list(key)}) AS _key_hash"))
+        .agg(F.expr("count(*) AS _key_rows"))
+        .where(f"_key_rows > {HOT_KEY_ROWS.read(rows.sparkSession)}")
+        .orderBy(F.desc("_key_rows"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
+def is_hot(key: Sequence[str]) -> Column:
+    """The condition that joins rows to `hot_keys`."""
+    return F.expr(f"xxhash64({quoted_list(key)}) = _key_hash")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that returns the key columns once, from the left side."""
     twins = {column: f"_right_{column}" for column in key}
@@ -25,36 +43,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals the rows of each hot key out over several tasks.
 
     Only the lookup rows of hot keys are repeated. Adaptive execution cannot do this when the
-    lookup is itself an aggregate on the key, which is the usual case here. The broadcast list of
-    hot keys has at most MAX_SALTED_KEYS fixed-width rows; a key that misses the list holds too
-    small a share of the table to matter and joins unsalted. The salt is a hash of the row, so a
-    retried task deals its rows the same way.
+    lookup is itself an aggregate on the key, which is the usual case here. The salt is a hash of
+    the row, so a retried task deals its rows the same way.
     """
-    key_hash = F.xxhash64(*map(quoted, key))
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot = F.broadcast(hot_keys(rows, key))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several salts per task, because salts fall on tasks at random.
+    salts = f"int(4 * least(ceil(_key_rows / {HOT_KEY_ROWS.read(rows.sparkSession)}), {tasks}))"
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot_keys, key_hash == F.col("_key_hash"), "left")
-        return marked.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
+        marked = side.join(hot, is_hot(key), "left").withColumn("_salts", F.expr(f"nvl2(_key_rows, {salts}, 1)"))
+        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
 
-    dealt = salted(rows, "pmod(hash(*), coalesce(_salts, 1))")
-    repeated = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    dealt = salted(rows, f"pmod(hash({quoted_list(rows.columns)}), _salts)")
+    repeated = salted(lookup, "explode(sequence(0, _salts - 1))")
     return null_safe_join(dealt, repeated, [*key, "_salt"], how).drop("_salt")
 
 
@@ -64,8 +70,14 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how:
 
 def choose_join(lookup: DataFrame) -> Join:
     """Measure a lookup table and return the join that suits it: broadcast if small, else salted."""
-    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return _broadcast_join if size <= BROADCAST_BYTES else salted_join
+    widths = [
+        f"coalesce(octet_length(string({quoted(name)})), 0)"
+        for name, sql_type in lookup.dtypes
+        if sql_type.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    row_bytes = " + ".join([f"{8 * (len(lookup.columns) + 1)}L", *widths])
+    (size,) = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return _broadcast_join if size <= BROADCAST_BYTES.read(lookup.sparkSession) else salted_join
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,10 +1,10 @@
 """Exact running totals, ranks and neighbours within groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are first cut into slices of about
-equal size along their sort order, so a large group spreads over many slices. Windows then run
-inside each slice and are corrected by what the group holds in the other slices. Only the first
-and last group of a slice can continue elsewhere, so the corrections have at most two rows per
-shuffle partition and are safe to broadcast.
+A plain window sends a whole group to one task. Here the groups that are too large for that are
+first cut into slices of about equal size along their sort order. Windows then run inside each
+slice and are corrected by what the group holds in its other slices. Every border between slices
+cuts at most one group, so the corrections have at most two rows per shuffle partition and are
+safe to broadcast.
 """
 
 from collections.abc import Sequence
@@ -12,31 +12,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablerefinery.functions.names import quoted_list
-from tablerefinery.operators.joins import null_safe_join
+from tablerefinery.operators.joins import hot_keys, is_hot, null_safe_join
 from tablerefinery.session import checkpoint
 
 SLICE = "_slice"
 
 
 def slice_in_order(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the slices of `rows`. `order` must tell the rows of one group apart.
+    """Number the slices of the large groups; the others get null. `order` must be unique in a group.
 
-    Slice borders come from a random sample, so the result is checkpointed: every later reader,
-    and every retried task, must see the same borders.
+    Slice borders come from a random sample, so the slices are checkpointed: every later reader,
+    and every retried task, must see the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id()))
-
-
-def _border_groups(sliced: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate the first and the last group of every slice."""
-    group = f"struct({quoted_list(groups)})"
-    borders = sliced.groupBy(SLICE).agg(F.expr(f"min({group}) AS _first"), F.expr(f"max({group}) AS _last"))
+    rows = checkpoint(rows)
+    large = checkpoint(hot_keys(rows, groups))
+    unsliced = rows.withColumn(SLICE, F.expr("int(NULL)"))
+    if large.isEmpty():
+        return unsliced
+    ranges = rows.join(F.broadcast(large), is_hot(groups), "left_semi").repartitionByRange(*groups, *order)
+    sliced = checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
+    return unsliced.join(F.broadcast(large), is_hot(groups), "left_anti").unionByName(sliced)
+
+
+def _cut_groups(sliced: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate each slice of the groups that have more than one."""
     return (
-        sliced.join(F.broadcast(borders), SLICE)
-        .where(f"{group} = _first OR {group} = _last")
+        sliced.where(f"{SLICE} IS NOT NULL")
         .groupBy(*groups, SLICE)
         .agg(*aggregates)
+        .withColumn("_slices", F.count("*").over(Window.partitionBy(*groups)))
+        .where("_slices > 1")
     )
 
 
@@ -51,7 +56,7 @@ def with_running_total(
     """Add the sum of `weight`, a non-null SQL expression, up to each row and over its whole group."""
     across = Window.partitionBy(*groups)
     earlier = across.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    corrections = _border_groups(sliced, groups, F.expr(f"sum({weight}) AS _part")).select(
+    corrections = _cut_groups(sliced, groups, F.expr(f"sum({weight}) AS _part")).select(
         *groups,
         SLICE,
         F.sum("_part").over(earlier).alias("_earlier"),
@@ -75,7 +80,7 @@ def with_neighbours(
     values, position = F.struct(*columns), F.struct(*order)
     across = Window.partitionBy(*groups).orderBy(SLICE)
     ends = F.min_by(values, position).alias("_head"), F.max_by(values, position).alias("_tail")
-    corrections = _border_groups(sliced, groups, *ends).select(
+    corrections = _cut_groups(sliced, groups, *ends).select(
         *groups,
         SLICE,
         F.lag("_tail").over(across).alias("_before"),
@@ -98,14 +103,13 @@ def cumulate(rows: DataFrame, groups: Sequence[str], order: Sequence[str], weigh
     return with_running_total(slice_in_order(rows, groups, order), groups, order, weight).drop(SLICE)
 
 
-def with_standing(rows: DataFrame, groups: Sequence[str], value: str, identity: Sequence[str]) -> DataFrame:
-    """Add how many rows of the group have a lower value (`below`), the same (`tied`) and any (`peers`).
+def standings(rows: DataFrame, groups: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """Per group and distinct value: how many rows have it (`tied`), a lower one (`below`) or any (`peers`).
 
-    Every kind of rank follows from the three. `identity` tells the rows of a group apart, which
-    lets even a huge tie spread over several slices.
+    Every kind of rank follows from the three. Counting comes before ordering, so even a huge tie
+    is a single row. Further `aggregates` are taken over the rows of each tie.
     """
-    order = [value, *identity]
-    sliced = slice_in_order(rows, groups, order)
-    in_group = with_running_total(sliced, groups, order, "1", "_in_group", "peers")
-    in_tie = with_running_total(in_group, [*groups, value], identity, "1", "_in_tie", "tied")
-    return in_tie.withColumn("below", F.expr("_in_group - _in_tie")).drop(SLICE, "_in_group", "_in_tie")
+    ties = rows.groupBy(*groups, value).agg(F.expr("count(*) AS tied"), *aggregates)
+    return cumulate(ties, groups, [value], "tied").selectExpr(
+        "* EXCEPT (running, total)", "running - tied AS below", "total AS peers"
+    )

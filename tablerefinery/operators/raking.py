@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerefinery.operators.joins import choose_join
-from tablerefinery.session import checkpoint
+from tablerefinery.session import cached, checkpoint
 
 _SWEEPS_PER_CHECKPOINT = 4
 
@@ -14,25 +14,26 @@ _SWEEPS_PER_CHECKPOINT = 4
 def rake(
     cells: DataFrame, fine: Sequence[str], coarse: Sequence[str], weight: str, target: str, sweeps: int
 ) -> DataFrame:
-    """Add the `factor` that scales each cell's `weight` after a fixed number of sweeps.
+    """Add the `factor` that scales each cell's `weight` after one or more sweeps.
 
     A sweep scales every `fine` group, then every `coarse` group, to its sum of `target`. A cell's
     factor is thus the product of one number per fine group and one per coarse group, and the fine
-    numbers follow from the coarse ones. Only the coarse numbers pass from sweep to sweep; the
-    cells are written once. Fine groups should have few cells, while coarse ones may have any number.
+    numbers follow from the coarse ones. So only the coarse numbers pass from sweep to sweep, while
+    the cells are partitioned by fine group once and stay where they are. Fine groups should have
+    few cells; coarse ones may have any number.
     """
-    cells = checkpoint(cells)
     fine_group = Window.partitionBy(*fine)
     fine_factor = F.sum(target).over(fine_group) / F.expr(f"sum(_coarse * {weight})").over(fine_group)
     coarse_factor = F.expr(f"sum({target}) / sum(_fine * {weight}) AS _coarse")
-    join = choose_join(cells.select(*coarse).distinct().withColumn("_coarse", F.lit(1.0)))
-
-    fitted = cells.withColumn("_coarse", F.lit(1.0)).withColumn("_fine", fine_factor)
-    for sweep in range(1, sweeps):
-        factors = fitted.groupBy(*coarse).agg(coarse_factor)
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            factors = checkpoint(factors)
-        fitted = join(cells, factors, coarse, "inner").withColumn("_fine", fine_factor)
-    fitted = checkpoint(fitted.drop("_coarse"))
-    finished = join(fitted, fitted.groupBy(*coarse).agg(coarse_factor), coarse, "inner")
-    return finished.selectExpr(*cells.columns, "_fine * _coarse AS factor")
+
+    cells = checkpoint(cells)
+    factors = cells.select(*coarse).distinct().withColumn("_coarse", F.lit(1.0))
+    join = choose_join(factors)
+    with cached(cells.repartition(max(cells.rdd.getNumPartitions(), 1), *fine).sortWithinPartitions(*fine)) as placed:
+        for sweep in range(1, sweeps + 1):
+            if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+                factors = checkpoint(factors)
+            fitted = join(placed, factors, coarse, "inner").withColumn("_fine", fine_factor).drop("_coarse")
+            factors = fitted.groupBy(*coarse).agg(coarse_factor)
+        finished = join(fitted, factors, coarse, "inner")
+        return checkpoint(finished.selectExpr(*cells.columns, "_fine * _coarse AS factor"))

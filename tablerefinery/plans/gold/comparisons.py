@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerefinery.operators.ordered import cumulate, with_standing
+from tablerefinery.operators.correlation import correlations
+from tablerefinery.operators.joins import lookup_join
+from tablerefinery.operators.ordered import standings
 from tablerefinery.plans.gold.features import CONTEXT_FACTORS, municipal_features, year_before
 from tablerefinery.plans.silver.context import NETWORK_KEY, socio_by_network
 from tablerefinery.plans.silver.results import rated_results
 from tablerefinery.plans.specs import MUNICIPAL
+from tablerefinery.session import checkpoint
 
 
 def state_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +18,13 @@ def state_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The highest rate has rank 1, and ties share a rank.
     """
-    columns = (*MUNICIPAL.key, "co_uf", "rate")
-    results = rated_results(spark, data_dir).where("co_uf IS NOT NULL").select(*columns)
-    ranked = with_standing(results, ["ano", "co_uf", "no_tp_rede"], "rate", ["co_municipio"]).selectExpr(
-        *columns, "peers", "peers - below - tied + 1 AS state_rank"
+    peer_group = ["ano", "co_uf", "no_tp_rede"]
+    rated = rated_results(spark, data_dir).where("co_uf IS NOT NULL")
+    results = checkpoint(rated.select(*MUNICIPAL.key, "co_uf", "rate"))
+    ranks = standings(results, peer_group, "rate").selectExpr(
+        *peer_group, "rate", "peers", "peers - below - tied + 1 AS state_rank"
     )
-    return ranked.withColumns(
+    return lookup_join(results, ranks, [*peer_group, "rate"]).withColumns(
         {
             "rate_change": F.col("rate") - year_before("rate"),
             "rank_gain": year_before("state_rank") - F.col("state_rank"),
@@ -31,51 +35,30 @@ def state_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def socio_quintile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare literacy rates across each year's national fifths of socio-economic level.
 
-    Equal levels share a fifth, so the fifths are cut on one row per level instead of per result.
+    Equal levels share a fifth, so the fifths can differ in size and some may not occur.
     """
-    levels = (
+    results = (
         rated_results(spark, data_dir)
         .join(socio_by_network(spark, data_dir).where("socio_level IS NOT NULL"), list(NETWORK_KEY))
-        .groupBy("ano", F.expr("round(socio_level, 6) AS level"))
-        .agg(F.expr("count(*) AS results"), F.expr("sum(rate) AS rate_sum"))
+        .selectExpr("ano", "rate", "round(socio_level, 6) AS level")
     )
     quintiles = (
-        cumulate(levels, ["ano"], ["level"], "results")
-        .groupBy("ano", F.expr("int(1 + 5 * (running - results) DIV total) AS quintile"))
+        standings(results, ["ano"], "level", F.expr("sum(rate) AS rate_sum"))
+        .groupBy("ano", F.expr("int(1 + 5 * below DIV peers) AS quintile"))
         .agg(
-            F.expr("sum(results) AS results"),
+            F.expr("sum(tied) AS results"),
             F.expr("min(level) AS min_level"),
             F.expr("max(level) AS max_level"),
-            F.expr("sum(rate_sum) / sum(results) AS mean_rate"),
+            F.expr("sum(rate_sum) / sum(tied) AS mean_rate"),
         )
     )
     top_rate = F.max_by("mean_rate", "quintile").over(Window.partitionBy("ano"))
     return quintiles.withColumn("gap_to_top", top_rate - F.col("mean_rate"))
 
 
-def _correlation_sql(x: str, y: str) -> str:
-    """Pearson's correlation, null where `corr` would divide by zero or by rounding noise."""
-    varying = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return f"CASE WHEN {varying} THEN try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})) END"
-
-
 def context_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per year how strongly each context factor goes with the literacy rate, linearly and by rank."""
-    group = ["ano", "factor", "known"]
-    pairs = (
-        municipal_features(spark, data_dir)
-        .unpivot([*MUNICIPAL.key, "rate"], list(CONTEXT_FACTORS), "factor", "value")
-        .withColumns({"value": F.round("value", 6), "known": F.expr("value IS NOT NULL")})
-    )
-    for side in ("value", "rate"):
-        pairs = with_standing(pairs, group, side, NETWORK_KEY).selectExpr(
-            *pairs.columns, f"below + (tied + 1) / 2 AS {side}_rank"
-        )
-    correlations = pairs.groupBy(*group).agg(
-        F.expr("count(value) AS pairs"),
-        F.expr(f"{_correlation_sql('value', 'rate')} AS pearson"),
-        F.expr(f"{_correlation_sql('value_rank', 'rate_rank')} AS spearman"),
-    )
-    # The rows without a value have no pairs and no correlations; they only keep their factor listed.
-    figures = (F.max(figure).alias(figure) for figure in ("pairs", "pearson", "spearman"))
-    return correlations.groupBy("ano", "factor").agg(*figures)
+    factors = (f"round({factor}, 6) AS {factor}" for factor in CONTEXT_FACTORS)
+    rows = checkpoint(municipal_features(spark, data_dir).selectExpr("ano", "rate", *factors))
+    pairs = rows.unpivot(["ano", "rate"], list(CONTEXT_FACTORS), "factor", "value")
+    return correlations(pairs, ["ano", "factor"], "value", "rate")

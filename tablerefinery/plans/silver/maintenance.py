@@ -166,7 +166,7 @@ def result_revision_history(spark: SparkSession, data_dir: str, warehouse: Wareh
     linked = with_neighbours(slice_in_order(landings, key, order), key, order, ["rate", "landed_at"])
     starts_version = "int(previous IS NULL OR previous.rate IS DISTINCT FROM rate)"
     versions = (
-        with_running_total(checkpoint(linked), key, order, starts_version)
+        with_running_total(linked, key, order, starts_version)
         .groupBy(*key, F.expr("int(running) AS version_no"))
         .agg(
             F.expr("min(rate) AS rate"),

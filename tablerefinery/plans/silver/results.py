@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerefinery.functions.numbers import is_bad_integer
+from tablerefinery.functions.numbers import is_bad_integer, to_integer
+from tablerefinery.functions.text import stripped_or_null
 from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.quality import count_copies, lacking_cells, with_complete_key
 from tablerefinery.operators.summary import preview, sort_by_key, with_totals
@@ -99,24 +100,23 @@ def silver_quarantine_build(spark: SparkSession, data_dir: str, warehouse: Wareh
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = read_table(spark, data_dir, "municipal_results")
-    bad_integer = is_bad_integer("raw.ano") | is_bad_integer("raw.co_uf")
-    lacking = lacking_cells(MUNICIPAL.key)
-    fault = (
-        F.when(bad_integer, "bad_integer")
-        .when(lacking == len(MUNICIPAL.key), "no_key")
-        .when(lacking > 0, "incomplete_key")
-    )
-    judged = MUNICIPAL.typed(raw.withColumn("raw", F.struct("*")), strict=False).withColumn("fault", fault)
-
-    columns = (*MUNICIPAL.columns, "sg_uf", "no_municipio", "extras", *SHEET_ORDER, "_source_file")
-    accepted = MUNICIPAL.stamped(first_per_key(judged.where("fault IS NULL")).select(*columns), utc_now())
+    # A bad year is typed as null and so already fails the test for a complete key.
+    sound = with_complete_key(MUNICIPAL.typed(raw.where(~is_bad_integer("co_uf")), strict=False), MUNICIPAL.key)
+    columns = (*MUNICIPAL.columns, "sg_uf", "no_municipio", *SHEET_ORDER, "_source_file")
+    accepted = MUNICIPAL.stamped(first_per_key(sound).select(*columns), utc_now())
     published = warehouse.replace(MUNICIPAL.table, accepted, MUNICIPAL.partition_by)
 
-    # Whatever was not published is rejected. Matching by position keeps hot keys out of the join.
-    distinct_rows = keep_first(judged.select("raw.*", "fault"), SHEET_ORDER, SHEET_ORDER)
-    rejected = distinct_rows.join(published, list(SHEET_ORDER), "left_anti").selectExpr(
-        "* EXCEPT (fault)", "coalesce(fault, 'duplicate_key') AS reason"
+    key_cells = F.array(to_integer("ano").cast("string"), *map(stripped_or_null, MUNICIPAL.texts))
+    filled = F.size(F.array_compact(key_cells))
+    reason = (
+        F.when(is_bad_integer("ano") | is_bad_integer("co_uf"), "bad_integer")
+        .when(filled == 0, "no_key")
+        .when(filled < len(MUNICIPAL.key), "incomplete_key")
+        .otherwise("duplicate_key")
     )
+    # Whatever was not published is rejected. Matching by position keeps hot keys out of the join.
+    distinct_rows = keep_first(raw, SHEET_ORDER, SHEET_ORDER)
+    rejected = distinct_rows.join(published, list(SHEET_ORDER), "left_anti").withColumn("reason", reason)
     return warehouse.replace(QUARANTINE_TABLE, rejected).selectExpr(
         *SHEET_ORDER, "source_file", "reason", *(f"{column} AS raw_{column}" for column in MUNICIPAL.key)
     )

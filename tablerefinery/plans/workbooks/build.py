@@ -37,7 +37,7 @@ def build_silver(
     unreadable workbook, unless `skip_faulty` asks for it to be reported and left out.
     """
     sheet_rows = decode_family(bronze, family, warehouse if skip_faulty else None)
-    return publish_silver(unite_family(sheet_rows, family), family.spec, warehouse, mode, run_at=run_at)
+    return publish_silver(checkpoint(unite_family(sheet_rows, family)), family.spec, warehouse, mode, run_at=run_at)
 
 
 def log_year_summary(table: DataFrame) -> None:

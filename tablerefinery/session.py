@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,23 @@ SESSION_DEFAULTS = {
 }
 
 
+class Setting(NamedTuple):
+    """A whole number that the session's configuration may override."""
+
+    key: str
+    default: int
+
+    def read(self, spark: SparkSession) -> int:
+        """The value in force."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A key with more rows than this is salted in joins and sliced in windows.
+HOT_KEY_ROWS = Setting("spark.tablerefinery.hotKeyRows", 25_000)
+# A lookup table is broadcast only if it is measured to be no larger than this.
+BROADCAST_BYTES = Setting("spark.tablerefinery.broadcastBytes", 16 * 1024 * 1024)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit, which supplies it."""
     builder = SparkSession.builder.appName("tablerefinery").config(map=SESSION_DEFAULTS | (settings or {}))
@@ -52,3 +72,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the work folder, where they outlive any executor."""
     work_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during a loop. A lost partition is recomputed from its lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

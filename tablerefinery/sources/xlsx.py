@@ -4,6 +4,8 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache, reduce
+from string import ascii_uppercase, digits
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
@@ -48,11 +50,8 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(number) for number, style in cell_styles if style.get("numFmtId") in formats}
 
 
-def _column_no(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+def _column_no(letters: str) -> int:
+    return reduce(lambda number, letter: 26 * number + ascii_uppercase.index(letter) + 1, letters.upper(), 0) - 1
 
 
 class FirstSheet:
@@ -63,6 +62,7 @@ class FirstSheet:
         book_part = _related_parts(package, "")["officeDocument"]
         book, parts = fromstring(package.read(book_part)), _related_parts(package, book_part)
         self._namespace = book.tag.removesuffix("workbook")
+        self._value_tag, self._column_no = f"{self._namespace}v", cache(_column_no)
         tab = book.find("{*}sheets/{*}sheet")
         self._part = parts[{name.rpartition("}")[2]: value for name, value in tab.items()}["id"]]
         self._strings, self._date_styles = [], set()
@@ -84,16 +84,13 @@ class FirstSheet:
                 yield row_no, cells
 
     def _cells(self, row: Element) -> Iterator[Cell]:
-        value_tag, inline_tag = f"{self._namespace}v", f"{self._namespace}is"
         column_no = -1
         for cell in row:
-            address = cell.get("r")
-            previous_no, column_no = column_no, _column_no(address) if address else column_no + 1
+            letters = cell.get("r", "").rstrip(digits)
+            previous_no, column_no = column_no, self._column_no(letters) if letters else column_no + 1
             if not previous_no < column_no < MAX_COLUMNS:
-                raise ValueError(f"cell {address} is out of place")
-            inline = cell.find(inline_tag)
-            stored = cell.findtext(value_tag) if inline is None else self._joined_runs(inline)
-            kind, text = self._interpret(cell, stored) if stored else (None, None)
+                raise ValueError(f"column {letters} is out of place")
+            kind, text = self._interpret(cell)
             if text:
                 yield column_no, kind, text
 
@@ -101,8 +98,13 @@ class FirstSheet:
         runs = [item, *item.findall(f"{self._namespace}r")]
         return "".join(run.findtext(f"{self._namespace}t", "") for run in runs)
 
-    def _interpret(self, cell: Element, stored: str) -> tuple[str, str]:
+    def _interpret(self, cell: Element) -> tuple[str, str]:
+        stored = cell.findtext(self._value_tag)
         match cell.get("t", "n"):
+            case "inlineStr":
+                return "text", "".join(map(self._joined_runs, cell.findall(f"{self._namespace}is")))
+            case _ if not stored:
+                return "text", ""
             case "n" if cell.get("s", "0") in self._date_styles:
                 return self._serial_date(float(stored))
             case "n" if stored.lstrip("-").isdigit():

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tablerefinery.session import build_session
+from tablerefinery.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
 from tablerefinery.sinks.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -33,6 +33,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Take the paths meant for large tables: a few rows make a key hot, and no lookup is broadcast."""
+    settings = {HOT_KEY_ROWS.key: 3, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
@@ -61,7 +72,9 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
-    """Each of the three data sets in turn."""
+    """Each of the three data sets in turn, the awkward one treated as if it were large."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tablerefinery.operators import joins
 from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.fuzzy import join_within_one_edit
-from tablerefinery.operators.ordered import SLICE, cumulate, slice_in_order, with_neighbours, with_standing
+from tablerefinery.operators.ordered import SLICE, cumulate, slice_in_order, standings, with_neighbours
 from tablerefinery.operators.raking import rake
 from tablerefinery.operators.trimming import trim_outliers
+from tablerefinery.session import HOT_KEY_ROWS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, physical_plan, tuples
 from tests.support.tables import frame
@@ -22,30 +23,23 @@ ROWS = 6000
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(spark, as_if_large):
     """Two thirds of the rows are in the null group, and most of those share one value."""
+    spark.conf.set(HOT_KEY_ROWS.key, 100)
     return spark.range(ROWS, numPartitions=3).selectExpr(
         "if(id % 3 = 0, id % 50, NULL) AS team", "double(if(id % 4 = 0, id % 37, 20)) AS score", "id"
     )
 
 
-@pytest.fixture
-def without_broadcasts(spark, monkeypatch):
-    """Act as if every lookup table were too large to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_deduplication_thins_a_hot_key_out_before_the_shuffle(skewed):
     below_the_shuffle = physical_plan(keep_first(skewed, ["team"], ["id"])).split("Exchange")[1]
     assert "WindowGroupLimit" in below_the_shuffle
 
 
-def test_slices_are_balanced_even_inside_one_tie(skewed):
+def test_only_the_large_group_is_sliced_and_evenly_even_inside_one_tie(skewed):
     sizes = Counter(tuples(slice_in_order(skewed, ["team"], ["score", "id"]).select(SLICE)))
-    assert len(sizes) == 4 and max(sizes.values()) < ROWS / 3
+    assert sizes.pop((None,)) == ROWS / 3
+    assert len(sizes) == 4 and max(sizes.values()) < ROWS / 4
 
 
 def test_running_totals_equal_those_of_a_plain_window(skewed):
@@ -57,8 +51,9 @@ def test_running_totals_equal_those_of_a_plain_window(skewed):
 def test_standings_equal_those_of_a_plain_window(skewed):
     team, tie = Window.partitionBy("team"), Window.partitionBy("team", "score")
     below = F.rank().over(team.orderBy("score")) - 1
-    expected = skewed.select("id", below, F.count("*").over(tie), F.count("*").over(team))
-    assert_same_rows(with_standing(skewed, ["team"], "score", ["id"]).select("id", "below", "tied", "peers"), expected)
+    expected = skewed.select("team", "score", F.count("*").over(tie), below, F.count("*").over(team)).distinct()
+    skewed.sparkSession.conf.set(HOT_KEY_ROWS.key, 25)
+    assert_same_rows(standings(skewed, ["team"], "score"), expected)
 
 
 def test_neighbours_equal_those_of_a_plain_window(skewed):
@@ -69,11 +64,10 @@ def test_neighbours_equal_those_of_a_plain_window(skewed):
     assert_same_rows(linked.selectExpr("id", "previous.id AS before", "following.id AS after"), expected)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(skewed, how):
     sizes = skewed.groupBy("team").count().where("team IS NULL OR team < 25")
-    joined = joins.salted_join(skewed, sizes, ["team"], how, rows_per_salt=100)
+    joined = joins.salted_join(skewed, sizes, ["team"], how)
 
     assert_same_rows(joined, joins.null_safe_join(skewed, sizes, ["team"], how))
     assert max(Counter(tuples(joined.select(F.spark_partition_id()))).values()) < ROWS / 2
@@ -89,7 +83,7 @@ def test_the_fuzzy_join_finds_every_pair_within_one_edit(spark):
     short = ["".join(letters) for length in range(5) for letters in product("aé", repeat=length)]
     base = "santo antonio do rio"
     typos = {base[:at] + new + base[at + cut :] for at in range(len(base) + 1) for new in ("", "𝒳") for cut in (0, 1)}
-    names = sorted({*short, *typos, "z" * 25_000, "z" * 12_000 + "y" + "z" * 13_000})
+    names = sorted({*short, *typos, "z" * 2500, "z" * 1200 + "y" + "z" * 1300})
     left = frame(spark, "state int, a string", [(1, name) for name in names] + [(None, "a"), (2, "a")])
     right = frame(spark, "state int, b string", [(1, name) for name in names] + [(None, "a")])
 
@@ -110,7 +104,7 @@ def test_trimming_goes_on_until_nothing_stands_out(spark):
     assert_same_rows(trim_outliers(frame(spark, "g string, v double", trimming_rows()), ["g"], "v"), expected)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_raking_gives_the_same_factors_without_broadcasts(spark):
     random = Random(2)
     places = product([2024], [1, 2], "abc", "xy")
