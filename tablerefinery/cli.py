@@ -15,6 +15,7 @@ from tablerefinery.jobs import JOBS
 from tablerefinery.plans.landing.audit import audit_bronze
 from tablerefinery.plans.landing.extraction import land_sources, repair_extractions
 from tablerefinery.plans.publish import Mode
+from tablerefinery.plans.refresh import refresh_warehouse
 from tablerefinery.plans.specs import TableSpec
 from tablerefinery.plans.workbooks.build import build_silver, log_year_summary
 from tablerefinery.plans.workbooks.families import WorkbookFamily
@@ -79,6 +80,11 @@ def _family(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_silver(bronze, warehouse, family, options.mode, options.skip_faulty).quality
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the silver tables from the raw tables, and every report from them."""
+    return refresh_warehouse(options.tables, _warehouse(spark, options))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on the raw tables; `jobs` lists them."""
     pace = {name: value for name in ("files_per_batch", "interval") if (value := getattr(options, name))}
@@ -107,8 +113,10 @@ def _parser() -> argparse.ArgumentParser:
         if bronze:
             command.add_argument("--bronze", required=True, help="folder of landed files, or of the raw tables")
             command.add_argument("--manifest", help="Parquet, CSV or JSON; needed with a folder of landed files")
+        else:
+            command.add_argument("--tables", required=True, help="folder of the raw tables")
         if warehouse:
-            command.add_argument("--warehouse", required=bronze, help="root folder of the tables to write")
+            command.add_argument("--warehouse", required=action is not _run, help="root folder of the tables to write")
             command.add_argument("--format", default="parquet", help="format of catalog tables")
             command.add_argument("--prefix", default="", help="put in front of database names")
         return command
@@ -129,9 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{role.replace('_', '-')}"
         family.add_argument(flag, nargs="+", default=[], required=role == "key", metavar="HEADER")
 
+    add(_refresh, bronze=False)
     run = add(_run, bronze=False)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--tables", required=True, help="folder of the raw tables")
     run.add_argument("--cutoff", type=_instant, help="merge jobs: rows landed from this time on are the delivery")
     run.add_argument("--files-per-batch", type=int, help="streams: most input files in one batch")
     run.add_argument("--interval", help="streams: keep running and look for files this often, e.g. '5 minutes'")

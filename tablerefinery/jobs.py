@@ -4,19 +4,31 @@ from tablerefinery.plans.gold.comparisons import context_correlations, socio_qui
 from tablerefinery.plans.gold.features import gold_municipal_features
 from tablerefinery.plans.gold.pupils import (
     absence_weight_raking,
-    approx_key_counts,
     approx_score_quantiles,
     literacy_rollup,
+    school_literacy_rates,
     score_spread_by_municipality,
 )
 from tablerefinery.plans.gold.targets import target_attainment, target_projection_2030
 from tablerefinery.plans.landing.audit import duplicate_landed_files, landing_audit, pending_archives
 from tablerefinery.plans.landing.extraction import archive_expand, bronze_landing_run, extraction_repair
 from tablerefinery.plans.models.municipal import literacy_rate_model, target_miss_model
-from tablerefinery.plans.models.peer_groups import municipality_peer_groups
+from tablerefinery.plans.models.peer_groups import municipality_peer_groups, peer_group_benchmark
 from tablerefinery.plans.models.pupils import pupil_literacy_model
-from tablerefinery.plans.quality.keys import duplicate_conflicts, missing_code_repair, quality_by_file, quality_report
-from tablerefinery.plans.quality.monitoring import quality_failure_streaks, quality_latest_status, quality_log_append
+from tablerefinery.plans.quality.keys import (
+    duplicate_conflicts,
+    missing_code_repair,
+    network_name_variants,
+    quality_by_file,
+    quality_report,
+)
+from tablerefinery.plans.quality.monitoring import (
+    quality_failure_streaks,
+    quality_latest_status,
+    quality_log_append,
+    quality_volume_drops,
+)
+from tablerefinery.plans.quality.pupil_feed import approx_key_counts, pupil_resend_impact
 from tablerefinery.plans.quality.reconciliation import municipal_rate_reconciliation, state_rate_reconciliation
 from tablerefinery.plans.quality.values import (
     audit_sample,
@@ -42,11 +54,13 @@ from tablerefinery.plans.silver.maintenance import (
 )
 from tablerefinery.plans.silver.pupils import microdata_archive_load, pupil_silver_build
 from tablerefinery.plans.silver.results import (
+    partitioned_silver,
     results_typed,
     silver_keep_first,
     silver_preview,
     silver_quarantine_build,
     silver_year_summary,
+    snapshot_silver,
     state_silver_build,
 )
 from tablerefinery.plans.silver.steps import (
@@ -55,13 +69,11 @@ from tablerefinery.plans.silver.steps import (
     log_key_checks,
     measure_cells,
     null_key_cells,
-    partitioned_silver,
     partitions_in_order,
     pupil_record_files,
     row_counts,
     rows_per_partition,
     rows_per_year,
-    snapshot_silver,
     stacked_results,
     stamped_rows,
     surviving_positions,
@@ -129,6 +141,8 @@ JOBS = {
         silver_keep_first,
         silver_preview,
         silver_year_summary,
+        partitioned_silver,
+        snapshot_silver,
         state_silver_build,
         silver_quarantine_build,
         pupil_record_files,
@@ -147,15 +161,17 @@ JOBS = {
         rows_per_partition,
         partitions_in_order,
         log_key_checks,
-        partitioned_silver,
-        snapshot_silver,
         quality_report,
         quality_by_file,
         duplicate_conflicts,
         missing_code_repair,
+        network_name_variants,
         quality_log_append,
         quality_failure_streaks,
+        quality_volume_drops,
         quality_latest_status,
+        approx_key_counts,
+        pupil_resend_impact,
         municipal_rate_reconciliation,
         state_rate_reconciliation,
         coercion_loss_report,
@@ -169,8 +185,8 @@ JOBS = {
         context_correlations,
         gold_municipal_features,
         literacy_rollup,
+        school_literacy_rates,
         score_spread_by_municipality,
-        approx_key_counts,
         approx_score_quantiles,
         absence_weight_raking,
         target_attainment,
@@ -178,6 +194,7 @@ JOBS = {
         literacy_rate_model,
         target_miss_model,
         municipality_peer_groups,
+        peer_group_benchmark,
         pupil_literacy_model,
         stream_workbook_ingest,
         stream_archive_expand,

@@ -6,21 +6,17 @@ from pyspark.sql import functions as F
 from tablerefinery.operators.correlation import correlations
 from tablerefinery.operators.joins import lookup_join
 from tablerefinery.operators.ordered import standings
-from tablerefinery.plans.gold.features import CONTEXT_FACTORS, municipal_features, year_before
-from tablerefinery.plans.silver.context import NETWORK_KEY, socio_by_network
-from tablerefinery.plans.silver.results import rated_results
+from tablerefinery.plans.gold.features import CONTEXT_FACTORS, gold_rows, year_before
+from tablerefinery.plans.silver.context import NETWORK_KEY, socio_rows
+from tablerefinery.plans.silver.results import rated, silver_rows
 from tablerefinery.plans.specs import MUNICIPAL
 from tablerefinery.session import checkpoint
 
 
-def state_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank municipalities within their year, state and network, with the change since the year before.
-
-    The highest rate has rank 1, and ties share a rank.
-    """
+def rank_within_states(silver: DataFrame) -> DataFrame:
+    """Each rate's rank among those of its year, state and network. The highest is 1; ties share a rank."""
     peer_group = ["ano", "co_uf", "no_tp_rede"]
-    rated = rated_results(spark, data_dir).where("co_uf IS NOT NULL")
-    results = checkpoint(rated.select(*MUNICIPAL.key, "co_uf", "rate"))
+    results = checkpoint(rated(silver).where("co_uf IS NOT NULL").select(*MUNICIPAL.key, "co_uf", "rate"))
     ranks = standings(results, peer_group, "rate").selectExpr(
         *peer_group, "rate", "peers", "peers - below - tied + 1 AS state_rank"
     )
@@ -32,14 +28,14 @@ def state_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def socio_quintile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare literacy rates across each year's national fifths of socio-economic level.
+def compare_quintiles(silver: DataFrame, socio: DataFrame) -> DataFrame:
+    """The mean rate in each year's fifths of socio-economic level, and its gap to the highest fifth.
 
     Equal levels share a fifth, so the fifths can differ in size and some may not occur.
     """
     results = (
-        rated_results(spark, data_dir)
-        .join(socio_by_network(spark, data_dir).where("socio_level IS NOT NULL"), list(NETWORK_KEY))
+        rated(silver)
+        .join(socio.where("socio_level IS NOT NULL"), list(NETWORK_KEY))
         .selectExpr("ano", "rate", "round(socio_level, 6) AS level")
     )
     quintiles = (
@@ -56,9 +52,23 @@ def socio_quintile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return quintiles.withColumn("gap_to_top", top_rate - F.col("mean_rate"))
 
 
-def context_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per year how strongly each context factor goes with the literacy rate, linearly and by rank."""
-    factors = (f"round({factor}, 6) AS {factor}" for factor in CONTEXT_FACTORS)
-    rows = checkpoint(municipal_features(spark, data_dir).selectExpr("ano", "rate", *factors))
+def correlate_context(gold: DataFrame) -> DataFrame:
+    """Per year and factor, the correlations with the rate. Factors are rounded so that equal ones tie."""
+    rows = checkpoint(gold.selectExpr("ano", "rate", *(f"round({name}, 6) AS {name}" for name in CONTEXT_FACTORS)))
     pairs = rows.unpivot(["ano", "rate"], list(CONTEXT_FACTORS), "factor", "value")
     return correlations(pairs, ["ano", "factor"], "value", "rate")
+
+
+def state_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank municipalities within their state and network, with the change since the year before."""
+    return rank_within_states(silver_rows(spark, data_dir))
+
+
+def socio_quintile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare literacy rates across each year's national fifths of socio-economic level."""
+    return compare_quintiles(silver_rows(spark, data_dir), socio_rows(spark, data_dir))
+
+
+def context_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per year how strongly each context factor goes with the literacy rate, linearly and by rank."""
+    return correlate_context(gold_rows(spark, data_dir))

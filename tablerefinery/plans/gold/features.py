@@ -3,13 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerefinery.plans.silver.context import (
-    NETWORK_KEY,
-    municipal_stats_wide,
-    school_index_by_network,
-    socio_by_network,
-)
-from tablerefinery.plans.silver.results import rated_results
+from tablerefinery.plans.silver.context import NETWORK_KEY, municipal_stats_wide, school_index_rows, socio_rows
+from tablerefinery.plans.silver.results import rated, silver_rows
 from tablerefinery.plans.specs import MUNICIPAL
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.tables import INDEX_EDITIONS
@@ -28,25 +23,31 @@ def year_before(column: str) -> Column:
     return F.when(F.lag("ano").over(series) + 1 == F.col("ano"), F.lag(column).over(series))
 
 
-def municipal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows. Every context table has one row per join key, so none adds or removes a result."""
+def add_context(silver: DataFrame, stats: DataFrame, socio: DataFrame, school_index: DataFrame) -> DataFrame:
+    """The gold rows. Every context table has one row per join key, so none adds or removes a result.
+
+    `prior_index` comes from the latest edition before the result's year, so that it cannot know
+    the result.
+    """
     earlier_editions = (f"if(ano > {edition}, vl_{edition}, NULL)" for edition in reversed(INDEX_EDITIONS))
     return (
-        rated_results(spark, data_dir)
+        rated(silver)
         .withColumn("prior_rate", year_before("rate"))
-        .join(socio_by_network(spark, data_dir), list(NETWORK_KEY), "left")
-        .join(school_index_by_network(spark, data_dir), list(NETWORK_KEY), "left")
-        .join(municipal_stats_wide(spark, data_dir), "co_municipio", "left")
+        .join(socio, list(NETWORK_KEY), "left")
+        .join(school_index, list(NETWORK_KEY), "left")
+        .join(stats, "co_municipio", "left")
         .withColumn("prior_index", F.expr(f"coalesce({', '.join(earlier_editions)})"))
         .select(*MUNICIPAL.key, "co_uf", "rate", "target", "prior_rate", *CONTEXT_FACTORS)
     )
 
 
-def gold_municipal_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish each literacy result with its target, last year's rate and its context, by year.
+def gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows straight from the raw tables."""
+    inputs = (silver_rows, municipal_stats_wide, socio_rows, school_index_rows)
+    return add_context(*(derive(spark, data_dir) for derive in inputs))
 
-    `prior_index` comes from the latest school index edition before the result's year, so that no
-    column knows the future.
-    """
+
+def gold_municipal_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish each literacy result with its target, last year's rate and its context, by year."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace(GOLD_TABLE, municipal_features(spark, data_dir), MUNICIPAL.partition_by)
+    return warehouse.replace(GOLD_TABLE, gold_rows(spark, data_dir), MUNICIPAL.partition_by)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerefinery.functions.text import stripped_or_null
 from tablerefinery.operators.ordered import cumulate
 from tablerefinery.operators.raking import rake
 from tablerefinery.plans.silver.pupils import LITERACY_RATE, MEAN_SCORE, pupil_totals, silver_pupils
@@ -13,18 +12,17 @@ SPREAD_PERCENTILES = (10, 50, 90)
 SCORE_PERCENTILES = (5, 25, 50, 75, 95)
 RAKING_SWEEPS = 20
 
-# 2^14 registers give a standard error of 0.8 percent, and small counts come out exact.
-_SKETCH_BITS = 14
 # Quantile ranks are off by at most one in this many.
 _QUANTILE_ACCURACY = 2000
+# The normal quantile of a two-sided 95 percent interval.
+_Z = 1.96
 
 
-def literacy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give enrolment, weighted literacy rate and mean score per municipality, state, region and country.
+def roll_up(pupils: DataFrame, states: DataFrame) -> DataFrame:
+    """Counts and weighted means at four levels, told apart by `geo_level` as null is also a value.
 
     Pupils are summed once, per municipality; regions are looked up and levels added on those sums.
     """
-    regions = read_table(spark, data_dir, "federal_states").selectExpr("id AS co_uf", "regiao.id AS regiao_id")
     place = ["ano", "regiao_id", "co_uf", "co_municipio"]
     sums = ("enrolled", "assessed_pupils", "weight", "literate_weight", "weighted_score")
     level = """CASE
@@ -33,33 +31,50 @@ def literacy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN grouping(co_municipio) = 1 THEN 'state'
         ELSE 'municipality' END"""
     return (
-        pupil_totals(silver_pupils(spark, data_dir), ["ano", "co_uf", "co_municipio"])
-        .join(regions, "co_uf", "left")
+        pupil_totals(pupils, ["ano", "co_uf", "co_municipio"])
+        .join(states.selectExpr("id AS co_uf", "regiao.id AS regiao_id"), "co_uf", "left")
         .groupingSets([place[:depth] for depth in range(1, len(place) + 1)], *place)
         .agg(F.expr(f"{level} AS geo_level"), *(F.expr(f"sum({name}) AS {name}") for name in sums))
+        .withColumns({"rate": F.expr(LITERACY_RATE), "mean_score": F.expr(MEAN_SCORE)})
+        .select("ano", "geo_level", *place[1:], "enrolled", "assessed_pupils", "rate", "mean_score")
+    )
+
+
+def rate_schools(pupils: DataFrame) -> DataFrame:
+    """Each school's weighted rate per year, with a 95 percent Wilson interval.
+
+    Unequal weights carry less information than their number suggests, so the interval uses the
+    effective number of pupils: the squared sum of the weights over the sum of their squares.
+    """
+    school = ["ano", "id_escola"]
+    squares = F.expr("sum(if(assessed, vl_peso * vl_peso, 0)) AS squared_weights")
+    centre = "(share + pull / 2) / (1 + pull)"
+    reach = "sqrt(pull * share * (1 - share) + pull * pull / 4) / (1 + pull)"
+    return (
+        pupil_totals(pupils.dropna(subset=school), school, squares)
+        .selectExpr("*", f"{LITERACY_RATE} AS rate", "try_divide(weight * weight, squared_weights) AS effective_pupils")
+        .selectExpr("*", "rate / 100 AS share", f"{_Z} * {_Z} / effective_pupils AS pull")
         .selectExpr(
-            "ano",
-            "geo_level",
-            *place[1:],
+            *school,
             "enrolled",
             "assessed_pupils",
-            f"{LITERACY_RATE} AS rate",
-            f"{MEAN_SCORE} AS mean_score",
+            "effective_pupils",
+            "rate",
+            f"100 * ({centre} - {reach}) AS rate_low",
+            f"100 * ({centre} + {reach}) AS rate_high",
         )
     )
 
 
-def score_spread_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure inequality inside each municipality with exact weighted percentiles of pupil scores.
+def score_spread(pupils: DataFrame) -> DataFrame:
+    """Exact weighted percentiles of the assessed pupils' scores per year and municipality.
 
     A percentile is the lowest score at which the weight so far reaches that share of the group's.
     Weights are added as decimals, so the result does not depend on the order of addition.
     """
     group, order = ["ano", "co_municipio"], ["vl_proficiencia", "id_aluno"]
-    scores = (
-        silver_pupils(spark, data_dir)
-        .where("assessed AND co_municipio IS NOT NULL")
-        .selectExpr(*group, *order, "id_escola", "CAST(vl_peso AS DECIMAL(27, 4)) AS weight")
+    scores = pupils.where("assessed AND co_municipio IS NOT NULL").selectExpr(
+        *group, *order, "id_escola", "CAST(vl_peso AS DECIMAL(27, 4)) AS weight"
     )
     percentiles = (
         F.expr(f"min(if(100 * running >= {percent} * total, vl_proficiencia, NULL)) AS p{percent}")
@@ -72,62 +87,54 @@ def score_spread_by_municipality(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the raw pupil feed for duplicates and coverage with estimated distinct counts.
-
-    The feed is read once into one sketch per year and state. The country's figures come from the
-    union of those sketches, in which a value seen in two states counts once.
-    """
-    counted = {"approx_pupils": "id_aluno", "approx_schools": "id_escola", "approx_municipalities": "code"}
-    states = (
-        read_table(spark, data_dir, "pupil_results")
-        .where("ano IS NOT NULL")
-        .withColumn("code", stripped_or_null("co_municipio"))
-        .groupBy("ano", "co_uf")
-        .agg(
-            F.expr("count(*) AS records"),
-            *(F.expr(f"hll_sketch_agg({column}, {_SKETCH_BITS}) AS {name}") for name, column in counted.items()),
-        )
-    )
-    return (
-        states.withColumn("geo_level", F.expr("explode(array('state', 'country'))"))
-        .groupBy(
-            F.expr("bigint(ano) AS ano"), "geo_level", F.expr("if(geo_level = 'state', co_uf, NULL) AS co_uf")
-        )
-        .agg(
-            F.expr("sum(records) AS records"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted),
-        )
-    )
-
-
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of assessed pupils' scores per year, state and network."""
+def estimate_score_quantiles(pupils: DataFrame) -> DataFrame:
+    """Unweighted score quantiles from mergeable summaries of bounded size. Each is a score that occurs."""
     group = ("ano", "co_uf", "no_tp_rede")
     shares = [percent / 100 for percent in SCORE_PERCENTILES]
     by_percent = F.map_from_arrays(F.lit(list(SCORE_PERCENTILES)), "scores")
     return (
-        silver_pupils(spark, data_dir)
-        .where("assessed")
+        pupils.where("assessed")
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS pupils"),
             F.percentile_approx("vl_proficiencia", shares, _QUANTILE_ACCURACY).alias("scores"),
         )
-        .select(*group, "pupils", F.explode(by_percent).alias("pct", "score"))
+        .select(*group, F.explode(by_percent).alias("pct", "score"), "pupils")
         .select(*group, "pct", "pupils", "score")
     )
 
 
-def absence_weight_raking(spark: SparkSession, data_dir: str, sweeps: int = RAKING_SWEEPS) -> DataFrame:
-    """Scale assessed pupils' weights until they represent enrolment by municipality and by state network.
-
-    Returns one factor per year, state, municipality and network that has an assessed pupil.
-    """
+def rake_weights(pupils: DataFrame, sweeps: int = RAKING_SWEEPS) -> DataFrame:
+    """One weight factor per year, state, municipality and network that has an assessed pupil."""
     cell = ["ano", "co_uf", "co_municipio", "no_tp_rede"]
     cells = (
-        pupil_totals(silver_pupils(spark, data_dir).dropna(subset=cell), cell)
+        pupil_totals(pupils.dropna(subset=cell), cell)
         .where("assessed_pupils > 0")
         .selectExpr(*cell, "enrolled", "weight AS base_weight")
     )
     return rake(cells, ["ano", "co_municipio"], ["ano", "co_uf", "no_tp_rede"], "base_weight", "enrolled", sweeps)
+
+
+def literacy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give enrolment, weighted literacy rate and mean score per municipality, state, region and country."""
+    return roll_up(silver_pupils(spark, data_dir), read_table(spark, data_dir, "federal_states"))
+
+
+def school_literacy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each school its literacy rate with an interval, so that small schools are not judged on noise."""
+    return rate_schools(silver_pupils(spark, data_dir))
+
+
+def score_spread_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure inequality inside each municipality with exact weighted percentiles of pupil scores."""
+    return score_spread(silver_pupils(spark, data_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distribution of assessed pupils' scores per year, state and network."""
+    return estimate_score_quantiles(silver_pupils(spark, data_dir))
+
+
+def absence_weight_raking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale assessed pupils' weights until they represent enrolment by municipality and by state network."""
+    return rake_weights(silver_pupils(spark, data_dir))

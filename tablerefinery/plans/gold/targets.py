@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from tablerefinery.functions.numbers import snap_to_zero
 from tablerefinery.plans.silver.context import NETWORK_KEY
-from tablerefinery.plans.silver.results import rated_results
+from tablerefinery.plans.silver.results import rated, silver_rows
 
 FINAL_YEAR = 2030
 
 
-def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per year, state and network who met that year's target, and name who fell furthest short."""
+def measure_attainment(silver: DataFrame) -> DataFrame:
+    """Per year, state and network: results, those with a target, those that met it, and the shortfalls.
+
+    Shortfalls are rounded, so that equal ones tie and the smallest code is named as the worst.
+    """
     worst_first = "struct(-shortfall, co_municipio)"
     return (
-        rated_results(spark, data_dir)
+        rated(silver)
         .withColumn("shortfall", F.expr("CASE WHEN rate < target THEN round(target - rate, 6) END"))
         .groupBy("ano", "co_uf", "no_tp_rede")
         .agg(
@@ -28,10 +31,13 @@ def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def target_projection_2030(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend each municipal network's least-squares trend to 2030, next to the pace its target needs."""
+def project_trends(silver: DataFrame) -> DataFrame:
+    """The least-squares line of every municipal network with two or more rates, in points per year.
+
+    `needed_slope` is the pace that would take the last rate to the latest known final target.
+    """
     trends = (
-        rated_results(spark, data_dir)
+        rated(silver)
         .withColumn("from_final_year", F.expr(f"double(ano) - {FINAL_YEAR}"))
         .groupBy(*NETWORK_KEY)
         .agg(
@@ -48,3 +54,13 @@ def target_projection_2030(spark: SparkSession, data_dir: str) -> DataFrame:
     paced = trends.withColumn("needed_slope", F.expr(f"(target_2030 - last_rate) / {years_left}"))
     figures = ("last_rate", "slope", "projected_2030", "target_2030", "needed_slope")
     return paced.withColumns({figure: snap_to_zero(figure) for figure in figures})
+
+
+def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per year, state and network who met that year's target, and name who fell furthest short."""
+    return measure_attainment(silver_rows(spark, data_dir))
+
+
+def target_projection_2030(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend each municipal network's trend to 2030, next to the pace that its final target needs."""
+    return project_trends(silver_rows(spark, data_dir))

@@ -4,38 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerefinery.operators.regression import fit_linear_predictor, to_probability
-from tablerefinery.plans.gold.features import municipal_features
+from tablerefinery.plans.gold.features import gold_rows
 from tablerefinery.plans.models.inputs import RESULT_FEATURES
 from tablerefinery.plans.silver.context import NETWORK_KEY
 from tablerefinery.plans.specs import MUNICIPAL
 from tablerefinery.session import checkpoint
 
 
-def literacy_rate_model(spark: SparkSession, data_dir: str, scored_year: int = 2025) -> DataFrame:
-    """Predict the literacy rates of `scored_year` with a ridge regression learnt on the year before.
+def predict_rates(gold: DataFrame, scored_year: int = 2025) -> DataFrame:
+    """Score the rows of `scored_year` with a ridge regression learnt on the year before.
 
     Without training rows, the prediction is last year's rate.
     """
-    rows = checkpoint(municipal_features(spark, data_dir).where("prior_rate IS NOT NULL"))
+    rows = checkpoint(gold.where("prior_rate IS NOT NULL"))
     fitted = fit_linear_predictor(rows.where(f"ano = {scored_year - 1}"), RESULT_FEATURES, "rate", "gaussian")
     predicted = F.col("prior_rate") if fitted is None else F.least(F.greatest(fitted, F.lit(0.0)), F.lit(100.0))
     scored = rows.where(f"ano = {scored_year}")
     return scored.select(*NETWORK_KEY, "prior_rate", "rate", predicted.alias("predicted_rate"))
 
 
-def target_miss_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the risk of missing the yearly target with a logistic regression, for early warning.
+def predict_misses(gold: DataFrame) -> DataFrame:
+    """Score the risk that a rate falls below its target with a logistic regression.
 
     Municipalities whose code ends in 0 or 1 are held out whole and scored; the model learns from
     the others. Without training rows, the risk is one half.
     """
-    rows = checkpoint(
-        municipal_features(spark, data_dir)
-        .where("target IS NOT NULL AND prior_rate IS NOT NULL")
-        .selectExpr("*", "rate < target AS missed", "right(co_municipio, 1) IN ('0', '1') AS held_out")
+    rows = checkpoint(gold.where("target IS NOT NULL AND prior_rate IS NOT NULL")).selectExpr(
+        "*", "rate < target AS missed", "right(co_municipio, 1) IN ('0', '1') AS held_out"
     )
     features = ("target - prior_rate", *RESULT_FEATURES)
     log_odds = fit_linear_predictor(rows.where("NOT held_out"), features, "int(missed)", "binomial")
     risk = F.lit(0.5) if log_odds is None else to_probability(log_odds)
     scored = rows.where("held_out")
     return scored.select(*MUNICIPAL.key, "prior_rate", "target", "missed", risk.alias("miss_probability"))
+
+
+def literacy_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each municipal network's 2025 literacy rate from its last rate and its context."""
+    return predict_rates(gold_rows(spark, data_dir))
+
+
+def target_miss_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the risk that a municipal network misses its yearly target, for early warning."""
+    return predict_misses(gold_rows(spark, data_dir))

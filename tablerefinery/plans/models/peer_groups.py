@@ -8,7 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablerefinery.operators.joins import lookup_join
 from tablerefinery.plans.silver.context import municipal_stats_wide
+from tablerefinery.plans.silver.results import rated, silver_rows
+from tablerefinery.plans.specs import MUNICIPAL
 from tablerefinery.session import checkpoint
 
 PEER_GROUPS = 8
@@ -37,14 +40,14 @@ def _standardised_points(places: DataFrame, count: int) -> DataFrame:
     return checkpoint(points.repartition(partitions, "co_municipio").sortWithinPartitions("co_municipio"))
 
 
-def municipality_peer_groups(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Sort municipalities into eight peer groups by size, wealth and density, with k-means.
+def assign_peer_groups(stats: DataFrame, seed: int = 0) -> DataFrame:
+    """Cluster the municipalities whose three traits are all known and positive, with k-means.
 
     `distance` is how far a municipality lies from the mean of its group, in standard scores.
     """
     columns = ("co_municipio", *_TRAITS)
     described = " AND ".join(f"{trait} > 0" for trait in _TRAITS)
-    places = checkpoint(municipal_stats_wide(spark, data_dir).where(described).select(*columns))
+    places = checkpoint(stats.where(described).select(*columns))
     count = places.count()
     if count < 2:
         return places.selectExpr("*", "0 AS peer_group", "0D AS distance")
@@ -54,6 +57,29 @@ def municipality_peer_groups(spark: SparkSession, data_dir: str, seed: int = 0)
     grouped = model.transform(points)
     centres = grouped.groupBy("peer_group").agg(*(F.avg(axis).alias(f"{axis}_centre") for axis in _AXES))
     squares = " + ".join(f"pow({axis} - {axis}_centre, 2)" for axis in _AXES)
+    # There are never more than PEER_GROUPS centres.
     return grouped.join(F.broadcast(centres), "peer_group").selectExpr(
         *columns, "peer_group", f"sqrt({squares}) AS distance"
     )
+
+
+def compare_with_peers(silver: DataFrame, peer_groups: DataFrame) -> DataFrame:
+    """Each rate next to the mean of the other rates of its year, network and peer group; null if alone."""
+    circle = ["ano", "no_tp_rede", "peer_group"]
+    results = checkpoint(rated(silver).join(peer_groups, "co_municipio").select(*MUNICIPAL.key, "peer_group", "rate"))
+    totals = results.groupBy(*circle).agg(F.expr("count(*) - 1 AS peers"), F.expr("sum(rate) AS rate_sum"))
+    return (
+        lookup_join(results, totals, circle)
+        .selectExpr(*results.columns, "peers", "try_divide(rate_sum - rate, peers) AS peer_rate")
+        .withColumn("lead_over_peers", F.expr("rate - peer_rate"))
+    )
+
+
+def municipality_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort municipalities into eight peer groups by size, wealth and density."""
+    return assign_peer_groups(municipal_stats_wide(spark, data_dir))
+
+
+def peer_group_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each municipal network is ahead of, or behind, those in similar places."""
+    return compare_with_peers(silver_rows(spark, data_dir), municipality_peer_groups(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablerefinery.operators.joins import lookup_join
 from tablerefinery.operators.regression import add_group_effect, fit_linear_predictor, to_probability
 from tablerefinery.plans.models.inputs import PLACE_FEATURES
-from tablerefinery.plans.silver.context import NETWORK_KEY, municipal_stats_wide, socio_by_network
+from tablerefinery.plans.silver.context import NETWORK_KEY, municipal_stats_wide, socio_rows
 from tablerefinery.plans.silver.pupils import silver_pupils
 from tablerefinery.session import checkpoint
 
@@ -21,7 +21,7 @@ _EFFECTS = (
 )
 
 
-def pupil_literacy_model(spark: SparkSession, data_dir: str, scored_year: int = 2025) -> DataFrame:
+def predict_literacy(pupils: DataFrame, socio: DataFrame, stats: DataFrame, scored_year: int = 2025) -> DataFrame:
     """Score every pupil of `scored_year`, absent ones too, from the results of the years before.
 
     A logistic regression on the municipal context gives a base chance, which earlier results of
@@ -29,7 +29,7 @@ def pupil_literacy_model(spark: SparkSession, data_dir: str, scored_year: int =
     carries. Learning runs on counts per school instead of on pupils. Without training rows, the
     chance is one half.
     """
-    pupils = silver_pupils(spark, data_dir).where(f"ano <= {scored_year}")
+    pupils = pupils.where(f"ano <= {scored_year}")
     teaches = f"ano < {scored_year} AND assessed"
     cells = checkpoint(
         pupils.groupBy(*_CELL)
@@ -37,8 +37,8 @@ def pupil_literacy_model(spark: SparkSession, data_dir: str, scored_year: int =
             F.expr(f"count_if({teaches}) AS trials"),
             F.expr(f"count_if({teaches} AND in_alfabetizado = 1) AS successes"),
         )
-        .join(socio_by_network(spark, data_dir), list(NETWORK_KEY), "left")
-        .join(municipal_stats_wide(spark, data_dir), "co_municipio", "left")
+        .join(socio, list(NETWORK_KEY), "left")
+        .join(stats, "co_municipio", "left")
     )
     training = cells.where("trials > 0")
     base = fit_linear_predictor(training, PLACE_FEATURES, "successes / trials", "binomial", weight="trials")
@@ -52,3 +52,8 @@ def pupil_literacy_model(spark: SparkSession, data_dir: str, scored_year: int =
     return lookup_join(scored, chances, _CELL).select(
         "id_aluno", "co_municipio", "id_escola", "label", "probability"
     )
+
+
+def pupil_literacy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each 2025 pupil's chance of being literate, also for those who missed the test."""
+    return predict_literacy(*(derive(spark, data_dir) for derive in (silver_pupils, socio_rows, municipal_stats_wide)))

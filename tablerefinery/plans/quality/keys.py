@@ -8,27 +8,20 @@ from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.fuzzy import join_within_one_edit
 from tablerefinery.operators.joins import salted_join
 from tablerefinery.operators.quality import key_counters, with_complete_key
+from tablerefinery.operators.summary import group_count
 from tablerefinery.plans.silver.results import typed_results
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, utc_now
 from tablerefinery.session import checkpoint
 from tablerefinery.sources.tables import MEASURES, read_table
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the business key for null cells and repeats, giving the two quality rows of a run."""
-    return MUNICIPAL.key_quality(typed_results(spark, data_dir), utc_now())
-
-
-def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace null keys and duplicates back to the workbook that brought them.
-
-    Each row read is either kept, a repeat within its file, or lost to an earlier file.
-    """
+def trace_to_files(typed: DataFrame) -> DataFrame:
+    """Key counters per file. Each row read is kept, a repeat within its file, or lost to another file."""
     key = MUNICIPAL.key
     keys_by_file = checkpoint(
-        typed_results(spark, data_dir)
-        .groupBy("source_file", *key)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(struct(file_no, sheet_row)) AS first_row"))
+        typed.groupBy("source_file", *key).agg(
+            F.expr("count(*) AS copies"), F.expr("min(struct(file_no, sheet_row)) AS first_row")
+        )
     )
     kept = keep_first(keys_by_file, key, ["first_row"]).groupBy("source_file").agg(F.expr("count(*) AS kept"))
     return (
@@ -45,45 +38,44 @@ def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that keep-first deduplication throws away although they differ from the kept row."""
+def find_conflicts(typed: DataFrame) -> DataFrame:
+    """One row per dropped row and measure that has a value other than the kept row's.
+
+    Every row is compared with its key's kept row alone, never with the other duplicates.
+    """
     key = MUNICIPAL.key
-    rows = with_complete_key(typed_results(spark, data_dir), key).select(
-        *key, *SHEET_ORDER, "source_file", *MEASURES
-    )
-    kept = keep_first(rows, key, SHEET_ORDER).selectExpr(*key, "struct(*) AS kept")
-    comparisons = ", ".join(f"'{measure}', kept.{measure}, {measure}" for measure in MEASURES)
+    rows = checkpoint(with_complete_key(typed, key).select(*key, *SHEET_ORDER, "source_file", *MEASURES))
+    first_row = F.min_by(F.struct("source_file", *MEASURES), F.struct(*SHEET_ORDER))
+    kept = rows.groupBy(*key).agg(first_row.alias("kept"), F.expr("count(*) AS copies")).where("copies > 1")
+    comparisons = ", ".join(f"struct('{name}' AS measure, kept.{name} AS old, {name} AS new)" for name in MEASURES)
     return (
         salted_join(rows, kept, key)
+        .selectExpr("*", f"inline(array({comparisons}))")
+        .where("new IS NOT NULL AND new IS DISTINCT FROM old")
         .selectExpr(
             *SHEET_ORDER,
+            "measure",
             *key,
             "kept.source_file AS kept_file",
             "source_file AS dropped_file",
-            f"stack({len(MEASURES)}, {comparisons}) AS (measure, kept_value, dropped_value)",
+            "old AS kept_value",
+            "new AS dropped_value",
         )
-        .where("dropped_value IS NOT NULL AND dropped_value IS DISTINCT FROM kept_value")
-        .select(*SHEET_ORDER, "measure", *key, "kept_file", "dropped_file", "kept_value", "dropped_value")
         .distinct()
     )
 
 
-def missing_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover missing municipality codes by matching names against the directory of the row's state.
+def match_missing_codes(typed: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Look the rows that have a name but no code up in the directory of their state.
 
     Names match regardless of case and accents, and with at most one typing error. A row is
     `repaired` if exactly one municipality is nearest, else `ambiguous` or `unmatched`. Matching
     runs on distinct names, so neither a much-repeated name nor many namesakes multiply the work.
     """
-    uncoded = typed_results(spark, data_dir).where("coalesce(co_municipio, '') = ''")
-    rows = checkpoint(
-        uncoded.where(stripped("no_municipio") != "")
-        .select(*SHEET_ORDER, "co_uf", folded("no_municipio").alias("name"))
-        .distinct()
-    )
+    uncoded = typed.where("coalesce(co_municipio, '') = ''").where(stripped("no_municipio") != "")
+    rows = checkpoint(uncoded.select(*SHEET_ORDER, "co_uf", folded("no_municipio").alias("name")).distinct())
     directory = (
-        read_table(spark, data_dir, "municipalities")
-        .select("co_uf", "co_municipio", folded("nome").alias("listed_name"))
+        municipalities.select("co_uf", "co_municipio", folded("nome").alias("listed_name"))
         .groupBy("co_uf", "listed_name")
         .agg(F.expr("count(*) AS namesakes"), F.expr("min(co_municipio) AS code"))
     )
@@ -95,9 +87,44 @@ def missing_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return salted_join(rows, keep_first(by_distance, place, ["distance"]), place, "left").selectExpr(
         *SHEET_ORDER,
-        "CASE WHEN candidates = 1 THEN 'repaired' WHEN candidates > 1 THEN 'ambiguous' "
-        "ELSE 'unmatched' END AS outcome",
+        "CASE WHEN candidates = 1 THEN 'repaired' WHEN candidates > 1 THEN 'ambiguous' ELSE 'unmatched' END AS outcome",
         "if(candidates = 1, code, NULL) AS co_municipio",
         "distance",
         "coalesce(candidates, 0) AS candidates",
     )
+
+
+def find_network_variants(typed: DataFrame) -> DataFrame:
+    """Each spelling of a network that differs only in case, accents or Unicode form from a more common one."""
+    counts = group_count(typed, "no_tp_rede", keep_null=False, name="rows_read")
+    spellings = checkpoint(counts.withColumn("folded", folded("no_tp_rede")))
+    usual = spellings.groupBy("folded").agg(
+        F.expr("min_by(no_tp_rede, struct(-rows_read, no_tp_rede)) AS usual_spelling")
+    )
+    variants = spellings.join(usual, "folded").where("no_tp_rede != usual_spelling")
+    return variants.select("no_tp_rede", "usual_spelling", "rows_read")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the business key for null cells and repeats, giving the two quality rows of a run."""
+    return MUNICIPAL.key_quality(typed_results(spark, data_dir), utc_now())
+
+
+def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace null keys and duplicates back to the workbook that brought them."""
+    return trace_to_files(typed_results(spark, data_dir))
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that keep-first deduplication throws away although they differ from the kept row."""
+    return find_conflicts(typed_results(spark, data_dir))
+
+
+def missing_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover missing municipality codes by matching names against the directory of the row's state."""
+    return match_missing_codes(typed_results(spark, data_dir), read_table(spark, data_dir, "municipalities"))
+
+
+def network_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find misspelt network names, which split one key in two and so slip past the uniqueness check."""
+    return find_network_variants(typed_results(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Keep the quality log and read it as a status board and a list of incidents."""
+"""Keep the quality log, and read it as a status board and as lists of incidents.
+
+A retried append leaves exact copies of its rows in the log; every report counts those once.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerefinery.operators.dedup import leading_rows
-from tablerefinery.operators.ordered import cumulate
+from tablerefinery.operators.ordered import cumulate, slice_in_order, with_neighbours
 from tablerefinery.plans.silver.results import typed_results
 from tablerefinery.plans.specs import MUNICIPAL
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
@@ -18,39 +21,13 @@ SCHEDULED_RUNS = (datetime(2027, 1, 1, tzinfo=UTC), datetime(2027, 1, 2, tzinfo=
 _CHECK = ("table_name", "rule")
 
 
-def _distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality history without the copies that retried appends leave."""
-    return read_table(spark, data_dir, "dq_history").distinct()
-
-
-def quality_log_append(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    run_times: Sequence[datetime] = SCHEDULED_RUNS,
-) -> DataFrame:
-    """Append the municipal key checks of each run to the quality log, and return the whole log.
-
-    An empty log first takes over the history of earlier runs, exactly as it stands.
-    """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    history = read_table(spark, data_dir, "dq_history")
-    warehouse.ensure_table(QUALITY_LOG, history.schema)
-    if warehouse.read(QUALITY_LOG).isEmpty():
-        warehouse.append(QUALITY_LOG, history)
-    typed = typed_results(spark, data_dir)
-    for run_at in run_times:
-        warehouse.append(QUALITY_LOG, MUNICIPAL.key_quality(typed, run_at))
-    return warehouse.read(QUALITY_LOG)
-
-
-def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the quality log into incidents: unbroken runs of failures, with when each recovered."""
-    runs = _distinct_runs(spark, data_dir).selectExpr(*_CHECK, "run_at", "failures", "status = 'FAIL' AS failed")
+def find_streaks(log: DataFrame) -> DataFrame:
+    """One row per unbroken sequence of failed runs of a table and rule; `recovered_at` is null while open."""
+    runs = log.distinct().selectExpr(*_CHECK, "run_at", "failures", "status = 'FAIL' AS failed")
     # A streak's failures and the run that ends it all have the same number of good runs before them.
-    numbered = cumulate(runs, _CHECK, ["run_at"], "int(NOT failed)")
     return (
-        numbered.groupBy(*_CHECK, F.expr("running - int(NOT failed) AS good_runs_before"))
+        cumulate(runs, _CHECK, ["run_at"], "int(NOT failed)")
+        .groupBy(*_CHECK, F.expr("running - int(NOT failed) AS good_runs_before"))
         .agg(
             F.expr("min(run_at) FILTER (WHERE failed) AS started_at"),
             F.expr("max(run_at) FILTER (WHERE failed) AS last_failed_at"),
@@ -63,9 +40,19 @@ def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the latest result of every table and rule, its change since the run before and its pass rate."""
-    runs = _distinct_runs(spark, data_dir)
+def find_volume_drops(log: DataFrame, least_share: float = 0.8) -> DataFrame:
+    """The runs that checked less than `least_share` of the records that the run before them did."""
+    runs = slice_in_order(log.distinct(), _CHECK, ["run_at"])
+    return (
+        with_neighbours(runs, _CHECK, ["run_at"], ["records_checked"])
+        .selectExpr(*_CHECK, "run_at", "status", "records_checked", "previous.records_checked AS records_before")
+        .where(f"records_checked < {least_share} * records_before")
+    )
+
+
+def status_board(log: DataFrame) -> DataFrame:
+    """One row per table and rule, from a top-two and a plain aggregate, so no history is sorted whole."""
+    runs = log.distinct()
     run = "struct(status, records_checked, failures, run_at)"
     last_two = (
         leading_rows(runs, _CHECK, [F.desc("run_at")], 2, "age")
@@ -86,3 +73,39 @@ def quality_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
         "pass_share",
         "last_pass_at",
     )
+
+
+def quality_log_append(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_times: Sequence[datetime] = SCHEDULED_RUNS,
+) -> DataFrame:
+    """Append the municipal key checks of each run to the quality log, and return the whole log.
+
+    An empty log first takes over the history of earlier runs, exactly as it stands.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    history = read_table(spark, data_dir, "dq_history")
+    warehouse.ensure_table(QUALITY_LOG, history.schema)
+    if warehouse.read(QUALITY_LOG).isEmpty():
+        warehouse.append(QUALITY_LOG, history)
+    typed = typed_results(spark, data_dir)
+    for run_at in run_times:
+        warehouse.append(QUALITY_LOG, MUNICIPAL.key_quality(typed, run_at))
+    return warehouse.read(QUALITY_LOG)
+
+
+def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the quality log into incidents: unbroken runs of failures, with when each recovered."""
+    return find_streaks(read_table(spark, data_dir, "dq_history"))
+
+
+def quality_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs on shrunken or empty input, which pass every key rule although data is missing."""
+    return find_volume_drops(read_table(spark, data_dir, "dq_history"))
+
+
+def quality_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the latest result of every table and rule, its change since the run before and its pass rate."""
+    return status_board(read_table(spark, data_dir, "dq_history"))

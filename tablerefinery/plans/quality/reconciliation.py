@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.numbers import snap_to_zero
 from tablerefinery.operators.quality import with_complete_key
 from tablerefinery.plans.silver.pupils import LITERACY_RATE, pupil_totals, silver_pupils
-from tablerefinery.plans.silver.results import first_per_key, rated_results, silver_rows
+from tablerefinery.plans.silver.results import first_per_key, rated, silver_rows
 from tablerefinery.plans.specs import MUNICIPAL, STATE
 from tablerefinery.sources.tables import read_table
 
 
-def municipal_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each municipal rate and participation from the pupils, next to the published figures."""
+def reconcile_with_pupils(silver: DataFrame, pupils: DataFrame) -> DataFrame:
+    """One row per year, municipality and network that has pupils; `rate_gap` is published minus computed."""
     key = list(MUNICIPAL.key)
-    published = silver_rows(spark, data_dir).selectExpr(
-        *key, "true AS found", "pc_aluno_alfabetizado", "pc_avaliados_lp"
-    )
+    published = silver.selectExpr(*key, "true AS found", "pc_aluno_alfabetizado", "pc_avaliados_lp")
     return (
-        pupil_totals(silver_pupils(spark, data_dir).dropna(subset=key), key)
+        pupil_totals(pupils.dropna(subset=key), key)
         .join(published, key, "left")
         .selectExpr(
             *key,
@@ -33,17 +31,19 @@ def municipal_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def state_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each state rate lies within its municipalities' rates, and find one-sided figures."""
+def reconcile_with_states(silver: DataFrame, state_silver: DataFrame) -> DataFrame:
+    """One row per year, state and network on either side.
+
+    Whatever the weights, a state's rate must lie `inside` the range of its municipalities' rates.
+    """
     key = list(STATE.key)
-    state_rows = first_per_key(STATE.typed(read_table(spark, data_dir, "state_results")), STATE)
     states = (
-        with_complete_key(state_rows, key)
+        with_complete_key(state_silver, key)
         .selectExpr(*key, "pc_aluno_alfabetizado AS state_rate")
         .where("state_rate BETWEEN 0 AND 100")
     )
     municipalities = (
-        rated_results(spark, data_dir)
+        rated(silver)
         .where("co_uf IS NOT NULL")
         .groupBy(*key)
         .agg(
@@ -60,3 +60,14 @@ def state_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         ELSE 'outside' END"""
     both_sides = states.join(municipalities, key, "full").fillna(0, ["municipal_rows"])
     return both_sides.withColumn("verdict", F.expr(verdict))
+
+
+def municipal_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute each municipal rate and participation from the pupils, next to the published figures."""
+    return reconcile_with_pupils(silver_rows(spark, data_dir), silver_pupils(spark, data_dir))
+
+
+def state_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each state rate lies within its municipalities' rates, and find one-sided figures."""
+    state_silver = first_per_key(STATE.typed(read_table(spark, data_dir, "state_results")), STATE)
+    return reconcile_with_states(silver_rows(spark, data_dir), state_silver)

@@ -1,11 +1,14 @@
 """Checks on the values of the municipal results: what typing loses, and what looks implausible."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.numbers import is_finite, is_number
 from tablerefinery.functions.text import stripped
-from tablerefinery.operators.ordered import slice_in_order, with_running_total
+from tablerefinery.operators.profiling import describe_values
 from tablerefinery.operators.quality import as_log_rows, rule_results, with_complete_key
 from tablerefinery.operators.sampling import stratified_sample
 from tablerefinery.operators.trimming import trim_outliers
@@ -26,11 +29,10 @@ _LOSS_CAUSE = r"""CASE
     ELSE 'other' END"""
 
 
-def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which raw texts numeric coercion silently turns into null, by column and cause."""
+def explain_losses(raw: DataFrame) -> DataFrame:
+    """The filled cells of numeric columns that are no numbers, per column and cause, with the commonest text."""
     lost_texts = (
-        read_table(spark, data_dir, "municipal_results")
-        .unpivot([], [*MUNICIPAL.integers, *MEASURES], "column_name", "raw_text")
+        raw.unpivot([], [*MUNICIPAL.integers, *MEASURES], "column_name", "raw_text")
         .where(~is_number("raw_text"))
         .groupBy("column_name", "raw_text")
         .agg(F.expr("count(*) AS uses"))
@@ -46,62 +48,27 @@ def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each silver measure per year, to spot columns that vanish or shift between editions.
-
-    The statistics describe the finite values. All of them, the exact median included, come from a
-    count per distinct value, which is far smaller than the table.
-    """
-    group, order = ["ano", "measure"], ["value"]
-    histogram = (
-        silver_rows(spark, data_dir)
-        .unpivot("ano", list(MEASURES), "measure", "value")
-        .groupBy(*group, *order)
-        .agg(F.expr("count(*) AS rows"))
-        .withColumn("finite", F.when(is_finite("value"), F.col("value")))
-    )
-    sliced = slice_in_order(histogram, group, order)
-    counted = with_running_total(sliced, group, order, "if(finite IS NULL, 0, rows)", "seen", "n")
-    summed = with_running_total(counted, group, order, "coalesce(finite * rows, 0)", total="value_sum")
-    lower_middle = "min(finite) FILTER (WHERE 2 * seen >= n)"
-    upper_middle = "min(finite) FILTER (WHERE 2 * seen > n)"
-    squares = "if(min(finite) = max(finite), 0, sum(rows * pow(finite - try_divide(value_sum, n), 2)))"
-    return summed.groupBy(*group).agg(
-        F.expr("sum(rows) AS row_count"),
-        F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
-        F.expr("min(finite) AS min_value"),
-        F.expr("max(finite) AS max_value"),
-        F.expr("try_divide(sum(finite * rows), max(n)) AS mean_value"),
-        F.expr(f"{lower_middle} / 2 + {upper_middle} / 2 AS median_value"),
-        F.expr(f"CASE WHEN max(n) > 1 THEN sqrt({squares} / (max(n) - 1)) END AS stddev_value"),
-    )
-
+def profile_measures(silver: DataFrame) -> DataFrame:
+    """`describe_values` for every year and measure, also where the measure has no value."""
+    return describe_values(silver.unpivot("ano", list(MEASURES), "measure", "value"), ["ano", "measure"], "value")
 
-def quality_value_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Extend the quality log with range, target-order and directory checks on the silver rows.
 
-    All four rules are counted in one pass. A failed rule is logged and stops nothing.
-    """
-    directory = read_table(spark, data_dir, "municipalities").selectExpr(
-        "co_municipio", "co_uf AS listed_uf", "true AS listed"
-    )
+def check_values(silver: DataFrame, municipalities: DataFrame, run_at: datetime) -> DataFrame:
+    """Four quality log rows from one pass: percent range, rising targets, known code and matching state."""
+    directory = municipalities.selectExpr("co_municipio", "co_uf AS listed_uf", "true AS listed")
     measures = ", ".join(MEASURES)
     falling_targets = " OR ".join(
         f"{target} < array_max(array({', '.join(TARGETS[:index])}))"
         for index, target in enumerate(TARGETS[1:], start=1)
     )
-    counters = (
-        silver_rows(spark, data_dir)
-        .join(directory, "co_municipio", "left")
-        .selectExpr(
-            "count(*) AS all_rows",
-            f"count_if(least({measures}) < 0 OR greatest({measures}) > 100) AS out_of_range",
-            f"count_if({falling_targets}) AS falling_targets",
-            "count_if(co_municipio != '') AS with_code",
-            "count_if(co_municipio != '' AND listed IS NULL) AS unknown_code",
-            "count(co_uf, listed_uf) AS with_both_states",
-            "count_if(co_uf != listed_uf) AS other_state",
-        )
+    counters = silver.join(directory, "co_municipio", "left").selectExpr(
+        "count(*) AS all_rows",
+        f"count_if(least({measures}) < 0 OR greatest({measures}) > 100) AS out_of_range",
+        f"count_if({falling_targets}) AS falling_targets",
+        "count_if(co_municipio != '') AS with_code",
+        "count_if(co_municipio != '' AND listed IS NULL) AS unknown_code",
+        "count(co_uf, listed_uf) AS with_both_states",
+        "count_if(co_uf != listed_uf) AS other_state",
     )
     rules = {
         "faixa_percentual": ("all_rows", "out_of_range"),
@@ -109,17 +76,14 @@ def quality_value_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse
         "municipio_conhecido": ("with_code", "unknown_code"),
         "uf_consistente": ("with_both_states", "other_state"),
     }
-    results = checkpoint(as_log_rows(rule_results(counters, rules), MUNICIPAL.table, utc_now()))
-    (warehouse or Warehouse.scratch(spark)).append(QUALITY_LOG, results)
-    return results
+    return as_log_rows(rule_results(counters, rules), MUNICIPAL.table, run_at)
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str, years: tuple[int, ...] = RESULT_YEARS) -> DataFrame:
-    """List the directory's municipalities that have no usable literacy rate in one of the `years`."""
+def find_gaps(silver: DataFrame, municipalities: DataFrame, years: Sequence[int] = RESULT_YEARS) -> DataFrame:
+    """Each municipality and year with `no_row`, or `no_rate` from 0 to 100, in any network."""
     expected = ", ".join(f"{year}L" for year in years)
     coverage = (
-        silver_rows(spark, data_dir)
-        .where(f"ano IN ({expected})")
+        silver.where(f"ano IN ({expected})")
         .groupBy("co_municipio")
         .agg(
             F.expr("collect_set(ano) AS years_with_row"),
@@ -127,8 +91,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str, years: tuple[int, ...] = R
         )
     )
     return (
-        read_table(spark, data_dir, "municipalities")
-        .join(coverage, "co_municipio", "left")
+        municipalities.join(coverage, "co_municipio", "left")
         .withColumn("ano", F.expr(f"explode(array_except(array({expected}), coalesce(covered, array())))"))
         .selectExpr(
             "co_municipio",
@@ -140,22 +103,53 @@ def coverage_gaps(spark: SparkSession, data_dir: str, years: tuple[int, ...] = R
     )
 
 
-def rate_outlier_trimming(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
-    """Find implausible literacy rates by trimming each state and year until nothing stands out.
+def find_implausible_rates(silver: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """The finite rates that `trim_outliers` removes from their year and state.
 
     One pass is not enough, because a gross typing error inflates the spread and hides smaller ones.
     """
     rates = (
-        with_complete_key(silver_rows(spark, data_dir), [*MUNICIPAL.key, "co_uf"])
+        with_complete_key(silver, [*MUNICIPAL.key, "co_uf"])
         .selectExpr(*MUNICIPAL.key, "co_uf", "pc_aluno_alfabetizado AS rate")
         .where(is_finite("rate"))
     )
     return trim_outliers(rates, ["ano", "co_uf"], "rate", deviations)
 
 
-def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 0) -> DataFrame:
-    """Draw a repeatable sample of each year and state, with lineage, to check against the workbooks."""
-    rows = silver_rows(spark, data_dir).selectExpr(
-        *MUNICIPAL.key, "co_uf", "pc_aluno_alfabetizado AS rate", "_source_file", "sheet_row"
-    )
+def draw_for_audit(silver: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
+    """A `stratified_sample` of each year and state. Another `seed` gives another sample."""
+    rows = silver.selectExpr(*MUNICIPAL.key, "co_uf", "pc_aluno_alfabetizado AS rate", "_source_file", "sheet_row")
     return stratified_sample(rows, ["ano", "co_uf"], MUNICIPAL.key, one_in, seed)
+
+
+def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which raw texts numeric coercion silently turns into null, by column and cause."""
+    return explain_losses(read_table(spark, data_dir, "municipal_results"))
+
+
+def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each silver measure per year, to spot columns that vanish or shift between editions."""
+    return profile_measures(silver_rows(spark, data_dir))
+
+
+def quality_value_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Extend the quality log with range, target-order and directory checks. A failed rule stops nothing."""
+    municipalities = read_table(spark, data_dir, "municipalities")
+    results = checkpoint(check_values(silver_rows(spark, data_dir), municipalities, utc_now()))
+    (warehouse or Warehouse.scratch(spark)).append(QUALITY_LOG, results)
+    return results
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the directory's municipalities that have no usable literacy rate in a year."""
+    return find_gaps(silver_rows(spark, data_dir), read_table(spark, data_dir, "municipalities"))
+
+
+def rate_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find implausible literacy rates by trimming each state and year until nothing stands out."""
+    return find_implausible_rates(silver_rows(spark, data_dir))
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable sample of each year and state, with lineage, to check against the workbooks."""
+    return draw_for_audit(silver_rows(spark, data_dir))

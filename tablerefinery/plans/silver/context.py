@@ -111,7 +111,7 @@ def municipal_stats_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def socio_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def socio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pupil-weighted socio-economic level of each municipality and network, over its locations."""
     typed = with_complete_key(SOCIO.typed(read_table(spark, data_dir, "socio_levels")), NETWORK_KEY)
     usable = is_finite("qt_alunos") & is_finite("media_nivel") & F.expr("qt_alunos > 0")
@@ -132,10 +132,10 @@ def socio_silver_build(spark: SparkSession, data_dir: str, warehouse: Warehouse
     warehouse = warehouse or Warehouse.scratch(spark)
     typed = SOCIO.typed(read_table(spark, data_dir, "socio_levels"))
     warehouse.append(QUALITY_LOG, SOCIO.key_quality(typed, utc_now()))
-    return warehouse.replace(SOCIO.table, socio_by_network(spark, data_dir))
+    return warehouse.replace(SOCIO.table, socio_rows(spark, data_dir))
 
 
-def school_index_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first index row of each municipality and network, with a finite number or null per edition."""
     rows = with_complete_key(normalize_text(read_table(spark, data_dir, "school_index"), NETWORK_KEY), NETWORK_KEY)
     editions = {f"vl_{edition}": to_finite_number(f"vl_{edition}") for edition in INDEX_EDITIONS}
@@ -146,7 +146,7 @@ def school_index_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the school quality index into one row per municipality, network and edition with a value."""
     cells = ", ".join(f"{edition}L, vl_{edition}" for edition in INDEX_EDITIONS)
     return (
-        school_index_by_network(spark, data_dir)
+        school_index_rows(spark, data_dir)
         .selectExpr(*NETWORK_KEY, f"stack({len(INDEX_EDITIONS)}, {cells}) AS (edition, index_value)")
         .where("index_value IS NOT NULL")
     )

@@ -75,11 +75,11 @@ def first_pupil_records(records: DataFrame) -> DataFrame:
 
 
 def silver_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pupils on which the gold jobs and models build."""
+    """The silver pupils straight from the raw table."""
     return first_pupil_records(read_table(spark, data_dir, "pupil_results"))
 
 
-def pupil_totals(pupils: DataFrame, by: Sequence[str]) -> DataFrame:
+def pupil_totals(pupils: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Head counts and weighted sums per group. They add up across groups, which rates do not."""
     return pupils.groupBy(*by).agg(
         F.expr("count(*) AS enrolled"),
@@ -87,6 +87,7 @@ def pupil_totals(pupils: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("sum(if(assessed, vl_peso, 0)) AS weight"),
         F.expr("sum(if(assessed, vl_peso * in_alfabetizado, 0)) AS literate_weight"),
         F.expr("sum(if(assessed, vl_peso * vl_proficiencia, 0)) AS weighted_score"),
+        *aggregates,
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.numbers import is_bad_integer, to_integer
 from tablerefinery.functions.text import stripped_or_null
 from tablerefinery.operators.dedup import keep_first
-from tablerefinery.operators.quality import count_copies, lacking_cells, with_complete_key
+from tablerefinery.operators.quality import count_copies, with_complete_key
 from tablerefinery.operators.summary import preview, sort_by_key, with_totals
-from tablerefinery.plans.publish import publish_silver
+from tablerefinery.plans.publish import Mode, publish_silver
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, STATE, TableSpec, utc_now
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.warehouse import Warehouse
@@ -28,11 +28,11 @@ def first_per_key(typed: DataFrame, spec: TableSpec = MUNICIPAL) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surviving municipal rows, on which the quality and gold jobs build."""
+    """The surviving municipal rows straight from the raw table."""
     return first_per_key(typed_results(spark, data_dir))
 
 
-def rated_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def rated(silver: DataFrame) -> DataFrame:
     """The silver rows fit for analysis: those with a complete key and a `rate` from 0 to 100.
 
     `target` is the row's own target for its year and `final_target` that for 2030, each null
@@ -40,7 +40,7 @@ def rated_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     own_target = " ".join(f"WHEN {year} THEN meta_final_{year}" for year in TARGET_YEARS)
     return (
-        with_complete_key(silver_rows(spark, data_dir), MUNICIPAL.key)
+        with_complete_key(silver, MUNICIPAL.key)
         .where("pc_aluno_alfabetizado BETWEEN 0 AND 100")
         .withColumn("own_target", F.expr(f"CASE ano {own_target} END"))
         .selectExpr(
@@ -85,6 +85,23 @@ def silver_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_by_key(summary.where("ano IS NOT NULL").drop("copies"), "ano")
 
 
+def _publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, mode: Mode) -> DataFrame:
+    raw = read_table(spark, data_dir, "municipal_results").selectExpr(
+        *MUNICIPAL.columns, "sg_uf", "no_municipio", "source_file AS _source_file", *SHEET_ORDER
+    )
+    return publish_silver(raw, MUNICIPAL, warehouse or Warehouse.scratch(spark), mode).table
+
+
+def partitioned_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the partitioned silver table from sheet rows instead of workbooks, and read it back."""
+    return _publish(spark, data_dir, warehouse, Mode.CATALOG)
+
+
+def snapshot_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the silver snapshot from sheet rows instead of workbooks, and read it back."""
+    return _publish(spark, data_dir, warehouse, Mode.FILE)
+
+
 def state_silver_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply the silver job to the state results: type, log key quality, keep first and publish."""
     raw = read_table(spark, data_dir, "state_results").selectExpr(

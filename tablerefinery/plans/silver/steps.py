@@ -1,4 +1,4 @@
-"""The cleaning, counting and storing steps of the silver build as jobs of their own.
+"""The cleaning and counting steps of the silver build as jobs of their own.
 
 Each runs one operator over the raw sheet rows, which helps to find the step behind a surprise.
 """
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablerefinery.operators import conform, summary
 from tablerefinery.operators.quality import count_copies, key_counters
-from tablerefinery.plans.publish import Mode, publish_silver
 from tablerefinery.plans.silver.results import silver_rows, typed_results
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, SOCIO, STATE, utc_now
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
@@ -28,13 +27,6 @@ def _key_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_counters(count_copies(typed_results(spark, data_dir), MUNICIPAL.key), MUNICIPAL.key)
 
 
-def _publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, mode: Mode) -> DataFrame:
-    raw = read_table(spark, data_dir, "municipal_results").selectExpr(
-        *MUNICIPAL.columns, "sg_uf", "no_municipio", "source_file AS _source_file", *SHEET_ORDER
-    )
-    return publish_silver(raw, MUNICIPAL, warehouse or Warehouse.scratch(spark), mode).table
-
-
 def pupil_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the stored file that holds each pupil record, as the feed has no lineage of its own."""
     tagged = conform.tag_source_file(read_table(spark, data_dir, "pupil_results"))
@@ -121,13 +113,3 @@ def log_key_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     for name, spec in specs.items():
         warehouse.append(QUALITY_LOG, spec.key_quality(spec.typed(read_table(spark, data_dir, name)), run_at))
     return warehouse.read(QUALITY_LOG)
-
-
-def partitioned_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the partitioned silver table from sheet rows instead of workbooks, and read it back."""
-    return _publish(spark, data_dir, warehouse, Mode.CATALOG)
-
-
-def snapshot_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the silver snapshot from sheet rows instead of workbooks, and read it back."""
-    return _publish(spark, data_dir, warehouse, Mode.FILE)

@@ -17,8 +17,12 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their generated code, and the default cache of 100 classes keeps evicting it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles longer methods; very wide tables are better off without fused stages.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

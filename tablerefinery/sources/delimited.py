@@ -37,11 +37,12 @@ def parse_line_blocks(
         .where("line != ''")
         .withColumn("fields", F.expr(f"split(line, {splitter})"))
     )
-    return lines.selectExpr(
+    picked = lines.withColumn("picked", F.expr("transform(positions, at -> nullif(get(fields, at), ''))"))
+    return picked.selectExpr(
         "archive",
         "member_path",
         "first_line_no + offset AS line_no",
-        *(f"nullif(get(fields, positions[{index}]), '') AS {quoted(name)}" for index, name in enumerate(columns)),
+        *(f"get(picked, {index}) AS {quoted(name)}" for index, name in enumerate(columns)),
         "size(fields) = width AS accepted",
         "line",
     )

@@ -55,11 +55,12 @@ def _cell(value: object, strings: list[str]) -> str:
 def workbook_from_xml(sheet_data: str, strings: Sequence[str] = (), properties: str = "") -> bytes:
     """A workbook whose first tab holds `sheet_data`. A decoy tab comes first by file name and id."""
     tabs = '<sheet name="Data" sheetId="2" r:id="link1"/><sheet name="Notes" sheetId="1" r:id="link0"/>'
+    book = f"{properties}<sheets>{tabs}</sheets>"
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     decoy = '<row r="3"><c r="A3"><v>1999</v></c></row>'
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_ROLES}">{properties}<sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_ROLES}">{book}</workbook>',
         "xl/_rels/workbook.xml.rels": _links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),

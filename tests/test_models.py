@@ -1,10 +1,12 @@
 """The models must beat simple baselines on held-out rows, never see those rows, and survive odd input."""
 
+from statistics import fmean
+
 import numpy as np
 import pytest
 
 from tablerefinery.plans.models.municipal import literacy_rate_model, target_miss_model
-from tablerefinery.plans.models.peer_groups import municipality_peer_groups
+from tablerefinery.plans.models.peer_groups import municipality_peer_groups, peer_group_benchmark
 from tablerefinery.plans.models.pupils import pupil_literacy_model
 from tablerefinery.sql_files import load_sql
 from tests.support import brute_force
@@ -69,7 +71,8 @@ def test_every_held_out_result_gets_a_risk(spark, awkward_dir):
     columns = "ano, co_municipio, no_tp_rede, prior_rate, target, rate < target"
     condition = "target NOT NULL AND prior_rate NOT NULL AND right(co_municipio, 1) IN ('0', '1')"
     scored = target_miss_model(spark, awkward_dir).where("miss_probability > 0 AND miss_probability < 1")
-    assert_same_rows(scored.drop("miss_probability"), select(awkward_dir, "gold_municipal_features", columns, condition))
+    expected = select(awkward_dir, "gold_municipal_features", columns, condition)
+    assert_same_rows(scored.drop("miss_probability"), expected)
 
 
 def test_every_pupil_is_scored_without_seeing_their_test(spark, awkward_dir, tables):
@@ -84,10 +87,8 @@ def test_every_pupil_is_scored_without_seeing_their_test(spark, awkward_dir, tab
 
 
 def test_models_fall_back_without_training_rows(spark, tables):
-    data_dir = tables(
-        municipal_results=[sheet_row(1, 3, "2024", "10", "40"), sheet_row(1, 4, "2025", "10", "45", meta_final_2025="50")],
-        pupil_results=[{"record_no": 1, "ano": 2025, "id_aluno": 1}],
-    )
+    results = [sheet_row(1, 3, "2024", "10", "40"), sheet_row(1, 4, "2025", "10", "45", meta_final_2025="50")]
+    data_dir = tables(municipal_results=results, pupil_results=[{"record_no": 1, "ano": 2025, "id_aluno": 1}])
     assert tuples(literacy_rate_model(spark, data_dir)) == [("10", "Municipal", 40.0, 45.0, 40.0)]
     assert tuples(target_miss_model(spark, data_dir)) == [(2025, "10", "Municipal", 40.0, 50.0, True, 0.5)]
     assert tuples(pupil_literacy_model(spark, data_dir)) == [(1, None, None, None, 0.5)]
@@ -104,7 +105,8 @@ def peer_distances(groups):
 def test_peer_groups_cover_every_described_municipality(spark, data_dir):
     groups = municipality_peer_groups(spark, data_dir)
     columns, condition = "co_municipio, population, gdp_per_head, density", "gdp_per_head > 0 AND density > 0"
-    assert_same_rows(groups.drop("peer_group", "distance"), select(data_dir, "municipal_stats_wide", columns, condition))
+    described = select(data_dir, "municipal_stats_wide", columns, condition)
+    assert_same_rows(groups.drop("peer_group", "distance"), described)
     groups = groups.toPandas()
     assert list(groups.distance) == pytest.approx(peer_distances(groups)[groups.index, groups.peer_group])
 
@@ -125,3 +127,15 @@ def test_identical_municipalities_lie_at_their_centre(spark, tables, codes):
     lines = [dict(zip(("d1c", "d2c", "d3c"), figure), line_no=number, v="7.7") for number, figure in enumerate(figures)]
     groups = municipality_peer_groups(spark, tables(municipal_stats=lines))
     assert tuples(groups.select("peer_group", "distance")) == [(0, 0.0)] * len(codes)
+
+
+def test_the_benchmark_compares_each_rate_with_the_others_of_its_circle(spark, awkward_dir):
+    group_of = dict(tuples(municipality_peer_groups(spark, awkward_dir).select("co_municipio", "peer_group")))
+    rated = tuples(select(awkward_dir, "rated_results", "ano, co_municipio, no_tp_rede, rate", "true"))
+    results = [((year, network, group_of[code]), code, rate) for year, code, network, rate in rated if code in group_of]
+    expected = []
+    for circle, code, rate in results:
+        others = [other[2] for other in results if other[0] == circle and other[1] != code]
+        comparison = (fmean(others), rate - fmean(others)) if others else (None, None)
+        expected.append((circle[0], code, *circle[1:], rate, len(others), *comparison))
+    assert_same_rows(peer_group_benchmark(spark, awkward_dir), expected)

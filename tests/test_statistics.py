@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tablerefinery.plans.gold import pupils
-from tablerefinery.plans.quality import values
+from tablerefinery.plans.quality import pupil_feed, values
 from tablerefinery.sql_files import load_sql
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
@@ -23,7 +23,7 @@ def test_key_counts_are_within_five_percent(spark, data_dir):
             for seen, value in zip(distinct, found):
                 seen.update({value} - {None})
 
-    estimated = {row[:3]: row[3:] for row in tuples(pupils.approx_key_counts(spark, data_dir))}
+    estimated = {row[:3]: row[3:] for row in tuples(pupil_feed.approx_key_counts(spark, data_dir))}
 
     assert estimated.keys() == exact.keys()
     for group, (records, *estimates) in estimated.items():

@@ -91,6 +91,7 @@ def test_every_member_and_ledger_row_is_stored_exactly_once(run_with_a_stop, awk
 
     landing_times = {row["nome"]: row["modified_at"] for row in raw_rows(awkward_dir, "bronze_files")}
     pending = brute_force.archives(awkward_dir, extracted=False)
-    assert_same_rows(ledger, [(name, landing_times[name], *brute_force.ledger_entry(pending[name])) for name in pending])
+    entries = [(name, landing_times[name], *brute_force.ledger_entry(members)) for name, members in pending.items()]
+    assert_same_rows(ledger, entries)
     members = MemberStore(warehouse).members().drop("modified_at", "batch_no")
     assert_same_rows(members, brute_force.member_rows(awkward_dir))
