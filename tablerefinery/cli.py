@@ -5,7 +5,6 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +15,19 @@ from tablerefinery.plans.landing.audit import audit_bronze
 from tablerefinery.plans.landing.extraction import land_sources, repair_extractions
 from tablerefinery.plans.publish import Mode
 from tablerefinery.plans.refresh import refresh_warehouse
-from tablerefinery.plans.specs import TableSpec
+from tablerefinery.plans.specs import COLUMN_ROLES, TableSpec
 from tablerefinery.plans.workbooks.build import build_silver, log_year_summary
 from tablerefinery.plans.workbooks.families import WorkbookFamily
 from tablerefinery.plans.workbooks.inspection import preflight
 from tablerefinery.session import build_session
+from tablerefinery.sinks.loose_files import export_members
+from tablerefinery.sinks.members import MemberStore
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeFolder, BronzeTables
 from tablerefinery.sources.workbooks import HEADER_ROW
+from tablerefinery.streaming.landed_files import watch_archives, watch_workbooks
 from tablerefinery.streaming.runner import Pace
 
-_COLUMN_ROLES = ("key", "integers", "texts", "measures", "partition_by")
-
 
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -36,14 +36,18 @@ def _instant(text: str) -> datetime:
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> Bronze:
     if options.manifest:
-        return Bronze.from_folder(spark, options.manifest, options.bronze)
-    return Bronze.from_tables(spark, options.bronze)
+        return BronzeFolder(spark, options.manifest, options.bronze)
+    return BronzeTables(spark, options.bronze)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.format, options.prefix)
 
 
+def _pace(options: argparse.Namespace) -> Pace:
+    return Pace(options.files_per_batch, options.interval)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the manifest with what has landed."""
     return audit_bronze(_bronze(spark, options))
@@ -64,6 +68,17 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return repair_extractions(_bronze(spark, options), _warehouse(spark, options))
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the extracted archive members out as ordinary files."""
+    return export_members(MemberStore(_warehouse(spark, options)).contents(), options.into)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load municipal workbooks, or extract archives, as they land."""
+    watch = watch_workbooks if options.kind == "workbooks" else watch_archives
+    return watch(_bronze(spark, options), _warehouse(spark, options), _pace(options))
+
+
 def _silver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the municipal silver table from the listed workbooks."""
     build = build_silver(_bronze(spark, options), _warehouse(spark, options), mode=options.mode)
@@ -73,7 +88,7 @@ def _silver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _family(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build a silver table from any other family of listed workbooks."""
-    roles = {role: tuple(getattr(options, role)) for role in _COLUMN_ROLES}
+    roles = {role: tuple(getattr(options, role)) for role in COLUMN_ROLES}
     layout = TableSpec(options.table, options.source or f"bronze/{options.pattern}", **roles)
     family = WorkbookFamily(options.pattern, layout, options.header_row)
     bronze, warehouse = _bronze(spark, options), _warehouse(spark, options)
@@ -87,11 +102,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on the raw tables; `jobs` lists them."""
-    pace = {name: value for name in ("files_per_batch", "interval") if (value := getattr(options, name))}
     given = {
         "warehouse": options.warehouse and _warehouse(spark, options),
         "cutoff": options.cutoff,
-        "pace": pace and replace(Pace(), **pace),
+        "pace": _pace(options) != Pace() and _pace(options),
     }
     arguments = {name: value for name, value in given.items() if value}
     job = JOBS[options.job]
@@ -100,49 +114,70 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, options.tables, **arguments)
 
 
+def _options(*flags: tuple[str, dict]) -> argparse.ArgumentParser:
+    group = argparse.ArgumentParser(add_help=False)
+    for flag, settings in flags:
+        group.add_argument(flag, **settings)
+    return group
+
+
+def _warehouse_options(required: bool = True) -> argparse.ArgumentParser:
+    return _options(
+        ("--warehouse", {"required": required, "help": "root folder of the stored tables"}),
+        ("--format", {"default": "parquet", "help": "format of catalog tables"}),
+        ("--prefix", {"default": "", "help": "put in front of database names"}),
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
+    common = _options(
+        ("--master", {"help": "Spark master, if spark-submit does not supply one"}),
+        ("--output", {"help": "store the result in this new Parquet folder instead of showing its first rows"}),
+    )
+    bronze = _options(
+        ("--bronze", {"required": True, "help": "folder of landed files, or of the raw tables"}),
+        ("--manifest", {"help": "Parquet, CSV or JSON; needed with a folder of landed files"}),
+    )
+    pace = _options(
+        ("--files-per-batch", {"type": int, "default": Pace.files_per_batch, "help": "streams: most files at once"}),
+        ("--interval", {"help": "streams: keep running and look for files this often, such as '5 minutes'"}),
+    )
+    headers = {"nargs": "+", "default": [], "metavar": "HEADER"}
+    family = _options(
+        ("--pattern", {"required": True, "help": "file names, with * for any text"}),
+        ("--table", {"required": True, "help": "database.name"}),
+        ("--source", {"help": "value of the source audit column"}),
+        ("--header-row", {"type": int, "default": HEADER_ROW}),
+        ("--skip-faulty", {"action": "store_true", "help": "report missing and unreadable files and go on"}),
+        *((f"--{role.replace('_', '-')}", headers | {"required": role == "key"}) for role in COLUMN_ROLES),
+    )
+    job = _options(
+        ("job", {"choices": JOBS, "metavar": "JOB"}),
+        ("--cutoff", {"type": _instant, "help": "merges: rows landed from this time on are the delivery"}),
+    )
+    tables = _options(("--tables", {"required": True, "help": "folder of the raw tables"}))
+    mode = _options(("--mode", {"type": Mode, "choices": list(Mode), "default": Mode.CATALOG}))
+    warehouse = _warehouse_options()
+    actions = {
+        _audit: [bronze],
+        _preflight: [bronze],
+        _land: [bronze, warehouse],
+        _repair: [bronze, warehouse],
+        _export: [warehouse, _options(("--into", {"required": True, "help": "folder that all executors share"}))],
+        _watch: [_options(("kind", {"choices": ["workbooks", "archives"]})), bronze, warehouse, pace],
+        _silver: [bronze, warehouse, mode],
+        _family: [bronze, warehouse, mode, family],
+        _refresh: [tables, warehouse],
+        _run: [job, tables, _warehouse_options(required=False), pace],
+    }
+
     parser = argparse.ArgumentParser("tablerefinery", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that `run` knows.")
-
-    def add(action, bronze: bool = True, warehouse: bool = True) -> argparse.ArgumentParser:
-        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+    for action, groups in actions.items():
+        name, purpose = action.__name__.lstrip("_"), action.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose, parents=[*groups, common])
         command.set_defaults(action=action)
-        command.add_argument("--master", help="Spark master, if spark-submit does not supply one")
-        command.add_argument("--output", help="store the result in this new Parquet folder instead of showing it")
-        if bronze:
-            command.add_argument("--bronze", required=True, help="folder of landed files, or of the raw tables")
-            command.add_argument("--manifest", help="Parquet, CSV or JSON; needed with a folder of landed files")
-        else:
-            command.add_argument("--tables", required=True, help="folder of the raw tables")
-        if warehouse:
-            command.add_argument("--warehouse", required=action is not _run, help="root folder of the tables to write")
-            command.add_argument("--format", default="parquet", help="format of catalog tables")
-            command.add_argument("--prefix", default="", help="put in front of database names")
-        return command
-
-    add(_audit, warehouse=False)
-    add(_preflight, warehouse=False)
-    add(_land)
-    add(_repair)
-    silver, family = add(_silver), add(_family)
-    for build in (silver, family):
-        build.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.CATALOG)
-    family.add_argument("--pattern", required=True, help="file names, with * for any text")
-    family.add_argument("--table", required=True, help="database.name")
-    family.add_argument("--source", help="value of the source audit column")
-    family.add_argument("--header-row", type=int, default=HEADER_ROW)
-    family.add_argument("--skip-faulty", action="store_true", help="report missing and unreadable files and go on")
-    for role in _COLUMN_ROLES:
-        flag = f"--{role.replace('_', '-')}"
-        family.add_argument(flag, nargs="+", default=[], required=role == "key", metavar="HEADER")
-
-    add(_refresh, bronze=False)
-    run = add(_run, bronze=False)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--cutoff", type=_instant, help="merge jobs: rows landed from this time on are the delivery")
-    run.add_argument("--files-per-batch", type=int, help="streams: most input files in one batch")
-    run.add_argument("--interval", help="streams: keep running and look for files this often, e.g. '5 minutes'")
     return parser
 
 

@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerefinery.functions.names import quoted, quoted_list
+from tablerefinery.functions.names import quoted, quoted_list, text_literal
 from tablerefinery.session import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint
 
 MAX_HOT_KEYS = 100_000
+MAX_LISTED_VALUES = 10_000
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
@@ -84,3 +85,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """Join to a lookup that is probably small, so that `rows` need no shuffle, but may not be."""
     lookup = checkpoint(lookup)
     return choose_join(lookup)(rows, lookup, key, how)
+
+
+def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` has a value that occurs in the same column of `wanted`.
+
+    Up to MAX_LISTED_VALUES values become a list of constants, which reaches the scan and lets it
+    skip partitions and row groups. Any more are matched by a semi join.
+    """
+    name = quoted(column)
+    values = wanted.select(name).distinct()
+    texts = [text for (text,) in values.selectExpr(f"string({name})").limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(texts) > MAX_LISTED_VALUES:
+        return null_safe_join(rows, values, [column], "left_semi")
+    ((_, sql_type),) = values.dtypes
+    constants = ", ".join(f"CAST({text_literal(text)} AS {sql_type})" for text in texts if text is not None)
+    return rows.where(f"{name} IN ({constants or 'NULL'}) OR {None in texts} AND {name} IS NULL")

@@ -7,7 +7,7 @@ from tablerefinery.functions.names import matches_pattern
 from tablerefinery.operators.joins import salted_join
 from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS
 from tablerefinery.session import checkpoint
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.files import with_content
 
 
@@ -36,12 +36,12 @@ def audit_bronze(bronze: Bronze) -> DataFrame:
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the manifest with the bronze listing: what is missing, unlisted or still to extract."""
-    return audit_bronze(Bronze.from_tables(spark, data_dir))
+    return audit_bronze(BronzeTables(spark, data_dir))
 
 
 def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed archives that have no extraction folder yet."""
-    return Bronze.from_tables(spark, data_dir).pending_archives()
+    return BronzeTables(spark, data_dir).pending_archives()
 
 
 def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fingerprint = ["content_bytes", "sha256"]
     files = checkpoint(
-        with_content(Bronze.from_tables(spark, data_dir).files)
+        with_content(BronzeTables(spark, data_dir).files)
         .selectExpr(
             "nome", "modified_at", "bigint(length(content)) AS content_bytes", "sha2(content, 256) AS sha256"
         )

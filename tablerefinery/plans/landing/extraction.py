@@ -1,16 +1,15 @@
 """Extract landed archives into the member store, each once, and mend earlier extractions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablerefinery.functions.names import archive_folder, is_archive
+from tablerefinery.functions.names import is_archive
 from tablerefinery.operators.dedup import keep_last
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.members import LEDGER_TABLE, MemberStore
 from tablerefinery.sinks.reports import warn_of_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.archives import expand_archives
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeTables
 
 
 def extract_archives(bronze: Bronze, candidates: DataFrame, store: MemberStore) -> int:
@@ -57,10 +56,10 @@ def repair_extractions(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     member = ["archive", "member_path"]
     loose = bronze.extracted.selectExpr("folder", "member_path", "size_bytes", "-1 AS batch_no")
     versions = loose.unionByName(store.listing().select(*loose.columns))
-    folders = bronze.files.where(is_archive("nome")).select("nome", archive_folder("nome").alias("folder"))
+    folders = bronze.landed_archives().select("nome", "folder")
     found = keep_last(versions, ["folder", "member_path"], ["batch_no"]).join(folders, "folder")
 
-    listing = expand_archives(bronze.archives(found.select("nome").distinct()), keep_content=False)
+    listing = expand_archives(bronze.archives(found), keep_content=False)
     readable = checkpoint(listing.where("error IS NULL").select(*member, "refused", "size_bytes"))
     expected = readable.where("NOT refused").selectExpr(*member, "size_bytes AS expected_bytes")
     present = (
@@ -80,7 +79,7 @@ def repair_extractions(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     )
 
     wanting = findings.where("finding IN ('absent', 'size_differs')").select(*member)
-    reopened = expand_archives(bronze.archives(wanting.select(F.col("archive").alias("nome")).distinct()))
+    reopened = expand_archives(bronze.archives(wanting.selectExpr("archive AS nome")))
     store.add(reopened.join(wanting, member, "left_semi"), outcome="repaired")
     return findings
 
@@ -91,12 +90,12 @@ def bronze_landing_run(spark: SparkSession, data_dir: str, warehouse: Warehouse
     Outcomes are `missing`, `present` (no archive), `already_extracted`, `unreadable` and
     `extracted`. Neither a missing nor an unreadable file stops the run.
     """
-    return land_sources(Bronze.from_tables(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    return land_sources(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark))
 
 
 def archive_expand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Expand every pending archive, listed or not, and describe the members this run found."""
-    bronze, store = Bronze.from_tables(spark, data_dir), MemberStore(warehouse or Warehouse.scratch(spark))
+    bronze, store = BronzeTables(spark, data_dir), MemberStore(warehouse or Warehouse.scratch(spark))
     batch_no = extract_archives(bronze, bronze.pending_archives(), store)
     members = store.members().where(f"batch_no = {batch_no}")
     return members.select("archive", "member_path", "refused", "target_path", "size_bytes", "sha256")
@@ -104,4 +103,4 @@ def archive_expand(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 def extraction_repair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Find and mend extractions that stopped halfway or are outdated. Leftover files stay in place."""
-    return repair_extractions(Bronze.from_tables(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    return repair_extractions(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark))

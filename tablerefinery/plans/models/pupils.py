@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerefinery.operators.joins import lookup_join
+from tablerefinery.operators.joins import lookup_join, salted_join
 from tablerefinery.operators.regression import add_group_effect, fit_linear_predictor, to_probability
 from tablerefinery.plans.models.inputs import PLACE_FEATURES
 from tablerefinery.plans.silver.context import NETWORK_KEY, municipal_stats_wide, socio_rows
@@ -13,45 +13,41 @@ from tablerefinery.session import checkpoint
 # Pupils who share these columns share every model input.
 _CELL = ("co_uf", "co_municipio", "no_tp_rede", "id_escola")
 
-# Groups from coarse to fine, each with the prior standard deviation of its effect on the log odds.
-_EFFECTS = (
-    (("co_uf", "no_tp_rede"), 0.3),
-    (("co_municipio",), 0.3),
-    (("id_escola",), 0.3),
-)
+# The groups whose earlier results adjust a chance, from coarse to fine.
+_EFFECT_GROUPS = (("co_uf", "no_tp_rede"), ("co_municipio",), ("id_escola",))
+# How far, in log odds, such a group is expected to differ from what is already known about it.
+_EFFECT_SPREAD = 0.3
+
+
+def _with_base_log_odds(cells: DataFrame, socio: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add what a logistic regression on the municipal context alone expects of each cell."""
+    places = cells.select(*NETWORK_KEY).distinct()
+    context = places.join(socio, list(NETWORK_KEY), "left").join(stats, "co_municipio", "left")
+    described = checkpoint(salted_join(cells, context, NETWORK_KEY))
+    training = described.where("trials > 0")
+    fitted = fit_linear_predictor(training, PLACE_FEATURES, "successes / trials", "binomial", weight="trials")
+    return described.select(*cells.columns, (F.lit(0.0) if fitted is None else fitted).alias("log_odds"))
 
 
 def predict_literacy(pupils: DataFrame, socio: DataFrame, stats: DataFrame, scored_year: int = 2025) -> DataFrame:
     """Score every pupil of `scored_year`, absent ones too, from the results of the years before.
 
-    A logistic regression on the municipal context gives a base chance, which earlier results of
-    the state network, the municipality and the school then adjust as far as their evidence
-    carries. Learning runs on counts per school instead of on pupils. Without training rows, the
-    chance is one half.
+    The municipal context gives a base chance, which earlier results of the state network, the
+    municipality and the school then adjust as far as their evidence carries. Learning runs on
+    counts per school instead of on pupils. Without training rows, the chance is one half.
     """
-    pupils = pupils.where(f"ano <= {scored_year}")
     teaches = f"ano < {scored_year} AND assessed"
-    cells = checkpoint(
-        pupils.groupBy(*_CELL)
-        .agg(
-            F.expr(f"count_if({teaches}) AS trials"),
-            F.expr(f"count_if({teaches} AND in_alfabetizado = 1) AS successes"),
-        )
-        .join(socio, list(NETWORK_KEY), "left")
-        .join(stats, "co_municipio", "left")
+    counts = pupils.groupBy(*_CELL).agg(
+        F.expr(f"count_if({teaches}) AS trials"), F.expr(f"count_if({teaches} AND in_alfabetizado = 1) AS successes")
     )
-    training = cells.where("trials > 0")
-    base = fit_linear_predictor(training, PLACE_FEATURES, "successes / trials", "binomial", weight="trials")
-    cells = cells.select(*_CELL, "trials", "successes", (F.lit(0.0) if base is None else base).alias("log_odds"))
-    for group, spread in _EFFECTS:
-        cells = add_group_effect(cells, group, spread)
+    cells = _with_base_log_odds(checkpoint(counts), socio, stats)
+    for group in _EFFECT_GROUPS:
+        cells = add_group_effect(cells, group, _EFFECT_SPREAD)
     chances = cells.select(*_CELL, to_probability(F.col("log_odds")).alias("probability"))
     scored = pupils.where(f"ano = {scored_year}").selectExpr(
         "id_aluno", *_CELL, "if(assessed, in_alfabetizado, NULL) AS label"
     )
-    return lookup_join(scored, chances, _CELL).select(
-        "id_aluno", "co_municipio", "id_escola", "label", "probability"
-    )
+    return lookup_join(scored, chances, _CELL).select("id_aluno", "co_municipio", "id_escola", "label", "probability")
 
 
 def pupil_literacy_model(spark: SparkSession, data_dir: str) -> DataFrame:

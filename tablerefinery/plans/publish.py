@@ -8,7 +8,6 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from tablerefinery.operators.conform import require_integers
-from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.summary import preview
 from tablerefinery.plans.specs import SHEET_ORDER, TableSpec, utc_now
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
@@ -50,7 +49,7 @@ def publish_silver(
     require_integers(raw, spec.integers, lineage=[*order, "_source_file"])
     typed = spec.typed(raw)
     quality = spec.key_quality(typed, run_at)
-    survivors = spec.stamped(keep_first(typed, spec.key, order), run_at)
+    survivors = spec.stamped(spec.first_rows(typed, order), run_at)
     if Mode(mode) is Mode.CATALOG:
         warehouse.append(QUALITY_LOG, quality)
         table = warehouse.replace(spec.table, survivors.drop(*order), spec.partition_by)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.numbers import snap_to_zero
 from tablerefinery.operators.quality import with_complete_key
 from tablerefinery.plans.silver.pupils import LITERACY_RATE, pupil_totals, silver_pupils
-from tablerefinery.plans.silver.results import first_per_key, rated, silver_rows
+from tablerefinery.plans.silver.results import rated, silver_rows
 from tablerefinery.plans.specs import MUNICIPAL, STATE
 from tablerefinery.sources.tables import read_table
 
@@ -69,5 +69,5 @@ def municipal_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def state_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each state rate lies within its municipalities' rates, and find one-sided figures."""
-    state_silver = first_per_key(STATE.typed(read_table(spark, data_dir, "state_results")), STATE)
+    state_silver = STATE.first_rows(STATE.typed(read_table(spark, data_dir, "state_results")))
     return reconcile_with_states(silver_rows(spark, data_dir), state_silver)

@@ -13,7 +13,7 @@ from tablerefinery.plans.specs import SOCIO, utc_now
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.json_arrays import read_json_arrays
 from tablerefinery.sources.tables import INDEX_EDITIONS, read_table
 
@@ -83,7 +83,7 @@ def stats_json_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
     A value that is no number is kept as its `marker`. An invalid file gives no rows and is reported.
     """
-    return load_figures(Bronze.from_tables(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    return load_figures(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark))
 
 
 def municipal_stats_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerefinery.operators.dedup import keep_first, keep_last
-from tablerefinery.operators.joins import lookup_join, null_safe_join
+from tablerefinery.operators.joins import null_safe_join, where_in
 from tablerefinery.operators.ordered import slice_in_order, with_neighbours, with_running_total
 from tablerefinery.operators.quality import with_complete_key
 from tablerefinery.operators.summary import group_count
@@ -85,13 +85,13 @@ def upsert_corrections(table: KeyedTable, typed: DataFrame) -> DataFrame:
     def later_rows_win(paired: DataFrame) -> DataFrame:
         return paired.where(beats_stored(_LANDING_ORDER, ">")).withColumn("outcome", F.expr(outcome))
 
-    latest = keep_last(with_complete_key(typed, MUNICIPAL.key), MUNICIPAL.key, _LANDING_ORDER)
+    latest = keep_last(with_complete_key(typed, MUNICIPAL.key), MUNICIPAL.sort_key, _LANDING_ORDER)
     return table.merge(latest.select(*MUNICIPAL.columns, *_LANDING_ORDER, "source_file"), later_rows_win)
 
 
 def refresh_years(location: Location, typed: DataFrame, years: DataFrame) -> None:
     """Rebuild the partitions of some `years` from all typed rows, and leave the others' files alone."""
-    rebuilt = _storable_silver(lookup_join(typed, years.select("ano"), ["ano"], "left_semi"))
+    rebuilt = _storable_silver(where_in(typed, "ano", years))
     write_partitioned(rebuilt, location, MUNICIPAL.partition_by, keep_others=True)
 
 
@@ -160,7 +160,7 @@ def result_revision_history(spark: SparkSession, data_dir: str, warehouse: Wareh
     """
     key, order = MUNICIPAL.key, ["landed_at"]
     rows = with_complete_key(typed_results(spark, data_dir), key)
-    landings = keep_first(rows, [*key, *order], SHEET_ORDER).selectExpr(
+    landings = keep_first(rows, [*MUNICIPAL.sort_key, *order], SHEET_ORDER).selectExpr(
         *key, "landed_at", "pc_aluno_alfabetizado AS rate", "source_file"
     )
     linked = with_neighbours(slice_in_order(landings, key, order), key, order, ["rate", "landed_at"])

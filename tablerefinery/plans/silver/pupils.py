@@ -15,12 +15,13 @@ from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
 from tablerefinery.sources.archives import archive_line_blocks
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.delimited import parse_line_blocks
 from tablerefinery.sources.files import spread
 from tablerefinery.sources.tables import read_table
 
-PUPIL_KEY = ("ano", "id_aluno")
+# The pupil comes first because sorts are fastest when the first column varies most.
+PUPIL_KEY = ("id_aluno", "ano")
 
 # Weighted means over the columns of `pupil_totals`; null for a group without assessed pupils.
 LITERACY_RATE = "CASE WHEN assessed_pupils > 0 THEN 100 * try_divide(literate_weight, weight) END"
@@ -114,7 +115,7 @@ def microdata_archive_load(spark: SparkSession, data_dir: str, warehouse: Wareho
     Columns may drift between files. Lines with too few or too many fields go to quarantine, and
     unreadable archives are reported by name.
     """
-    return load_microdata(Bronze.from_tables(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    return load_microdata(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark))
 
 
 def pupil_silver_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

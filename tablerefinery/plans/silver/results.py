@@ -9,7 +9,7 @@ from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.quality import count_copies, with_complete_key
 from tablerefinery.operators.summary import preview, sort_by_key, with_totals
 from tablerefinery.plans.publish import Mode, publish_silver
-from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, STATE, TableSpec, utc_now
+from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, STATE, utc_now
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.tables import TARGET_YEARS, read_table
@@ -22,9 +22,9 @@ def typed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return MUNICIPAL.typed(read_table(spark, data_dir, "municipal_results"))
 
 
-def first_per_key(typed: DataFrame, spec: TableSpec = MUNICIPAL) -> DataFrame:
-    """The silver rule: per key, the whole row that stands first in the input, however poor its values."""
-    return keep_first(typed, spec.key, SHEET_ORDER).withColumnRenamed("source_file", "_source_file")
+def first_per_key(typed: DataFrame) -> DataFrame:
+    """The typed municipal rows that survive deduplication, with their file as `_source_file`."""
+    return MUNICIPAL.first_rows(typed).withColumnRenamed("source_file", "_source_file")
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:

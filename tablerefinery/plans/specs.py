@@ -1,6 +1,6 @@
 """What each silver table looks like: its key, its typed columns and its lineage."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 
 from tablerefinery.functions.names import quoted
 from tablerefinery.operators.conform import add_audit_columns, coerce_integers, coerce_measures, normalize_text
+from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.quality import key_quality
 from tablerefinery.sources.tables import MEASURES
 
 # A sheet row's place in the input: its workbook's rank in the list, then its row number.
 SHEET_ORDER = ("file_no", "sheet_row")
 
+# The fields of a `TableSpec` that name columns.
+COLUMN_ROLES = ("key", "integers", "texts", "measures", "partition_by")
+
 
 def utc_now() -> datetime:
     """The instant with which a run stamps all its rows. `current_timestamp` changes between actions."""
@@ -49,16 +53,24 @@ class TableSpec:
         roles = {"bigint": self.integers, "string": self.texts, "double": self.measures}
         return ", ".join(f"{quoted(name)} {sql_type}" for sql_type, names in roles.items() for name in names)
 
+    @property
+    def sort_key(self) -> tuple[str, ...]:
+        """The key with its partition columns last. Sorts are fastest when the first column varies most."""
+        return tuple(sorted(self.key, key=lambda column: column in self.partition_by))
+
     def renamed(self, rename: Callable[[str], str]) -> "TableSpec":
         """The same spec with every column name passed through `rename`."""
-        roles = ("key", "integers", "texts", "measures", "partition_by")
-        return replace(self, **{role: tuple(map(rename, getattr(self, role))) for role in roles})
+        return replace(self, **{role: tuple(map(rename, getattr(self, role))) for role in COLUMN_ROLES})
 
     def typed(self, raw: DataFrame, strict: bool = True) -> DataFrame:
         """Raw rows with the declared columns as integers, stripped text and numbers."""
         rows = normalize_text(coerce_integers(raw, self.integers, strict), self.texts, self.null_text)
         return coerce_measures(rows, self.measures)
 
+    def first_rows(self, typed: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
+        """The silver rule: per key, the whole row that stands first in the input, however poor its values."""
+        return keep_first(typed, self.sort_key, order)
+
     def stamped(self, rows: DataFrame, run_at: datetime) -> DataFrame:
         """Rows with this table's audit columns."""
         return add_audit_columns(rows, self.source, self.version, run_at)

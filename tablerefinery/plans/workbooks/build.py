@@ -18,7 +18,7 @@ from tablerefinery.plans.workbooks.families import (
 )
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeTables
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def log_year_summary(table: DataFrame) -> None:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the municipal silver table in the catalog, and return it with every workbook column."""
-    return build_silver(Bronze.from_tables(spark, data_dir), warehouse or Warehouse.scratch(spark)).table
+    return build_silver(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark)).table
 
 
 def silver_catalog_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def silver_snapshot_build(
     The build is repeated `runs` times into one folder, which shows that a rerun replaces both
     snapshots instead of adding to them.
     """
-    bronze, warehouse = Bronze.from_tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    bronze, warehouse = BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     *_, last = (build_silver(bronze, warehouse, mode=Mode.FILE) for _ in range(runs))
     log_year_summary(last.table)
     return last.quality
@@ -78,7 +78,7 @@ def silver_notebook_build(spark: SparkSession, data_dir: str, warehouse: Warehou
     Unlike in `silver_year_summary`, the null year is a year of its own here.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    build = build_silver(Bronze.from_tables(spark, data_dir), warehouse)
+    build = build_silver(BronzeTables(spark, data_dir), warehouse)
     warehouse.snapshot(f"{MUNICIPAL.table}_preview", build.preview)
     counts = checkpoint(group_count(build.table, "ano", keep_null=True))
     return sort_by_key(with_totals(counts, total_rows="sum(count)", years_loaded="count(*)"), "ano")
@@ -94,7 +94,7 @@ def workbook_family_build(
 
     Listed workbooks that are missing or unreadable are reported and skipped. Returns the full table.
     """
-    bronze, warehouse = Bronze.from_tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    bronze, warehouse = BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     return build_silver(bronze, warehouse, family, skip_faulty=True).table
 
 

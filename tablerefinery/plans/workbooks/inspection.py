@@ -10,7 +10,7 @@ from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS, Workbook
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.workbooks import profile_headers, read_workbooks, unreadable_workbooks
 
 UNREADABLE_WORKBOOKS = "monitoring.unreadable_workbooks"
@@ -18,7 +18,7 @@ UNREADABLE_WORKBOOKS = "monitoring.unreadable_workbooks"
 
 def workbook_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Decode every landed workbook into one row per filled cell, and report the unreadable ones."""
-    workbooks = Bronze.from_tables(spark, data_dir).files.where(has_ending("nome", ".xlsx"))
+    workbooks = BronzeTables(spark, data_dir).files.where(has_ending("nome", ".xlsx"))
     sheet_rows = checkpoint(read_workbooks(workbooks.drop("modified_at", "size_bytes")))
     warehouse = warehouse or Warehouse.scratch(spark)
     report_faulty_files(unreadable_workbooks(sheet_rows), warehouse, UNREADABLE_WORKBOOKS)
@@ -41,7 +41,7 @@ def workbook_union_schema(
 
     Missing and unreadable workbooks are left out of every count.
     """
-    inputs = Bronze.from_tables(spark, data_dir).listed_files(family.pattern)
+    inputs = BronzeTables(spark, data_dir).listed_files(family.pattern)
     sheet_rows = checkpoint(read_workbooks(inputs, family.header_row))
     profile = profile_headers(sheet_rows).withColumn("inputs", F.lit(sheet_rows.where("is_header").count()))
     header, layout = F.col("header"), family.layout
@@ -95,4 +95,4 @@ def preflight(bronze: Bronze, family: WorkbookFamily = MUNICIPAL_WORKBOOKS) -> D
 
 def workbook_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each landed municipal workbook, so that one which would break a build is known by name."""
-    return preflight(Bronze.from_tables(spark, data_dir))
+    return preflight(BronzeTables(spark, data_dir))

@@ -11,17 +11,17 @@ from tablerefinery.plans.workbooks.families import (
     require_inputs,
     unite_family,
 )
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import BronzeTables
 from tablerefinery.sources.workbooks import profile_headers
 
 
 def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_family(Bronze.from_tables(spark, data_dir), MUNICIPAL_WORKBOOKS)
+    return decode_family(BronzeTables(spark, data_dir), MUNICIPAL_WORKBOOKS)
 
 
 def checked_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the municipal workbooks with their rank, and fail by name if one has not landed."""
-    bronze = Bronze.from_tables(spark, data_dir)
+    bronze = BronzeTables(spark, data_dir)
     require_inputs(bronze, MUNICIPAL_WORKBOOKS)
     return bronze.listed(MUNICIPAL_WORKBOOKS.pattern)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import quoted_list
-from tablerefinery.operators.joins import null_safe_join
+from tablerefinery.operators.joins import null_safe_join, where_in
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.storage import Location
 
@@ -106,10 +106,9 @@ class KeyedTable:
 
     def _partitions_of(self, rows: DataFrame, buckets: int) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into; no other file is opened."""
-        label = f"xxhash64({quoted_list(self._layout)})"
-        touched = self._bucketed(rows, buckets).selectExpr(label).distinct().collect()
-        labels = ", ".join(str(row[0]) for row in touched)
-        return self._read_bucketed().where(f"{label} IN ({labels})" if touched else "false")
+        label = {"_partition": F.xxhash64(*self._layout)}
+        touched = self._bucketed(rows, buckets).withColumns(label)
+        return where_in(self._read_bucketed().withColumns(label), "_partition", touched).drop("_partition")
 
     def _create(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         cores = self.location.spark.sparkContext.defaultParallelism

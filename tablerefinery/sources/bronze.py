@@ -1,93 +1,39 @@
 """The bronze layer: the manifest, the files that have landed and what was extracted beside them."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import batched
+from abc import ABC, abstractmethod
+from copy import copy
+from functools import cached_property
+from typing import Self
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerefinery.functions.names import archive_folder, is_archive, matches_pattern
-from tablerefinery.sources.files import file_system, spread
-from tablerefinery.sources.tables import SCHEMAS, read_table
+from tablerefinery.functions.names import archive_folder, is_archive, literal_path, matches_pattern
+from tablerefinery.operators.joins import where_in
+from tablerefinery.session import checkpoint
+from tablerefinery.sources.files import list_folders, spread
+from tablerefinery.sources.tables import SCHEMAS, read_table, stream_table
 
-_ENTRIES_PER_BATCH = 10_000
-_ENTRY = pa.schema(
-    {
-        "folder": pa.string(),
-        "name": pa.string(),
-        "is_file": pa.bool_(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us", "UTC"),
-    }
-)
 
+class Bronze(ABC):
+    """What should have landed, what has, and which folders earlier extractions left.
 
-def _list_folders(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """The entries of each `folder` below `root`, listed on the executors.
-
-    Spark's own file index will not do, as it hides empty files and names that start with `_`.
+    Each of the three is opened only when a job asks for it.
     """
 
-    def entries(folder: str) -> Iterator[dict]:
-        system, path = file_system(f"{root}/{folder}".rstrip("/"))
-        for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-            name = info.path.removeprefix(f"{path}/")
-            yield dict(zip(_ENTRY.names, (folder, name, info.is_file, info.size, info.mtime)))
-
-    def list_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (entry for batch in batches for name in batch["folder"] for entry in entries(name.as_py()))
-        for some in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, _ENTRY)
-
-    return folders.mapInArrow(
-        list_partition, "folder string, name string, is_file boolean, size_bytes bigint, modified_at timestamp"
-    )
-
-
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A manifest of `entry_no`, `nome` and `url` from Parquet, a JSON array or CSV with a header."""
-    reader = spark.read.schema(SCHEMAS["source_manifest"]).option("mode", "FAILFAST")
-    if path.lower().endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, escape='"')
-    if path.lower().endswith(".json"):
-        return reader.json(path, multiLine=True)
-    return reader.parquet(path)
-
-
-@dataclass(frozen=True)
-class Bronze:
-    """What should have landed, what has, and which folders earlier extractions left."""
-
     manifest: DataFrame
     files: DataFrame
     extracted: DataFrame
 
-    @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "Bronze":
-        """From the raw tables, in which each landed file is a row that holds its bytes."""
-        names = ("source_manifest", "bronze_files", "extracted_files")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+    @abstractmethod
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """`files` as a stream."""
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, manifest: str, folder: str) -> "Bronze":
-        """From a folder of loose files, whose subfolders count as earlier extractions.
-
-        Rows hold only paths. A file is opened by the task that decodes it, so it may be of any size.
-        """
-        root = folder.rstrip("/")
-        top = _list_folders(spark.sql("SELECT '' AS folder"), root, recursive=False)
-        path = F.concat(F.lit(f"{root}/"), "name").alias("path")
-        files = top.where("is_file").select(F.col("name").alias("nome"), "modified_at", "size_bytes", path)
-        subfolders = top.where("NOT is_file").selectExpr("name AS folder")
-        members = (
-            _list_folders(spread(subfolders), root, recursive=True)
-            .where("is_file")
-            .selectExpr("folder", "name AS member_path", "size_bytes", "modified_at AS written_at")
-        )
-        return cls(read_manifest(spark, manifest), files, subfolders.join(members, "folder", "left"))
+    def limited_to(self, files: DataFrame) -> Self:
+        """This layer as if only these files had landed."""
+        limited = copy(self)
+        limited.files = files
+        return limited
 
     def listed(self, pattern: str) -> DataFrame:
         """The manifest's distinct names that fit a pattern, with their lowest entry as `file_no`."""
@@ -104,15 +50,95 @@ class Bronze:
         absent = self.listed(pattern).join(self.files.select("nome"), "nome", "left_anti")
         return absent.selectExpr("nome", "'has not landed' AS error")
 
+    def folders(self) -> DataFrame:
+        """Each `folder` that an earlier extraction left, even if it is empty."""
+        return self.extracted.select("folder").distinct()
+
+    def landed_archives(self) -> DataFrame:
+        """The listing of the archives, listed or not, with the `folder` that each extracts into."""
+        archives = self.files.where(is_archive("nome"))
+        return archives.select(archive_folder("nome").alias("folder"), "nome", "modified_at", "size_bytes")
+
     def pending_archives(self) -> DataFrame:
-        """The listing of the landed archives, listed or not, whose `folder` does not exist."""
-        landed = self.files.where(is_archive("nome")).select("nome", "modified_at", "size_bytes")
-        return landed.withColumn("folder", archive_folder("nome")).join(self.folders(), "folder", "left_anti")
+        """Those of `landed_archives` whose folder does not exist."""
+        return self.landed_archives().join(self.folders(), "folder", "left_anti")
 
     def archives(self, chosen: DataFrame) -> DataFrame:
         """The archives whose `nome` is in `chosen`. Choosing by name first keeps their bytes out of joins."""
-        return self.files.where(is_archive("nome")).join(chosen.select("nome"), "nome", "left_semi")
+        return where_in(self.files.where(is_archive("nome")), "nome", chosen)
 
-    def folders(self) -> DataFrame:
-        """Each `folder` that an earlier extraction left, even if it is empty."""
-        return self.extracted.select("folder").distinct()
+
+class BronzeTables(Bronze):
+    """The layer as raw tables, in which each landed file is a row that holds its bytes."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "source_manifest")
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "bronze_files")
+
+    @cached_property
+    def extracted(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "extracted_files")
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        return stream_table(self._spark, self._data_dir, "bronze_files", files_per_batch)
+
+
+class BronzeFolder(Bronze):
+    """The layer as a folder of loose files, whose subfolders count as earlier extractions.
+
+    Rows hold only paths. A file is opened by the task that decodes it, so it may be of any size.
+    The manifest is Parquet, a JSON array, or CSV with the header `entry_no,nome,url`.
+    """
+
+    def __init__(self, spark: SparkSession, manifest_path: str, folder: str):
+        self._spark, self._manifest_path, self._root = spark, manifest_path, folder.rstrip("/")
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """Listed once, so that all steps of a job agree on what has landed."""
+        root = self._spark.createDataFrame([("",)], "folder string").coalesce(1)
+        return checkpoint(list_folders(root, self._root, recursive=False))
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        path = literal_path(self._manifest_path)
+        reader = self._spark.read.schema(SCHEMAS["source_manifest"]).option("mode", "FAILFAST")
+        if path.lower().endswith(".csv"):
+            return reader.csv(path, header=True, enforceSchema=False, escape='"')
+        if path.lower().endswith(".json"):
+            return reader.json(path, multiLine=True)
+        return reader.parquet(path)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        path = F.concat(F.lit(f"{self._root}/"), "name").alias("path")
+        return self._entries.where("is_file").select(F.col("name").alias("nome"), "modified_at", "size_bytes", path)
+
+    @cached_property
+    def extracted(self) -> DataFrame:
+        subfolders = self._entries.where("NOT is_file").selectExpr("name AS folder")
+        members = (
+            list_folders(spread(subfolders), self._root, recursive=True)
+            .where("is_file")
+            .selectExpr("folder", "name AS member_path", "size_bytes", "modified_at AS written_at")
+        )
+        return subfolders.join(members, "folder", "left")
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """Spark's file stream passes over empty files and names that start with `_` or `.`.
+
+        Upload under such a name and rename when done, and no half-written file is ever read.
+        """
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        reader = self._spark.readStream.format("binaryFile").schema(schema)
+        found = reader.option("maxFilesPerTrigger", files_per_batch).load(literal_path(self._root))
+        return found.selectExpr(
+            "substring_index(path, '/', -1) AS nome", "modificationTime AS modified_at", "length AS size_bytes", "path"
+        )

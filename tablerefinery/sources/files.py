@@ -1,8 +1,9 @@
-"""Run a decoder over landed files on the executors."""
+"""List, open and decode landed files on the executors."""
 
 import io
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 from typing import BinaryIO
 
 import numpy as np
@@ -15,6 +16,16 @@ from pyspark.sql.types import StructType
 Decoder = Callable[[BinaryIO], Iterable[pa.RecordBatch]]
 
 _STORAGE_COLUMNS = ("content", "path")
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = pa.schema(
+    {
+        "folder": pa.string(),
+        "name": pa.string(),
+        "is_file": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
 
 
 class _DamagedFile(Exception):
@@ -54,6 +65,26 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
     return system, f"{base.rstrip('/')}/{path}"
 
 
+def list_folders(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """The entries of each `folder` below `root`.
+
+    Spark's own file index will not do, as it hides empty files and names that start with `_`.
+    """
+
+    def entries(folder: str) -> Iterator[dict]:
+        system, path = file_system(f"{root}/{folder}".rstrip("/"))
+        for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+            name = info.path.removeprefix(f"{path}/")
+            yield dict(zip(_ENTRY.names, (folder, name, info.is_file, info.size, info.mtime)))
+
+    def list_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (entry for batch in batches for name in batch["folder"] for entry in entries(name.as_py()))
+        for some in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+    return folders.mapInArrow(list_partition, from_arrow_schema(_ENTRY))
+
+
 def _open_files(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
     if "content" in batch.column_names:
         return (io.BytesIO(content.as_py()) for content in batch["content"])

@@ -1,10 +1,8 @@
 """Process workbooks and archives as they land, opening each file once."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tablerefinery.operators.dedup import keep_first
+from tablerefinery.functions.names import is_archive, matches_pattern
 from tablerefinery.plans.landing.extraction import extract_archives
 from tablerefinery.plans.specs import SHEET_ORDER
 from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS
@@ -14,7 +12,7 @@ from tablerefinery.sinks.keyed import KeyedTable, beats_stored
 from tablerefinery.sinks.members import LEDGER_TABLE, MemberStore
 from tablerefinery.sinks.reports import warn_of_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.bronze import Bronze
+from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.workbooks import read_workbooks, unreadable_workbooks, widen
 from tablerefinery.streaming.runner import Pace, run_stream
 
@@ -22,46 +20,55 @@ INGESTED_TABLE = "silver.indicador_municipio_ingested"
 SKIPPED_WORKBOOKS = "monitoring.skipped_stream_workbooks"
 
 
-def stream_workbook_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep the municipal silver rows current as listed workbooks land, and return them.
+def watch_workbooks(bronze: Bronze, warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
+    """Merge the declared columns of each listed municipal workbook into a table, and return that.
 
     A workbook's rank in the manifest decides which row wins, not when it arrives, so the table
-    equals a full build of the same files. Unreadable workbooks are reported and skipped.
+    equals a full build of the same files. List a workbook before it lands. Unreadable ones are
+    reported and skipped.
     """
-    warehouse, bronze = warehouse or Warehouse.scratch(spark), Bronze.from_tables(spark, data_dir)
     family, spec = MUNICIPAL_WORKBOOKS, MUNICIPAL_WORKBOOKS.spec
     schema = f"{spec.schema}, _source_file string, file_no bigint, sheet_row bigint"
     table = KeyedTable(warehouse.location(INGESTED_TABLE), schema, spec.key, spec.partition_by)
     skipped = BatchTable(warehouse.location(SKIPPED_WORKBOOKS), "nome string, error string")
 
     def ingest(files: DataFrame, batch_no: int) -> None:
-        listed = replace(bronze, files=files).listed_files(family.pattern)
+        listed = bronze.limited_to(files).listed_files(family.pattern)
         sheet_rows = checkpoint(read_workbooks(listed, family.header_row))
         warn_of_faulty_files(skipped.write(batch_no, unreadable_workbooks(sheet_rows)), SKIPPED_WORKBOOKS)
         typed = spec.typed(widen(sheet_rows, dict(zip(spec.columns, family.layout.columns)), types={}))
-        table.merge(
-            keep_first(typed, spec.key, SHEET_ORDER), lambda paired: paired.where(beats_stored(SHEET_ORDER, "<"))
-        )
+        table.merge(spec.first_rows(typed), lambda paired: paired.where(beats_stored(SHEET_ORDER, "<")))
 
-    run_stream(warehouse, data_dir, "bronze_files", INGESTED_TABLE, ingest, pace)
+    workbooks = bronze.arrivals(pace.files_per_batch).where(matches_pattern("nome", family.pattern))
+    run_stream(workbooks, ingest, warehouse, INGESTED_TABLE, pace)
     return table.read().select(*spec.columns, "_source_file")
 
 
-def stream_archive_expand(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Extract archives as they land, and return the ledger of what each one gave.
+def watch_archives(bronze: Bronze, warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
+    """Put each pending archive into the member store, and return the ledger.
 
     An archive that the ledger already names is skipped, so a repeated batch stores nothing twice.
     """
-    warehouse, bronze = warehouse or Warehouse.scratch(spark), Bronze.from_tables(spark, data_dir)
     store = MemberStore(warehouse)
 
     def extract(files: DataFrame, _batch_no: int) -> None:
-        arrived = replace(bronze, files=files)
+        arrived = bronze.limited_to(files)
         extract_archives(arrived, arrived.pending_archives(), store)
 
-    run_stream(warehouse, data_dir, "bronze_files", LEDGER_TABLE, extract, pace)
+    archives = bronze.arrivals(pace.files_per_batch).where(is_archive("nome"))
+    run_stream(archives, extract, warehouse, LEDGER_TABLE, pace)
     return store.ledger().drop("error", "batch_no")
+
+
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the municipal silver rows current as workbooks land, instead of rebuilding from all of them."""
+    return watch_workbooks(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark), pace)
+
+
+def stream_archive_expand(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Extract archives as they land, and keep a ledger of what each one gave."""
+    return watch_archives(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark), pace)

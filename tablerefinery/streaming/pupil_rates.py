@@ -9,6 +9,7 @@ from tablerefinery.plans.silver.pupils import LITERACY_RATE, PUPIL_KEY, first_pu
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.keyed import KeyedTable, beats_stored
 from tablerefinery.sinks.warehouse import Warehouse
+from tablerefinery.sources.tables import stream_table
 from tablerefinery.streaming.runner import Pace, run_stream
 
 RATES_TABLE = "gold.running_literacy_rates"
@@ -75,5 +76,5 @@ def stream_pupil_rates(
         sums = booked.groupBy(*_GROUP).agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
         rates.merge(sums.selectExpr("*", f"{batch_no}L AS last_batch_no"), _add_to_stored)
 
-    run_stream(warehouse, data_dir, "pupil_results", RATES_TABLE, book, pace)
+    run_stream(stream_table(spark, data_dir, "pupil_results", pace.files_per_batch), book, warehouse, RATES_TABLE, pace)
     return rates.read().where("enrolled > 0").select(*_GROUP, "enrolled", "assessed_pupils", "rate")

@@ -1,4 +1,4 @@
-"""Start a stream over a raw table and hand its batches to a job."""
+"""Run a stream and hand its batches to a job."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.tables import stream_table
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
-    Without an `interval` it works off what has arrived and returns, which suits a scheduler. With
-    one, such as `5 minutes`, it keeps looking for new files until it is stopped.
+    Without an `interval` it works off what has arrived and returns, which suits a scheduled run.
+    With one, such as `5 minutes`, it keeps looking for new files until it is stopped.
     """
 
     files_per_batch: int = 1000
@@ -22,22 +21,17 @@ class Pace:
 
 
 def run_stream(
-    warehouse: Warehouse,
-    data_dir: str,
-    source: str,
-    target: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    pace: Pace,
+    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, target: str, pace: Pace
 ) -> None:
-    """Feed the raw table `source` to `apply_batch`, resuming where the stream into `target` stopped.
+    """Feed a stream to `apply_batch`, resuming where the last stream into the table `target` stopped.
 
     Progress is kept in the warehouse, so that it lives exactly as long as the tables it describes.
-    The batch during which a stream stopped is delivered again under the same number.
+    The batch during which a stream stopped is delivered again under the same number. Columns are
+    not pruned across `apply_batch`, so select them on the stream.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream_table(warehouse.spark, data_dir, source, pace.files_per_batch)
-        .writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", warehouse.location(f"streams.{target}").uri)
         .trigger(**trigger)
         .start()

@@ -3,17 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablerefinery.operators.joins import where_in
 from tablerefinery.operators.quality import KEY_RULES, count_copies, key_counters, rule_results
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.keyed import KeyedTable, beats_stored
 from tablerefinery.sinks.warehouse import Warehouse
+from tablerefinery.sources.tables import stream_table
 from tablerefinery.streaming.runner import Pace, run_stream
 
 STREAMED_TABLE = "silver.indicador_municipio_streamed"
 DAILY_QUALITY_TABLE = "monitoring.dq_daily"
 DAILY_KEYS_TABLE = "monitoring.dq_daily_keys"
 
+_KEY = MUNICIPAL.key
+_VALUES = tuple(column for column in (*MUNICIPAL.columns, *SHEET_ORDER) if column not in _KEY)
+
+
+def _typed_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return MUNICIPAL.typed(stream_table(spark, data_dir, "municipal_results", pace.files_per_batch))
+
+
+def _reduce_batch(typed: DataFrame, batch_no: int) -> DataFrame:
+    """One row per key of a batch: its first row, how often it occurs and when it last landed."""
+    return (
+        typed.groupBy(*MUNICIPAL.sort_key)
+        .agg(
+            F.min_by(F.struct(*_VALUES), F.struct(*SHEET_ORDER)).alias("first_row"),
+            F.expr("count(*) AS rows_seen"),
+            F.expr("max(landed_at) AS last_landed_at"),
+        )
+        .selectExpr(*_KEY, "first_row.*", "rows_seen", "last_landed_at", f"{batch_no}L AS last_batch_no")
+    )
+
+
+def _combine_with_stored(paired: DataFrame) -> DataFrame:
+    uncounted = paired.where(beats_stored(["last_batch_no"], ">"))
+    return uncounted.withColumn("wins", beats_stored(SHEET_ORDER, "<")).selectExpr(
+        *_KEY,
+        *(f"if(wins, {column}, stored.{column}) AS {column}" for column in _VALUES),
+        "rows_seen + coalesce(stored.rows_seen, 0) AS rows_seen",
+        "greatest(last_landed_at, stored.last_landed_at) AS last_landed_at",
+        "last_batch_no",
+    )
+
 
 def stream_silver_keep_first(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = Pace()
@@ -23,37 +56,17 @@ def stream_silver_keep_first(
     The row that stands first in the input wins, even if it arrives last. Each stored row remembers
     the last batch that it has counted, and ignores that batch if it comes again.
     """
-    warehouse, key = warehouse or Warehouse.scratch(spark), MUNICIPAL.key
-    values = [column for column in (*MUNICIPAL.columns, *SHEET_ORDER) if column not in key]
+    warehouse = warehouse or Warehouse.scratch(spark)
     schema = f"""{MUNICIPAL.schema}, file_no bigint, sheet_row bigint,
         rows_seen bigint, last_landed_at timestamp, last_batch_no bigint"""
-    table = KeyedTable(warehouse.location(STREAMED_TABLE), schema, key, MUNICIPAL.partition_by)
-
-    def combine(paired: DataFrame) -> DataFrame:
-        uncounted = paired.where(beats_stored(["last_batch_no"], ">"))
-        return uncounted.withColumn("wins", beats_stored(SHEET_ORDER, "<")).selectExpr(
-            *key,
-            *(f"if(wins, {column}, stored.{column}) AS {column}" for column in values),
-            "rows_seen + coalesce(stored.rows_seen, 0) AS rows_seen",
-            "greatest(last_landed_at, stored.last_landed_at) AS last_landed_at",
-            "last_batch_no",
-        )
+    table = KeyedTable(warehouse.location(STREAMED_TABLE), schema, _KEY, MUNICIPAL.partition_by)
 
-    def merge(rows: DataFrame, batch_no: int) -> None:
-        per_key = (
-            MUNICIPAL.typed(rows)
-            .groupBy(*key)
-            .agg(
-                F.min_by(F.struct(*values), F.struct(*SHEET_ORDER)).alias("first_row"),
-                F.expr("count(*) AS rows_seen"),
-                F.expr("max(landed_at) AS last_landed_at"),
-            )
-            .selectExpr(*key, "first_row.*", "rows_seen", "last_landed_at", f"{batch_no}L AS last_batch_no")
-        )
-        table.merge(per_key, combine)
+    def merge(typed: DataFrame, batch_no: int) -> None:
+        table.merge(_reduce_batch(typed, batch_no), _combine_with_stored)
 
-    run_stream(warehouse, data_dir, "municipal_results", STREAMED_TABLE, merge, pace)
-    return table.read().select(*MUNICIPAL.columns, *SHEET_ORDER, "rows_seen", "last_landed_at")
+    rows = _typed_stream(spark, data_dir, pace).select(*_KEY, *_VALUES, "landed_at")
+    run_stream(rows, merge, warehouse, STREAMED_TABLE, pace)
+    return table.read().drop("last_batch_no")
 
 
 def stream_quality_daily(
@@ -61,10 +74,11 @@ def stream_quality_daily(
 ) -> DataFrame:
     """Watch key completeness and uniqueness per UTC landing day while raw rows stream in.
 
-    Each batch adds its row counts per day and key to a log. The days it touches are then counted
-    again from that log, so a late row finds the keys of its own day however old that day is.
+    Each batch adds its row counts per day and key to a log, sorted so that a scan can skip other
+    days. The days it touches are then counted again from that log, so a late row finds the keys of
+    its own day however old that day is.
     """
-    warehouse, key = warehouse or Warehouse.scratch(spark), MUNICIPAL.key
+    warehouse = warehouse or Warehouse.scratch(spark)
     key_log = BatchTable(
         warehouse.location(DAILY_KEYS_TABLE),
         "landing_day date, ano bigint, co_municipio string, no_tp_rede string, copies bigint",
@@ -75,23 +89,19 @@ def stream_quality_daily(
         key=("landing_day", "rule"),
         buckets=1,
     )
-    # Counted from the epoch, so that the session's time zone plays no part.
-    landing_day = F.expr("date_from_unix_date(int(floor(unix_seconds(landed_at) / 86400)))")
-
-    def recount(rows: DataFrame, batch_no: int) -> None:
-        dated = MUNICIPAL.typed(rows).withColumn("landing_day", landing_day)
-        counts = count_copies(dated, ["landing_day", *key]).sortWithinPartitions("landing_day")
-        days = key_log.write(batch_no, counts).select("landing_day").distinct().collect()
-        # As a list of constants the days reach the scan, which then skips the files of other days.
-        touched = ", ".join(f"DATE '{day}'" for (day,) in days) or "NULL"
+
+    def recount(keys: DataFrame, batch_no: int) -> None:
+        logged = key_log.write(batch_no, count_copies(keys, keys.columns).sortWithinPartitions("landing_day"))
         copies = (
-            key_log.read(before=batch_no + 1)
-            .where(f"landing_day IN ({touched})")
-            .groupBy("landing_day", *key)
+            where_in(key_log.read(before=batch_no + 1), "landing_day", logged)
+            .groupBy(*keys.columns)
             .agg(F.expr("sum(copies) AS copies"))
         )
-        counters = key_counters(copies, key, by=["landing_day"])
+        counters = key_counters(copies, _KEY, by=["landing_day"])
         results.upsert(rule_results(counters, KEY_RULES, by=["landing_day"]))
 
-    run_stream(warehouse, data_dir, "municipal_results", DAILY_QUALITY_TABLE, recount, pace)
+    # Counted from the epoch, so that the session's time zone plays no part.
+    landing_day = "date_from_unix_date(int(floor(unix_seconds(landed_at) / 86400))) AS landing_day"
+    dated_keys = _typed_stream(spark, data_dir, pace).selectExpr(landing_day, *_KEY)
+    run_stream(dated_keys, recount, warehouse, DAILY_QUALITY_TABLE, pace)
     return results.read()

@@ -8,6 +8,7 @@ import pytest
 
 from tablerefinery.plans.landing import extraction
 from tablerefinery.sinks.batches import BatchTable
+from tablerefinery.sinks.loose_files import export_members
 from tablerefinery.sinks.members import MemberStore
 from tablerefinery.sources.archives import expand_archives
 from tests.support import brute_force
@@ -121,3 +122,11 @@ def test_damage_in_a_later_member_makes_the_whole_archive_unreadable(spark, comp
     damaged[200:220] = bytes(20)
     (row,) = expand_archives(frame(spark, "nome string, content binary", [("a.zip", bytes(damaged))])).collect()
     assert row.error and row.member_path is None
+
+
+def test_an_export_joins_chunks_in_order_and_stays_inside_its_folder(spark, tmp_path):
+    chunks = [("a.zip", "a/x", 1, b"second"), ("a.zip", "a/x", 0, b"first "), ("...zip", "../x", 0, b"outside")]
+    contents = frame(spark, "archive string, target_path string, chunk_no int, content binary", chunks)
+
+    assert tuples(export_members(contents, str(tmp_path / "into"))) == [("a/x", 12)]
+    assert [path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()] == [b"first second"]

@@ -79,6 +79,14 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark):
     assert joins.choose_join(few_but_wide) is joins.salted_join
 
 
+@pytest.mark.parametrize("wanted", [[], [None], ["it's", "${a}", None]])
+@pytest.mark.parametrize("most_listed", [0, 10])
+def test_filtering_by_values_is_the_same_as_a_list_and_as_a_join(spark, monkeypatch, wanted, most_listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", most_listed)
+    rows = frame(spark, "v string", zip(["it's", "${a}", "other", None] * 2))
+    assert_same_rows(joins.where_in(rows, "v", frame(spark, "v string", zip(wanted * 3))), zip(wanted * 2))
+
+
 def test_the_fuzzy_join_finds_every_pair_within_one_edit(spark):
     short = ["".join(letters) for length in range(5) for letters in product("aé", repeat=length)]
     base = "santo antonio do rio"
