@@ -49,7 +49,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
     Only the lookup rows of hot keys are repeated. Adaptive execution cannot do this when the
     lookup is itself an aggregate on the key, which is the usual case here. The salt is a hash of
-    the row, so a retried task deals its rows the same way.
+    the row and its partition: exact copies spread out too, yet a retried task deals the same way.
     """
     hot = F.broadcast(hot_keys(rows, key))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -60,7 +60,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
         marked = side.join(hot, is_hot(key), "left").withColumn("_salts", F.expr(f"nvl2(_key_rows, {salts}, 1)"))
         return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
 
-    dealt = salted(rows, f"pmod(hash({quoted_list(rows.columns)}), _salts)")
+    dealt = salted(rows, f"pmod(hash(spark_partition_id(), {quoted_list(rows.columns)}), _salts)")
     repeated = salted(lookup, "explode(sequence(0, _salts - 1))")
     return null_safe_join(dealt, repeated, [*key, "_salt"], how).drop("_salt")
 

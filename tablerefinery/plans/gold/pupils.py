@@ -53,7 +53,7 @@ def rate_schools(pupils: DataFrame) -> DataFrame:
     return (
         pupil_totals(pupils.dropna(subset=school), school, squares)
         .selectExpr("*", f"{LITERACY_RATE} AS rate", "try_divide(weight * weight, squared_weights) AS effective_pupils")
-        .selectExpr("*", "rate / 100 AS share", f"{_Z} * {_Z} / effective_pupils AS pull")
+        .selectExpr("*", "rate / 100 AS share", f"try_divide({_Z} * {_Z}, effective_pupils) AS pull")
         .selectExpr(
             *school,
             "enrolled",

@@ -123,12 +123,11 @@ def silver_quarantine_build(spark: SparkSession, data_dir: str, warehouse: Wareh
     accepted = MUNICIPAL.stamped(first_per_key(sound).select(*columns), utc_now())
     published = warehouse.replace(MUNICIPAL.table, accepted, MUNICIPAL.partition_by)
 
-    key_cells = F.array(to_integer("ano").cast("string"), *map(stripped_or_null, MUNICIPAL.texts))
-    filled = F.size(F.array_compact(key_cells))
+    lacking = sum(cell.isNull().cast("int") for cell in (to_integer("ano"), *map(stripped_or_null, MUNICIPAL.texts)))
     reason = (
         F.when(is_bad_integer("ano") | is_bad_integer("co_uf"), "bad_integer")
-        .when(filled == 0, "no_key")
-        .when(filled < len(MUNICIPAL.key), "incomplete_key")
+        .when(lacking == len(MUNICIPAL.key), "no_key")
+        .when(lacking > 0, "incomplete_key")
         .otherwise("duplicate_key")
     )
     # Whatever was not published is rejected. Matching by position keeps hot keys out of the join.

@@ -67,9 +67,10 @@ def silver_snapshot_build(
     snapshots instead of adding to them.
     """
     bronze, warehouse = BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    *_, last = (build_silver(bronze, warehouse, mode=Mode.FILE) for _ in range(runs))
-    log_year_summary(last.table)
-    return last.quality
+    for _ in range(runs):
+        build = build_silver(bronze, warehouse, mode=Mode.FILE)
+    log_year_summary(build.table)
+    return build.quality
 
 
 def silver_notebook_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

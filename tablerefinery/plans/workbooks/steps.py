@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.summary import preview
 from tablerefinery.plans.specs import SHEET_ORDER
 from tablerefinery.plans.workbooks.families import (
@@ -46,5 +45,4 @@ def united_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 20 rows that a build of the listed workbooks would publish, without writing."""
     spec = MUNICIPAL_WORKBOOKS.spec
-    survivors = keep_first(spec.typed(united_workbooks(spark, data_dir)), spec.key, SHEET_ORDER)
-    return preview(survivors, SHEET_ORDER)
+    return preview(spec.first_rows(spec.typed(united_workbooks(spark, data_dir))), SHEET_ORDER)

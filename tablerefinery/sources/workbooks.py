@@ -116,11 +116,13 @@ def widen(sheet_rows: DataFrame, headers: Mapping[str, str], types: Mapping[str,
     `headers` maps each wanted column to its header, and `types` to its stored type, which is text
     for those it leaves out. A column is null wherever a row or a whole file lacks the header.
     """
-    by_header = sheet_rows.where("NOT is_header").withColumn(
-        "cells", F.expr("map_from_arrays(cells.header, cells.cell)")
+    lineage = ("nome AS _source_file", "file_no", "sheet_row")
+    arrays = sheet_rows.where("NOT is_header").selectExpr("cells.header AS headers", "cells.cell AS texts", *lineage)
+    lookups = (
+        f"get(texts, int(array_position(headers, {text_literal(header)})) - 1) AS text_{number}"
+        for number, header in enumerate(headers.values())
     )
     columns = (
-        cast_cell(f"cells[{text_literal(header)}]", types.get(column, "string")).alias(column)
-        for column, header in headers.items()
+        cast_cell(f"text_{number}", types.get(column, "string")).alias(column) for number, column in enumerate(headers)
     )
-    return by_header.select(*columns, F.col("nome").alias("_source_file"), "file_no", "sheet_row")
+    return arrays.selectExpr("*", *lookups).select(*columns, "_source_file", "file_no", "sheet_row")

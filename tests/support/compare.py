@@ -8,7 +8,6 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
@@ -27,7 +26,7 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
     wanted = tuples(expected) if isinstance(expected, (DataFrame, pa.Table)) else list(expected)
     got = tuples(actual)
     for got_row, wanted_row in zip(sorted(got, key=_sort_key), sorted(wanted, key=_sort_key)):
@@ -35,14 +34,14 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterabl
     assert len(got) == len(wanted)
 
 
-def assert_same_columns(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_columns(actual: pa.Table, expected: pa.Table) -> None:
     def layout(schema: pa.Schema) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).split("[")[0]) for field in schema]
 
-    assert layout(to_arrow_schema(actual.schema)) == layout(expected.schema)
+    assert layout(actual.schema) == layout(expected.schema)
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as plan:
-        rows.explain()
+        rows.explain(mode)
     return plan.getvalue()
