@@ -10,7 +10,6 @@ from tablerefinery.operators.conform import normalize_text
 from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.quality import with_complete_key
 from tablerefinery.plans.specs import SOCIO, utc_now
-from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
 from tablerefinery.sources.bronze import Bronze, BronzeTables
@@ -63,8 +62,8 @@ def municipality_dimension(spark: SparkSession, data_dir: str, warehouse: Wareho
 def load_figures(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     """Replace the figures table with the elements of the economic and census files, labels skipped."""
     files = bronze.files.where(matches_pattern("nome", "pib_municipal_*.json", "censo_*.json"))
-    elements = checkpoint(read_json_arrays(files, "D1C string, D2C string, D3C string, MN string, V string"))
-    report_faulty_files(elements.where("error IS NOT NULL"), warehouse, INVALID_FIGURE_FILES)
+    elements, invalid_files = read_json_arrays(files, "D1C string, D2C string, D3C string, MN string, V string")
+    report_faulty_files(invalid_files, warehouse, INVALID_FIGURE_FILES)
     figures = elements.where("element_no > 0").select(
         F.expr("nome AS _source_file"),
         "element_no",

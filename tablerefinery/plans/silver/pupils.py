@@ -17,7 +17,6 @@ from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
 from tablerefinery.sources.archives import archive_line_blocks
 from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.delimited import parse_line_blocks
-from tablerefinery.sources.files import spread
 from tablerefinery.sources.tables import read_table
 
 # The pupil comes first because sorts are fastest when the first column varies most.
@@ -99,7 +98,7 @@ def load_microdata(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     archive is parsed by many tasks.
     """
     archives = bronze.files.where(F.col("nome").startswith("microdados_") & is_archive("nome"))
-    blocks = checkpoint(spread(archive_line_blocks(archives, ".csv")))
+    blocks = checkpoint(archive_line_blocks(archives, ".csv").repartition("nome", "member_path", "first_line_no"))
     report_faulty_files(blocks.where("error IS NOT NULL"), warehouse, UNREADABLE_MICRODATA)
 
     lineage = ("archive", "member_path", "line_no")

@@ -8,17 +8,10 @@ from pyspark.sql import DataFrame
 
 from tablerefinery.errors import InputError
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, SOCIO, STATE, TableSpec
-from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import describe_faulty_files, report_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.bronze import Bronze
-from tablerefinery.sources.workbooks import (
-    HEADER_ROW,
-    profile_headers,
-    read_workbooks,
-    unreadable_workbooks,
-    widen,
-)
+from tablerefinery.sources.workbooks import HEADER_ROW, profile_headers, stage_workbooks, unreadable_workbooks, widen
 from tablerefinery.sources.xlsx import MAX_COLUMNS
 
 _OWN_COLUMNS = ("_source_file", *SHEET_ORDER, "_place", "ingested_at", "source", "version")
@@ -86,7 +79,7 @@ def decode_family(bronze: Bronze, family: WorkbookFamily, skip_into: Warehouse |
     """
     if skip_into is None:
         require_inputs(bronze, family)
-    sheet_rows = checkpoint(read_workbooks(bronze.listed_files(family.pattern), family.header_row))
+    sheet_rows = stage_workbooks(bronze.listed_files(family.pattern), family.header_row)
     if skip_into is None:
         _fail_on(unreadable_workbooks(sheet_rows))
     else:

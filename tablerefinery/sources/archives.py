@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.names import archive_folder, escapes_folder
 from tablerefinery.sources.files import decode_files, expecting_damage, single_row
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 _CHUNK = pa.schema(
     {

@@ -30,7 +30,7 @@ class Bronze(ABC):
         """`files` as a stream."""
 
     def limited_to(self, files: DataFrame) -> Self:
-        """This layer as if only these files had landed."""
+        """This layer as if only these files had landed. What it has not opened yet is opened afresh."""
         limited = copy(self)
         limited.files = files
         return limited

@@ -1,36 +1,77 @@
-"""Parse landed files that each hold one JSON array of objects."""
+"""Parse landed files that each hold one JSON array of objects.
 
+Spark would parse such a file as one value in one task. So a long array is first cut, between its
+elements, into short arrays that many tasks can parse. The file is valid exactly if all of them are.
+"""
+
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO, NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablerefinery.sources.files import spread, with_content
+from tablerefinery.operators.joins import lookup_join
+from tablerefinery.session import checkpoint
+from tablerefinery.sources.files import decode_files, single_row
+
+ELEMENTS_PER_PIECE = 10_000
 
+_READ_BYTES = 4 * 1024 * 1024
+_NESTING_DEPTH = 8
+_PIECE = pa.schema({"first_element_no": pa.int64(), "piece": pa.binary()})
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "junk"}
 
 
-def read_json_arrays(files: DataFrame, fields: str) -> DataFrame:
-    """One row per array element with its `nome`, `element_no` from 0, declared `fields` and `error`.
+class JsonArrays(NamedTuple):
+    """The elements of the valid files, and the `nome` and `error` of the others."""
+
+    elements: DataFrame
+    invalid_files: DataFrame
+
+
+def _leading_objects(count: int) -> re.Pattern[bytes]:
+    """Matches an array up to the comma after its first `count` objects, if another object follows."""
+    one_object = b"(?!)"
+    for _ in range(_NESTING_DEPTH):
+        one_object = rb'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+"|%b)*+\}' % one_object
+    return re.compile(rb"\s*+\[(?:\s*+%b\s*+,){%d}+(?=\s*+\{)" % (one_object, count))
+
+
+def _pieces(stream: BinaryIO, size: int) -> Iterator[pa.RecordBatch]:
+    """Arrays of `size` elements each, and last whatever could not be cut any further."""
+    leading, element_no = _leading_objects(size), 0
+    rest = stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+    while more := stream.read(max(_READ_BYTES, len(rest))):
+        rest += more
+        while cut := leading.match(rest):
+            yield single_row(_PIECE, first_element_no=element_no, piece=rest[: cut.end() - 1] + b"]")
+            rest, element_no = b"[" + rest[cut.end() :], element_no + size
+    yield single_row(_PIECE, first_element_no=element_no, piece=rest)
+
 
-    A file that is anything but one UTF-8 array of objects gives a single row with only its error,
-    and an empty array gives a single row with neither an element nor an error.
+def read_json_arrays(files: DataFrame, fields: str, piece_size: int = ELEMENTS_PER_PIECE) -> JsonArrays:
+    """Read each element with its file's `nome`, its `element_no` from 0 and the declared `fields`.
 
-    On its own, Spark's parser takes a lone object for an array and ignores what follows the
-    array. Parsing the text inside an envelope whose end must be reached exposes both.
+    A file that is anything but one UTF-8 array of objects gives no elements at all. On its own,
+    Spark's parser takes a lone object for an array and ignores what follows the array; parsing the
+    text inside an envelope whose end must be reached exposes both.
     """
-    text = F.expr(r"trim(LEADING '\uFEFF' FROM try_validate_utf8(string(content)))")
-    envelope = F.concat(F.lit('{"arrays":['), text, F.lit('],"closed":true}'))
+    envelope = F.expr("""'{"arrays":[' || try_validate_utf8(string(piece)) || '],"closed":true}'""")
     schema = f"arrays array<array<struct<{fields}>>>, closed boolean, junk string"
     valid = """parsed.junk IS NULL AND parsed.closed AND size(parsed.arrays) = 1
         AND forall(get(parsed.arrays, 0), element -> element IS NOT NULL)"""
-    return (
-        with_content(spread(files))
-        .select("nome", F.from_json(envelope, schema, _STRICT).alias("parsed"))
-        .selectExpr("nome", f"CASE WHEN {valid} THEN get(parsed.arrays, 0) END AS elements")
-        .selectExpr(
-            "nome",
-            "CASE WHEN elements IS NULL THEN 'not one UTF-8 JSON array of objects' END AS error",
-            "elements",
-        )
-        .selectExpr("nome", "error", "posexplode_outer(elements) AS (element_no, element)")
-        .selectExpr("nome", "bigint(element_no) AS element_no", "element.*", "error")
+    found = checkpoint(
+        decode_files(files, partial(_pieces, size=piece_size), _PIECE)
+        .repartition("nome", "first_element_no")
+        .select("nome", "first_element_no", F.from_json(envelope, schema, _STRICT).alias("parsed"))
+        .selectExpr("* EXCEPT (parsed)", f"CASE WHEN {valid} THEN get(parsed.arrays, 0) END AS elements")
+        .selectExpr("*", "elements IS NULL AS invalid")
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
     )
+    invalid = found.where("invalid").selectExpr("nome", "'not one UTF-8 JSON array of objects' AS error").distinct()
+    elements = lookup_join(found.where("position IS NOT NULL"), invalid, ["nome"], "left_anti")
+    return JsonArrays(elements.selectExpr("nome", "first_element_no + position AS element_no", "element.*"), invalid)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import text_literal
 from tablerefinery.operators.cell_types import cast_cell, profile_kinds
+from tablerefinery.session import checkpoint
 from tablerefinery.sources.files import decode_files, expecting_damage
 from tablerefinery.sources.xlsx import Cell, FirstSheet
 
@@ -96,6 +97,12 @@ def read_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     return decoded.withColumn("cells", F.expr(f"filter(cells, c -> {present})"))
 
 
+def stage_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """`read_workbooks` for several readers: decoded once, with a large workbook's rows spread out."""
+    stretch = F.expr(f"sheet_row DIV {_ROWS_PER_BATCH}")
+    return checkpoint(read_workbooks(files, header_row).repartition("nome", stretch))
+
+
 def unreadable_workbooks(sheet_rows: DataFrame) -> DataFrame:
     """The `nome` and `error` of the files that could not be decoded."""
     return sheet_rows.where("error IS NOT NULL").select("nome", "error")

@@ -6,14 +6,13 @@ from tablerefinery.functions.names import is_archive, matches_pattern
 from tablerefinery.plans.landing.extraction import extract_archives
 from tablerefinery.plans.specs import SHEET_ORDER
 from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS
-from tablerefinery.session import checkpoint
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.keyed import KeyedTable, beats_stored
 from tablerefinery.sinks.members import LEDGER_TABLE, MemberStore
 from tablerefinery.sinks.reports import warn_of_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.bronze import Bronze, BronzeTables
-from tablerefinery.sources.workbooks import read_workbooks, unreadable_workbooks, widen
+from tablerefinery.sources.workbooks import stage_workbooks, unreadable_workbooks, widen
 from tablerefinery.streaming.runner import Pace, run_stream
 
 INGESTED_TABLE = "silver.indicador_municipio_ingested"
@@ -34,7 +33,7 @@ def watch_workbooks(bronze: Bronze, warehouse: Warehouse, pace: Pace = Pace()) -
 
     def ingest(files: DataFrame, batch_no: int) -> None:
         listed = bronze.limited_to(files).listed_files(family.pattern)
-        sheet_rows = checkpoint(read_workbooks(listed, family.header_row))
+        sheet_rows = stage_workbooks(listed, family.header_row)
         warn_of_faulty_files(skipped.write(batch_no, unreadable_workbooks(sheet_rows)), SKIPPED_WORKBOOKS)
         typed = spec.typed(widen(sheet_rows, dict(zip(spec.columns, family.layout.columns)), types={}))
         table.merge(spec.first_rows(typed), lambda paired: paired.where(beats_stored(SHEET_ORDER, "<")))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tablerefinery.functions.numbers import snap_to_zero
 from tablerefinery.operators.dedup import keep_first
+from tablerefinery.operators.joins import where_in
 from tablerefinery.plans.silver.pupils import LITERACY_RATE, PUPIL_KEY, first_pupil_records
+from tablerefinery.session import checkpoint
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.keyed import KeyedTable, beats_stored
 from tablerefinery.sinks.warehouse import Warehouse
@@ -20,11 +22,10 @@ _SUMS = ("enrolled", "assessed_pupils", "weight", "literate_weight")
 _SUMS_SCHEMA = "enrolled bigint, assessed_pupils bigint, weight double, literate_weight double"
 
 
-def _new_entries(records: DataFrame, earlier_entries: DataFrame) -> DataFrame:
-    """An entry for each record that now counts, and a negative one for each record it displaces."""
-    key = list(PUPIL_KEY)
-    arrivals = first_pupil_records(records).selectExpr(
-        *key,
+def _as_entries(records: DataFrame) -> DataFrame:
+    """What the first record of each pupil adds to the sums of their municipality."""
+    return first_pupil_records(records).selectExpr(
+        *PUPIL_KEY,
         "record_no",
         "co_municipio",
         "1L AS enrolled",
@@ -32,7 +33,12 @@ def _new_entries(records: DataFrame, earlier_entries: DataFrame) -> DataFrame:
         "if(assessed, vl_peso, 0) AS weight",
         "if(assessed, vl_peso * in_alfabetizado, 0) AS literate_weight",
     )
-    of_same_pupils = earlier_entries.where("enrolled > 0").join(arrivals, key, "left_semi")
+
+
+def _against_earlier(arrivals: DataFrame, earlier_entries: DataFrame) -> DataFrame:
+    """The arriving entries that now count, and a negative one for each entry that they displace."""
+    key, arrivals = list(PUPIL_KEY), checkpoint(arrivals)
+    of_same_pupils = where_in(earlier_entries.where("enrolled > 0"), "ano", arrivals).join(arrivals, key, "left_semi")
     counted = keep_first(of_same_pupils, key, ["record_no"]).selectExpr(*key, "struct(*) AS stored")
     credit = ", ".join(("record_no", "co_municipio", *_SUMS))
     debit = ", ".join(("stored.record_no", "stored.co_municipio", *(f"-stored.{name} AS {name}" for name in _SUMS)))
@@ -72,7 +78,10 @@ def stream_pupil_rates(
     )
 
     def book(records: DataFrame, batch_no: int) -> None:
-        booked = entries.write(batch_no, _new_entries(records, entries.read(before=batch_no)))
+        arrivals = _as_entries(records)
+        if batch_no > 0:
+            arrivals = _against_earlier(arrivals, entries.read(before=batch_no))
+        booked = entries.write(batch_no, arrivals)
         sums = booked.groupBy(*_GROUP).agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
         rates.merge(sums.selectExpr("*", f"{batch_no}L AS last_batch_no"), _add_to_stored)
 

@@ -1,5 +1,9 @@
 """Loading the CSV members of archives and the JSON files."""
 
+import json
+
+import pytest
+
 from tablerefinery.plans.silver import context, pupils
 from tablerefinery.sources.archives import archive_line_blocks
 from tablerefinery.sources.delimited import parse_line_blocks
@@ -37,7 +41,21 @@ def test_figures_are_loaded_and_invalid_files_named(spark, data_dir, warehouse):
     assert_same_rows(read_snapshot(warehouse, context.INVALID_FIGURE_FILES).select("nome"), zip(invalid))
 
 
-def test_only_one_whole_array_of_objects_is_valid(spark):
+def test_a_long_array_is_cut_between_its_elements_only(spark):
+    values = [f'{number}}},{{"\\' + "x" * 2000 for number in range(3000)]
+    text = json.dumps([{"inner": [{"a": {}}, {}], "v": value} for value in values], indent=1).encode()
+    files = frame(spark, "nome string, content binary", [("whole", text), ("cut off", text[:-1])])
+
+    elements, invalid_files = read_json_arrays(files, "v string", piece_size=70)
+
+    assert_same_rows(elements, [("whole", *numbered) for numbered in enumerate(values)])
+    busy_tasks = elements.selectExpr("spark_partition_id()").distinct().count()
+    assert busy_tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tuples(invalid_files.select("nome")) == [("cut off",)]
+
+
+@pytest.mark.parametrize("piece_size", [1, 100])
+def test_only_one_whole_array_of_objects_is_valid(spark, piece_size):
     valid = [b'[{"v":"1"}]', b'\xef\xbb\xbf [\n{"v":"1","other":[1]}\n]\n', b'[{"v":1}]']
     # Each of these is broken on purpose.
     invalid = [b"", b"null", b'{"v":"1"}', b'[{"v":"1"},', b'[{"v":"1"},]', b'[{"v":"1"}] x', b'[{"v":"1"}][]']
@@ -45,8 +63,7 @@ def test_only_one_whole_array_of_objects_is_valid(spark):
     invalid += [b'[{"v":"\xe9"}]', b'[{"v":"1"},{"v":NaN}]', b'[{"v":"1"}{"v":"2"}]', b'[{"v":"1"},[{"v":"2"}]]']
     files = frame(spark, "nome string, content binary", [(repr(text), text) for text in [*valid, *invalid, b"[]"]])
 
-    elements = read_json_arrays(files, "v string")
+    elements, invalid_files = read_json_arrays(files, "v string", piece_size)
 
-    assert set(tuples(elements.where("error IS NOT NULL").select("nome"))) == {(repr(text),) for text in invalid}
-    loaded = elements.where("element_no IS NOT NULL").select("nome", "element_no", "v")
-    assert_same_rows(loaded, [(repr(text), 0, "1") for text in valid])
+    assert_same_rows(invalid_files.select("nome"), [(repr(text),) for text in invalid])
+    assert_same_rows(elements, [(repr(text), 0, "1") for text in valid])

@@ -62,13 +62,13 @@ def test_a_pupil_who_moves_leaves_no_empty_municipality_behind(spark, tmp_path,
 
 
 def test_workbooks_in_any_order_give_the_full_build(run_with_a_stop, awkward_dir, monkeypatch):
-    decoded, read_workbooks = [], landed_files.read_workbooks
+    decoded, stage_workbooks = [], landed_files.stage_workbooks
 
     def recording(files, header_row):
         decoded.append({name for (name,) in files.select("nome").collect()})
-        return read_workbooks(files, header_row)
+        return stage_workbooks(files, header_row)
 
-    monkeypatch.setattr(landed_files, "read_workbooks", recording)
+    monkeypatch.setattr(landed_files, "stage_workbooks", recording)
     result = run_with_a_stop(landed_files.stream_workbook_ingest, "bronze_files", stopping_at(KeyedTable, "_apply"))
 
     assert_same_rows(result, brute_force.first_per_key(brute_force.municipal_sheet_rows(awkward_dir)))
