@@ -53,8 +53,9 @@ def assign_peer_groups(stats: DataFrame, seed: int = 0) -> DataFrame:
         return places.selectExpr("*", "0 AS peer_group", "0D AS distance")
 
     points = _standardised_points(places, count)
-    model = KMeans(k=PEER_GROUPS, seed=seed, maxIter=100, tol=0.02, predictionCol="peer_group").fit(points)
-    grouped = model.transform(points)
+    # The default solver crashes on fewer distinct points than groups.
+    k_means = KMeans(k=PEER_GROUPS, seed=seed, maxIter=100, tol=0.02, solver="row", predictionCol="peer_group")
+    grouped = k_means.fit(points).transform(points)
     centres = grouped.groupBy("peer_group").agg(*(F.avg(axis).alias(f"{axis}_centre") for axis in _AXES))
     squares = " + ".join(f"pow({axis} - {axis}_centre, 2)" for axis in _AXES)
     # There are never more than PEER_GROUPS centres.

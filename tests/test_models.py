@@ -1,5 +1,6 @@
 """The models must beat simple baselines on held-out rows, never see those rows, and survive odd input."""
 
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -121,12 +122,16 @@ def test_peer_groups_are_tight_and_repeatable(spark, sample_dir):
     assert_same_rows(municipality_peer_groups(spark, sample_dir), first_run)
 
 
-@pytest.mark.parametrize("codes", ["a", "abc"])
-def test_identical_municipalities_lie_at_their_centre(spark, tables, codes):
-    figures = [(code, *figure) for code in codes for figure in (("37", "2021"), ("93", "2022"), ("614", "2022"))]
-    lines = [dict(zip(("d1c", "d2c", "d3c"), figure), line_no=number, v="7.7") for number, figure in enumerate(figures)]
-    groups = municipality_peer_groups(spark, tables(municipal_stats=lines))
-    assert tuples(groups.select("peer_group", "distance")) == [(0, 0.0)] * len(codes)
+@pytest.mark.parametrize("sizes", ["7", "777", "12", "1223"])
+def test_fewer_distinct_municipalities_than_groups_each_lie_at_their_centre(spark, tables, sizes):
+    figures = product(enumerate(sizes), [("37", "2021"), ("93", "2022"), ("614", "2022")])
+    lines = [
+        {"line_no": line_no, "d1c": str(code), "d2c": variable, "d3c": period, "v": size}
+        for line_no, ((code, size), (variable, period)) in enumerate(figures)
+    ]
+    groups = municipality_peer_groups(spark, tables(municipal_stats=lines)).toPandas()
+    assert groups.peer_group.nunique() == len(set(sizes))
+    assert list(groups.distance) == [0.0] * len(sizes)
 
 
 def test_the_benchmark_compares_each_rate_with_the_others_of_its_circle(spark, awkward_dir):
