@@ -102,12 +102,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on the raw tables; `jobs` lists them."""
-    given = {
-        "warehouse": options.warehouse and _warehouse(spark, options),
-        "cutoff": options.cutoff,
-        "pace": _pace(options) != Pace() and _pace(options),
-    }
-    arguments = {name: value for name, value in given.items() if value}
+    arguments = {}
+    if options.warehouse:
+        arguments["warehouse"] = _warehouse(spark, options)
+    if options.cutoff:
+        arguments["cutoff"] = options.cutoff
+    if _pace(options) != Pace():
+        arguments["pace"] = _pace(options)
     job = JOBS[options.job]
     if unused := arguments.keys() - inspect.signature(job).parameters.keys():
         raise SetupError(f"{options.job} takes no {' or '.join(sorted(unused))}.")
