@@ -1,5 +1,6 @@
 """Iterative proportional fitting of cell weights to two sets of totals."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,7 @@ from tablerefinery.operators.joins import choose_join
 from tablerefinery.session import cached, checkpoint
 
 _SWEEPS_PER_CHECKPOINT = 4
+_CELLS_PER_TASK = 100_000
 
 
 def rake(
@@ -29,7 +31,8 @@ def rake(
     cells = checkpoint(cells)
     factors = cells.select(*coarse).distinct().withColumn("_coarse", F.lit(1.0))
     join = choose_join(factors)
-    with cached(cells.repartition(max(cells.rdd.getNumPartitions(), 1), *fine).sortWithinPartitions(*fine)) as placed:
+    tasks = max(1, math.ceil(cells.count() / _CELLS_PER_TASK))
+    with cached(cells.repartition(tasks, *fine).sortWithinPartitions(*fine)) as placed:
         for sweep in range(1, sweeps + 1):
             if sweep % _SWEEPS_PER_CHECKPOINT == 0:
                 factors = checkpoint(factors)

@@ -27,9 +27,20 @@ def first_per_key(typed: DataFrame) -> DataFrame:
     return MUNICIPAL.first_rows(typed).withColumnRenamed("source_file", "_source_file")
 
 
+def _with_own_target(rows: DataFrame) -> DataFrame:
+    """Add the one of a row's seven targets that applies to its year, unless it is there already."""
+    if "own_target" in rows.columns:
+        return rows
+    by_year = " ".join(f"WHEN {year} THEN meta_final_{year}" for year in TARGET_YEARS)
+    return rows.withColumn("own_target", F.expr(f"CASE ano {by_year} END"))
+
+
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surviving municipal rows straight from the raw table."""
-    return first_per_key(typed_results(spark, data_dir))
+    """The surviving municipal rows straight from the raw table.
+
+    `own_target` is picked before the shuffle, so that a report neither parses nor moves the other six.
+    """
+    return first_per_key(_with_own_target(typed_results(spark, data_dir)))
 
 
 def rated(silver: DataFrame) -> DataFrame:
@@ -38,11 +49,9 @@ def rated(silver: DataFrame) -> DataFrame:
     `target` is the row's own target for its year and `final_target` that for 2030, each null
     unless it lies from 0 to 100.
     """
-    own_target = " ".join(f"WHEN {year} THEN meta_final_{year}" for year in TARGET_YEARS)
     return (
-        with_complete_key(silver, MUNICIPAL.key)
+        with_complete_key(_with_own_target(silver), MUNICIPAL.key)
         .where("pc_aluno_alfabetizado BETWEEN 0 AND 100")
-        .withColumn("own_target", F.expr(f"CASE ano {own_target} END"))
         .selectExpr(
             *MUNICIPAL.key,
             "co_uf",

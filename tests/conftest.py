@@ -1,17 +1,26 @@
 """The session and the data sets that the tests run on."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
 
-from tablerefinery.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
+from tablerefinery.session import build_session
 from tablerefinery.sinks.warehouse import Warehouse
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import AS_IF_LARGE, awkward_tables
 from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# Thousands of tiny queries spend their time on compiling code and setting file permissions, not on rows.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=" + ("vfork" if sys.platform == "linux" else "posix_spawn"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +31,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Thousands of tiny queries spend their time being planned and compiled, not run.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -34,12 +42,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large tables: a few rows make a key hot, and no lookup is broadcast."""
-    settings = {HOT_KEY_ROWS.key: 3, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for key, value in settings.items():
+    """Make the jobs take the paths meant for large tables."""
+    for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in AS_IF_LARGE:
         spark.conf.unset(key)
 
 

@@ -8,10 +8,14 @@ import math
 from datetime import datetime, timedelta
 from random import Random
 
+from tablerefinery.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tablerefinery.sources.tables import INDEX_EDITIONS, MEASURES
 from tests.support.files import Xml, archive, workbook
 from tests.support.tables import landed, manifest, utc
 
+# Session settings under which a few rows make a key hot and no lookup is broadcast.
+AS_IF_LARGE = {HOT_KEY_ROWS.key: 3, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 YEARS = ["2023", "2024", "2025"] * 5 + ["2023.0", " 2.024e3\t", "2027", "2031", "nota", "", None, "\x1c2025"]
 STATES = ["11", "12", "13"] * 4 + ["11.0", "99", "-", None]
 CODES = [f"1{number:02}" for number in range(24)] + [" 100", "101\xa0", "\x1f102", "0100", "", " ", None]
