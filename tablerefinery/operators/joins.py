@@ -97,7 +97,7 @@ def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     values = wanted.select(name).distinct()
     texts = [text for (text,) in values.selectExpr(f"string({name})").limit(MAX_LISTED_VALUES + 1).collect()]
     if len(texts) > MAX_LISTED_VALUES:
-        return null_safe_join(rows, values, [column], "left_semi")
+        return lookup_join(rows, values, [column], "left_semi")
     ((_, sql_type),) = values.dtypes
     constants = ", ".join(f"CAST({text_literal(text)} AS {sql_type})" for text in texts if text is not None)
     return rows.where(f"{name} IN ({constants or 'NULL'}) OR {None in texts} AND {name} IS NULL")

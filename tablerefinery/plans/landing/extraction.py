@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablerefinery.functions.names import is_archive
 from tablerefinery.operators.dedup import keep_last
+from tablerefinery.operators.joins import choose_join
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.members import LEDGER_TABLE, MemberStore
 from tablerefinery.sinks.reports import warn_of_faulty_files
@@ -11,6 +12,8 @@ from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.archives import expand_archives
 from tablerefinery.sources.bronze import Bronze, BronzeTables
 
+_MEMBER = ("archive", "member_path")
+
 
 def extract_archives(bronze: Bronze, candidates: DataFrame, store: MemberStore) -> int:
     """Store the candidate archives that no earlier run has opened, and return the batch number."""
@@ -46,22 +49,19 @@ def land_sources(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def repair_extractions(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
-    """Compare extracted folders with their archives, and store the members that are wanting.
+def compare_extractions(bronze: Bronze, store: MemberStore) -> DataFrame:
+    """One finding per file that a readable archive should have given or that its folder holds.
 
-    What the member store holds counts as part of a folder and overrides a loose file of the same
-    path, so a second run finds nothing to do. Returns the findings from before the repair.
+    What the member store holds counts as part of a folder and overrides a loose file of the same path.
     """
-    store = MemberStore(warehouse)
-    member = ["archive", "member_path"]
     loose = bronze.extracted.selectExpr("folder", "member_path", "size_bytes", "-1 AS batch_no")
     versions = loose.unionByName(store.listing().select(*loose.columns))
     folders = bronze.landed_archives().select("nome", "folder")
     found = keep_last(versions, ["folder", "member_path"], ["batch_no"]).join(folders, "folder")
 
     listing = expand_archives(bronze.archives(found), keep_content=False)
-    readable = checkpoint(listing.where("error IS NULL").select(*member, "refused", "size_bytes"))
-    expected = readable.where("NOT refused").selectExpr(*member, "size_bytes AS expected_bytes")
+    readable = checkpoint(listing.where("error IS NULL").select(*_MEMBER, "refused", "size_bytes"))
+    expected = readable.where("NOT refused").selectExpr(*_MEMBER, "size_bytes AS expected_bytes")
     present = (
         found.where("member_path IS NOT NULL")
         .selectExpr("nome AS archive", "member_path", "size_bytes AS found_bytes", "true AS is_there")
@@ -72,15 +72,17 @@ def repair_extractions(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
         WHEN expected_bytes IS NULL THEN 'leftover'
         WHEN expected_bytes = found_bytes THEN 'ok'
         ELSE 'size_differs' END"""
-    findings = checkpoint(
-        expected.join(present, member, "full").selectExpr(
-            *member, "expected_bytes", "found_bytes", f"{finding} AS finding"
-        )
-    )
+    both_sides = expected.join(present, list(_MEMBER), "full")
+    return both_sides.selectExpr(*_MEMBER, "expected_bytes", "found_bytes", f"{finding} AS finding")
+
 
-    wanting = findings.where("finding IN ('absent', 'size_differs')").select(*member)
+def repair_extractions(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
+    """Store the members that are absent or differ in size, and return the findings from before that."""
+    store = MemberStore(warehouse)
+    findings = checkpoint(compare_extractions(bronze, store))
+    wanting = findings.where("finding IN ('absent', 'size_differs')").select(*_MEMBER)
     reopened = expand_archives(bronze.archives(wanting.selectExpr("archive AS nome")))
-    store.add(reopened.join(wanting, member, "left_semi"), outcome="repaired")
+    store.add(choose_join(wanting)(reopened, wanting, _MEMBER, "left_semi"), outcome="repaired")
     return findings
 
 

@@ -1,11 +1,13 @@
 """What each silver table looks like: its key, its typed columns and its lineage."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tablerefinery.errors import SetupError
 from tablerefinery.functions.names import quoted
 from tablerefinery.operators.conform import add_audit_columns, coerce_integers, coerce_measures, normalize_text
 from tablerefinery.operators.dedup import keep_first
@@ -28,8 +30,8 @@ def utc_now() -> datetime:
 class TableSpec:
     """Declares a silver table. Columns it does not name pass through unchanged.
 
-    `null_text` gives null text cells a spelling, such as `nan`, for readers that expect one. They
-    then no longer count as gaps in the key.
+    `null_text` gives the null cells of text and mixed columns a spelling, such as `nan`, for readers
+    that expect one. They then no longer count as gaps in the key.
     """
 
     table: str
@@ -42,6 +44,14 @@ class TableSpec:
     version: str = "1.0"
     null_text: str | None = None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w+\.\w+", self.table, re.ASCII):
+            raise SetupError(f"A table is named database.name, not {self.table!r}.")
+        if not self.key:
+            raise SetupError(f"{self.table} needs a key.")
+        if len(set(self.columns)) < len(self.columns):
+            raise SetupError(f"{self.table} gives a column more than one type.")
+
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns that have a declared type."""

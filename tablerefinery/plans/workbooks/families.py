@@ -5,8 +5,10 @@ from dataclasses import dataclass, replace
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablerefinery.errors import InputError
+from tablerefinery.functions.names import quoted
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, SOCIO, STATE, TableSpec
 from tablerefinery.sinks.reports import describe_faulty_files, report_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
@@ -103,4 +105,8 @@ def unite_family(sheet_rows: DataFrame, family: WorkbookFamily) -> DataFrame:
     names = family.column_names(found)
     headers = {names[header]: header for header in (*found, *family.declared_headers)}
     types = {names[header]: found[header] for header in found if header not in family.layout.columns}
-    return widen(sheet_rows, headers, types)
+    united = widen(sheet_rows, headers, types)
+    if family.layout.null_text is None:
+        return united
+    mixed = [names[column.header] for column in profile if column.is_mixed and names[column.header] in types]
+    return united.withColumns({name: F.coalesce(quoted(name), F.lit(family.layout.null_text)) for name in mixed})

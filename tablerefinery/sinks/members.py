@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import archive_folder
 from tablerefinery.operators.dedup import keep_last
+from tablerefinery.operators.joins import lookup_join
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.warehouse import Warehouse
 
@@ -45,7 +46,9 @@ class MemberStore:
     def contents(self) -> DataFrame:
         """The chunks of the members in `listing`. Joined in `chunk_no` order they give each file."""
         version = ["archive", "member_path", "batch_no"]
-        chunks = self._chunks().join(self.listing(), version, "left_semi")
+        # Only repairs supersede a member, so this list is short and the bytes need no shuffle.
+        superseded = self.members().where("NOT refused").join(self.listing(), version, "left_anti").select(*version)
+        chunks = lookup_join(self._chunks().where("NOT refused"), superseded, version, "left_anti")
         return chunks.select("archive", "target_path", "chunk_no", "content")
 
     def not_yet_opened(self, archives: DataFrame) -> DataFrame:
