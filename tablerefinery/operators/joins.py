@@ -69,16 +69,23 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how:
     return null_safe_join(rows, F.broadcast(lookup), key, how)
 
 
-def choose_join(lookup: DataFrame) -> Join:
-    """Measure a lookup table and return the join that suits it: broadcast if small, else salted."""
+def _fits_broadcast(rows: DataFrame) -> bool:
     widths = [
         f"coalesce(octet_length(string({quoted(name)})), 0)"
-        for name, sql_type in lookup.dtypes
+        for name, sql_type in rows.dtypes
         if sql_type.startswith(("string", "binary", "array", "map", "struct"))
     ]
-    row_bytes = " + ".join([f"{8 * (len(lookup.columns) + 1)}L", *widths])
-    (size,) = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return _broadcast_join if size <= BROADCAST_BYTES.read(lookup.sparkSession) else salted_join
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *widths])
+    (size,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= BROADCAST_BYTES.read(rows.sparkSession)
+
+
+def choose_join(lookup: DataFrame, otherwise: Join = salted_join) -> Join:
+    """Measure a lookup table and return the join that suits it: a broadcast if it is small enough.
+
+    Where no key can be hot, pass `null_safe_join` as `otherwise` and save the search for hot keys.
+    """
+    return _broadcast_join if _fits_broadcast(lookup) else otherwise
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

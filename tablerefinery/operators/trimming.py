@@ -24,7 +24,7 @@ def trim_outliers(rows: DataFrame, groups: Sequence[str], value: str, deviations
     rows = checkpoint(rows)
     inside = f"{value} BETWEEN _low AND _high"
     remaining = rows.selectExpr("*", "double('-infinity') AS _low", "double('infinity') AS _high")
-    passes = []
+    passes, join = [], None
     for round_no in count(1):
         figures = remaining.groupBy(*groups, "_low", "_high").agg(
             F.expr(f"avg({value}) AS group_mean"),
@@ -47,9 +47,8 @@ def trim_outliers(rows: DataFrame, groups: Sequence[str], value: str, deviations
         if cuts.isEmpty():
             break
         intervals = cuts.selectExpr(*groups, "_next_low AS _low", "_next_high AS _high")
-        if round_no == 1:
-            # Groups only ever drop out, so the first measurement bounds all later ones.
-            join = choose_join(intervals)
+        # Groups only ever drop out, so the first measurement bounds all later ones.
+        join = join or choose_join(intervals)
         remaining = join(rows, intervals, groups, "inner").where(inside)
     removed = lookup_join(rows, reduce(DataFrame.unionByName, passes), groups).where(
         f"{inside} AND {value} NOT BETWEEN _next_low AND _next_high"

@@ -17,7 +17,8 @@ from tablerefinery.operators.summary import group_count
 from tablerefinery.plans.silver.results import first_per_key, typed_results
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, utc_now
 from tablerefinery.session import checkpoint
-from tablerefinery.sinks.keyed import KeyedTable, beats_stored, write_partitioned
+from tablerefinery.sinks.keyed import KeyedTable, beats_stored
+from tablerefinery.sinks.partitioned import Replace, write_partitioned
 from tablerefinery.sinks.storage import Location
 from tablerefinery.sinks.warehouse import Warehouse
 
@@ -92,7 +93,7 @@ def upsert_corrections(table: KeyedTable, typed: DataFrame) -> DataFrame:
 def refresh_years(location: Location, typed: DataFrame, years: DataFrame) -> None:
     """Rebuild the partitions of some `years` from all typed rows, and leave the others' files alone."""
     rebuilt = _storable_silver(where_in(typed, "ano", years))
-    write_partitioned(rebuilt, location, MUNICIPAL.partition_by, keep_others=True)
+    write_partitioned(rebuilt, location, MUNICIPAL.partition_by, Replace.WRITTEN_PARTITIONS)
 
 
 def silver_incremental_merge(
@@ -134,7 +135,7 @@ def silver_year_refresh(
     first_load, delivery = _split_at(typed, cutoff)
     loaded = location / "_LOADED"
     if not loaded.exists():
-        write_partitioned(_storable_silver(first_load), location, MUNICIPAL.partition_by, keep_others=False)
+        write_partitioned(_storable_silver(first_load), location, MUNICIPAL.partition_by, Replace.WHOLE_TABLE)
         loaded.touch()
 
     before = checkpoint(group_count(location.read_parquet(_SILVER_SCHEMA), "ano", True, "rows_before"))

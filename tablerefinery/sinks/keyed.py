@@ -1,4 +1,4 @@
-"""Merge rows into a plain partitioned Parquet table, rewriting only the partitions that change."""
+"""Merge rows into a plain partitioned Parquet table, rewriting as little of it as possible."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,28 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import quoted_list
-from tablerefinery.operators.joins import null_safe_join, where_in
+from tablerefinery.operators.joins import choose_join, null_safe_join, where_in
 from tablerefinery.session import checkpoint
+from tablerefinery.sinks.partitioned import Replace, write_partitioned
 from tablerefinery.sinks.storage import Location
 
 CORES_PER_BUCKET = 4
 
 _BUCKET = "key_bucket"
 _BUCKET_COUNT_MARKER = "_BUCKETS_"
+_INCOMING = "_incoming"
 _JOURNAL = "_journal"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 
-def write_partitioned(rows: DataFrame, location: Location, by: Sequence[str], keep_others: bool) -> None:
-    """Replace the partitions that `rows` fall into, and keep or drop all the others.
-
-    Rebalancing gives each partition a few well-sized files and splits a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(location.uri)
-
-
 def beats_stored(order: Sequence[str], comparison: Literal["<", ">"]) -> Column:
     """In a merge: whether an incoming row's key is new, or its `order` is lower or higher than stored."""
     stored_order = ", ".join(f"stored.{column}" for column in order)
@@ -40,8 +33,9 @@ def beats_stored(order: Sequence[str], comparison: Literal["<", ">"]) -> Column:
 class KeyedTable:
     """A table with one row per key, partitioned by some key columns and a hash bucket of the key.
 
-    Buckets keep a small delivery from rewriting a whole year. Their number is fixed by the first
-    write; unless given, it follows the size of the cluster.
+    New keys are appended. Only the partitions in which a stored row changes are rewritten, and
+    buckets keep those far smaller than a year. The number of buckets is fixed by the first write;
+    unless given, it follows the size of the cluster.
 
     Replacing partitions is not atomic, so their new contents are first staged in a journal inside
     the table's folder. If a merge stops halfway, the next one begins by applying that journal.
@@ -65,23 +59,25 @@ class KeyedTable:
         """Merge in rows that are unique by key, and return the ones that were written.
 
         `resolve` gets the incoming rows with a struct column `stored`, the key's stored row or
-        null, and returns the rows to write. Columns that the table lacks are returned, not stored.
+        null. It returns the rows to write, still with that column, and must leave out or repeat a
+        change that is already stored. Columns that the table lacks are returned, not stored.
         """
         buckets = self._stored_buckets()
         if buckets is None:
             return self._create(incoming, resolve)
         self._finish_stopped_merge()
-        incoming = checkpoint(incoming)
-        changes = checkpoint(resolve(self._pair(incoming, self._partitions_of(incoming, buckets))))
-        untouched = null_safe_join(
-            self._partitions_of(changes, buckets), changes.select(*self.key), self.key, "left_anti"
-        )
-        merged = untouched.unionByName(self._bucketed(changes, buckets).select(*untouched.columns))
-        with (self.location / _JOURNAL).temporary_child() as journal:
-            merged.write.parquet(journal.uri)
-            (journal / _STAGED).touch()
-            self._apply(journal)
-        return changes.drop("stored")
+        incoming = checkpoint(self._bucketed(incoming, buckets))
+        # With a small delivery the stored rows are only scanned, never shuffled.
+        join = choose_join(incoming.select(*self.key), otherwise=null_safe_join)
+        stored = join(self._partitions_of(incoming), incoming.select(*self.key), self.key, "left_semi")
+        changes = checkpoint(resolve(self._pair(incoming, stored)))
+
+        replacing, new = (changes.where(f"stored IS {state}").select(*stored.columns) for state in ("NOT NULL", "NULL"))
+        if not replacing.isEmpty():
+            others = join(self._partitions_of(replacing), replacing.select(*self.key), self.key, "left_anti")
+            self._replace_partitions(others.unionByName(replacing))
+        self._add_rows(new)
+        return changes.drop("stored", _BUCKET)
 
     def upsert(self, incoming: DataFrame) -> None:
         """Write rows that are unique by key, replacing whatever their keys held."""
@@ -104,24 +100,35 @@ class KeyedTable:
     def _pair(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         return null_safe_join(incoming, stored.selectExpr(*self.key, "struct(*) AS stored"), self.key, "left")
 
-    def _partitions_of(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into; no other file is opened."""
+    def _partitions_of(self, bucketed: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that some rows fall into; no other file is opened."""
         label = {"_partition": F.xxhash64(*self._layout)}
-        touched = self._bucketed(rows, buckets).withColumns(label)
-        return where_in(self._read_bucketed().withColumns(label), "_partition", touched).drop("_partition")
+        labelled = self._read_bucketed().withColumns(label)
+        return where_in(labelled, "_partition", bucketed.withColumns(label)).drop("_partition")
 
     def _create(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         cores = self.location.spark.sparkContext.defaultParallelism
         buckets = self.buckets or max(1, cores // CORES_PER_BUCKET)
         nothing = self._read_bucketed().limit(0)
-        changes = resolve(self._pair(incoming, nothing))
-        first_rows = self._bucketed(changes, buckets).select(*nothing.columns)
-        write_partitioned(first_rows, self.location, self._layout, keep_others=False)
+        changes = resolve(self._pair(self._bucketed(incoming, buckets), nothing))
+        write_partitioned(changes.select(*nothing.columns), self.location, self._layout, Replace.WHOLE_TABLE)
         (self.location / f"{_BUCKET_COUNT_MARKER}{buckets}").touch()
-        return changes.drop("stored")
+        return changes.drop("stored", _BUCKET)
+
+    def _add_rows(self, rows: DataFrame) -> None:
+        """Not a plain append, which would also commit the files that a killed append left behind."""
+        with (self.location / _INCOMING).temporary_child() as staging:
+            write_partitioned(rows, staging, self._layout, Replace.WHOLE_TABLE)
+            staging.move_data_files(self.location)
+
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        with (self.location / _JOURNAL).temporary_child() as journal:
+            rows.write.parquet(journal.uri)
+            (journal / _STAGED).touch()
+            self._apply(journal)
 
     def _apply(self, journal: Location) -> None:
-        write_partitioned(self._read_bucketed(journal), self.location, self._layout, keep_others=True)
+        write_partitioned(self._read_bucketed(journal), self.location, self._layout, Replace.WRITTEN_PARTITIONS)
         (journal / _APPLIED).touch()
 
     def _finish_stopped_merge(self) -> None:

@@ -22,8 +22,11 @@ class Location:
     def __truediv__(self, child: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{child}")
 
+    def _path(self) -> Any:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+
     def _resolve(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = self._path()
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
@@ -53,6 +56,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def move_data_files(self, target: "Location") -> None:
+        """Move the files of this partitioned folder, one by one, into the same partitions of `target`."""
+        system, _ = self._resolve()
+        for name in self.children():
+            if "=" in name:
+                (target / name).make_folder()
+                (self / name).move_data_files(target / name)
+            elif name.endswith(".parquet") and not system.rename((self / name)._path(), (target / name)._path()):
+                raise OSError(f"Could not move {name} from {self.uri} to {target.uri}")
+
     def read_parquet(self, schema: str | StructType) -> DataFrame:
         """The Parquet files below a folder in the schema's column order; no rows if it does not exist."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablerefinery.functions.numbers import snap_to_zero
 from tablerefinery.operators.dedup import keep_first
-from tablerefinery.operators.joins import where_in
+from tablerefinery.operators.joins import choose_join, null_safe_join, where_in
 from tablerefinery.plans.silver.pupils import LITERACY_RATE, PUPIL_KEY, first_pupil_records
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.batches import BatchTable
@@ -38,7 +38,9 @@ def _as_entries(records: DataFrame) -> DataFrame:
 def _against_earlier(arrivals: DataFrame, earlier_entries: DataFrame) -> DataFrame:
     """The arriving entries that now count, and a negative one for each entry that they displace."""
     key, arrivals = list(PUPIL_KEY), checkpoint(arrivals)
-    of_same_pupils = where_in(earlier_entries.where("enrolled > 0"), "ano", arrivals).join(arrivals, key, "left_semi")
+    of_same_years = where_in(earlier_entries.where("enrolled > 0"), "ano", arrivals)
+    join = choose_join(arrivals.select(*key), otherwise=null_safe_join)
+    of_same_pupils = join(of_same_years, arrivals.select(*key), key, "left_semi")
     counted = keep_first(of_same_pupils, key, ["record_no"]).selectExpr(*key, "struct(*) AS stored")
     credit = ", ".join(("record_no", "co_municipio", *_SUMS))
     debit = ", ".join(("stored.record_no", "stored.co_municipio", *(f"-stored.{name} AS {name}" for name in _SUMS)))

@@ -39,13 +39,12 @@ def _reduce_batch(typed: DataFrame, batch_no: int) -> DataFrame:
 
 def _combine_with_stored(paired: DataFrame) -> DataFrame:
     uncounted = paired.where(beats_stored(["last_batch_no"], ">"))
-    return uncounted.withColumn("wins", beats_stored(SHEET_ORDER, "<")).selectExpr(
-        *_KEY,
-        *(f"if(wins, {column}, stored.{column}) AS {column}" for column in _VALUES),
-        "rows_seen + coalesce(stored.rows_seen, 0) AS rows_seen",
-        "greatest(last_landed_at, stored.last_landed_at) AS last_landed_at",
-        "last_batch_no",
-    )
+    combined = {column: f"if(wins, {column}, stored.{column})" for column in _VALUES} | {
+        "rows_seen": "rows_seen + coalesce(stored.rows_seen, 0)",
+        "last_landed_at": "greatest(last_landed_at, stored.last_landed_at)",
+    }
+    judged = uncounted.withColumn("wins", beats_stored(SHEET_ORDER, "<"))
+    return judged.withColumns({column: F.expr(value) for column, value in combined.items()})
 
 
 def stream_silver_keep_first(

@@ -1,5 +1,6 @@
 """The work folder, the warehouse and merges into stored tables."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -62,9 +63,20 @@ def test_a_merge_rewrites_only_the_partition_that_changes(spark, warehouse):
     assert_same_rows(table.read(), [*rows[:-1], (None, None, 2.0)])
 
 
+def test_new_keys_are_added_without_rewriting_anything(spark, warehouse):
+    table = KeyedTable(warehouse.location("db.t"), SCHEMA, ("ano", "code"), ("ano",), buckets=1)
+    table.upsert(frame(spark, SCHEMA, [(2023, "a", 1.0)]))
+    before = stored_files(warehouse, "db.t")
+
+    table.upsert(frame(spark, SCHEMA, [(2023, "b", 2.0)]))
+
+    assert before < stored_files(warehouse, "db.t")
+    assert_same_rows(table.read(), [(2023, "a", 1.0), (2023, "b", 2.0)])
+
+
 def test_a_merge_that_stops_after_losing_a_partition_is_finished_by_the_next(spark, warehouse):
     table = KeyedTable(warehouse.location("db.t"), SCHEMA, ("ano", "code"), ("ano",), buckets=1)
-    table.upsert(frame(spark, SCHEMA, [(2023, "a", 1.0), (2024, "a", 1.0)]))
+    table.upsert(frame(spark, SCHEMA, [(2023, "a", 1.0), (2023, "b", 1.0), (2024, "a", 1.0)]))
     with stopping_at(KeyedTable, "_apply"):
         table.upsert(frame(spark, SCHEMA, [(2023, "b", 2.0)]))
     # The worst moment to stop: the old files are gone and the new ones not yet in place.
@@ -77,6 +89,20 @@ def test_a_merge_that_stops_after_losing_a_partition_is_finished_by_the_next(spa
     assert_same_rows(table.read(), [(2023, "a", 1.0), (2023, "b", 2.0), (2023, "c", 3.0), (2024, "a", 4.0)])
 
 
+def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(spark, warehouse):
+    table = KeyedTable(warehouse.location("db.t"), SCHEMA, ("ano", "code"), ("ano",), buckets=1)
+    table.upsert(frame(spark, SCHEMA, [(2023, "a", 1.0)]))
+    # This is where a finished task's output waits until its job commits.
+    folder = local_folder(warehouse, "db.t")
+    shutil.copytree(folder / "ano=2023", folder / "_temporary/0/task_202601010000_0001_m_000000/ano=2023")
+    for path in (folder / "_temporary").rglob("*.parquet"):
+        shutil.copy(path, path.with_name("part-left-behind.parquet"))
+
+    table.upsert(frame(spark, SCHEMA, [(2023, "b", 2.0)]))
+
+    assert_same_rows(table.read(), [(2023, "a", 1.0), (2023, "b", 2.0)])
+
+
 @pytest.mark.parametrize(
     ("job", "apply", "open_table", "name"),
     [

@@ -8,6 +8,7 @@ import pytest
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.keyed import KeyedTable
 from tablerefinery.sinks.members import MemberStore
+from tablerefinery.sinks.storage import Location
 from tablerefinery.sources.tables import table_path
 from tablerefinery.sql_files import load_sql
 from tablerefinery.streaming import landed_files
@@ -53,6 +54,12 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(run_with_a_sto
     assert_same_rows(result, query(awkward_dir, load_sql(job.__name__)))
 
 
+def test_a_batch_that_was_half_stored_counts_once(run_with_a_stop, awkward_dir):
+    between_two_moved_files = stopping_at(Location, "move_data_files", call_no=3, after=True)
+    result = run_with_a_stop(stream_silver_keep_first, "municipal_results", between_two_moved_files)
+    assert_same_rows(result, query(awkward_dir, load_sql("stream_silver_keep_first")))
+
+
 def test_a_pupil_who_moves_leaves_no_empty_municipality_behind(spark, tmp_path, warehouse):
     pupil = {"ano": 2025, "id_aluno": 1, "in_presenca": 1, "vl_peso": 1.3, "vl_proficiencia": 700.0}
     deliver(tmp_path, "pupil_results", [pupil | {"record_no": 9, "co_municipio": "a", "in_alfabetizado": 1}])
@@ -69,13 +76,22 @@ def test_workbooks_in_any_order_give_the_full_build(run_with_a_stop, awkward_dir
         return stage_workbooks(files, header_row)
 
     monkeypatch.setattr(landed_files, "stage_workbooks", recording)
-    result = run_with_a_stop(landed_files.stream_workbook_ingest, "bronze_files", stopping_at(KeyedTable, "_apply"))
+    result = run_with_a_stop(landed_files.stream_workbook_ingest, "bronze_files", stopping_at(KeyedTable, "_add_rows"))
 
     assert_same_rows(result, brute_force.first_per_key(brute_force.municipal_sheet_rows(awkward_dir)))
     first, stopped, repeated, last = decoded
     assert stopped == repeated and len(first) + len(repeated) + len(last) == 3
 
 
+def test_a_workbook_that_lands_late_but_is_listed_first_replaces_stored_rows(spark, tmp_path, warehouse):
+    first, second = "resultados_municipios_b.xlsx", "resultados_municipios_a.xlsx"
+    deliver(tmp_path, "source_manifest", manifest(first, second))
+    for name, state in ((second, 12), (first, 11)):
+        deliver(tmp_path, "bronze_files", landed({name: workbook(["ANO", "CO_UF"], [2023, state])}))
+        result = landed_files.stream_workbook_ingest(spark, str(tmp_path), warehouse)
+        assert tuples(result.select("co_uf", "_source_file")) == [(state, name)]
+
+
 def test_an_unreadable_listed_workbook_is_named_and_skipped(spark, tables, caplog):
     files = {"resultados_municipios_bad.xlsx": b"junk", "resultados_municipios_ok.xlsx": workbook(["ANO"], [2023])}
     data_dir = tables(source_manifest=manifest(*files, "resultados_municipios_late.xlsx"), bronze_files=landed(files))
