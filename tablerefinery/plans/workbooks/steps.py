@@ -10,6 +10,7 @@ from tablerefinery.plans.workbooks.families import (
     require_inputs,
     unite_family,
 )
+from tablerefinery.session import checkpoint
 from tablerefinery.sources.bronze import BronzeTables
 from tablerefinery.sources.workbooks import profile_headers
 
@@ -45,4 +46,4 @@ def united_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 20 rows that a build of the listed workbooks would publish, without writing."""
     spec = MUNICIPAL_WORKBOOKS.spec
-    return preview(spec.first_rows(spec.typed(united_workbooks(spark, data_dir))), SHEET_ORDER)
+    return preview(spec.first_rows(spec.typed(checkpoint(united_workbooks(spark, data_dir)))), SHEET_ORDER)

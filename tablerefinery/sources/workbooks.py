@@ -122,14 +122,19 @@ def widen(sheet_rows: DataFrame, headers: Mapping[str, str], types: Mapping[str,
 
     `headers` maps each wanted column to its header, and `types` to its stored type, which is text
     for those it leaves out. A column is null wherever a row or a whole file lacks the header.
+
+    The cells are lined up in one step. A search per column would cost the square of the table's
+    width, and would make the generated code too long to be compiled.
     """
-    lineage = ("nome AS _source_file", "file_no", "sheet_row")
-    arrays = sheet_rows.where("NOT is_header").selectExpr("cells.header AS headers", "cells.cell AS texts", *lineage)
-    lookups = (
-        f"get(texts, int(array_position(headers, {text_literal(header)})) - 1) AS text_{number}"
-        for number, header in enumerate(headers.values())
-    )
+    places = ", ".join(f"{text_literal(header)}, {place}" for place, header in enumerate(headers.values()))
+    lined_up = f"""sort_array(map_values(map_zip_with(
+        map({places}),
+        map_from_arrays(cells.header, cells.cell),
+        (header, place, text) -> struct(coalesce(place, {len(headers)}), text)
+    ))).text"""
+    lineage = ("file_no", "sheet_row")
     columns = (
-        cast_cell(f"text_{number}", types.get(column, "string")).alias(column) for number, column in enumerate(headers)
+        cast_cell(f"get(texts, {place})", types.get(name, "string")).alias(name) for place, name in enumerate(headers)
     )
-    return arrays.selectExpr("*", *lookups).select(*columns, "_source_file", "file_no", "sheet_row")
+    rows = sheet_rows.where("NOT is_header").selectExpr(f"{lined_up} AS texts", "nome AS _source_file", *lineage)
+    return rows.select(*columns, "_source_file", *lineage)

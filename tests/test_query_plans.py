@@ -8,6 +8,7 @@ from tablerefinery.plans.gold.features import gold_rows
 from tablerefinery.plans.landing.audit import landing_audit
 from tablerefinery.plans.quality.keys import quality_report
 from tablerefinery.plans.silver.results import silver_keep_first, silver_preview
+from tablerefinery.plans.workbooks.steps import united_workbooks
 from tablerefinery.sources.bronze import BronzeTables
 from tests.support.compare import physical_plan
 
@@ -43,7 +44,7 @@ def test_the_preview_is_a_top_k(spark, sample_dir):
     assert "TakeOrderedAndProject" in physical_plan(silver_preview(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [silver_keep_first, gold_rows])
+@pytest.mark.parametrize("job", [silver_keep_first, gold_rows, united_workbooks])
 def test_typing_stays_small_enough_to_be_compiled(spark, sample_dir, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
