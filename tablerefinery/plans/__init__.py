@@ -2,5 +2,6 @@
 
 A job takes a session and the folder of the raw tables, and returns a DataFrame. Jobs that store
 tables also take a `Warehouse`; without one they make a trial run into a fresh scratch warehouse.
+The logic behind a report is a function of DataFrames, which also runs on stored tables.
 A `.sql` file beside a job states the same result for DuckDB, and the tests compare the two.
 """

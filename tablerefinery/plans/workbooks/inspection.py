@@ -18,7 +18,7 @@ UNREADABLE_WORKBOOKS = "monitoring.unreadable_workbooks"
 def workbook_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Decode every landed workbook into one row per filled cell, and report the unreadable ones."""
     workbooks = BronzeTables(spark, data_dir).files.where(has_ending("nome", ".xlsx"))
-    sheet_rows = stage_workbooks(workbooks.drop("modified_at", "size_bytes"))
+    sheet_rows = stage_workbooks(workbooks.drop("modified_at"))
     warehouse = warehouse or Warehouse.scratch(spark)
     report_faulty_files(unreadable_workbooks(sheet_rows), warehouse, UNREADABLE_WORKBOOKS)
     cells = sheet_rows.where("NOT is_header").selectExpr("nome", "sheet_row", "inline(cells)")
@@ -63,7 +63,7 @@ def workbook_union_schema(
 
 def preflight(bronze: Bronze, family: WorkbookFamily = MUNICIPAL_WORKBOOKS) -> DataFrame:
     """Give each landed workbook of a family, listed or not, a verdict on whether it can be built."""
-    workbooks = bronze.files.where(matches_pattern("nome", family.pattern)).drop("modified_at", "size_bytes")
+    workbooks = bronze.files.where(matches_pattern("nome", family.pattern)).drop("modified_at")
     cells = (
         read_workbooks(workbooks, family.header_row)
         .selectExpr("nome", "is_header", "error", "posexplode_outer(cells) AS (position, entry)")

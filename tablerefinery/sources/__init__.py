@@ -1,7 +1,7 @@
 """Readers for the raw tables and for landed workbooks, archives, CSV members and JSON files.
 
-The readers of landed files take a DataFrame with one row per file: its name as `nome`, and either
-its bytes as `content` or its location as `path`.
+The readers of landed files take a DataFrame with one row per file: its `nome`, its `size_bytes`,
+and either its bytes as `content` or its location as `path`.
 """
 
 import sys

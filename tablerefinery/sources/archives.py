@@ -89,7 +89,7 @@ def expand_archives(archives: DataFrame, keep_content: bool = True, chunk_bytes:
     Without `keep_content`, every member is only described, in one row.
     """
     decoder = partial(_member_chunks, chunk_bytes=chunk_bytes) if keep_content else _member_list
-    chunks = decode_files(archives.drop("size_bytes"), decoder, _CHUNK)
+    chunks = decode_files(archives, decoder, _CHUNK)
     refused = escapes_folder("member_path")
     target_path = F.concat(archive_folder("archive"), F.lit("/"), "member_path")
     return chunks.withColumnRenamed("nome", "archive").withColumns(
@@ -108,4 +108,4 @@ def archive_line_blocks(archives: DataFrame, ending: str, block_bytes: int = CHU
     large member can be parsed by many tasks.
     """
     decoder = partial(_line_blocks, ending=ending, block_bytes=block_bytes)
-    return decode_files(archives.drop("size_bytes", "modified_at"), decoder, _BLOCK)
+    return decode_files(archives.drop("modified_at"), decoder, _BLOCK)

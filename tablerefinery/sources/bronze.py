@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.names import archive_folder, is_archive, literal_path, matches_pattern
 from tablerefinery.operators.joins import where_in
 from tablerefinery.session import checkpoint
-from tablerefinery.sources.files import list_folders, spread
+from tablerefinery.sources.files import list_folders
 from tablerefinery.sources.tables import SCHEMAS, read_table, stream_table
 
 
@@ -42,7 +42,7 @@ class Bronze(ABC):
 
     def listed_files(self, pattern: str) -> DataFrame:
         """The files of `listed` that have landed, ready for decoding."""
-        landed = self.files.where(matches_pattern("nome", pattern)).drop("modified_at", "size_bytes")
+        landed = self.files.where(matches_pattern("nome", pattern)).drop("modified_at")
         return landed.join(self.listed(pattern), "nome")
 
     def missing(self, pattern: str) -> DataFrame:
@@ -124,8 +124,9 @@ class BronzeFolder(Bronze):
     @cached_property
     def extracted(self) -> DataFrame:
         subfolders = self._entries.where("NOT is_file").selectExpr("name AS folder")
+        cores = self._spark.sparkContext.defaultParallelism
         members = (
-            list_folders(spread(subfolders), self._root, recursive=True)
+            list_folders(subfolders.repartition(cores), self._root, recursive=True)
             .where("is_file")
             .selectExpr("folder", "name AS member_path", "size_bytes", "modified_at AS written_at")
         )

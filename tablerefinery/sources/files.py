@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 Decoder = Callable[[BinaryIO], Iterable[pa.RecordBatch]]
 
-_STORAGE_COLUMNS = ("content", "path")
+BYTES_PER_TASK = 128 * 1024 * 1024
+
+_STORAGE_COLUMNS = ("content", "path", "size_bytes")
 _ENTRIES_PER_BATCH = 10_000
 _ENTRY = pa.schema(
     {
@@ -91,17 +93,24 @@ def _open_files(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
     return (system.open_input_file(path) for system, path in map(file_system, batch["path"].to_pylist()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a few heavy rows out evenly, to at least one task per core and per input file."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, len(rows.inputFiles())))
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal files out over all cores, unless that would shuffle more bytes than it is worth.
+
+    Rows that hold only paths are cheap to move. Rows that hold bytes stay where they are once
+    there are so many that their scan keeps every core busy anyway.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    holds_bytes = "content" in files.columns
+    if holds_bytes and len(files.inputFiles()) < cores:
+        return files.repartition(cores)
+    (tasks,) = files.selectExpr(f"ceil(coalesce(sum(size_bytes), 0) / {BYTES_PER_TASK})").first()
+    return files if holds_bytes and tasks >= cores else files.repartition(max(cores, tasks))
 
 
 def decode_files(files: DataFrame, decoder: Decoder, schema: pa.Schema) -> DataFrame:
-    """The rows that `decoder` gives for each file, next to all of that file's other columns.
+    """The rows that `decoder` gives for each file, next to that file's columns other than its storage.
 
-    A file found damaged gives one row with only its `error`. Decoding costs far more than moving
-    compressed bytes, so the files are spread out first. Filters do not pass through a Python
+    A file found damaged gives one row with only its `error`. Filters do not pass through a Python
     stage: choose the files before calling this.
     """
     carried = [field for field in files.schema if field.name not in _STORAGE_COLUMNS]
@@ -121,7 +130,8 @@ def decode_files(files: DataFrame, decoder: Decoder, schema: pa.Schema) -> DataF
                     labels = batch.select(carried_names).take(np.full(decoded.num_rows, index))
                     yield pa.record_batch(labels.columns + decoded.columns, carried_names + schema.names)
 
-    return spread(files).mapInArrow(decode_partition, StructType(carried + from_arrow_schema(schema).fields))
+    columns = StructType(carried + from_arrow_schema(schema).fields)
+    return spread_files(files).mapInArrow(decode_partition, columns)
 
 
 def with_content(files: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def test_a_long_array_is_cut_between_its_elements_only(spark):
 @pytest.mark.parametrize("piece_size", [1, 100])
 def test_only_one_whole_array_of_objects_is_valid(spark, piece_size):
     valid = [b'[{"v":"1"}]', b'\xef\xbb\xbf [\n{"v":"1","other":[1]}\n]\n', b'[{"v":1}]']
-    # Each of these is broken on purpose.
+    # These are made up for the test and broken on purpose.
     invalid = [b"", b"null", b'{"v":"1"}', b'[{"v":"1"},', b'[{"v":"1"},]', b'[{"v":"1"}] x', b'[{"v":"1"}][]']
     invalid += [b'[{"v":"1"}],[]', b'[{"v":"1"}]]}', b'[{"v":"1"},null]', b'[{"v":"1"},3]', b"[{'v':'1'}]"]
     invalid += [b'[{"v":"\xe9"}]', b'[{"v":"1"},{"v":NaN}]', b'[{"v":"1"}{"v":"2"}]', b'[{"v":"1"},[{"v":"2"}]]']

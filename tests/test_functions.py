@@ -11,6 +11,7 @@ from tests.support import brute_force
 from tests.support.compare import tuples
 from tests.support.tables import frame
 
+# Made up for the test; many are malformed on purpose.
 EDGE_TEXTS = [
     "2023", "2023.0", " 7 ", "1e3", "2.023e3", "20230e-1", "7.", ".5", "-0", "+12", "0e999", "\v7\f", "2023.5",
     "9007199254740993", "9007199254740993.0", "9223372036854775807", "9223372036854775808", "-9223372036854775808",

@@ -117,7 +117,7 @@ def test_a_large_member_is_cut_into_chunks_that_join_up_again(spark):
 
 @pytest.mark.parametrize("compression", [ZIP_STORED, ZIP_DEFLATED, ZIP_BZIP2])
 def test_damage_in_a_later_member_makes_the_whole_archive_unreadable(spark, compression):
-    # The second member's bytes are overwritten on purpose.
+    # Made up for the test: the second member's bytes are overwritten on purpose.
     damaged = bytearray(archive([("good", "fine"), ("bad", Random(1).randbytes(2000))], compression))
     damaged[200:220] = bytes(20)
     (row,) = expand_archives(frame(spark, "nome string, content binary", [("a.zip", bytes(damaged))])).collect()

@@ -10,7 +10,9 @@ from tablerefinery.plans.quality.keys import quality_report
 from tablerefinery.plans.silver.results import silver_keep_first, silver_preview
 from tablerefinery.plans.workbooks.steps import united_workbooks
 from tablerefinery.sources.bronze import BronzeTables
+from tablerefinery.sources.files import BYTES_PER_TASK, spread_files
 from tests.support.compare import physical_plan
+from tests.support.tables import deliver, landed
 
 # The JVM only ever interprets a method that has more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -35,6 +37,16 @@ def test_the_names_of_pending_archives_reach_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: .*In\(nome", plan) and "Join" not in plan
 
 
+def test_landed_bytes_are_shuffled_only_while_they_are_too_few_to_fill_the_cores(spark, tmp_path):
+    for number in range(2 * spark.sparkContext.defaultParallelism):
+        (file,) = landed({f"{number}.zip": b""})
+        deliver(tmp_path, "bronze_files", [file | {"size_bytes": BYTES_PER_TASK}])
+    files = BronzeTables(spark, str(tmp_path)).files
+
+    assert "Exchange" not in physical_plan(spread_files(files))
+    assert "Exchange" in physical_plan(spread_files(files.where("nome IN ('1.zip', '2.zip')")))
+
+
 def test_silver_needs_one_shuffle_and_no_python(spark, sample_dir):
     plan = physical_plan(silver_keep_first(spark, sample_dir))
     assert plan.count("Exchange") == 1 and "Python" not in plan

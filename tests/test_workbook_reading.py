@@ -68,7 +68,7 @@ def test_a_sheet_longer_than_one_batch_arrives_whole(spark):
     assert [row.cells[0].cell for row in rows[1:]] == [str(number) for number in range(10_000)]
 
 
-# Damaged on purpose; the last two break only after good rows.
+# Made up for the test and damaged on purpose; the last two break only after good rows.
 @pytest.mark.parametrize(
     "content",
     [
