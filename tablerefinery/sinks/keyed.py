@@ -59,8 +59,9 @@ class KeyedTable:
         """Merge in rows that are unique by key, and return the ones that were written.
 
         `resolve` gets the incoming rows with a struct column `stored`, the key's stored row or
-        null. It returns the rows to write, still with that column, and must leave out or repeat a
-        change that is already stored. Columns that the table lacks are returned, not stored.
+        null, and returns the rows to write, still with that column. After a stop it is shown rows
+        that are already merged, and must not count them twice. Columns that the table lacks are
+        returned but not stored.
         """
         buckets = self._stored_buckets()
         if buckets is None:
@@ -129,7 +130,8 @@ class KeyedTable:
 
     def _apply(self, journal: Location) -> None:
         write_partitioned(self._read_bucketed(journal), self.location, self._layout, Replace.WRITTEN_PARTITIONS)
-        (journal / _APPLIED).touch()
+        # Renamed rather than joined by a second marker, so that a half-removed journal is never replayed.
+        (journal / _STAGED).move_to(journal / _APPLIED)
 
     def _finish_stopped_merge(self) -> None:
         journals = self.location / _JOURNAL

@@ -30,13 +30,13 @@ class MemberStore:
         self._members = BatchTable(warehouse.location(MEMBERS_TABLE), _MEMBERS)
         self._ledger = BatchTable(warehouse.location(LEDGER_TABLE), _LEDGER)
 
-    def ledger(self, before: int | None = None) -> DataFrame:
+    def ledger(self) -> DataFrame:
         """What each archive gave, with the `batch_no` that opened it."""
-        return self._ledger.read(before)
+        return self._ledger.read()
 
-    def members(self, before: int | None = None) -> DataFrame:
+    def members(self) -> DataFrame:
         """One row per member and batch, refused members included, without the bytes."""
-        return self._chunks(before).where("chunk_no = 0").drop("chunk_no", "content", "error")
+        return self._chunks().where("chunk_no = 0").drop("chunk_no", "content", "error")
 
     def listing(self) -> DataFrame:
         """The latest stored version of each accepted member, with the `folder` it belongs to."""
@@ -75,5 +75,5 @@ class MemberStore:
         self._ledger.write(batch_no, entries)
         return batch_no
 
-    def _chunks(self, before: int | None = None) -> DataFrame:
-        return self._members.read(self._ledger.next_batch_no() if before is None else before)
+    def _chunks(self) -> DataFrame:
+        return self._members.read(self._ledger.next_batch_no())

@@ -56,15 +56,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def move_to(self, target: "Location") -> None:
+        """Rename a file."""
+        system, path = self._resolve()
+        if not system.rename(path, target._path()):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
     def move_data_files(self, target: "Location") -> None:
         """Move the files of this partitioned folder, one by one, into the same partitions of `target`."""
-        system, _ = self._resolve()
         for name in self.children():
             if "=" in name:
                 (target / name).make_folder()
                 (self / name).move_data_files(target / name)
-            elif name.endswith(".parquet") and not system.rename((self / name)._path(), (target / name)._path()):
-                raise OSError(f"Could not move {name} from {self.uri} to {target.uri}")
+            elif name.endswith(".parquet"):
+                (self / name).move_to(target / name)
 
     def read_parquet(self, schema: str | StructType) -> DataFrame:
         """The Parquet files below a folder in the schema's column order; no rows if it does not exist."""

@@ -15,7 +15,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_at
 from tests.support.files import archive
-from tests.support.tables import frame, raw_rows
+from tests.support.tables import frame, landed, manifest, raw_rows, utc
 
 
 def stored_members(warehouse):
@@ -75,6 +75,20 @@ def test_expansion_describes_every_member_once_and_names_unreadable_archives(spa
     assert stored_members(warehouse) == accepted_members(pending)
 
 
+def test_an_unreadable_archive_is_tried_again_once_it_lands_anew(spark, tables, warehouse):
+    whole = archive([("x", "abc")])
+    for day, content, outcome in ((1, whole[:20], ("unreadable", 0, 0)), (2, whole, ("extracted", 1, 3))):
+        data_dir = tables(source_manifest=manifest("a.zip"), bronze_files=landed({"a.zip": content}, utc(2025, 1, day)))
+        assert tuples(extraction.bronze_landing_run(spark, data_dir, warehouse)) == [("a.zip", *outcome)]
+
+
+def test_a_repair_supersedes_the_stored_member_of_an_outdated_archive(spark, tables, warehouse):
+    old, new = (landed({"a.zip": archive([("same", "1"), ("x", text)])}) for text in ("old", "newer"))
+    extraction.archive_expand(spark, tables(bronze_files=old), warehouse)
+    extraction.extraction_repair(spark, tables(bronze_files=new), warehouse)
+    assert stored_members(warehouse) == {"a/same": b"1", "a/x": b"newer"}
+
+
 def expected_findings(data_dir):
     rows = []
     for name, members in brute_force.archives(data_dir, extracted=True).items():

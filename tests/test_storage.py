@@ -87,6 +87,7 @@ def test_a_merge_that_stops_after_losing_a_partition_is_finished_by_the_next(spa
     table.upsert(frame(spark, SCHEMA, [(2024, "a", 4.0)]))
 
     assert_same_rows(table.read(), [(2023, "a", 1.0), (2023, "b", 2.0), (2023, "c", 3.0), (2024, "a", 4.0)])
+    assert not list(local_folder(warehouse, "db.t").rglob("_STAGED"))
 
 
 def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(spark, warehouse):
