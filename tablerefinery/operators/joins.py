@@ -17,16 +17,20 @@ MAX_LISTED_VALUES = 10_000
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, key: Sequence[str], counted: str | None = None) -> DataFrame:
     """The keys with too many rows for one task, as `_key_hash` and `_key_rows`; see `is_hot`.
 
     The list has at most MAX_HOT_KEYS rows of 16 bytes and is therefore safe to broadcast. A key
-    that it has no room for holds too small a share of the table to unbalance anything.
+    that it has no room for holds too small a share of the table to unbalance anything. Where `rows`
+    are already one per key, `counted` names the column with each key's number of rows.
     """
+    key_hash = F.expr(f"xxhash64({quoted_list(key)}) AS _key_hash")
+    if counted:
+        counts = rows.select(key_hash, F.col(counted).alias("_key_rows"))
+    else:
+        counts = rows.groupBy(key_hash).agg(F.expr("count(*) AS _key_rows"))
     return (
-        rows.groupBy(F.expr(f"xxhash64({quoted_list(key)}) AS _key_hash"))
-        .agg(F.expr("count(*) AS _key_rows"))
-        .where(f"_key_rows > {HOT_KEY_ROWS.read(rows.sparkSession)}")
+        counts.where(f"_key_rows > {HOT_KEY_ROWS.read(rows.sparkSession)}")
         .orderBy(F.desc("_key_rows"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )
@@ -44,14 +48,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", counted: str | None = None
+) -> DataFrame:
     """A shuffle join that deals the rows of each hot key out over several tasks.
 
     Only the lookup rows of hot keys are repeated. Adaptive execution cannot do this when the
     lookup is itself an aggregate on the key, which is the usual case here. The salt is a hash of
     the row and its partition: exact copies spread out too, yet a retried task deals the same way.
+    If a column of `lookup` counts the rows of each key, name it in `counted` to save a pass over them.
     """
-    hot = F.broadcast(hot_keys(rows, key))
+    hot = F.broadcast(hot_keys(lookup if counted else rows, key, counted))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several salts per task, because salts fall on tasks at random.
     salts = f"int(4 * least(ceil(_key_rows / {HOT_KEY_ROWS.read(rows.sparkSession)}), {tasks}))"
