@@ -2,7 +2,7 @@
 
 An example is a bag of items, and an item a list of features. An item scores the sum of its
 features' weights, and a bag the soft maximum of its items' scores. A few telling items therefore
-decide, however many others surround them.
+decide, however many others surround them; a large bag only needs somewhat more of them.
 """
 
 from dataclasses import dataclass
@@ -13,62 +13,91 @@ import numpy as np
 from tablerefinery.llm.arrays import sigmoid, sums
 
 _HIGHEST_ITEM_SCORE = 50.0
+# For the bias, the bag's score and its excess size: the relative step and the bounds of the coefficient.
+_COEFFICIENT_STEPS = np.array([1, 0.2, 0.2])
+_COEFFICIENT_BOUNDS = np.array([-np.inf, 1, -np.inf]), np.array([np.inf, np.inf, 0])
 
 
 class Bags(NamedTuple):
-    """The `features` of each distinct item, and the `items` of each bag."""
+    """The `features` of each distinct item and the `items` of each bag. `sizes` also count items left out."""
 
     features: np.ndarray
     item_bounds: np.ndarray
     items: np.ndarray
     bag_bounds: np.ndarray
+    sizes: np.ndarray
 
-    def strengths(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The exponentials of the scores of all items and of all bags. An item of score 0 adds nothing to its bag."""
-        of_items = np.exp(np.minimum(sums(weights[self.features], self.item_bounds), _HIGHEST_ITEM_SCORE))
-        return of_items, 1 + sums((of_items - 1)[self.items], self.bag_bounds)
+
+class BagModel(NamedTuple):
+    """Feature `weights`, and the `coefficients` of 1, of a bag's score and of its log size above `usual_size`."""
+
+    weights: np.ndarray
+    coefficients: np.ndarray
+    usual_size: float
+
+    def terms(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """The exponential of each item's score, and the three terms of each bag. An item of score 0 adds nothing."""
+        strengths = np.exp(np.minimum(sums(self.weights[bags.features], bags.item_bounds), _HIGHEST_ITEM_SCORE))
+        scores = np.log1p(sums((strengths - 1)[bags.items], bags.bag_bounds))
+        excess_size = np.log(np.maximum(bags.sizes / self.usual_size, 1))
+        return strengths, np.array([np.ones(len(scores)), scores, excess_size])
+
+    def probabilities(self, bags: Bags) -> np.ndarray:
+        """The chance that each bag is positive."""
+        return sigmoid((self.coefficients[:, None] * self.terms(bags)[1]).sum(axis=0))
 
 
 @dataclass(frozen=True)
 class Descent:
-    """Gradient descent on all examples, with momentum. No weight moves by much more than `rate` in a step."""
+    """Gradient descent on all examples, with momentum. No weight moves by more than `rate` in a step.
 
-    steps: int = 300
+    `l1` is the price of a unit of weight, in units of one positive example's loss.
+    """
+
+    steps: int = 400
     rate: float = 0.15
     momentum: float = 0.8
-    l1: float = 1e-4
+    l1: float = 0.5
 
 
 def risk_gradient(logits: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """The gradient of the corrected logistic risk with respect to each example's logit.
+    """The gradient of the prior-corrected risk with respect to each example's logit.
 
     Unlabelled examples are positive with the chance `prior`, so the risk on negatives is that on the
     unlabelled less `prior` times that on the positives. A risk cannot be negative: when this estimate
     is, the model is learning its examples by heart, and the step goes back instead.
+
+    Missing a positive costs the logistic loss. Missing a negative costs the sigmoid loss, which is
+    bounded, so that the subtraction cannot reward ever higher logits.
     """
     chances = sigmoid(logits)
     shares = np.where(is_positive, -prior / is_positive.sum(), 1 / (~is_positive).sum())
-    if shares @ np.logaddexp(0, logits) < 0:
-        return -shares * chances
-    return shares * np.where(is_positive, 1, chances)
-
-
-def fit_bags(
-    bags: Bags, is_positive: np.ndarray, prior: float, features: int, settings: Descent = Descent()
-) -> tuple[np.ndarray, float]:
-    """Non-negative weights for the features, and the bias that is added to a bag's score to give its logit."""
-    values = np.append(np.zeros(features), np.log(prior / (1 - prior)))
-    velocity, scale = np.zeros_like(values), 1e-12
+    on_negatives = shares * chances * (1 - chances)
+    if shares @ chances < 0:
+        return -on_negatives
+    return on_negatives + is_positive * shares * (1 - chances)
+
+
+def fit_bags(bags: Bags, is_positive: np.ndarray, prior: float, features: int, settings: Descent = Descent()) -> BagModel:
+    """Fit non-negative weights for so many `features`. There must be positive and unlabelled bags."""
+    usual_size = float(np.exp(np.log1p(bags.sizes).mean()))
+    model = BagModel(np.zeros(features), np.array([np.log(prior / (1 - prior)), 1, 0]), usual_size)
+    velocity, scale = np.zeros(features + 3), np.full(features + 3, 1e-12)
+    penalty = settings.l1 * prior / is_positive.sum()
+    items_per_bag, features_per_item = np.diff(bags.bag_bounds), np.diff(bags.item_bounds)
     for step in range(settings.steps):
-        of_items, of_bags = bags.strengths(values[:-1])
-        by_logit = risk_gradient(values[-1] + np.log(of_bags), is_positive, prior)
-        by_item = np.bincount(bags.items, np.repeat(by_logit / of_bags, np.diff(bags.bag_bounds)), len(of_items))
-        by_weight = np.bincount(bags.features, np.repeat(by_item * of_items, np.diff(bags.item_bounds)), features)
-        gradient = np.append(by_weight + settings.l1, by_logit.sum())
-        gradient[:-1][(values[:-1] == 0) & (gradient[:-1] > 0)] = 0
-        velocity = settings.momentum * velocity + (1 - settings.momentum) * gradient
+        strengths, terms = model.terms(bags)
+        by_logit = risk_gradient(model.coefficients @ terms, is_positive, prior)
+        by_strength = by_logit * model.coefficients[1] * np.exp(-terms[1])
+        by_item = strengths * np.bincount(bags.items, np.repeat(by_strength, items_per_bag), len(strengths))
+        by_weight = np.bincount(bags.features, np.repeat(by_item, features_per_item), features) + penalty
+        by_weight[(model.weights == 0) & (by_weight > 0)] = 0
+
+        velocity += (1 - settings.momentum) * (np.append(by_weight, terms @ by_logit) - velocity)
+        scale = np.maximum(0.95 * scale, np.abs(velocity))
         # One scale for all weights lets frequent evidence explain the positives before rare evidence can.
-        scale = max(0.95 * scale, np.abs(velocity).max())
-        values -= settings.rate * (1 - step / settings.steps) * velocity / scale
-        np.maximum(values[:-1], 0, out=values[:-1])
-    return values[:-1], float(values[-1])
+        scale[:features] = scale[:features].max(initial=0)
+        move = settings.rate * (1 - step / settings.steps) * velocity / scale
+        coefficients = np.clip(model.coefficients - _COEFFICIENT_STEPS * move[features:], *_COEFFICIENT_BOUNDS)
+        model = BagModel(np.maximum(model.weights - move[:features], 0), coefficients, usual_size)
+    return model

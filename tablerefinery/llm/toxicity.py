@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.names import quoted
 from tablerefinery.llm import arrays
 from tablerefinery.llm.corpus import keyed_texts, sample_rows, sample_texts
-from tablerefinery.llm.positive_unlabelled import Bags, Descent, fit_bags
+from tablerefinery.llm.positive_unlabelled import BagModel, Bags, Descent, fit_bags
 
 FEATURES = 1 << 22
 GRAM_SIZES = (4, 5, 6)
+MODEL_FEATURES = 4096
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-# A feature is learned only if this many standard deviations more positives hold it than the unlabelled suggest.
-_MIN_EXCESS = 3.0
+# A feature is learned only if this many positives hold it, and this log-likelihood ratio says that is no chance.
 _MIN_POSITIVES = 2
+_MIN_EVIDENCE = 3.0
 
 
 def _word_bags(texts: pa.Array) -> Bags:
@@ -35,7 +36,8 @@ def _word_bags(texts: pa.Array) -> Bags:
             grams.append((hashes // (2**64 // FEATURES)).astype(np.int32))
     inside = room[:, None] >= GRAM_SIZES
     counts = sum(np.maximum(np.diff(bounds) - size + 1, 0) for size in GRAM_SIZES)
-    return Bags(np.column_stack(grams)[inside], arrays.bounds_of(counts), words.numbers, words.bounds)
+    features = np.column_stack(grams)[inside]
+    return Bags(features, arrays.bounds_of(counts), words.numbers, words.bounds, np.diff(words.bounds))
 
 
 def _text_counts(texts: pa.ChunkedArray) -> np.ndarray:
@@ -51,12 +53,14 @@ def _text_counts(texts: pa.ChunkedArray) -> np.ndarray:
 
 
 def _telling_features(positives: pa.ChunkedArray, unlabelled: pa.ChunkedArray) -> np.ndarray:
-    """The features that are clearly more common among the positives."""
-    held = _text_counts(positives)
-    features = np.flatnonzero(held >= _MIN_POSITIVES)
-    holders = held[features] + _text_counts(unlabelled)[features]
-    share = len(positives) / (len(positives) + len(unlabelled))
-    return features[held[features] - share * holders >= _MIN_EXCESS * np.sqrt(holders * share * (1 - share))]
+    """The MODEL_FEATURES features that are most clearly more common among the positives."""
+    counts = _text_counts(positives)
+    features = np.flatnonzero(counts >= _MIN_POSITIVES)
+    seen = np.array([counts[features], _text_counts(unlabelled)[features]])
+    expected = np.outer([len(positives), len(unlabelled)], seen.sum(axis=0)) / (len(positives) + len(unlabelled))
+    evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+    telling = np.flatnonzero((seen[0] > expected[0]) & (evidence >= _MIN_EVIDENCE))
+    return features[telling[np.argsort(-evidence[telling], kind="stable")[:MODEL_FEATURES]]]
 
 
 def _training_bags(texts: pa.ChunkedArray, features: np.ndarray) -> Bags:
@@ -70,36 +74,34 @@ def _training_bags(texts: pa.ChunkedArray, features: np.ndarray) -> Bags:
         per_word = arrays.sums(numbers >= 0, bags.item_bounds)
         useful = per_word > 0
         items = (words_so_far + np.cumsum(useful) - 1)[bags.items[useful[bags.items]]]
-        parts.append((numbers[numbers >= 0], per_word[useful], items, arrays.sums(useful[bags.items], bags.bag_bounds)))
+        per_text = arrays.sums(useful[bags.items], bags.bag_bounds)
+        parts.append((numbers[numbers >= 0].astype(np.intp), per_word[useful], items, per_text, bags.sizes))
         words_so_far += useful.sum()
-    numbers, per_word, items, per_text = map(np.concatenate, zip(*parts))
-    return Bags(numbers, arrays.bounds_of(per_word), items, arrays.bounds_of(per_text))
+    numbers, per_word, items, per_text, sizes = map(np.concatenate, zip(*parts))
+    return Bags(numbers, arrays.bounds_of(per_word), items, arrays.bounds_of(per_text), sizes)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `weights` of those `features` that have one, and the logit of a text that holds none of them."""
+    """The hashed `features` that were learned, and the model over them."""
 
     features: np.ndarray
-    weights: np.ndarray
-    bias: float
+    learned: BagModel
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        weights = np.zeros(FEATURES, np.float32)
-        weights[self.features] = self.weights
-        strengths = [_word_bags(chunk).strengths(weights)[1] for chunk in arrays.chunks(texts)]
-        return arrays.sigmoid(self.bias + np.log(np.concatenate([np.empty(0), *strengths])))
+        model = self.learned._replace(weights=np.zeros(FEATURES, np.float32))
+        model.weights[self.features] = self.learned.weights
+        return np.concatenate([[], *(model.probabilities(_word_bags(chunk)) for chunk in arrays.chunks(texts))])
 
 
 def _fit(positives: pa.ChunkedArray, unlabelled: pa.ChunkedArray, prior: float, settings: Descent) -> ToxicityModel:
     if not (len(positives) and len(unlabelled)):
-        return ToxicityModel(np.empty(0, np.intp), np.empty(0), -np.inf)
+        return ToxicityModel(np.empty(0, np.intp), BagModel(np.empty(0), np.array([-np.inf, 1, 0]), 1.0))
     features = _telling_features(positives, unlabelled)
     bags = _training_bags(pa.chunked_array(positives.chunks + unlabelled.chunks), features)
     is_positive = np.arange(len(positives) + len(unlabelled)) < len(positives)
-    weights, bias = fit_bags(bags, is_positive, prior, len(features), settings)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    return ToxicityModel(features, fit_bags(bags, is_positive, prior, len(features), settings))
 
 
 def class_prior(labels: DataFrame, label_column: str = "toxic") -> float:
