@@ -41,15 +41,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make the jobs take the paths meant for large tables."""
-    for key, value in AS_IF_LARGE.items():
-        spark.conf.set(key, value)
-    yield
-    for key in AS_IF_LARGE:
+def settings(spark):
+    """Change session settings until the test ends."""
+    changed = set()
+
+    def change(values):
+        changed.update(values)
+        for key, value in values.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(settings):
+    """Make the jobs take the paths meant for large tables."""
+    settings(AS_IF_LARGE)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
@@ -62,8 +73,15 @@ def tables(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
