@@ -40,7 +40,7 @@ _RESULT = pa.schema(
         "has_repeated_passage": pa.bool_(),
     }
 )
-_REST_OF_LINE = re.compile(r"[ \t\r]*\n?")
+_REST_OF_LINE = re.compile(r"[ \t\r]*(\n|\Z)")
 _BLANKS = re.compile(r"[ \t]*")
 _WINDOWS_AT_ONCE = 65_536
 
@@ -119,9 +119,13 @@ def _merged_spans(text: str, repeats: list[dict]) -> list[dict]:
             spans[-1]["first_doc_id"] = min(spans[-1]["first_doc_id"], repeat["first_doc_id"])
         else:
             spans.append({field: repeat[field] for field in _SPAN.names})
-    for span in spans:
-        begins_line = span["start"] == 0 or text[span["start"] - 1] == "\n"
-        span["end"] = (_REST_OF_LINE if begins_line else _BLANKS).match(text, span["end"]).end()
+    for span, earlier_end in zip(spans, [0, *(span["end"] for span in spans)]):
+        before_indent = earlier_end + len(text[earlier_end : span["start"]].rstrip(" \t"))
+        rest_of_line = _REST_OF_LINE.match(text, span["end"])
+        if rest_of_line and (before_indent == 0 or text[before_indent - 1] == "\n"):
+            span["start"], span["end"] = before_indent, rest_of_line.end()
+        else:
+            span["end"] = _BLANKS.match(text, span["end"]).end()
     return spans
 
 
