@@ -1,5 +1,7 @@
 """Failures that stop a job before it writes anything."""
 
+from pyspark.sql import DataFrame
+
 
 class RefineryError(Exception):
     """Base class of the errors this package raises on purpose."""
@@ -9,5 +11,13 @@ class InputError(RefineryError):
     """An input is missing, unreadable or holds values that cannot be typed."""
 
 
+class FaultyFilesError(InputError):
+    """Input files are missing or unreadable. `files` has the `nome` and `error` of every one of them."""
+
+    def __init__(self, message: str, files: DataFrame):
+        super().__init__(message)
+        self.files = files
+
+
 class SetupError(RefineryError):
     """The session, catalog or storage is not set up the way a job needs it."""

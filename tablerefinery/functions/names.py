@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,19 @@ def quoted_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def stored_names(headers: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """The column name of each header: lower case, and numbered if that name is taken.
+
+    Headers that differ only in case are different columns, which a catalog could not tell apart.
+    """
+    names, taken = {}, {"", *taken}
+    for header in dict.fromkeys(headers):
+        choices = chain([header.lower()], (f"{header.lower()}_{number}" for number in count(2)))
+        names[header] = next(name for name in choices if name not in taken)
+        taken.add(names[header])
+    return names
+
+
 def text_literal(text: str) -> str:
     """Any text as an SQL literal. A `$` is escaped too, or Spark would expand `${...}` in it."""
     return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"

@@ -4,9 +4,12 @@ A cell's kind is `int`, `float`, `text`, `bool` or `datetime`. Only the kind cou
 cell looks, so the text `0012` keeps its zeros.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablerefinery.functions.names import text_literal
 from tablerefinery.functions.numbers import to_integer, to_number
 
 _TIMESTAMP = r"r'\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z'"
@@ -36,6 +39,20 @@ def profile_kinds(cells: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def line_up(cells: str, headers: Sequence[str]) -> Column:
+    """From an array of `header` and `cell`, an array that begins with the text under each of `headers`, or null.
+
+    The cells are lined up in one step. A search per column would cost the square of the table's
+    width, and would make the generated code too long to be compiled.
+    """
+    places = ", ".join(f"{text_literal(header)}, {place}" for place, header in enumerate(headers))
+    return F.expr(f"""sort_array(map_values(map_zip_with(
+        CAST(map({places}) AS map<string, int>),
+        map_from_arrays({cells}.header, {cells}.cell),
+        (header, place, text) -> struct(coalesce(place, {len(headers)}), text)
+    ))).text""")
+
+
 def cast_cell(cell: str, stored_type: str) -> Column:
     """A cell's text as a value of a stored type, or null if it does not fit. Times are in UTC."""
     match stored_type:

@@ -1,5 +1,6 @@
 """Bring raw tables to one shape: clean names, stable types, united columns and lineage."""
 
+import operator
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
@@ -86,11 +87,16 @@ def normalize_text(rows: DataFrame, columns: Iterable[str], null_text: str | Non
     return _convert(rows, columns, lambda text: F.coalesce(stripped(text), F.lit(null_text)))
 
 
+def has_bad_integer(columns: Iterable[str]) -> Column:
+    """Whether a strict `coerce_integers` would fail on a row."""
+    return reduce(operator.or_, (is_bad_integer(_as_text(column)) for column in columns), F.lit(False))
+
+
 def require_integers(rows: DataFrame, columns: Sequence[str], lineage: Sequence[str]) -> None:
     """Fail now if `coerce_integers` would fail later, showing the first such row's `lineage`."""
     if not columns:
         return
-    faulty = rows.where(reduce(Column.__or__, (is_bad_integer(_as_text(column)) for column in columns)))
+    faulty = rows.where(has_bad_integer(columns))
     count, first = faulty.selectExpr(
         "count(*)", f"to_json(min(struct({quoted_list([*lineage, *columns])})))"
     ).first()

@@ -3,8 +3,10 @@
 Null keys match each other in all of them, as they do in a `groupBy`.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tablerefinery.session import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint
 
 MAX_HOT_KEYS = 100_000
 MAX_LISTED_VALUES = 10_000
+MAX_BITMAP_BYTES = 4 * 1024 * 1024
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
@@ -67,7 +70,9 @@ def salted_join(
         marked = side.join(hot, is_hot(key), "left").withColumn("_salts", F.expr(f"nvl2(_key_rows, {salts}, 1)"))
         return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
 
-    dealt = salted(rows, f"pmod(hash(spark_partition_id(), {quoted_list(rows.columns)}), _salts)")
+    # Hashing file contents would be slow, and maps and variants have no hash.
+    light = [name for name, sql_type in rows.dtypes if name in key or not re.search("binary|map<|variant", sql_type)]
+    dealt = salted(rows, f"pmod(hash(spark_partition_id(), {quoted_list(light)}), _salts)")
     repeated = salted(lookup, "explode(sequence(0, _salts - 1))")
     return null_safe_join(dealt, repeated, [*key, "_salt"], how).drop("_salt")
 
@@ -101,17 +106,46 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return choose_join(lookup)(rows, lookup, key, how)
 
 
-def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose `column` has a value that occurs in the same column of `wanted`.
-
-    Up to MAX_LISTED_VALUES values become a list of constants, which reaches the scan and lets it
-    skip partitions and row groups. Any more are matched by a semi join.
-    """
+def _listed_values(wanted: DataFrame, column: str) -> Column | None:
+    """A test for the values of a column as a list of constants, or None if there are over MAX_LISTED_VALUES."""
     name = quoted(column)
     values = wanted.select(name).distinct()
     texts = [text for (text,) in values.selectExpr(f"string({name})").limit(MAX_LISTED_VALUES + 1).collect()]
     if len(texts) > MAX_LISTED_VALUES:
-        return lookup_join(rows, values, [column], "left_semi")
+        return None
     ((_, sql_type),) = values.dtypes
     constants = ", ".join(f"CAST({text_literal(text)} AS {sql_type})" for text in texts if text is not None)
-    return rows.where(f"{name} IN ({constants or 'NULL'}) OR {None in texts} AND {name} IS NULL")
+    return F.expr(f"{name} IN ({constants or 'NULL'}) OR {None in texts} AND {name} IS NULL")
+
+
+def _hashed_values(wanted: DataFrame, column: str) -> Column:
+    """A test that all values of a column pass, and few others: a bitmap of their hashes, of bounded size."""
+    size = min(4 * wanted.count(), MAX_BITMAP_BYTES)
+    slot = f"pmod(xxhash64({quoted(column)}), {8 * size})"
+    byte, bit = f"int({slot} DIV 8)", f"shiftleft(1, int({slot} % 8))"
+    filled = wanted.groupBy(F.expr(byte)).agg(F.expr(f"bit_or({bit})")).toArrow()
+    bitmap = np.zeros(size, np.uint8)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    bits = F.conv(F.hex(F.substring(F.lit(bitmap.tobytes()), F.expr(byte) + 1, 1)), 16, 10).cast("int")
+    return bits.bitwiseAND(F.expr(bit)) != 0
+
+
+def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` has a value that occurs in the same column of `wanted`.
+
+    Up to MAX_LISTED_VALUES values become a list of constants, which reaches the scan and lets it
+    skip partitions and row groups. Any more are matched by a semi join.
+    """
+    listed = _listed_values(wanted, column)
+    if listed is None:
+        return lookup_join(rows, wanted.select(quoted(column)).distinct(), [column], "left_semi")
+    return rows.where(listed)
+
+
+def narrow_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Like `where_in`, but never a join: for many values, some rows that are not wanted stay too.
+
+    This is for rows too heavy to shuffle. Match exactly whatever is then made of them.
+    """
+    listed = _listed_values(wanted, column)
+    return rows.where(_hashed_values(wanted, column) if listed is None else listed)

@@ -25,10 +25,11 @@ def slice_in_order(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
     and every retried task, must see the same ones.
     """
     rows = checkpoint(rows)
-    large = checkpoint(hot_keys(rows, groups))
+    hot = hot_keys(rows, groups).toArrow()
     unsliced = rows.withColumn(SLICE, F.expr("int(NULL)"))
-    if large.isEmpty():
+    if not len(hot):
         return unsliced
+    large = rows.sparkSession.createDataFrame(hot)
     ranges = rows.join(F.broadcast(large), is_hot(groups), "left_semi").repartitionByRange(*groups, *order)
     sliced = checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
     return unsliced.join(F.broadcast(large), is_hot(groups), "left_anti").unionByName(sliced)

@@ -30,12 +30,13 @@ def with_complete_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(lacking_cells(key) == 0)
 
 
-def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, nulls equal, with its number of rows as `copies`."""
-    return rows.groupBy(*map(quoted, key)).agg(F.expr("count(*) AS copies"))
+def count_copies(rows: DataFrame, key: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """One row per key, nulls equal, with its number of rows as `copies` and of true values in each of `flags`."""
+    counts = (F.count_if(flag).alias(flag) for flag in flags)
+    return rows.groupBy(*map(quoted, key)).agg(F.expr("count(*) AS copies"), *counts)
 
 
-def key_counters(copies: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def key_counters(copies: DataFrame, key: Sequence[str], by: Sequence[str] = (), flags: Sequence[str] = ()) -> DataFrame:
     """Sum up the result of `count_copies`, overall or for each `by` group.
 
     A row with two null key cells adds 2 to `null_key_cells`, and a key seen n times adds n - 1 to
@@ -46,6 +47,7 @@ def key_counters(copies: DataFrame, key: Sequence[str], by: Sequence[str] = ())
         F.expr("count(*) AS distinct_keys"),
         F.expr(f"coalesce(sum(copies * {null_cells_sql(key)}), 0) AS null_key_cells"),
         F.expr("coalesce(sum(copies - 1), 0) AS surplus_rows"),
+        *(F.expr(f"coalesce(sum({flag}), 0) AS {flag}") for flag in flags),
     )
 
 

@@ -22,7 +22,7 @@ class BatchTable:
 
     def next_batch_no(self) -> int:
         """The number that follows the last complete batch."""
-        folders = [name for name in self.location.children() if name.startswith("batch_no=")]
+        folders = self.location.matching("batch_no=*")
         for number in sorted((int(name.split("=")[1]) for name in folders), reverse=True):
             if (self._folder(number) / _COMPLETE).exists():
                 return number + 1
@@ -33,7 +33,11 @@ class BatchTable:
         folder = self._folder(batch_no)
         rows.write.mode("overwrite").parquet(folder.uri)
         (folder / _COMPLETE).touch()
-        return folder.read_parquet(self.schema)
+        return self.batch(batch_no)
+
+    def batch(self, batch_no: int) -> DataFrame:
+        """The rows of one batch; none if it was never written."""
+        return self._folder(batch_no).read_parquet(self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below `before`, with `batch_no`."""

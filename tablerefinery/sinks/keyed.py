@@ -1,26 +1,27 @@
-"""Merge rows into a plain partitioned Parquet table, rewriting as little of it as possible."""
+"""Merge rows into a partitioned Parquet table at a cost that follows the delivery, not the table."""
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablerefinery.functions.names import quoted_list
-from tablerefinery.operators.joins import choose_join, null_safe_join, where_in
-from tablerefinery.session import checkpoint
-from tablerefinery.sinks.partitioned import Replace, write_partitioned
+from tablerefinery.functions.names import literal_path, quoted, quoted_list
+from tablerefinery.operators.joins import MAX_LISTED_VALUES, choose_join, null_safe_join
+from tablerefinery.session import Setting, checkpoint
+from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.storage import Location
 
-CORES_PER_BUCKET = 4
-
-_BUCKET = "key_bucket"
-_BUCKET_COUNT_MARKER = "_BUCKETS_"
-_INCOMING = "_incoming"
-_JOURNAL = "_journal"
-_STAGED = "_STAGED"
-_APPLIED = "_APPLIED"
+# Files are cut at Spark's advisory partition size in bytes, and at this many rows.
+ROWS_PER_FILE = Setting("spark.tablerefinery.rowsPerFile", 1_000_000)
+# The names that a merge uses for itself, and that a table's columns must therefore avoid.
+MERGE_COLUMNS = ("stored", "deleted", "_file")
 
 
 def beats_stored(order: Sequence[str], comparison: Literal["<", ">"]) -> Column:
@@ -31,110 +32,139 @@ def beats_stored(order: Sequence[str], comparison: Literal["<", ">"]) -> Column:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, partitioned by some key columns and a hash bucket of the key.
-
-    New keys are appended. Only the partitions in which a stored row changes are rewritten, and
-    buckets keep those far smaller than a year. The number of buckets is fixed by the first write;
-    unless given, it follows the size of the cluster.
+    """A table with one row per key, partitioned by some key columns, in files that each hold a range of keys.
 
-    Replacing partitions is not atomic, so their new contents are first staged in a journal inside
-    the table's folder. If a merge stops halfway, the next one begins by applying that journal.
+    A merge opens only the files whose range a delivery reaches, and rewrites only those in which a
+    row changes, once, into a new folder under `rows`. It takes effect by storing the new list of the
+    table's `files`, so a stop at any point leaves the table as it was. Superseded files are never
+    removed here; any file that is not in the list may be.
     """
 
     location: Location
     schema: str
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
-    buckets: int | None = None
+
+    def writes(self) -> int:
+        """How many writes have completed."""
+        return self._file_lists.next_batch_no()
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
-        return self._stored_buckets() is not None
+        return self.writes() > 0
+
+    def files(self) -> pa.Table:
+        """Each `file` of the table, relative to `rows`, with its partition and its range of keys."""
+        return self._file_lists.batch(self.writes() - 1).toArrow()
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._read_bucketed().drop(_BUCKET)
+        return self._scan(self.files()["file"].to_pylist()).drop("_file")
+
+    def pair(self, incoming: DataFrame) -> DataFrame:
+        """Add to rows that are unique by key the struct `stored`: the key's stored row, or null."""
+        stored = self._scan([])
+        if self.exists():
+            incoming = checkpoint(incoming)
+            stored = self._join_keys(self._scan(self._files_in_reach(incoming)), incoming, "left_semi")
+        return null_safe_join(incoming, stored.selectExpr(*self.key, "struct(*) AS stored"), self.key, "left")
+
+    def apply(self, changes: DataFrame) -> None:
+        """Write checkpointed rows of `pair` in place of their `stored` ones. A true `deleted` only removes that."""
+        rows = changes.where("NOT deleted") if "deleted" in changes.columns else changes
+        if not self.exists():
+            return self.overwrite(rows)
+        replacing = changes.where("stored IS NOT NULL")
+        paths = replacing.select("stored._file").distinct().selectExpr(self._relative_path).toArrow()["file"]
+        if len(paths):
+            neighbours = self._join_keys(self._scan(paths.to_pylist()), replacing, "left_anti")
+            rows = rows.select(*self._columns).union(neighbours.select(*self._columns))
+        files = self.files()
+        self._commit(rows, files.filter(pc.invert(pc.is_in(files["file"], paths.combine_chunks()))))
 
     def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge in rows that are unique by key, and return the ones that were written.
+        """`pair` rows, let `resolve` choose and change them, `apply` its result and return that.
 
-        `resolve` gets the incoming rows with a struct column `stored`, the key's stored row or
-        null, and returns the rows to write, still with that column. After a stop it is shown rows
-        that are already merged, and must not count them twice. Columns that the table lacks are
-        returned but not stored.
+        After a stop `resolve` may be shown rows that are already merged, and must not count them
+        twice. Columns that the table lacks are returned but not stored.
         """
-        buckets = self._stored_buckets()
-        if buckets is None:
-            return self._create(incoming, resolve)
-        self._finish_stopped_merge()
-        incoming = checkpoint(self._bucketed(incoming, buckets))
-        # With a small delivery the stored rows are only scanned, never shuffled.
-        join = choose_join(incoming.select(*self.key), otherwise=null_safe_join)
-        stored = join(self._partitions_of(incoming), incoming.select(*self.key), self.key, "left_semi")
-        changes = checkpoint(resolve(self._pair(incoming, stored)))
-
-        replacing, new = (changes.where(f"stored IS {state}").select(*stored.columns) for state in ("NOT NULL", "NULL"))
-        if not replacing.isEmpty():
-            others = join(self._partitions_of(replacing), replacing.select(*self.key), self.key, "left_anti")
-            self._replace_partitions(others.unionByName(replacing))
-        self._add_rows(new)
-        return changes.drop("stored", _BUCKET)
+        changes = resolve(self.pair(incoming))
+        changes = checkpoint(changes) if self.exists() else changes
+        self.apply(changes)
+        return changes.drop("stored")
 
     def upsert(self, incoming: DataFrame) -> None:
         """Write rows that are unique by key, replacing whatever their keys held."""
         self.merge(incoming, lambda paired: paired)
 
-    @property
-    def _layout(self) -> tuple[str, ...]:
-        return (*self.partition_by, _BUCKET)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make the table hold just these rows, which may have been read from it."""
+        self._commit(rows, None)
 
-    def _stored_buckets(self) -> int | None:
-        markers = [name for name in self.location.children() if name.startswith(_BUCKET_COUNT_MARKER)]
-        return int(markers[0].removeprefix(_BUCKET_COUNT_MARKER)) if markers else None
-
-    def _read_bucketed(self, folder: Location | None = None) -> DataFrame:
-        return (folder or self.location).read_parquet(f"{self.schema}, {_BUCKET} int")
+    @property
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in StructType.fromDDL(self.schema).names]
 
-    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return rows.withColumn(_BUCKET, F.expr(f"int(pmod(xxhash64({quoted_list(self.key)}), {buckets}))"))
+    @property
+    def _clustered_by(self) -> list[str]:
+        return [column for column in self.key if column not in self.partition_by]
 
-    def _pair(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        return null_safe_join(incoming, stored.selectExpr(*self.key, "struct(*) AS stored"), self.key, "left")
+    @property
+    def _file_lists(self) -> BatchTable:
+        bound = StructType.fromDDL(self.schema)[self._clustered_by[0]].dataType.simpleString()
+        schema = f"file string, partition bigint, low {bound}, high {bound}, has_null boolean"
+        return BatchTable(self.location / "files", schema)
 
-    def _partitions_of(self, bucketed: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that some rows fall into; no other file is opened."""
-        label = {"_partition": F.xxhash64(*self._layout)}
-        labelled = self._read_bucketed().withColumns(label)
-        return where_in(labelled, "_partition", bucketed.withColumns(label)).drop("_partition")
-
-    def _create(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        cores = self.location.spark.sparkContext.defaultParallelism
-        buckets = self.buckets or max(1, cores // CORES_PER_BUCKET)
-        nothing = self._read_bucketed().limit(0)
-        changes = resolve(self._pair(self._bucketed(incoming, buckets), nothing))
-        write_partitioned(changes.select(*nothing.columns), self.location, self._layout, Replace.WHOLE_TABLE)
-        (self.location / f"{_BUCKET_COUNT_MARKER}{buckets}").touch()
-        return changes.drop("stored", _BUCKET)
-
-    def _add_rows(self, rows: DataFrame) -> None:
-        """Not a plain append, which would also commit the files that a killed append left behind."""
-        with (self.location / _INCOMING).temporary_child() as staging:
-            write_partitioned(rows, staging, self._layout, Replace.WHOLE_TABLE)
-            staging.move_data_files(self.location)
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        with (self.location / _JOURNAL).temporary_child() as journal:
-            rows.write.parquet(journal.uri)
-            (journal / _STAGED).touch()
-            self._apply(journal)
-
-    def _apply(self, journal: Location) -> None:
-        write_partitioned(self._read_bucketed(journal), self.location, self._layout, Replace.WRITTEN_PARTITIONS)
-        # Renamed rather than joined by a second marker, so that a half-removed journal is never replayed.
-        (journal / _STAGED).move_to(journal / _APPLIED)
-
-    def _finish_stopped_merge(self) -> None:
-        journals = self.location / _JOURNAL
-        for name in journals.children():
-            if (journals / name / _STAGED).exists() and not (journals / name / _APPLIED).exists():
-                self._apply(journals / name)
+    @property
+    def _relative_path(self) -> str:
+        return f"substring_index(url_decode(replace(_file, '+', '%2B')), '/', -{len(self.partition_by) + 2}) AS file"
+
+    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        """With few `rows`, the stored ones are only scanned, never shuffled."""
+        keys = rows.select(*self.key)
+        return choose_join(keys, otherwise=null_safe_join)(stored, keys, self.key, how)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        spark, root = self.location.spark, self.location / "rows"
+        if not paths:
+            return spark.createDataFrame([], f"{self.schema}, _file string").limit(0)
+        reader = spark.read.schema(self.schema).option("basePath", root.uri)
+        rows = reader.parquet(*(literal_path((root / path).uri) for path in paths))
+        return rows.select(*self._columns, rows.metadataColumn("_metadata").file_path.alias("_file"))
+
+    def _ranges(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The lowest and highest value of the first clustered column, per partition and `by`."""
+        column = self._clustered_by[0]
+        return rows.groupBy(*by, F.xxhash64(F.lit(0), *self.partition_by).alias("partition")).agg(
+            F.min(column).alias("low"), F.max(column).alias("high"), F.bool_or(F.isnull(column)).alias("has_null")
+        )
+
+    def _files_in_reach(self, incoming: DataFrame) -> list[str]:
+        """The files whose range holds an incoming key; for many keys, whose range meets that of the keys."""
+        wanted = self._ranges(incoming, self._clustered_by[0]).limit(MAX_LISTED_VALUES + 1).toArrow()
+        if len(wanted) > MAX_LISTED_VALUES:
+            wanted = self._ranges(incoming).toArrow()
+        with_null = set(wanted.filter(wanted["has_null"])["partition"].to_pylist())
+        spans = defaultdict(list)
+        for span in wanted.drop_null().sort_by("high").to_pylist():
+            spans[span["partition"]].append(span)
+
+        def is_reached(file: dict) -> bool:
+            if file["has_null"] and file["partition"] in with_null:
+                return True
+            nearby = spans[file["partition"]] if file["low"] is not None else []
+            first = bisect_left(nearby, file["low"], key=lambda span: span["high"])
+            return first < len(nearby) and nearby[first]["low"] <= file["high"]
+
+        return [file["file"] for file in self.files().to_pylist() if is_reached(file)]
+
+    def _commit(self, rows: DataFrame, kept_files: pa.Table | None) -> None:
+        spark, number = self.location.spark, self.writes()
+        folder, order = f"write_no={number}", [*self.partition_by, *self._clustered_by]
+        clustered = rows.select(*self._columns).repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = clustered.write.options(maxRecordsPerFile=ROWS_PER_FILE.read(spark), partitionOverwriteMode="static")
+        writer.parquet((self.location / "rows" / folder).uri, "overwrite", list(self.partition_by))
+        files = self._ranges(self._scan([folder]), "_file").selectExpr(self._relative_path, "* EXCEPT (_file)")
+        if kept_files:
+            files = files.union(spark.createDataFrame(kept_files))
+        self._file_lists.write(number, files.coalesce(1))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import archive_folder
 from tablerefinery.operators.dedup import keep_last
-from tablerefinery.operators.joins import lookup_join
+from tablerefinery.operators.joins import choose_join, null_safe_join
+from tablerefinery.session import checkpoint
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.warehouse import Warehouse
 
@@ -18,12 +19,16 @@ _LEDGER = """archive string, modified_at timestamp, outcome string, files_writte
     files_refused bigint, bytes_written bigint, error string"""
 
 
+def _without(chunks: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return choose_join(unwanted, otherwise=null_safe_join)(chunks, unwanted, unwanted.columns, "left_anti")
+
+
 class MemberStore:
     """Members as Parquet rows under their target paths, large ones as several numbered chunks.
 
     A table spares the storage millions of small files, and no member path ever touches a file
-    system. Each run writes a batch of members and then a batch of the ledger. Members count only
-    once their ledger batch is complete, so a stopped run is redone from the start of its batch.
+    system. Each group of archives gives a batch of members and then a batch of the ledger. Members
+    count only once that is complete and calls their archive readable, so a stop costs one group.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -34,9 +39,17 @@ class MemberStore:
         """What each archive gave, with the `batch_no` that opened it."""
         return self._ledger.read()
 
+    def extractions(self) -> DataFrame:
+        """The latest ledger entry of each archive, repairs aside."""
+        return keep_last(self.ledger().where("outcome != 'repaired'"), ["archive"], ["batch_no"])
+
+    def next_batch_no(self) -> int:
+        """The number under which the next group of archives will be stored."""
+        return self._ledger.next_batch_no()
+
     def members(self) -> DataFrame:
         """One row per member and batch, refused members included, without the bytes."""
-        return self._chunks().where("chunk_no = 0").drop("chunk_no", "content", "error")
+        return self._chunks().where("sha256 IS NOT NULL").drop("chunk_no", "content", "error")
 
     def listing(self) -> DataFrame:
         """The latest stored version of each accepted member, with the `folder` it belongs to."""
@@ -48,7 +61,7 @@ class MemberStore:
         version = ["archive", "member_path", "batch_no"]
         # Only repairs supersede a member, so this list is short and the bytes need no shuffle.
         superseded = self.members().where("NOT refused").join(self.listing(), version, "left_anti").select(*version)
-        chunks = lookup_join(self._chunks().where("NOT refused"), superseded, version, "left_anti")
+        chunks = _without(self._chunks().where("NOT refused"), checkpoint(superseded))
         return chunks.select("archive", "target_path", "chunk_no", "content")
 
     def not_yet_opened(self, archives: DataFrame) -> DataFrame:
@@ -57,23 +70,23 @@ class MemberStore:
         settled = F.expr("nome = archive AND (outcome != 'unreadable' OR modified_at = opened_version)")
         return archives.join(opened, settled, "left_anti")
 
-    def add(self, expanded: DataFrame, outcome: str = "extracted") -> int:
-        """Store the result of `expand_archives`, enter it in the ledger and return its batch number."""
-        batch_no = self._ledger.next_batch_no()
+    def add(self, expanded: DataFrame, outcome: str = "extracted") -> None:
+        """Store the result of `expand_archives` as one batch, and enter it in the ledger."""
+        batch_no = self.next_batch_no()
         stored = self._members.write(batch_no, expanded)
         entries = (
-            stored.where("coalesce(chunk_no, 0) = 0")
+            stored.where("member_path IS NULL OR sha256 IS NOT NULL")
             .groupBy("archive", "modified_at")
             .agg(
                 F.when(F.count("error") > 0, "unreadable").otherwise(outcome).alias("outcome"),
-                F.expr("count_if(NOT refused) AS files_written"),
-                F.expr("count_if(refused) AS files_refused"),
-                F.expr("coalesce(sum(size_bytes) FILTER (WHERE NOT refused), 0) AS bytes_written"),
+                F.expr("if(count(error) = 0, count_if(NOT refused), 0) AS files_written"),
+                F.expr("if(count(error) = 0, count_if(refused), 0) AS files_refused"),
+                F.expr("if(count(error) = 0, sum(if(NOT refused, size_bytes, 0)), 0) AS bytes_written"),
                 F.expr("max(error) AS error"),
             )
         )
         self._ledger.write(batch_no, entries)
-        return batch_no
 
     def _chunks(self) -> DataFrame:
-        return self._members.read(self._ledger.next_batch_no())
+        damaged = self.ledger().where("outcome = 'unreadable'").select("archive", "batch_no")
+        return _without(self._members.read(self.next_batch_no()), damaged)

@@ -4,23 +4,36 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tablerefinery.operators.summary import preview
+from tablerefinery.errors import FaultyFilesError
+from tablerefinery.operators.summary import PREVIEW_ROWS, preview
+from tablerefinery.session import checkpoint
 from tablerefinery.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def describe_faulty_files(faulty: DataFrame) -> str:
-    """The first few `nome` and `error` pairs as one line for a message; '' if there are none."""
-    return "; ".join(f"{row.nome} ({row.error})" for row in preview(faulty, ["nome"]).collect())
+def _summary(faulty: DataFrame) -> str:
+    """How many files there are, with the `nome` and `error` of the first few; '' if there are none."""
+    first = [f"{row.nome} ({row.error})" for row in preview(faulty, ["nome"]).collect()]
+    count = faulty.count() if len(first) == PREVIEW_ROWS else len(first)
+    more = [f"and {count - len(first)} more"] if count > len(first) else []
+    return f"{count} file(s): {'; '.join(first + more)}" if first else ""
+
+
+def fail_on_faulty_files(faulty: DataFrame) -> None:
+    """Raise an error that counts the files, if there are any, and carries them all."""
+    if summary := _summary(faulty):
+        raise FaultyFilesError(f"Cannot use {summary}", checkpoint(faulty.select("nome", "error")))
 
 
 def warn_of_faulty_files(faulty: DataFrame, listed_in: str) -> None:
-    """Log the first few faulty files, and the table that lists them all."""
-    if names := describe_faulty_files(faulty):
-        log.warning("Skipped files, listed in full in %s: %s", listed_in, names)
+    """Log the number of faulty files, the first few, and the table that lists them all."""
+    if summary := _summary(faulty):
+        log.warning("Skipped %s. All are listed in %s.", summary, listed_in)
 
 
-def report_faulty_files(faulty: DataFrame, warehouse: Warehouse, table: str) -> None:
-    """Replace a snapshot that names each faulty file with its error, and log a warning."""
-    warn_of_faulty_files(warehouse.snapshot(table, faulty.select("nome", "error")), table)
+def report_faulty_files(faulty: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """Replace and return a snapshot that names each faulty file with its error, and log a warning."""
+    stored = warehouse.snapshot(table, faulty.select("nome", "error"))
+    warn_of_faulty_files(stored, table)
+    return stored

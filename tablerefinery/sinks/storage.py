@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -49,27 +49,25 @@ class Location:
         system, path = self._resolve()
         system.create(path, True).close()
 
-    def children(self) -> list[str]:
-        """The names in a folder; none if it does not exist."""
+    def matching(self, pattern: str) -> list[str]:
+        """The names in a folder that fit a pattern in which `*` stands for any text; none if it does not exist."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        fitting = system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in fitting)
 
-    def move_to(self, target: "Location") -> None:
-        """Rename a file."""
+    def write_text(self, text: str) -> None:
+        """Create a small text file."""
         system, path = self._resolve()
-        if not system.rename(path, target._path()):
-            raise OSError(f"Could not move {self.uri} to {target.uri}")
-
-    def move_data_files(self, target: "Location") -> None:
-        """Move the files of this partitioned folder, one by one, into the same partitions of `target`."""
-        for name in self.children():
-            if "=" in name:
-                (target / name).make_folder()
-                (self / name).move_data_files(target / name)
-            elif name.endswith(".parquet"):
-                (self / name).move_to(target / name)
+        with closing(system.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def read_parquet(self, schema: str | StructType) -> DataFrame:
         """The Parquet files below a folder in the schema's column order; no rows if it does not exist."""

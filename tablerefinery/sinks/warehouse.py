@@ -4,15 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablerefinery.errors import SetupError
-from tablerefinery.functions.names import quoted
-from tablerefinery.session import SCRATCH_PREFIX, scratch_folder
+from tablerefinery.functions.names import quoted, quoted_list, text_literal
+from tablerefinery.session import SCRATCH_PREFIX, overridden, scratch_folder
 from tablerefinery.sinks.storage import Location
 
 QUALITY_LOG = "monitoring.dq_results"
 
+_SIDES = ("even", "odd")
+_LAYOUT = "_LAYOUT"
+_GENERATION = "_GENERATION_"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -20,6 +25,9 @@ class Warehouse:
 
     Tables are external, so a session with a fresh catalog finds their files again. `prefix` goes
     in front of the database names and lets several warehouses share one catalog.
+
+    A table that is replaced as a whole alternates between two subfolders. The catalog points to the
+    new one only once it is complete, so a failed rebuild leaves the published table as it was.
     """
 
     spark: SparkSession
@@ -36,8 +44,14 @@ class Warehouse:
         """Where the files of a table lie."""
         return Location(self.spark, self.root) / table.replace(".", "/", 1)
 
+    def published(self, table: str) -> Location:
+        """The subfolder that holds the current rows of a replaced table."""
+        return self.location(table) / _SIDES[self._generation(table) % 2]
+
     def read(self, table: str) -> DataFrame:
-        """The current rows of a catalog table."""
+        """The current rows of a table. A replaced table that this catalog has not seen yet is entered in it."""
+        if self._generation(table) and not self._claim(table):
+            self._register(table)
         return self.spark.table(self.prefix + table)
 
     def ensure_table(self, table: str, schema: StructType) -> None:
@@ -55,16 +69,17 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all data and the schema of a table, and return it as stored."""
         self._claim(table)
-        rows.write.saveAsTable(
-            self.prefix + table,
-            format=self.table_format,
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            path=self.location(table).qualified(),
-            overwriteSchema="true",
-            partitionOverwriteMode="static",
-        )
-        return self.read(table).select(*map(quoted, rows.columns))
+        generation = self._generation(table) + 1
+        folder = self.location(table) / _SIDES[generation % 2]
+        # Without this, every task would write a file into every partition.
+        balanced = rows.hint("rebalance", *(F.col(quoted(name)) for name in partition_by)) if partition_by else rows
+        writer = balanced.write.options(overwriteSchema="true", partitionOverwriteMode="static")
+        writer.save(folder.uri, self.table_format, "overwrite", list(partition_by))
+        partitioning = f" PARTITIONED BY ({quoted_list(partition_by)})" if partition_by else ""
+        (folder / _LAYOUT).write_text(f"({rows.schema.toNullable().toDDL()}) USING {self.table_format}{partitioning}")
+        (folder / f"{_GENERATION}{generation}").touch()
+        self._register(table)
+        return self.spark.table(self.prefix + table).select(*map(quoted, rows.columns))
 
     def snapshot(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the unpartitioned `<root>/database/name.parquet`, bypassing the catalog."""
@@ -72,6 +87,23 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(location.uri)
         return location.read_parquet(rows.schema)
 
+    def _generation(self, table: str) -> int:
+        """How many times a table has been replaced."""
+        names = (name for side in _SIDES for name in (self.location(table) / side).matching(f"{_GENERATION}*"))
+        return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
+
+    def _register(self, table: str) -> None:
+        """Point a table's catalog name to its latest complete generation."""
+        name, folder = self.prefix + table, self.published(table)
+        layout = (folder / _LAYOUT).read_text()
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Column names come from files, and Spark would expand a `${...}` in them.
+        with overridden(self.spark, "spark.sql.variable.substitute", "false"):
+            self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION {text_literal(folder.qualified())}")
+        # Delta keeps track of its partitions itself.
+        if layout.endswith(")") and self.table_format != "delta":
+            self.spark.catalog.recoverPartitions(name)
+
     def _claim(self, table: str) -> bool:
         """Make a table's catalog name available, and tell whether it already points here.
 
@@ -84,7 +116,7 @@ class Warehouse:
             return False
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         registered = {row.col_name: row.data_type for row in details}.get("Location", "a view")
-        if registered == self.location(table).qualified():
+        if f"{registered}/".startswith(f"{self.location(table).qualified()}/"):
             return True
         if f"/{SCRATCH_PREFIX}" not in registered:
             raise SetupError(f"{name} already points to {registered}; use that warehouse or another prefix.")

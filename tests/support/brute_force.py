@@ -37,8 +37,8 @@ def strip(text: str | None) -> str | None:
     return text and text.strip()
 
 
-def landed_files(data_dir: str) -> dict[str, bytes]:
-    return {row["nome"]: row["content"] for row in raw_rows(data_dir, "bronze_files")}
+def landed_files(data_dir: str, table: str = "bronze_files") -> dict[str, bytes]:
+    return {row["nome"]: row["content"] for row in raw_rows(data_dir, table)}
 
 
 def listed_names(data_dir: str, pattern: str = "*") -> list[str]:
@@ -208,6 +208,43 @@ def figure_rows(data_dir: str) -> tuple[list[tuple], list[str]]:
     return rows, invalid
 
 
+def directory_rows(data_dir: str) -> list[tuple]:
+    def field(element: dict, path: str) -> str | int | None:
+        for step in path.split("."):
+            element = (element or {}).get(step)
+        if not path.endswith("id"):
+            return strip(element)
+        return int(element) if type(element) is int or re.fullmatch("[0-9]+", str(element).strip()) else None
+
+    rows = []
+    for name, content in sorted(landed_files(data_dir, "context_files").items()):
+        try:
+            elements = json.loads(content) if re.fullmatch(r"(municipios|estados)_.*\.json", name) else []
+        except ValueError:
+            continue
+        for element in elements if isinstance(elements, list) else []:
+            state = field(element, "microrregiao.mesorregiao.UF.id")
+            state = state or field(element, "regiao-imediata.regiao-intermediaria.UF.id")
+            paths = [f"microrregiao.{area}{part}" for area in ("", "mesorregiao.") for part in ("id", "nome")]
+            details = [field(element, path) for path in (*paths, "sigla", "regiao.id", "regiao.sigla", "regiao.nome")]
+            level = "state" if name.startswith("estados") else "municipality"
+            rows.append((level, field(element, "id"), field(element, "nome"), state, *details, name))
+    return first_per_key([row for row in rows if None not in row[:3]], key=(0, 1))
+
+
+def school_index_rows(data_dir: str) -> list[tuple]:
+    readers = {"CO_MUNICIPIO": strip, "NO_TP_REDE": strip} | {f"VL_{year}": number for year in range(2017, 2026, 2)}
+    rows = [
+        (*(read(cells.get(header, (None, None))[1]) for header, read in readers.items()), name, path, row_no)
+        for name, content in sorted(landed_files(data_dir, "context_files").items())
+        if re.fullmatch(r"indice_escolar_.*(?i:\.zip)", name)
+        for path, member in sorted((archive_members(content) or {}).items())
+        if path.lower().endswith(".xlsx") and not is_refused(path) and (sheet := first_sheet(member))
+        for row_no, cells in sheet.rows.items()
+    ]
+    return first_per_key([row for row in rows if row[0] and row[1]], key=(0, 1))
+
+
 def trimmed(rows: list[tuple], group: tuple[int, ...], value: int) -> list[tuple]:
     """The rows that three-sigma trimming removes, each with its pass, mean and deviation."""
     groups, removed = defaultdict(list), []

@@ -97,3 +97,8 @@ def sheet_row(file_no: int, row_no: int, ano: str | None, code: str | None, rate
         "no_tp_rede": "Municipal",
         "pc_aluno_alfabetizado": rate,
     } | others
+
+
+def extras(*cells: tuple) -> dict:
+    """The pass-through cells of a raw municipal row, from (header, kind, cell)."""
+    return {"extras": [dict(zip(("header", "kind", "cell"), cell)) for cell in cells]}

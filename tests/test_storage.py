@@ -1,8 +1,10 @@
 """The work folder, the warehouse and merges into stored tables."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablerefinery.errors import SetupError
@@ -10,11 +12,14 @@ from tablerefinery.plans.quality import monitoring, values
 from tablerefinery.plans.silver import context, maintenance, pupils, results
 from tablerefinery.plans.specs import MUNICIPAL
 from tablerefinery.session import CHECKPOINT_SETTING, work_folder
-from tablerefinery.sinks.keyed import KeyedTable
+from tablerefinery.sinks import keyed
+from tablerefinery.sinks.keyed import ROWS_PER_FILE, KeyedTable
+from tablerefinery.sinks.storage import Location
 from tablerefinery.sinks.warehouse import Warehouse
+from tests.support.awkward import AS_IF_LARGE
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_at
-from tests.support.tables import frame, local_folder, sheet_row, stored_files, utc
+from tests.support.tables import extras, frame, sheet_row, stored_files, utc
 
 SCHEMA = "ano bigint, code string, rate double"
 NEW = {"landed_at": utc(2026, 1, 1)}
@@ -49,76 +54,88 @@ def test_a_table_of_another_warehouse_is_never_taken_over(spark, tmp_path):
     assert tuples(first.read("db.t")) == [(2023, "a", 1.0)] * 2
 
 
-def test_a_merge_rewrites_only_the_partition_that_changes(spark, warehouse):
-    table = KeyedTable(warehouse.location("db.t"), SCHEMA, ("ano", "code"), ("ano",), buckets=3)
-    rows = [(year, code, 1.0) for year in (2023, None) for code in (*"abcdefghijk", None)]
-    table.upsert(frame(spark, SCHEMA, rows))
-    before = stored_files(warehouse, "db.t")
+ROWS = [(year, code, 1.0) for year in (2023, None) for code in (None, *(f"{number:03}" for number in range(199)))]
 
-    reopened = KeyedTable(table.location, SCHEMA, table.key, table.partition_by, buckets=50)
-    reopened.upsert(frame(spark, SCHEMA, [(None, None, 2.0)]))
 
-    after = stored_files(warehouse, "db.t")
-    assert len(before) == len(after) == 6 and len(after - before) == 1
-    assert_same_rows(table.read(), [*rows[:-1], (None, None, 2.0)])
+@pytest.fixture
+def many_files(spark, tmp_path, settings):
+    settings({ROWS_PER_FILE.key: 10})
+    table = KeyedTable(Location(spark, str(tmp_path / "é [1] 100%+")), SCHEMA, ("ano", "code"), ("ano",))
+    table.upsert(frame(spark, SCHEMA, ROWS))
+    return table
 
 
-def test_new_keys_are_added_without_rewriting_anything(spark, warehouse):
-    table = KeyedTable(warehouse.location("db.t"), SCHEMA, ("ano", "code"), ("ano",), buckets=1)
-    table.upsert(frame(spark, SCHEMA, [(2023, "a", 1.0)]))
-    before = stored_files(warehouse, "db.t")
+def live_files(table):
+    return set(table.files()["file"].to_pylist())
 
-    table.upsert(frame(spark, SCHEMA, [(2023, "b", 2.0)]))
 
-    assert before < stored_files(warehouse, "db.t")
-    assert_same_rows(table.read(), [(2023, "a", 1.0), (2023, "b", 2.0)])
+@pytest.mark.parametrize("large", [False, True])
+def test_a_merge_rewrites_only_the_files_with_a_changed_key_and_each_once(spark, many_files, settings, large):
+    settings(AS_IF_LARGE if large else {})
+    before = live_files(many_files)
+    changed, unchanged = [(None, None, 2.0), (2023, "050", 2.0), (2023, "150", 2.0)], [(2023, "100", 1.0)]
 
+    many_files.merge(frame(spark, SCHEMA, changed + unchanged), lambda rows: rows.where("rate != stored.rate"))
+
+    assert len(before) >= 40 and len(before - live_files(many_files)) == 3
+    written = [
+        path for path in Path(many_files.location.uri).glob("rows/**/*.parquet") if "write_no=0" not in path.parts
+    ]
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 30
+    assert_same_rows(many_files.read(), {row[:2]: row for row in ROWS + changed}.values())
+
+
+def test_a_merge_opens_only_the_files_in_reach(spark, many_files, monkeypatch):
+    def opened(*codes):
+        paired = many_files.pair(frame(spark, SCHEMA, [(2023, code, 2.0) for code in codes]))
+        assert paired.where("stored.rate = 1").count() == len(set(codes) - {"zzz"})
+        return len(paired.inputFiles())
+
+    assert (opened("050", "150", "zzz"), opened("zzz")) == (2, 0)
+    monkeypatch.setattr(keyed, "MAX_LISTED_VALUES", 1)
+    assert 10 <= opened("050", "150") <= 14
+
+
+def test_new_keys_are_added_without_rewriting_anything(spark, many_files):
+    before, new = live_files(many_files), [(2023, "050x", 2.0), (2024, "050", 2.0)]
+    many_files.upsert(frame(spark, SCHEMA, new))
+    assert before < live_files(many_files)
+    assert_same_rows(many_files.read(), ROWS + new)
 
-def test_a_merge_that_stops_after_losing_a_partition_is_finished_by_the_next(spark, warehouse):
-    table = KeyedTable(warehouse.location("db.t"), SCHEMA, ("ano", "code"), ("ano",), buckets=1)
-    table.upsert(frame(spark, SCHEMA, [(2023, "a", 1.0), (2023, "b", 1.0), (2024, "a", 1.0)]))
-    with stopping_at(KeyedTable, "_apply"):
-        table.upsert(frame(spark, SCHEMA, [(2023, "b", 2.0)]))
-    # The worst moment to stop: the old files are gone and the new ones not yet in place.
-    for path in (local_folder(warehouse, "db.t") / "ano=2023").rglob("*.parquet"):
-        path.unlink()
 
-    table.upsert(frame(spark, SCHEMA, [(2023, "c", 3.0)]))
-    table.upsert(frame(spark, SCHEMA, [(2024, "a", 4.0)]))
+def test_a_read_after_a_stopped_merge_loses_no_row_and_sees_none_of_its_files(spark, many_files):
+    with stopping_at(Location, "touch"):
+        many_files.upsert(frame(spark, SCHEMA, [(2023, "050", 2.0), (2025, "a", 2.0)]))
+    assert_same_rows(many_files.read(), ROWS)
 
-    assert_same_rows(table.read(), [(2023, "a", 1.0), (2023, "b", 2.0), (2023, "c", 3.0), (2024, "a", 4.0)])
-    assert not list(local_folder(warehouse, "db.t").rglob("_STAGED"))
+    many_files.upsert(frame(spark, SCHEMA, [(2024, "a", 3.0)]))
+    assert_same_rows(many_files.read(), [*ROWS, (2024, "a", 3.0)])
 
 
-def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(spark, warehouse):
-    table = KeyedTable(warehouse.location("db.t"), SCHEMA, ("ano", "code"), ("ano",), buckets=1)
-    table.upsert(frame(spark, SCHEMA, [(2023, "a", 1.0)]))
+def test_files_that_a_killed_write_left_uncommitted_never_join_the_table(spark, many_files):
     # This is where a finished task's output waits until its job commits.
-    folder = local_folder(warehouse, "db.t")
-    shutil.copytree(folder / "ano=2023", folder / "_temporary/0/task_202601010000_0001_m_000000/ano=2023")
-    for path in (folder / "_temporary").rglob("*.parquet"):
-        shutil.copy(path, path.with_name("part-left-behind.parquet"))
+    folder = Path(many_files.location.uri, "rows")
+    shutil.copytree(folder / "write_no=0", folder / "write_no=1/_temporary/0/task_202601010000_0001_m_000000")
 
-    table.upsert(frame(spark, SCHEMA, [(2023, "b", 2.0)]))
+    many_files.upsert(frame(spark, SCHEMA, [(2023, "b", 2.0)]))
 
-    assert_same_rows(table.read(), [(2023, "a", 1.0), (2023, "b", 2.0)])
+    assert_same_rows(many_files.read(), [*ROWS, (2023, "b", 2.0)])
 
 
 @pytest.mark.parametrize(
-    ("job", "apply", "open_table", "name"),
+    ("job", "apply", "open_table"),
     [
-        (maintenance.silver_incremental_merge, maintenance.merge_delivery, maintenance.merged_table, "merged"),
-        (maintenance.silver_correction_upsert, maintenance.upsert_corrections, maintenance.current_table, "current"),
+        (maintenance.silver_incremental_merge, maintenance.merge_delivery, maintenance.merged_table),
+        (maintenance.silver_correction_upsert, maintenance.upsert_corrections, maintenance.current_table),
     ],
 )
-def test_applying_the_same_and_older_rows_again_writes_nothing(
-    spark, awkward_dir, warehouse, job, apply, open_table, name
-):
+def test_applying_the_same_and_older_rows_again_writes_nothing(spark, awkward_dir, warehouse, job, apply, open_table):
     job(spark, awkward_dir, warehouse)
-    before = stored_files(warehouse, f"{MUNICIPAL.table}_{name}")
+    before = live_files(open_table(warehouse))
+    assert open_table(warehouse).read().where("size(extras) > 0").count()
 
     assert apply(open_table(warehouse), results.typed_results(spark, awkward_dir)).isEmpty()
-    assert before and stored_files(warehouse, f"{MUNICIPAL.table}_{name}") == before
+    assert before and live_files(open_table(warehouse)) == before
 
 
 def test_a_year_refresh_leaves_the_files_of_other_years_alone(spark, tables, warehouse):
@@ -137,7 +154,7 @@ def test_a_year_refresh_leaves_the_files_of_other_years_alone(spark, tables, war
 def test_quarantine_and_silver_share_out_all_rows(spark, tables, warehouse):
     rows = [
         sheet_row(1, 3, "2023", "a", "1", co_uf="11.5"),
-        sheet_row(1, 4, "2023", "a", "2"),
+        sheet_row(1, 4, "2023", "a", "2", **extras(("N", "int", "7"))),
         sheet_row(1, 5, "2023.0", " a", "3"),
         sheet_row(1, 6, "1e30", None, "4", no_tp_rede=None),
         sheet_row(1, 7, "note", " ", "5", no_tp_rede=None),
@@ -145,7 +162,8 @@ def test_quarantine_and_silver_share_out_all_rows(spark, tables, warehouse):
     ]
     results.silver_quarantine_build(spark, tables(municipal_results=rows * 2), warehouse)
 
-    assert tuples(warehouse.read(MUNICIPAL.table).select("sheet_row", "pc_aluno_alfabetizado")) == [(4, 2.0)]
+    published = warehouse.read(MUNICIPAL.table).select("sheet_row", "pc_aluno_alfabetizado", "extras.cell")
+    assert tuples(published) == [(4, 2.0, ["7"])]
     assert_same_rows(
         warehouse.read(results.QUARANTINE_TABLE).select("pc_aluno_alfabetizado", "reason"),
         zip("13456", ["bad_integer", "duplicate_key", "bad_integer", "no_key", "incomplete_key"]),
@@ -160,15 +178,16 @@ def test_builds_share_one_quality_log_and_keep_its_history(spark, tables, wareho
         socio_levels=[{"line_no": 1, "co_municipio": "a", "no_tp_rede": ""}],
         dq_history=[{"table_name": "old", "rule": "r", "status": "PASS", "records_checked": 9, "failures": 0}],
     )
-    monitoring.quality_log_append(spark, data_dir, warehouse, run_times=[])
     for job in (results.state_silver_build, pupils.pupil_silver_build, context.socio_silver_build):
         job(spark, data_dir, warehouse)
     rules = values.quality_value_rules(spark, data_dir, warehouse)
 
     assert_same_rows(
-        monitoring.quality_log_append(spark, data_dir, warehouse, run_times=[]).drop("run_at"),
+        monitoring.quality_log_append(spark, data_dir, warehouse).drop("run_at"),
         [
             ("old", "r", "PASS", 9, 0),
+            ("silver.indicador_municipio", "completude_chaves", "PASS", 0, 0),
+            ("silver.indicador_municipio", "unicidade_chave", "PASS", 0, 0),
             ("silver.indicador_uf", "completude_chaves", "PASS", 1, 0),
             ("silver.indicador_uf", "unicidade_chave", "PASS", 1, 0),
             ("silver.alunos", "completude_chaves", "FAIL", 2, 2),
