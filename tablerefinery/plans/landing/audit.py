@@ -7,17 +7,27 @@ from tablerefinery.functions.names import matches_pattern
 from tablerefinery.operators.joins import salted_join
 from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS
 from tablerefinery.session import checkpoint
+from tablerefinery.sinks.members import MemberStore
+from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.files import with_content
 
 
-def audit_bronze(bronze: Bronze) -> DataFrame:
+def _still_to_extract(bronze: Bronze, warehouse: Warehouse | None) -> DataFrame:
+    """The archives that have neither a folder beside them nor an extraction in the warehouse."""
+    if warehouse is None:
+        return bronze.pending_archives()
+    extracted = MemberStore(warehouse).ledger().where("outcome != 'unreadable'").select("archive")
+    return bronze.pending_archives().join(extracted, F.expr("nome = archive"), "left_anti")
+
+
+def audit_bronze(bronze: Bronze, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per name that is listed or has landed, with what the landing and silver jobs make of it."""
     listed = bronze.manifest.groupBy("nome").agg(
         F.expr("count(*) AS entries"), F.expr("min_by(url, entry_no) AS url")
     )
     landed = bronze.files.selectExpr("nome", "size_bytes", "true AS landed")
-    pending = bronze.pending_archives().selectExpr("nome", "true AS pending")
+    pending = _still_to_extract(bronze, warehouse).selectExpr("nome", "true AS pending")
     return (
         listed.join(landed.join(pending, "nome", "left"), "nome", "full")
         .withColumn("feeds_silver", matches_pattern("nome", MUNICIPAL_WORKBOOKS.pattern))
@@ -34,14 +44,14 @@ def audit_bronze(bronze: Bronze) -> DataFrame:
     )
 
 
-def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Compare the manifest with the bronze listing: what is missing, unlisted or still to extract."""
-    return audit_bronze(BronzeTables(spark, data_dir))
+    return audit_bronze(BronzeTables(spark, data_dir), warehouse)
 
 
-def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed archives that have no extraction folder yet."""
-    return BronzeTables(spark, data_dir).pending_archives()
+def pending_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """List the landed archives that have not been extracted yet, beside them or into the warehouse."""
+    return _still_to_extract(BronzeTables(spark, data_dir), warehouse)
 
 
 def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

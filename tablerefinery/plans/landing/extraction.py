@@ -1,26 +1,51 @@
 """Extract landed archives into the member store, each once, and mend earlier extractions."""
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablerefinery.functions.names import is_archive
+from tablerefinery.functions.names import is_archive, text_literal
 from tablerefinery.operators.dedup import keep_last
-from tablerefinery.operators.joins import choose_join
-from tablerefinery.session import checkpoint
+from tablerefinery.operators.joins import MAX_LISTED_VALUES, choose_join, null_safe_join
+from tablerefinery.session import Setting, checkpoint
 from tablerefinery.sinks.members import LEDGER_TABLE, MemberStore
 from tablerefinery.sinks.reports import warn_of_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.archives import expand_archives
+from tablerefinery.sources.archives import expand_archives, split_damaged
 from tablerefinery.sources.bronze import Bronze, BronzeTables
 
+# Archives are stored in groups of about this many bytes per core, so that a stop costs only one group.
+GROUP_BYTES_PER_CORE = Setting("spark.tablerefinery.archiveGroupBytesPerCore", 1024**3)
+
 _MEMBER = ("archive", "member_path")
 
 
+def archive_groups(bronze: Bronze, chosen: DataFrame) -> Iterator[DataFrame]:
+    """The files of all archives whose `nome` and `size_bytes` are in `chosen`, a bounded group at a time.
+
+    A group is a list of names that reaches the scan, so no archive's bytes pass through a join.
+    """
+    spark = chosen.sparkSession
+    budget = GROUP_BYTES_PER_CORE.read(spark) * spark.sparkContext.defaultParallelism
+    remaining = chosen = chosen.select("nome", "size_bytes")
+    while page := remaining.orderBy("nome").limit(MAX_LISTED_VALUES).collect():
+        group = page[: max(1, sum(total <= budget for total in accumulate(size for _, size in page)))]
+        yield bronze.files.where(f"nome IN ({', '.join(text_literal(name) for name, _ in group)})")
+        if len(group) == len(page) < MAX_LISTED_VALUES:
+            return
+        remaining = chosen.where(F.col("nome") > group[-1].nome)
+
+
 def extract_archives(bronze: Bronze, candidates: DataFrame, store: MemberStore) -> int:
-    """Store the candidate archives that no earlier run has opened, and return the batch number."""
-    batch_no = store.add(expand_archives(bronze.archives(store.not_yet_opened(candidates))))
-    unreadable = store.ledger().where(f"batch_no = {batch_no} AND outcome = 'unreadable'")
+    """Store the candidate archives that no earlier run has opened, and return this run's first batch number."""
+    first_batch_no = store.next_batch_no()
+    for group in archive_groups(bronze, store.not_yet_opened(candidates)):
+        store.add(expand_archives(group))
+    unreadable = store.ledger().where(f"batch_no >= {first_batch_no} AND outcome = 'unreadable'")
     warn_of_faulty_files(unreadable.selectExpr("archive AS nome", "error"), LEDGER_TABLE)
-    return batch_no
+    return first_batch_no
 
 
 def land_sources(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
@@ -28,14 +53,14 @@ def land_sources(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     store = MemberStore(warehouse)
     listed = bronze.manifest.select("nome").distinct()
     pending = bronze.pending_archives().join(listed, "nome", "left_semi")
-    batch_no = extract_archives(bronze, pending, store)
+    first_batch_no = extract_archives(bronze, pending, store)
 
     entries = keep_last(store.ledger().withColumnRenamed("archive", "nome"), ["nome"], ["batch_no"])
     landed = bronze.files.select("nome", is_archive("nome").alias("is_archive"))
     outcome = f"""CASE
         WHEN is_archive IS NULL THEN 'missing'
         WHEN NOT is_archive THEN 'present'
-        WHEN outcome = 'unreadable' OR batch_no = {batch_no} THEN outcome
+        WHEN outcome = 'unreadable' OR batch_no >= {first_batch_no} THEN outcome
         ELSE 'already_extracted' END"""
     return (
         listed.join(landed, "nome", "left")
@@ -43,8 +68,8 @@ def land_sources(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
         .selectExpr(
             "nome",
             f"{outcome} AS outcome",
-            f"if(batch_no = {batch_no}, files_written, 0) AS files_written",
-            f"if(batch_no = {batch_no}, bytes_written, 0) AS bytes_written",
+            f"if(batch_no >= {first_batch_no}, files_written, 0) AS files_written",
+            f"if(batch_no >= {first_batch_no}, bytes_written, 0) AS bytes_written",
         )
     )
 
@@ -59,8 +84,9 @@ def compare_extractions(bronze: Bronze, store: MemberStore) -> DataFrame:
     folders = bronze.landed_archives().select("nome", "folder")
     found = keep_last(versions, ["folder", "member_path"], ["batch_no"]).join(folders, "folder")
 
-    listing = expand_archives(bronze.archives(found), keep_content=False)
-    readable = checkpoint(listing.where("error IS NULL").select(*_MEMBER, "refused", "size_bytes"))
+    listing = expand_archives(bronze.files_among(found).where(is_archive("nome")), keep_content=False)
+    wanted = listing.join(found.selectExpr("nome AS archive").distinct(), "archive", "left_semi")
+    readable, _ = split_damaged(checkpoint(wanted.select(*_MEMBER, "refused", "size_bytes", "error")), "archive")
     expected = readable.where("NOT refused").selectExpr(*_MEMBER, "size_bytes AS expected_bytes")
     present = (
         found.where("member_path IS NOT NULL")
@@ -81,8 +107,9 @@ def repair_extractions(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     store = MemberStore(warehouse)
     findings = checkpoint(compare_extractions(bronze, store))
     wanting = findings.where("finding IN ('absent', 'size_differs')").select(*_MEMBER)
-    reopened = expand_archives(bronze.archives(wanting.selectExpr("archive AS nome")))
-    store.add(choose_join(wanting)(reopened, wanting, _MEMBER, "left_semi"), outcome="repaired")
+    join = choose_join(wanting, otherwise=null_safe_join)
+    for group in archive_groups(bronze, bronze.landed_archives().join(wanting, F.expr("nome = archive"), "left_semi")):
+        store.add(join(expand_archives(group), wanting, _MEMBER, "left_semi"), outcome="repaired")
     return findings
 
 
@@ -98,8 +125,8 @@ def bronze_landing_run(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def archive_expand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Expand every pending archive, listed or not, and describe the members this run found."""
     bronze, store = BronzeTables(spark, data_dir), MemberStore(warehouse or Warehouse.scratch(spark))
-    batch_no = extract_archives(bronze, bronze.pending_archives(), store)
-    members = store.members().where(f"batch_no = {batch_no}")
+    first_batch_no = extract_archives(bronze, bronze.pending_archives(), store)
+    members = store.members().where(f"batch_no >= {first_batch_no}")
     return members.select("archive", "member_path", "refused", "target_path", "size_bytes", "sha256")
 
 

@@ -34,6 +34,8 @@ FIGURES = {
     "area": ("2022", "6318"),
     "density": ("2022", "614"),
 }
+# The gross product is published in thousands.
+GDP_PER_HEAD = "CASE WHEN population > 0 THEN 1000 * gdp / population END"
 
 
 def municipality_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def load_figures(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     files = bronze.files.where(matches_pattern("nome", "pib_municipal_*.json", "censo_*.json"))
     elements, invalid_files = read_json_arrays(files, "D1C string, D2C string, D3C string, MN string, V string")
     report_faulty_files(invalid_files, warehouse, INVALID_FIGURE_FILES)
-    figures = elements.where("element_no > 0").select(
+    figures = elements.where("element_no > 0").select("nome", "element_no", "element.*").select(
         F.expr("nome AS _source_file"),
         "element_no",
         stripped("D1C").alias("co_municipio"),
@@ -106,16 +108,15 @@ def municipal_stats_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.where("co_municipio != '' AND figure IS NOT NULL")
         .groupBy("co_municipio")
         .agg(*first_values)
-        .withColumn("gdp_per_head", F.expr("CASE WHEN population > 0 THEN 1000 * gdp / population END"))
+        .withColumn("gdp_per_head", F.expr(GDP_PER_HEAD))
     )
 
 
-def socio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pupil-weighted socio-economic level of each municipality and network, over its locations."""
-    typed = with_complete_key(SOCIO.typed(read_table(spark, data_dir, "socio_levels")), NETWORK_KEY)
+def weigh_locations(levels: DataFrame) -> DataFrame:
+    """The pupil-weighted socio-economic level of each municipality and network, from one row per location."""
     usable = is_finite("qt_alunos") & is_finite("media_nivel") & F.expr("qt_alunos > 0")
     return (
-        keep_first(typed, SOCIO.key, ["line_no"])
+        with_complete_key(levels, NETWORK_KEY)
         .withColumn("usable_pupils", F.when(usable, F.col("qt_alunos")))
         .groupBy(*NETWORK_KEY)
         .agg(
@@ -126,6 +127,11 @@ def socio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def socio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`weigh_locations` over the first raw row of each location."""
+    return weigh_locations(keep_first(SOCIO.typed(read_table(spark, data_dir, "socio_levels")), SOCIO.key, ["line_no"]))
+
+
 def socio_silver_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish one pupil-weighted socio-economic level per municipality and network, and log key quality."""
     warehouse = warehouse or Warehouse.scratch(spark)

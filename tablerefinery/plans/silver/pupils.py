@@ -9,12 +9,12 @@ from tablerefinery.functions.names import is_archive
 from tablerefinery.functions.numbers import is_finite, to_integer, to_number
 from tablerefinery.functions.text import stripped, stripped_or_null
 from tablerefinery.operators.dedup import keep_first
-from tablerefinery.operators.quality import key_quality
+from tablerefinery.operators.quality import KEY_RULES, as_log_rows, count_copies, key_counters, rule_results
 from tablerefinery.plans.specs import utc_now
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
-from tablerefinery.sources.archives import archive_line_blocks
+from tablerefinery.sources.archives import archive_line_blocks, split_damaged
 from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.delimited import parse_line_blocks
 from tablerefinery.sources.tables import read_table
@@ -98,8 +98,9 @@ def load_microdata(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     archive is parsed by many tasks.
     """
     archives = bronze.files.where(F.col("nome").startswith("microdados_") & is_archive("nome"))
-    blocks = checkpoint(archive_line_blocks(archives, ".csv").repartition("nome", "member_path", "first_line_no"))
-    report_faulty_files(blocks.where("error IS NOT NULL"), warehouse, UNREADABLE_MICRODATA)
+    spread = archive_line_blocks(archives, ".csv").repartition("nome", "member_path", "first_line_no")
+    blocks, damaged = split_damaged(checkpoint(spread))
+    report_faulty_files(damaged, warehouse, UNREADABLE_MICRODATA)
 
     lineage = ("archive", "member_path", "line_no")
     lines = parse_line_blocks(blocks, list(_MICRODATA_FIELDS))
@@ -118,9 +119,18 @@ def microdata_archive_load(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 
 def pupil_silver_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish one record per pupil and year, log key quality and quarantine records without a key."""
+    """Publish one record per pupil and year, log key quality and quarantine records without a key.
+
+    The feed is shuffled once: the key's counters follow from the sizes of the feed and the two tables.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     records = read_table(spark, data_dir, "pupil_results")
-    warehouse.append(QUALITY_LOG, key_quality(records, PUPIL_KEY, PUPIL_TABLE, utc_now()))
-    warehouse.replace(PUPIL_QUARANTINE, records.where("ano IS NULL OR id_aluno IS NULL"))
-    return warehouse.replace(PUPIL_TABLE, first_pupil_records(records), ["ano"])
+    rejected = warehouse.replace(PUPIL_QUARANTINE, records.where("ano IS NULL OR id_aluno IS NULL"))
+    pupils = warehouse.replace(PUPIL_TABLE, first_pupil_records(records), ["ano"])
+    counters = (
+        key_counters(count_copies(rejected, PUPIL_KEY), PUPIL_KEY)
+        .withColumn("distinct_keys", F.col("distinct_keys") + pupils.count())
+        .withColumn("surplus_rows", records.count() - F.col("distinct_keys"))
+    )
+    warehouse.append(QUALITY_LOG, as_log_rows(rule_results(counters, KEY_RULES), PUPIL_TABLE, utc_now()))
+    return pupils

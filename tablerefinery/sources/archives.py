@@ -1,95 +1,107 @@
 """Expand ZIP archives into rows of bounded size.
 
-An archive is read whole or not at all: every member is checked before the first row leaves, and a
-damaged archive gives one row with its `error`. Directory entries are not members, the last of
-several members with one path wins, and inner archives stay closed.
+Every member is inflated once, which also tests its checksum. Damage may therefore come to light
+after some rows have left: the archive then gives a row with its `error`, and none of its other rows
+count (see `split_damaged`). Directory entries are not members, the last of several members with one
+path wins, and inner archives stay closed.
 """
 
 import hashlib
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
-from zipfile import ZipFile, ZipInfo
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import archive_folder, escapes_folder
+from tablerefinery.operators.joins import choose_join, null_safe_join
+from tablerefinery.session import Setting, checkpoint
 from tablerefinery.sources.files import decode_files, expecting_damage, single_row
 
 CHUNK_BYTES = 1024 * 1024
+# The members of a loose archive are shared out over one task for every so many of its bytes.
+ARCHIVE_BYTES_PER_TASK = Setting("spark.tablerefinery.archiveBytesPerTask", 32 * 1024 * 1024)
 
-_CHUNK = pa.schema(
-    {
-        "member_path": pa.string(),
-        "size_bytes": pa.int64(),
-        "sha256": pa.string(),
-        "chunk_no": pa.int32(),
-        "content": pa.binary(),
-        "error": pa.string(),
-    }
-)
-_BLOCK = pa.schema(
-    {
-        "member_path": pa.string(),
-        "header": pa.binary(),
-        "first_line_no": pa.int64(),
-        "block": pa.binary(),
-        "error": pa.string(),
-    }
-)
-
-
-def _describe(archive: ZipFile, info: ZipInfo) -> dict:
-    with archive.open(info) as member:
-        sha256 = hashlib.file_digest(member, "sha256").hexdigest()
-        return {"member_path": info.filename, "size_bytes": member.tell(), "sha256": sha256}
-
-
-def _open_checked(stream: BinaryIO) -> tuple[ZipFile, dict[ZipInfo, dict]]:
-    """Open an archive and describe its members, which reads each once and so tests its checksum."""
-    with expecting_damage():
-        archive = ZipFile(stream)
-        by_path = {info.filename: info for info in archive.infolist() if not info.filename.endswith("/")}
-        return archive, {info: _describe(archive, info) for info in by_path.values()}
-
-
-def _member_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    archive, members = _open_checked(stream)
-    yield single_row(_CHUNK)
-    for info, about in members.items():
-        with archive.open(info) as member:
-            for chunk_no in range(max(1, math.ceil(about["size_bytes"] / chunk_bytes))):
-                yield single_row(_CHUNK, **about, chunk_no=chunk_no, content=member.read(chunk_bytes))
-
-
-def _member_list(stream: BinaryIO) -> Iterator[pa.RecordBatch]:
-    _, members = _open_checked(stream)
-    yield pa.RecordBatch.from_pylist([{}, *members.values()], _CHUNK)
-
-
-def _line_blocks(stream: BinaryIO, ending: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    archive, members = _open_checked(stream)
-    for info in (info for info in members if info.filename.lower().endswith(ending)):
-        with archive.open(info) as member:
-            about = {"member_path": info.filename, "header": member.readline()}
-            line_no = 2
-            while block := member.read(block_bytes) + member.readline():
-                yield single_row(_BLOCK, **about, first_line_no=line_no, block=block)
-                line_no += block.count(b"\n")
+MemberReader = Callable[[str, BinaryIO], Iterable[dict]]
+
+_CHUNK = {"size_bytes": pa.int64(), "sha256": pa.string(), "chunk_no": pa.int32(), "content": pa.binary()}
+_BLOCK = {"header": pa.binary(), "first_line_no": pa.int64(), "block": pa.binary()}
+_WHOLE = {"size_bytes": pa.int64(), "content": pa.binary()}
+
+
+def _chunks(_path: str, member: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
+    """The last chunk also describes the member."""
+    digest, chunk_no, content = hashlib.sha256(), 0, member.read(chunk_bytes)
+    digest.update(content)
+    while following := member.read(chunk_bytes):
+        yield {"chunk_no": chunk_no, "content": content}
+        digest.update(following)
+        chunk_no, content = chunk_no + 1, following
+    yield {"chunk_no": chunk_no, "content": content, "size_bytes": member.tell(), "sha256": digest.hexdigest()}
+
+
+def _description(_path: str, member: BinaryIO) -> Iterator[dict]:
+    yield {"sha256": hashlib.file_digest(member, "sha256").hexdigest(), "size_bytes": member.tell()}
+
+
+def _line_blocks(path: str, member: BinaryIO, ending: str, block_bytes: int) -> Iterator[dict]:
+    if path.lower().endswith(ending):
+        header, line_no = member.readline(), 2
+        while block := member.read(block_bytes) + member.readline():
+            yield {"header": header, "first_line_no": line_no, "block": block}
+            line_no += block.count(b"\n")
+
+
+def _whole(path: str, member: BinaryIO, ending: str) -> Iterator[dict]:
+    if path.lower().endswith(ending):
+        yield {"content": member.read(), "size_bytes": member.tell()}
+
+
+def _read_members(archives: DataFrame, read: MemberReader, fields: dict[str, pa.DataType]) -> DataFrame:
+    """One row without a `member_path` per archive, and the `fields` that `read` gives for each member."""
+    schema = pa.schema({"member_path": pa.string(), **fields, "error": pa.string()})
+
+    def decode(stream: BinaryIO, share: int, shares: int) -> Iterator[pa.RecordBatch]:
+        if share == 0:
+            yield single_row(schema)
+        with expecting_damage():
+            archive = ZipFile(stream)
+            by_path = {info.filename: info for info in archive.infolist() if not info.filename.endswith("/")}
+            for info in sorted(by_path.values(), key=lambda info: info.file_size)[share::shares]:
+                with archive.open(info) as member:
+                    for values in read(info.filename, member):
+                        yield single_row(schema, member_path=info.filename, **values)
+                    while member.read(CHUNK_BYTES):
+                        pass
+
+    # An archive that is a table row is in one task's memory already; sharing it out would copy it.
+    per_task = ARCHIVE_BYTES_PER_TASK.read(archives.sparkSession)
+    shares = f"greatest(1, ceil(size_bytes / {per_task}))" if "path" in archives.columns else "1"
+    parts = archives.selectExpr("*", f"{shares} AS shares", f"explode(sequence(0, {shares} - 1)) AS share")
+    if "path" in archives.columns:
+        parts = parts.withColumn("size_bytes", F.expr("size_bytes DIV shares"))
+    return decode_files(parts, decode, schema, arguments=("share", "shares"))
+
+
+def split_damaged(rows: DataFrame, name: str = "nome") -> tuple[DataFrame, DataFrame]:
+    """Of checkpointed rows from archives: those of the sound archives, and the name and `error` of the others."""
+    damaged = checkpoint(rows.where("error IS NOT NULL").groupBy(name).agg(F.expr("min(error) AS error")))
+    return choose_join(damaged, otherwise=null_safe_join)(rows, damaged.select(name), [name], "left_anti"), damaged
 
 
 def expand_archives(archives: DataFrame, keep_content: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The members of each archive in numbered chunks, after one row for the archive itself.
+    """The members of each archive in numbered chunks, and one row for the archive itself.
 
-    That row has no `member_path` and keeps an empty archive visible. A member whose path could
-    leave the archive's folder is `refused`: it is described, but has no target path and no bytes.
-    Without `keep_content`, every member is only described, in one row.
+    That row has no `member_path` and keeps an empty archive visible. A member's last chunk has its
+    `size_bytes` and `sha256`. A member whose path could leave the archive's folder is `refused`: it is
+    described, but has no target path and no bytes. Without `keep_content`, every member is only
+    described, in one row.
     """
-    decoder = partial(_member_chunks, chunk_bytes=chunk_bytes) if keep_content else _member_list
-    chunks = decode_files(archives, decoder, _CHUNK)
+    read = partial(_chunks, chunk_bytes=chunk_bytes) if keep_content else _description
+    chunks = _read_members(archives, read, _CHUNK)
     refused = escapes_folder("member_path")
     target_path = F.concat(archive_folder("archive"), F.lit("/"), "member_path")
     return chunks.withColumnRenamed("nome", "archive").withColumns(
@@ -107,5 +119,11 @@ def archive_line_blocks(archives: DataFrame, ending: str, block_bytes: int = CHU
     Each block carries its member's first line and its own first line number, so the blocks of one
     large member can be parsed by many tasks.
     """
-    decoder = partial(_line_blocks, ending=ending, block_bytes=block_bytes)
-    return decode_files(archives.drop("modified_at"), decoder, _BLOCK)
+    read = partial(_line_blocks, ending=ending, block_bytes=block_bytes)
+    return _read_members(archives.drop("modified_at"), read, _BLOCK)
+
+
+def archive_files(archives: DataFrame, ending: str) -> DataFrame:
+    """The members with a lower-case `ending`, in any case, each whole as `content`. Refused ones are left out."""
+    members = _read_members(archives.drop("modified_at"), partial(_whole, ending=ending), _WHOLE)
+    return members.where(F.col("error").isNotNull() | ~escapes_folder("member_path"))

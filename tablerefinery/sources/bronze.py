@@ -1,6 +1,5 @@
 """The bronze layer: the manifest, the files that have landed and what was extracted beside them."""
 
-from abc import ABC, abstractmethod
 from copy import copy
 from functools import cached_property
 from typing import Self
@@ -9,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import archive_folder, is_archive, literal_path, matches_pattern
-from tablerefinery.operators.joins import where_in
+from tablerefinery.operators.joins import narrow_to
 from tablerefinery.session import checkpoint
 from tablerefinery.sources.files import list_folders
 from tablerefinery.sources.tables import SCHEMAS, read_table, stream_table
 
 
-class Bronze(ABC):
+class Bronze:
     """What should have landed, what has, and which folders earlier extractions left.
 
     Each of the three is opened only when a job asks for it.
@@ -25,10 +24,6 @@ class Bronze(ABC):
     files: DataFrame
     extracted: DataFrame
 
-    @abstractmethod
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """`files` as a stream."""
-
     def limited_to(self, files: DataFrame) -> Self:
         """This layer as if only these files had landed. What it has not opened yet is opened afresh."""
         limited = copy(self)
@@ -40,10 +35,13 @@ class Bronze(ABC):
         matching = self.manifest.where(matches_pattern("nome", pattern))
         return matching.groupBy("nome").agg(F.expr("min(entry_no) AS file_no"))
 
-    def listed_files(self, pattern: str) -> DataFrame:
-        """The files of `listed` that have landed, ready for decoding."""
-        landed = self.files.where(matches_pattern("nome", pattern)).drop("modified_at")
-        return landed.join(self.listed(pattern), "nome")
+    def files_among(self, names: DataFrame, pattern: str = "*") -> DataFrame:
+        """The files that fit a pattern and whose `nome` is in `names`, and for very many names a few more.
+
+        The files are only filtered, so their bytes stay where they are read. Join the decoded rows
+        to `names` for an exact match.
+        """
+        return narrow_to(self.files.where(matches_pattern("nome", pattern)), "nome", names)
 
     def missing(self, pattern: str) -> DataFrame:
         """The names of `listed` that have not landed, with that as their `error`."""
@@ -63,10 +61,6 @@ class Bronze(ABC):
         """Those of `landed_archives` whose folder does not exist."""
         return self.landed_archives().join(self.folders(), "folder", "left_anti")
 
-    def archives(self, chosen: DataFrame) -> DataFrame:
-        """The archives whose `nome` is in `chosen`. Choosing by name first keeps their bytes out of joins."""
-        return where_in(self.files.where(is_archive("nome")), "nome", chosen)
-
 
 class BronzeTables(Bronze):
     """The layer as raw tables, in which each landed file is a row that holds its bytes."""
@@ -87,6 +81,7 @@ class BronzeTables(Bronze):
         return read_table(self._spark, self._data_dir, "extracted_files")
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
+        """`files` as a stream."""
         return stream_table(self._spark, self._data_dir, "bronze_files", files_per_batch)
 
 
@@ -132,14 +127,6 @@ class BronzeFolder(Bronze):
         )
         return subfolders.join(members, "folder", "left")
 
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """Spark's file stream passes over empty files and names that start with `_` or `.`.
-
-        Upload under such a name and rename when done, and no half-written file is ever read.
-        """
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        reader = self._spark.readStream.format("binaryFile").schema(schema)
-        found = reader.option("maxFilesPerTrigger", files_per_batch).load(literal_path(self._root))
-        return found.selectExpr(
-            "substring_index(path, '/', -1) AS nome", "modificationTime AS modified_at", "length AS size_bytes", "path"
-        )
+    def listed_afresh(self) -> Self:
+        """This layer as it is now."""
+        return type(self)(self._spark, self._manifest_path, self._root)

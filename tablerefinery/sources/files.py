@@ -1,7 +1,7 @@
 """List, open and decode landed files on the executors."""
 
 import io
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched
 from typing import BinaryIO
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-Decoder = Callable[[BinaryIO], Iterable[pa.RecordBatch]]
+Decoder = Callable[..., Iterable[pa.RecordBatch]]
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 
 _STORAGE_COLUMNS = ("content", "path", "size_bytes")
+_TINY_FILE_BYTES = 4096
 _ENTRIES_PER_BATCH = 10_000
 _ENTRY = pa.schema(
     {
@@ -87,10 +88,20 @@ def list_folders(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
     return folders.mapInArrow(list_partition, from_arrow_schema(_ENTRY))
 
 
+def _open_loose(location: str) -> BinaryIO:
+    """A tiny file is read whole: `zipfile` seeks before the start of an empty archive, which Arrow refuses."""
+    system, path = file_system(location)
+    stream = system.open_input_file(path)
+    if stream.size() > _TINY_FILE_BYTES:
+        return stream
+    with stream:
+        return io.BytesIO(stream.read())
+
+
 def _open_files(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
     if "content" in batch.column_names:
         return (io.BytesIO(content.as_py()) for content in batch["content"])
-    return (system.open_input_file(path) for system, path in map(file_system, batch["path"].to_pylist()))
+    return map(_open_loose, batch["path"].to_pylist())
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -107,26 +118,27 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files if holds_bytes and tasks >= cores else files.repartition(max(cores, tasks))
 
 
-def decode_files(files: DataFrame, decoder: Decoder, schema: pa.Schema) -> DataFrame:
+def decode_files(files: DataFrame, decoder: Decoder, schema: pa.Schema, arguments: Sequence[str] = ()) -> DataFrame:
     """The rows that `decoder` gives for each file, next to that file's columns other than its storage.
 
-    A file found damaged gives one row with only its `error`. Filters do not pass through a Python
-    stage: choose the files before calling this.
+    The decoder gets the open file and the values of the `arguments` columns. A file found damaged
+    ends with one row that has only its `error`. Filters do not pass through a Python stage: choose
+    the files before calling this.
     """
-    carried = [field for field in files.schema if field.name not in _STORAGE_COLUMNS]
+    carried = [field for field in files.schema if field.name not in (*_STORAGE_COLUMNS, *arguments)]
     carried_names = [field.name for field in carried]
 
-    def decode_file(stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+    def decode_file(stream: BinaryIO, *values: object) -> Iterator[pa.RecordBatch]:
         try:
             with stream:
-                yield from decoder(stream)
+                yield from decoder(stream, *values)
         except _DamagedFile as damage:
             yield single_row(schema, error=str(damage))
 
     def decode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, stream in enumerate(_open_files(batch)):
-                for decoded in decode_file(stream):
+                for decoded in decode_file(stream, *(batch[name][index].as_py() for name in arguments)):
                     labels = batch.select(carried_names).take(np.full(decoded.num_rows, index))
                     yield pa.record_batch(labels.columns + decoded.columns, carried_names + schema.names)
 

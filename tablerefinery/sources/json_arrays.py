@@ -1,7 +1,8 @@
 """Parse landed files that each hold one JSON array of objects.
 
-Spark would parse such a file as one value in one task. So a long array is first cut, between its
-elements, into short arrays that many tasks can parse. The file is valid exactly if all of them are.
+Spark would parse such a file as one value in one task. So the array is first cut, between its
+elements, into short arrays that many tasks can parse. The file is valid exactly if its brackets
+close at its end and all of those arrays are valid.
 """
 
 import re
@@ -10,19 +11,24 @@ from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerefinery.operators.joins import lookup_join
 from tablerefinery.session import checkpoint
-from tablerefinery.sources.files import decode_files, single_row
+from tablerefinery.sources.files import decode_files, expecting_damage, single_row
 
 ELEMENTS_PER_PIECE = 10_000
+MAX_ELEMENT_BYTES = 64 * 1024 * 1024
 
 _READ_BYTES = 4 * 1024 * 1024
-_NESTING_DEPTH = 8
-_PIECE = pa.schema({"first_element_no": pa.int64(), "piece": pa.binary()})
+_BLANK = b" \t\r\n"
+_ESCAPE = re.compile(rb"\\.", re.DOTALL)
+_IS_MARK = bytes(byte in b'"{}[],' for byte in range(256))
+_DEPTH_STEP = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int8)
+_PIECE = pa.schema({"first_element_no": pa.int64(), "piece": pa.binary(), "error": pa.string()})
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "junk"}
 
 
@@ -33,45 +39,69 @@ class JsonArrays(NamedTuple):
     invalid_files: DataFrame
 
 
-def _leading_objects(count: int) -> re.Pattern[bytes]:
-    """Matches an array up to the comma after its first `count` objects, if another object follows."""
-    one_object = b"(?!)"
-    for _ in range(_NESTING_DEPTH):
-        one_object = rb'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+"|%b)*+\}' % one_object
-    return re.compile(rb"\s*+\[(?:\s*+%b\s*+,){%d}+(?=\s*+\{)" % (one_object, count))
-
-
-def _pieces(stream: BinaryIO, size: int) -> Iterator[pa.RecordBatch]:
-    """Arrays of `size` elements each, and last whatever could not be cut any further."""
-    leading, element_no = _leading_objects(size), 0
-    rest = stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
-    while more := stream.read(max(_READ_BYTES, len(rest))):
-        rest += more
-        while cut := leading.match(rest):
-            yield single_row(_PIECE, first_element_no=element_no, piece=rest[: cut.end() - 1] + b"]")
-            rest, element_no = b"[" + rest[cut.end() :], element_no + size
-    yield single_row(_PIECE, first_element_no=element_no, piece=rest)
-
-
-def read_json_arrays(files: DataFrame, fields: str, piece_size: int = ELEMENTS_PER_PIECE) -> JsonArrays:
-    """Read each element with its file's `nome`, its `element_no` from 0 and the declared `fields`.
-
-    A file that is anything but one UTF-8 array of objects gives no elements at all. On its own,
-    Spark's parser takes a lone object for an array and ignores what follows the array; parsing the
-    text inside an envelope whose end must be reached exposes both.
+def _element_ends(text: bytes) -> tuple[list[int], bool]:
+    """For text that begins with an element: where each element ends, and whether the array ends with the last."""
+    text = _ESCAPE.sub(b"..", text)
+    places = np.flatnonzero(np.frombuffer(text.translate(_IS_MARK), bool))
+    marks = np.frombuffer(text, np.uint8)[places]
+    outside_strings = ~np.logical_xor.accumulate(marks == ord('"'))
+    depth = np.cumsum(_DEPTH_STEP[marks] * outside_strings, dtype=np.int32)
+    commas, closing = places[outside_strings & (marks == ord(",")) & (depth == 0)], places[depth < 0][:1]
+    if len(closing):
+        return [*commas[commas < closing[0]].tolist(), int(closing[0])], True
+    return commas.tolist(), False
+
+
+def _pieces(stream: BinaryIO, size: int, max_element_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The text of at most `size` elements at a time, without the array's brackets."""
+    blocks = iter(partial(stream.read, _READ_BYTES), b"")
+    with expecting_damage():
+        rest = next(blocks, b"").removeprefix(BOM_UTF8).lstrip(_BLANK)
+        while not rest and (more := next(blocks, b"")):
+            rest = more.lstrip(_BLANK)
+        if not rest.startswith(b"["):
+            raise ValueError("the file does not begin with an array")
+        rest, element_no = rest[1:], 0
+        while True:
+            (ends, closed), start = _element_ends(rest), 0
+            for first in range(0, len(ends), size):
+                stop = ends[first : first + size][-1]
+                if not rest[start:stop].strip(_BLANK) and (element_no + len(ends) > 1 or not closed):
+                    raise ValueError("an element is missing next to a comma")
+                yield single_row(_PIECE, first_element_no=element_no + first, piece=rest[start:stop])
+                start = stop + 1
+            if closed:
+                break
+            if len(rest) - start > max_element_bytes:
+                raise ValueError(f"an element has not ended after {max_element_bytes} bytes")
+            if not (more := next(blocks, b"")):
+                raise ValueError("the array does not end")
+            rest, element_no = rest[start:] + more, element_no + len(ends)
+        if rest[start - 1 :].rstrip(_BLANK) != b"]" or any(block.strip(_BLANK) for block in blocks):
+            raise ValueError("the array does not end at the end of the file")
+
+
+def read_json_arrays(
+    files: DataFrame, fields: str, piece_size: int = ELEMENTS_PER_PIECE, max_element_bytes: int = MAX_ELEMENT_BYTES
+) -> JsonArrays:
+    """Read each `element`, a struct of the declared `fields`, with its file's `nome` and its `element_no` from 0.
+
+    A file that is anything but one UTF-8 array of objects gives no elements at all. An element that
+    runs on for more than `max_element_bytes` is taken for a lost quote or bracket, and its file is
+    reported with that reason.
     """
-    envelope = F.expr("""'{"arrays":[' || try_validate_utf8(string(piece)) || '],"closed":true}'""")
-    schema = f"arrays array<array<struct<{fields}>>>, closed boolean, junk string"
-    valid = """parsed.junk IS NULL AND parsed.closed AND size(parsed.arrays) = 1
-        AND forall(get(parsed.arrays, 0), element -> element IS NOT NULL)"""
+    # Only a struct, not an array, has a place in which the parser can report a failure.
+    envelope = F.expr("""'{"elements":[' || try_validate_utf8(string(piece)) || ']}'""")
+    parsed = F.from_json(envelope, f"elements array<struct<{fields}>>, junk string", _STRICT).alias("parsed")
+    valid = "parsed.junk IS NULL AND forall(parsed.elements, element -> element IS NOT NULL)"
     found = checkpoint(
-        decode_files(files, partial(_pieces, size=piece_size), _PIECE)
+        decode_files(files, partial(_pieces, size=piece_size, max_element_bytes=max_element_bytes), _PIECE)
         .repartition("nome", "first_element_no")
-        .select("nome", "first_element_no", F.from_json(envelope, schema, _STRICT).alias("parsed"))
-        .selectExpr("* EXCEPT (parsed)", f"CASE WHEN {valid} THEN get(parsed.arrays, 0) END AS elements")
-        .selectExpr("*", "elements IS NULL AS invalid")
+        .select("nome", "first_element_no", "error", parsed)
+        .selectExpr("* EXCEPT (parsed)", f"CASE WHEN {valid} THEN parsed.elements END AS elements")
+        .withColumn("error", F.expr("nvl2(elements, NULL, nvl(error, 'not one UTF-8 JSON array of objects'))"))
         .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
     )
-    invalid = found.where("invalid").selectExpr("nome", "'not one UTF-8 JSON array of objects' AS error").distinct()
-    elements = lookup_join(found.where("position IS NOT NULL"), invalid, ["nome"], "left_anti")
-    return JsonArrays(elements.selectExpr("nome", "first_element_no + position AS element_no", "element.*"), invalid)
+    invalid = found.where("error IS NOT NULL").groupBy("nome").agg(F.expr("min(error) AS error"))
+    elements = lookup_join(found.where("position IS NOT NULL"), invalid.select("nome"), ["nome"], "left_anti")
+    return JsonArrays(elements.selectExpr("nome", "first_element_no + position AS element_no", "element"), invalid)

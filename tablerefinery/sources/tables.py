@@ -1,6 +1,11 @@
 """The raw tables of the literacy warehouse, each `<data_dir>/<name>.parquet`, a file or a folder."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablerefinery.functions.names import literal_path
 
@@ -11,12 +16,14 @@ MEASURES = ("pc_aluno_alfabetizado", *TARGETS, "pc_avaliados_lp")
 INDEX_EDITIONS = range(2017, 2026, 2)
 
 _SHEET_ROW = "file_no bigint, sheet_row bigint, source_file string, landed_at timestamp"
+_LANDED_FILE = "nome string, modified_at timestamp, size_bytes bigint, content binary"
 _RAW_MEASURES = ", ".join(f"{measure} string" for measure in MEASURES)
 _RAW_EDITIONS = ", ".join(f"vl_{edition} string" for edition in INDEX_EDITIONS)
 
 SCHEMAS = {
     "source_manifest": "entry_no bigint, nome string, url string",
-    "bronze_files": "nome string, modified_at timestamp, size_bytes bigint, content binary",
+    "bronze_files": _LANDED_FILE,
+    "context_files": _LANDED_FILE,
     "extracted_files": "folder string, member_path string, size_bytes bigint, written_at timestamp",
     "municipal_results": f"""{_SHEET_ROW}, ano string, co_uf string, sg_uf string, co_municipio string,
         no_municipio string, no_tp_rede string, {_RAW_MEASURES},
@@ -50,6 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows from the caller as one partition. Going through Arrow spares later actions a Python worker."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
+    return spark.createDataFrame(table).coalesce(1)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A raw table as a stream of the Parquet files that arrive in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

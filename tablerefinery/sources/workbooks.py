@@ -5,18 +5,17 @@ absorbs column drift: any number of files need one scan, and no union or shuffle
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, batched
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import text_literal
-from tablerefinery.operators.cell_types import cast_cell, profile_kinds
-from tablerefinery.session import checkpoint
+from tablerefinery.operators.cell_types import profile_kinds
 from tablerefinery.sources.files import decode_files, expecting_damage
 from tablerefinery.sources.xlsx import Cell, FirstSheet
 
@@ -97,44 +96,16 @@ def read_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     return decoded.withColumn("cells", F.expr(f"filter(cells, c -> {present})"))
 
 
-def stage_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """`read_workbooks` for several readers: decoded once, with a large workbook's rows spread out."""
-    stretch = F.expr(f"sheet_row DIV {_ROWS_PER_BATCH}")
-    return checkpoint(read_workbooks(files, header_row).repartition("nome", stretch))
-
-
 def unreadable_workbooks(sheet_rows: DataFrame) -> DataFrame:
     """The `nome` and `error` of the files that could not be decoded."""
     return sheet_rows.where("error IS NOT NULL").select("nome", "error")
 
 
-def profile_headers(sheet_rows: DataFrame) -> DataFrame:
+def profile_headers(sheet_rows: DataFrame, *aggregates: Column) -> DataFrame:
     """`profile_kinds` of ranked workbooks, with each header's `files_with` and `first_seen` place."""
     return profile_kinds(
-        sheet_rows.selectExpr("file_no", "nome", "is_header", "inline(cells)"),
+        sheet_rows.selectExpr("file_no", "nome", "sheet_row", "is_header", "inline(cells)"),
         F.expr("count_if(is_header) AS files_with"),
         F.expr("min(struct(file_no, column_no, nome)) FILTER (WHERE is_header) AS first_seen"),
+        *aggregates,
     )
-
-
-def widen(sheet_rows: DataFrame, headers: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
-    """The data rows of ranked workbooks as ordinary columns, followed by their lineage.
-
-    `headers` maps each wanted column to its header, and `types` to its stored type, which is text
-    for those it leaves out. A column is null wherever a row or a whole file lacks the header.
-
-    The cells are lined up in one step. A search per column would cost the square of the table's
-    width, and would make the generated code too long to be compiled.
-    """
-    places = ", ".join(f"{text_literal(header)}, {place}" for place, header in enumerate(headers.values()))
-    lined_up = f"""sort_array(map_values(map_zip_with(
-        map({places}),
-        map_from_arrays(cells.header, cells.cell),
-        (header, place, text) -> struct(coalesce(place, {len(headers)}), text)
-    ))).text"""
-    lineage = ("file_no", "sheet_row")
-    columns = (
-        cast_cell(f"get(texts, {place})", types.get(name, "string")).alias(name) for place, name in enumerate(headers)
-    )
-    rows = sheet_rows.where("NOT is_header").selectExpr(f"{lined_up} AS texts", "nome AS _source_file", *lineage)
-    return rows.select(*columns, "_source_file", *lineage)

@@ -43,12 +43,15 @@ def test_figures_are_loaded_and_invalid_files_named(spark, data_dir, warehouse):
 
 def test_a_long_array_is_cut_between_its_elements_only(spark):
     values = [f'{number}}},{{"\\' + "x" * 2000 for number in range(3000)]
-    text = json.dumps([{"inner": [{"a": {}}, {}], "v": value} for value in values], indent=1).encode()
+    deep = json.loads('{"a":' * 12 + "[]" + "}" * 12)
+    text = json.dumps([{"inner": [deep, {}], "v": value} for value in values], indent=1).encode()
     files = frame(spark, "nome string, content binary", [("whole", text), ("cut off", text[:-1])])
 
     elements, invalid_files = read_json_arrays(files, "v string", piece_size=70)
 
-    assert_same_rows(elements, [("whole", *numbered) for numbered in enumerate(values)])
+    assert_same_rows(
+        elements.select("nome", "element_no", "element.v"), [("whole", *numbered) for numbered in enumerate(values)]
+    )
     busy_tasks = elements.selectExpr("spark_partition_id()").distinct().count()
     assert busy_tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert tuples(invalid_files.select("nome")) == [("cut off",)]
@@ -61,9 +64,20 @@ def test_only_one_whole_array_of_objects_is_valid(spark, piece_size):
     invalid = [b"", b"null", b'{"v":"1"}', b'[{"v":"1"},', b'[{"v":"1"},]', b'[{"v":"1"}] x', b'[{"v":"1"}][]']
     invalid += [b'[{"v":"1"}],[]', b'[{"v":"1"}]]}', b'[{"v":"1"},null]', b'[{"v":"1"},3]', b"[{'v':'1'}]"]
     invalid += [b'[{"v":"\xe9"}]', b'[{"v":"1"},{"v":NaN}]', b'[{"v":"1"}{"v":"2"}]', b'[{"v":"1"},[{"v":"2"}]]']
+    invalid += [b'[{},{"v":"1"}]],"closed":true} junk', b'[{"v":"1"}],"elements":[]', b'[,{}]', b"[{},,{}]", b"[{}}"]
     files = frame(spark, "nome string, content binary", [(repr(text), text) for text in [*valid, *invalid, b"[]"]])
 
     elements, invalid_files = read_json_arrays(files, "v string", piece_size)
 
     assert_same_rows(invalid_files.select("nome"), [(repr(text),) for text in invalid])
-    assert_same_rows(elements, [(repr(text), 0, "1") for text in valid])
+    assert_same_rows(elements.select("nome", "element_no", "element.v"), [(repr(text), 0, "1") for text in valid])
+
+
+def test_a_large_file_that_has_lost_a_quote_is_reported_before_its_end(spark):
+    # Broken on purpose: from the second element on, every bracket seems to lie inside a string.
+    text = b'[{"v":"1"},{"v":"2},' + b'{"v":"3"},' * 1_000_000 + b"{}]"
+    files = frame(spark, "nome string, content binary", [("large", text)])
+
+    elements, invalid_files = read_json_arrays(files, "v string", max_element_bytes=1000)
+
+    assert elements.isEmpty() and "has not ended after 1000 bytes" in invalid_files.first().error

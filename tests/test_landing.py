@@ -7,10 +7,12 @@ from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_STORED
 import pytest
 
 from tablerefinery.plans.landing import extraction
+from tablerefinery.plans.silver.pupils import microdata_archive_load
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.loose_files import export_members
 from tablerefinery.sinks.members import MemberStore
-from tablerefinery.sources.archives import expand_archives
+from tablerefinery.sources.archives import ARCHIVE_BYTES_PER_TASK, expand_archives
+from tablerefinery.sources.bronze import BronzeFolder
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_at
@@ -130,12 +132,45 @@ def test_a_large_member_is_cut_into_chunks_that_join_up_again(spark):
 
 
 @pytest.mark.parametrize("compression", [ZIP_STORED, ZIP_DEFLATED, ZIP_BZIP2])
-def test_damage_in_a_later_member_makes_the_whole_archive_unreadable(spark, compression):
+def test_damage_in_a_later_member_makes_the_whole_archive_unreadable(spark, tables, warehouse, compression):
     # Made up for the test: the second member's bytes are overwritten on purpose.
-    damaged = bytearray(archive([("good", "fine"), ("bad", Random(1).randbytes(2000))], compression))
+    damaged = bytearray(archive([("good.csv", "ANO\n2023"), ("bad", Random(1).randbytes(2000))], compression))
     damaged[200:220] = bytes(20)
-    (row,) = expand_archives(frame(spark, "nome string, content binary", [("a.zip", bytes(damaged))])).collect()
-    assert row.error and row.member_path is None
+    data_dir = tables(
+        source_manifest=manifest("microdados_1.zip"), bronze_files=landed({"microdados_1.zip": bytes(damaged)})
+    )
+
+    assert tuples(extraction.bronze_landing_run(spark, data_dir, warehouse)) == [
+        ("microdados_1.zip", "unreadable", 0, 0)
+    ]
+    assert not stored_members(warehouse) and MemberStore(warehouse).members().isEmpty()
+    assert microdata_archive_load(spark, data_dir, warehouse).isEmpty()
+
+
+def test_a_stopped_run_keeps_the_archives_it_has_finished(spark, tables, warehouse, settings):
+    settings({extraction.GROUP_BYTES_PER_CORE.key: 1})
+    files = {f"{name}.zip": archive([("x", name)]) for name in "abc"}
+    data_dir = tables(source_manifest=manifest(*files), bronze_files=landed(files))
+    with stopping_at(MemberStore, "add", call_no=2):
+        extraction.bronze_landing_run(spark, data_dir, warehouse)
+    assert stored_members(warehouse) == {"a/x": b"a"}
+
+    outcomes = extraction.bronze_landing_run(spark, data_dir, warehouse)
+    assert_same_rows(
+        outcomes, [("a.zip", "already_extracted", 0, 0), ("b.zip", "extracted", 1, 1), ("c.zip", "extracted", 1, 1)]
+    )
+
+
+def test_the_members_of_one_loose_archive_are_inflated_by_several_tasks(spark, tmp_path, settings):
+    settings({ARCHIVE_BYTES_PER_TASK.key: 1000})
+    members = {f"m{number}": Random(number).randbytes(500) for number in range(20)}
+    (tmp_path / "a.zip").write_bytes(archive(members.items()))
+
+    rows = expand_archives(BronzeFolder(spark, "", str(tmp_path)).files)
+    found = tuples(rows.selectExpr("member_path", "content", "spark_partition_id()"))
+
+    assert sorted(row[:2] for row in found if row[0]) == sorted(members.items()) and len(found) == 21
+    assert len({task for *_, task in found}) >= 4
 
 
 def test_an_export_joins_chunks_in_order_and_stays_inside_its_folder(spark, tmp_path):

@@ -6,13 +6,16 @@ import pytest
 
 from tablerefinery.plans.gold.features import gold_rows
 from tablerefinery.plans.landing.audit import landing_audit
+from tablerefinery.plans.landing.extraction import archive_groups
 from tablerefinery.plans.quality.keys import quality_report
 from tablerefinery.plans.silver.results import silver_keep_first, silver_preview
+from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS, stage_family, unite_family
 from tablerefinery.plans.workbooks.steps import united_workbooks
+from tablerefinery.sinks.staging import staging
 from tablerefinery.sources.bronze import BronzeTables
 from tablerefinery.sources.files import BYTES_PER_TASK, spread_files
 from tests.support.compare import physical_plan
-from tests.support.tables import deliver, landed
+from tests.support.tables import deliver, landed, manifest
 
 # The JVM only ever interprets a method that has more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -33,10 +36,50 @@ def test_the_key_check_reads_only_the_key(spark, sample_dir):
 
 def test_the_names_of_pending_archives_reach_the_scan(spark, sample_dir):
     bronze = BronzeTables(spark, sample_dir)
-    plan = physical_plan(bronze.archives(bronze.pending_archives()), "formatted")
+    (group,) = archive_groups(bronze, bronze.pending_archives())
+    plan = physical_plan(group, "formatted")
     assert re.search(r"PushedFilters: .*In\(nome", plan) and "Join" not in plan
 
 
+@pytest.fixture
+def many_files(spark, tmp_path, as_if_large):
+    """A layer with more listed workbooks and archives than fit a list of constants, and as many unlisted ones."""
+    names = [f"resultados_municipios_{number}.{ending}" for number in range(21_000) for ending in ("xlsx", "zip")]
+    for part in range(spark.sparkContext.defaultParallelism):
+        files = landed(dict.fromkeys(names[part :: spark.sparkContext.defaultParallelism], b""))
+        deliver(tmp_path, "bronze_files", [file | {"size_bytes": 100_000} for file in files])
+    deliver(tmp_path, "source_manifest", manifest(*names[:21_000]))
+    return BronzeTables(spark, str(tmp_path))
+
+
+def assert_bytes_stay_put(files):
+    assert not re.search(r"Join|Exchange|hash\w*\([^)]*content", physical_plan(files))
+    assert "content" not in scanned_columns(files.selectExpr("sum(size_bytes)"))
+
+
+def test_very_many_listed_files_are_chosen_without_moving_their_bytes(many_files):
+    listed = many_files.listed("*.xlsx")
+    chosen = many_files.files_among(listed, "*.xlsx")
+
+    assert_bytes_stay_put(chosen)
+    assert chosen.select("nome").join(listed, "nome").count() == 10_500 <= chosen.count() < 11_500
+
+
+def test_very_many_archives_come_in_groups_that_need_no_join(many_files):
+    groups = list(archive_groups(many_files, many_files.landed_archives()))
+
+    assert [group.count() for group in groups] == [10_000, 10_000, 1000]
+    assert_bytes_stay_put(groups[0])
+
+
+def test_the_key_check_of_a_workbook_build_reads_only_the_key(spark, sample_dir):
+    with staging(spark) as stage:
+        staged = stage_family(BronzeTables(spark, sample_dir), MUNICIPAL_WORKBOOKS, stage)
+        rows = unite_family(staged, MUNICIPAL_WORKBOOKS).rows
+        plan = physical_plan(rows.select(*MUNICIPAL_WORKBOOKS.spec.key), "formatted")
+    assert "declared:struct<ano:string,co_municipio:string,no_tp_rede:string>" in plan and "cells" not in plan
+
+
 def test_landed_bytes_are_shuffled_only_while_they_are_too_few_to_fill_the_cores(spark, tmp_path):
     for number in range(2 * spark.sparkContext.defaultParallelism):
         (file,) = landed({f"{number}.zip": b""})
