@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablerefinery.operators.conform import require_integers
+from tablerefinery.operators.conform import has_bad_integer, require_integers
+from tablerefinery.operators.quality import KEY_RULES, as_log_rows, count_copies, key_counters, rule_results
 from tablerefinery.operators.summary import preview
 from tablerefinery.plans.specs import SHEET_ORDER, TableSpec, utc_now
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
@@ -24,11 +26,22 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class SilverBuild:
-    """What a build published, and its first rows in input order for a person to look at."""
+    """What a build published, and its number of rows before and after deduplication."""
 
     table: DataFrame
     quality: DataFrame
-    preview: DataFrame
+    rows_read: int
+    rows_written: int
+
+
+def _validate(raw: DataFrame, spec: TableSpec, order: Sequence[str]) -> pa.Table:
+    """The key's counters, from the one pass that also looks for fractional integers."""
+    flags = ["_bad_integer"]
+    typed = spec.typed(raw.withColumn("_bad_integer", has_bad_integer(spec.integers)), strict=False)
+    counters = key_counters(count_copies(typed, spec.key, flags), spec.key, flags=flags).toArrow()
+    if counters["_bad_integer"][0].as_py():
+        require_integers(raw, spec.integers, lineage=[*order, "_source_file"])
+    return counters
 
 
 def publish_silver(
@@ -38,22 +51,29 @@ def publish_silver(
     mode: Mode = Mode.CATALOG,
     order: Sequence[str] = SHEET_ORDER,
     run_at: datetime | None = None,
+    further_rules: DataFrame | None = None,
+    with_preview: bool = False,
 ) -> SilverBuild:
     """Publish the first raw row of each key by `order`, typed and stamped, without the order columns.
 
     Catalog mode appends the quality rows to the log and then replaces the partitioned table. File
     mode replaces two snapshots, the table and then its quality rows. A fractional integer fails
     the run before any write, naming its `_source_file`. A failed quality rule blocks nothing.
+
+    The results of `further_rules` are logged with those of the key. `with_preview` also stores the
+    first rows in input order as the snapshot `<table>_preview`, for a person to look at.
     """
     run_at = run_at or utc_now()
-    require_integers(raw, spec.integers, lineage=[*order, "_source_file"])
-    typed = spec.typed(raw)
-    quality = spec.key_quality(typed, run_at)
-    survivors = spec.stamped(spec.first_rows(typed, order), run_at)
+    counters = _validate(raw, spec, order)
+    rules = rule_results(raw.sparkSession.createDataFrame(counters), KEY_RULES)
+    quality = as_log_rows(rules if further_rules is None else rules.union(further_rules), spec.table, run_at)
+    survivors = spec.stamped(spec.first_rows(spec.typed(raw), order), run_at)
     if Mode(mode) is Mode.CATALOG:
-        warehouse.append(QUALITY_LOG, quality)
+        warehouse.append(QUALITY_LOG, quality.coalesce(1))
         table = warehouse.replace(spec.table, survivors.drop(*order), spec.partition_by)
     else:
         table = warehouse.snapshot(spec.table, survivors.drop(*order))
-        quality = warehouse.snapshot(QUALITY_SNAPSHOT, quality)
-    return SilverBuild(table, quality, preview(survivors, order))
+        quality = warehouse.snapshot(QUALITY_SNAPSHOT, quality.coalesce(1))
+    if with_preview:
+        warehouse.snapshot(f"{spec.table}_preview", preview(survivors, order))
+    return SilverBuild(table, quality, counters["rows_read"][0].as_py(), counters["distinct_keys"][0].as_py())

@@ -12,11 +12,15 @@ from tablerefinery.functions.names import quoted
 from tablerefinery.operators.conform import add_audit_columns, coerce_integers, coerce_measures, normalize_text
 from tablerefinery.operators.dedup import keep_first
 from tablerefinery.operators.quality import key_quality
-from tablerefinery.sources.tables import MEASURES
+from tablerefinery.sources.tables import INDEX_EDITIONS, MEASURES
 
 # A sheet row's place in the input: its workbook's rank in the list, then its row number.
 SHEET_ORDER = ("file_no", "sheet_row")
 
+# The names that builds give their own columns, and that no header may therefore be stored under.
+OWN_COLUMNS = (*SHEET_ORDER, "_source_file", "archive", "member_path", "ingested_at", "source", "version")
+OWN_COLUMNS += ("_place", "_bad_integer")
+
 # The fields of a `TableSpec` that name columns.
 COLUMN_ROLES = ("key", "integers", "texts", "measures", "partition_by")
 
@@ -57,11 +61,16 @@ class TableSpec:
         """The columns that have a declared type."""
         return (*self.integers, *self.texts, *self.measures)
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The SQL type of each of those columns."""
+        roles = {"bigint": self.integers, "string": self.texts, "double": self.measures}
+        return {name: sql_type for sql_type, names in roles.items() for name in names}
+
     @property
     def schema(self) -> str:
         """Those columns with their types, as DDL."""
-        roles = {"bigint": self.integers, "string": self.texts, "double": self.measures}
-        return ", ".join(f"{quoted(name)} {sql_type}" for sql_type, names in roles.items() for name in names)
+        return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self.types.items())
 
     @property
     def sort_key(self) -> tuple[str, ...]:
@@ -117,3 +126,11 @@ SOCIO = TableSpec(
     texts=("co_municipio", "no_tp_rede", "localizacao"),
     measures=("qt_alunos", "media_nivel"),
 )
+
+SCHOOL_INDEX = TableSpec(
+    table="silver.indice_escolar",
+    source="bronze/indice_escolar",
+    key=("co_municipio", "no_tp_rede"),
+    texts=("co_municipio", "no_tp_rede"),
+    measures=tuple(f"vl_{edition}" for edition in INDEX_EDITIONS),
+)

@@ -4,24 +4,48 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablerefinery.operators.quality import rule_results
 from tablerefinery.operators.summary import group_count, sort_by_key, with_totals
 from tablerefinery.plans.publish import Mode, SilverBuild, publish_silver
+from tablerefinery.plans.silver.maintenance import DELIVERY_CUTOFF
 from tablerefinery.plans.specs import MUNICIPAL
+from tablerefinery.plans.workbooks.build_log import read_build_log, record_build, record_skipped_build
 from tablerefinery.plans.workbooks.families import (
     MUNICIPAL_WORKBOOKS,
     SOCIO_WORKBOOKS,
     STATE_WORKBOOKS,
     WorkbookFamily,
-    decode_family,
+    read_family,
+    require_headers,
+    require_inputs,
+    set_declared_apart,
+    stage_family,
     unite_family,
 )
 from tablerefinery.session import checkpoint
+from tablerefinery.sinks.reports import report_faulty_files
+from tablerefinery.sinks.staging import staging
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.bronze import Bronze, BronzeTables
+from tablerefinery.sources.tables import local_rows
+from tablerefinery.sources.workbooks import unreadable_workbooks
 
 log = logging.getLogger(__name__)
 
+# The quality rule that a build fails by leaving out listed workbooks.
+FILES_RULE = "completude_arquivos"
+
+
+def _report_skipped(bronze: Bronze, family: WorkbookFamily, sheet_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the names of the missing and unreadable workbooks, and return the result of FILES_RULE."""
+    faulty = bronze.missing(family.pattern).unionByName(unreadable_workbooks(sheet_rows))
+    skipped = report_faulty_files(faulty, warehouse, f"monitoring.skipped_{family.layout.table.split('.')[-1]}")
+    counts = [(bronze.listed(family.pattern).count(), skipped.count())]
+    counters = local_rows(warehouse.spark, counts, "listed bigint, skipped bigint")
+    return rule_results(counters, {FILES_RULE: ("listed", "skipped")})
+
 
 def build_silver(
     bronze: Bronze,
@@ -30,21 +54,37 @@ def build_silver(
     mode: Mode = Mode.CATALOG,
     skip_faulty: bool = False,
     run_at: datetime | None = None,
+    with_preview: bool = False,
 ) -> SilverBuild:
-    """Decode and unite a family of workbooks, and publish them with `publish_silver`.
+    """Decode and unite a family of workbooks, publish them with `publish_silver`, and log the build.
 
     A required column that no workbook has fails the run before any write. So does a missing or
-    unreadable workbook, unless `skip_faulty` asks for it to be reported and left out.
+    unreadable workbook, unless `skip_faulty` asks for it to be left out, reported, and counted as a
+    failure in the quality rows.
     """
-    sheet_rows = decode_family(bronze, family, warehouse if skip_faulty else None)
-    return publish_silver(checkpoint(unite_family(sheet_rows, family)), family.spec, warehouse, mode, run_at=run_at)
+    with staging(warehouse.spark) as stage:
+        if skip_faulty:
+            sheet_rows = stage(set_declared_apart(read_family(bronze, family), family))
+        else:
+            sheet_rows = stage_family(bronze, family, stage)
+        united = unite_family(sheet_rows, family)
+        require_headers(united, family)
+        skipped = _report_skipped(bronze, family, sheet_rows, warehouse) if skip_faulty else None
+        build = publish_silver(
+            united.rows, family.spec, warehouse, mode, run_at=run_at, further_rules=skipped, with_preview=with_preview
+        )
+    record_build(warehouse, family.spec.table, united.columns, build)
+    return build
 
 
 def log_year_summary(table: DataFrame) -> None:
-    """Log a table's number of rows, its number of years and the rows of each non-null year."""
-    counts = dict(sort_by_key(group_count(table, "ano", keep_null=True), "ano").collect())
-    by_year = {year: rows for year, rows in counts.items() if year is not None}
-    log.info("%d rows, %d years loaded, rows per year: %s", sum(counts.values()), len(by_year), by_year)
+    """Log the rows of each non-null year of a table, and then its numbers of rows and of years."""
+    total = years = 0
+    for year, rows in sort_by_key(group_count(table, "ano", keep_null=True), "ano").toLocalIterator():
+        total, years = total + rows, years + (year is not None)
+        if year is not None:
+            log.info("%d: %d rows", year, rows)
+    log.info("%d rows, %d years loaded", total, years)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -58,17 +98,9 @@ def silver_catalog_build(spark: SparkSession, data_dir: str, warehouse: Warehous
     return table.select(*MUNICIPAL.columns, "_source_file", "ingested_at", "source", "version")
 
 
-def silver_snapshot_build(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, runs: int = 2
-) -> DataFrame:
-    """Build the municipal silver table as Parquet snapshots, and return the quality snapshot.
-
-    The build is repeated `runs` times into one folder, which shows that a rerun replaces both
-    snapshots instead of adding to them.
-    """
-    bronze, warehouse = BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    for _ in range(runs):
-        build = build_silver(bronze, warehouse, mode=Mode.FILE)
+def silver_snapshot_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build the municipal silver table as Parquet snapshots, and return the quality snapshot."""
+    build = build_silver(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark), mode=Mode.FILE)
     log_year_summary(build.table)
     return build.quality
 
@@ -78,27 +110,49 @@ def silver_notebook_build(spark: SparkSession, data_dir: str, warehouse: Warehou
 
     Unlike in `silver_year_summary`, the null year is a year of its own here.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    build = build_silver(BronzeTables(spark, data_dir), warehouse)
-    warehouse.snapshot(f"{MUNICIPAL.table}_preview", build.preview)
+    build = build_silver(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark), with_preview=True)
     counts = checkpoint(group_count(build.table, "ano", keep_null=True))
     return sort_by_key(with_totals(counts, total_rows="sum(count)", years_loaded="count(*)"), "ano")
 
 
+def silver_build_log(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: datetime = DELIVERY_CUTOFF
+) -> DataFrame:
+    """Show what the workbooks landed since `cutoff` do to silver's columns, as the log of its builds.
+
+    If the log is empty, the workbooks landed before the cutoff are built first, for comparison.
+    """
+    bronze, warehouse = BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    require_inputs(bronze, MUNICIPAL_WORKBOOKS)
+    earlier = bronze.limited_to(bronze.files.where(F.col("modified_at") < cutoff))
+    earlier.manifest = bronze.manifest.join(earlier.files.select("nome"), "nome", "left_semi")
+    if read_build_log(warehouse, MUNICIPAL.table).isEmpty():
+        if earlier.listed(MUNICIPAL_WORKBOOKS.pattern).isEmpty():
+            record_skipped_build(warehouse, MUNICIPAL.table)
+        else:
+            build_silver(earlier, warehouse)
+    build_silver(bronze, warehouse)
+    return read_build_log(warehouse, MUNICIPAL.table)
+
+
 def workbook_family_build(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     family: WorkbookFamily = STATE_WORKBOOKS,
+    skip_faulty: bool = False,
 ) -> DataFrame:
     """Run the whole silver job on another family of workbooks, the state results by default.
 
-    Listed workbooks that are missing or unreadable are reported and skipped. Returns the full table.
+    Returns the full table. A listed workbook that is missing or unreadable fails the run, unless `skip_faulty`.
     """
     bronze, warehouse = BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    return build_silver(bronze, warehouse, family, skip_faulty=True).table
+    return build_silver(bronze, warehouse, family, skip_faulty=skip_faulty).table
 
 
 def socio_workbook_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the socio-economic workbooks into one row per municipality, network and location."""
-    return workbook_family_build(spark, data_dir, warehouse, SOCIO_WORKBOOKS)
+    """Load the socio-economic workbooks into one row per municipality, network and location.
+
+    These arrive over months, so the job goes on without the missing ones and logs a failed rule for them.
+    """
+    return workbook_family_build(spark, data_dir, warehouse, SOCIO_WORKBOOKS, skip_faulty=True)

@@ -2,30 +2,36 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import chain, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerefinery.errors import InputError
-from tablerefinery.functions.names import quoted
-from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, SOCIO, STATE, TableSpec
-from tablerefinery.sinks.reports import describe_faulty_files, report_faulty_files
-from tablerefinery.sinks.warehouse import Warehouse
+from tablerefinery.functions.names import stored_names
+from tablerefinery.operators.cell_types import cast_cell, line_up
+from tablerefinery.plans.specs import MUNICIPAL, OWN_COLUMNS, SHEET_ORDER, SOCIO, STATE, TableSpec
+from tablerefinery.sinks.reports import fail_on_faulty_files
+from tablerefinery.sinks.staging import Stage
 from tablerefinery.sources.bronze import Bronze
-from tablerefinery.sources.workbooks import HEADER_ROW, profile_headers, stage_workbooks, unreadable_workbooks, widen
-from tablerefinery.sources.xlsx import MAX_COLUMNS
+from tablerefinery.sources.workbooks import HEADER_ROW, profile_headers, read_workbooks, unreadable_workbooks
 
-_OWN_COLUMNS = ("_source_file", *SHEET_ORDER, "_place", "ingested_at", "source", "version")
+# The kinds of cells that can share a column without making it text.
+_KIND_GROUPS = ("'int', 'float'", "'text'", "'bool'", "'datetime'")
 
 
 @dataclass(frozen=True)
 class WorkbookFamily:
-    """The listed workbooks whose names fit `pattern`. `layout` names columns by their exact headers."""
+    """The listed workbooks whose names fit `pattern`. `layout` names columns by their exact headers.
+
+    More than `max_columns` distinct headers fail a build: a wrong header row would otherwise turn
+    data into an endless schema.
+    """
 
     pattern: str
     layout: TableSpec
     header_row: int = HEADER_ROW
+    max_columns: int = 16_384
 
     @property
     def declared_headers(self) -> list[str]:
@@ -44,16 +50,8 @@ class WorkbookFamily:
         return self.layout.renamed(self.column_names(()).get)
 
     def column_names(self, headers: Iterable[str]) -> dict[str, str]:
-        """The stored name of each header: lower case, and numbered if that name is taken.
-
-        Headers that differ only in case are different columns, which a catalog could not tell apart.
-        """
-        names, taken = {}, set(_OWN_COLUMNS)
-        for header in dict.fromkeys([*self.declared_headers, *headers]):
-            choices = chain([header.lower()], (f"{header.lower()}_{number}" for number in count(2)))
-            names[header] = next(name for name in choices if name not in taken)
-            taken.add(names[header])
-        return names
+        """The stored name of each header. The declared headers have the first choice."""
+        return stored_names([*self.declared_headers, *headers], OWN_COLUMNS)
 
 
 MUNICIPAL_WORKBOOKS = WorkbookFamily("resultados_municipios_*.xlsx", MUNICIPAL.renamed(str.upper))
@@ -63,50 +61,98 @@ SOCIO_WORKBOOKS = WorkbookFamily(
 )
 
 
-def _fail_on(faulty: DataFrame) -> None:
-    if names := describe_faulty_files(faulty):
-        raise InputError(f"Listed workbooks cannot be used: {names}")
+class UnitedColumn(NamedTuple):
+    """A header and its stored type. If its cells mix kinds, the first one unlike the column's first is located."""
+
+    header: str
+    stored_type: str
+    turned_to_text: bool
+    odd_file: str | None = None
+    odd_row: int | None = None
+
+
+class United(NamedTuple):
+    """The rows of some workbooks as one table, and the columns that occur in them."""
+
+    rows: DataFrame
+    columns: list[UnitedColumn]
 
 
 def require_inputs(bronze: Bronze, family: WorkbookFamily) -> None:
     """Fail, naming the files, if a listed workbook of the family has not landed."""
-    _fail_on(bronze.missing(family.pattern))
+    fail_on_faulty_files(bronze.missing(family.pattern))
 
 
-def decode_family(bronze: Bronze, family: WorkbookFamily, skip_into: Warehouse | None = None) -> DataFrame:
-    """Decode the family's workbooks, once, into checkpointed sheet rows.
+def read_family(bronze: Bronze, family: WorkbookFamily) -> DataFrame:
+    """The sheet rows of the listed workbooks that have landed, with each workbook's rank as `file_no`.
 
-    A missing or unreadable workbook fails the run, unless `skip_into` gives a warehouse in which
-    to report it instead.
+    The rank is joined to the decoded rows, so that the files' bytes never pass through a join.
     """
-    if skip_into is None:
-        require_inputs(bronze, family)
-    sheet_rows = stage_workbooks(bronze.listed_files(family.pattern), family.header_row)
-    if skip_into is None:
-        _fail_on(unreadable_workbooks(sheet_rows))
-    else:
-        faulty = bronze.missing(family.pattern).unionByName(unreadable_workbooks(sheet_rows))
-        report_faulty_files(faulty, skip_into, f"monitoring.skipped_{family.layout.table.split('.')[-1]}")
-    return sheet_rows
+    listed = bronze.listed(family.pattern)
+    files = bronze.files_among(listed, family.pattern).drop("modified_at")
+    return read_workbooks(files, family.header_row).join(listed, "nome")
+
 
+def set_declared_apart(sheet_rows: DataFrame, family: WorkbookFamily) -> DataFrame:
+    """Move the texts of the layout's typed columns from `cells` into the struct `declared`.
+
+    Once staged in this form, a key check reads only the key, and a type profile only the other cells.
+    """
+    headers = family.layout.columns
+    texts = (F.get("texts", place).alias(name) for place, name in enumerate(family.spec.columns))
+    others = F.filter("cells", lambda cell: F.col("is_header") | ~cell.header.isin(*headers))
+    lined_up = sheet_rows.withColumn("texts", line_up("cells", headers))
+    return lined_up.withColumns({"declared": F.struct("sheet_row", *texts), "cells": others}).drop("texts")
+
+
+def stage_family(bronze: Bronze, family: WorkbookFamily, stage: Stage) -> DataFrame:
+    """Decode the family's workbooks, once, with `set_declared_apart`. A missing or unreadable one fails the run."""
+    require_inputs(bronze, family)
+    sheet_rows = stage(set_declared_apart(read_family(bronze, family), family))
+    fail_on_faulty_files(unreadable_workbooks(sheet_rows))
+    return sheet_rows
 
-def unite_family(sheet_rows: DataFrame, family: WorkbookFamily) -> DataFrame:
-    """One table from the sheet rows of all workbooks, with columns in order of first appearance.
 
-    Declared columns come as text, ready for the spec's typing. Every other column gets the type
-    that the kinds of its cells allow. Only the headers are collected, as they are the schema.
+def _united_columns(sheet_rows: DataFrame, family: WorkbookFamily) -> list[UnitedColumn]:
+    firsts = (f"min(struct(file_no, nome, sheet_row)) FILTER (WHERE kind IN ({kinds}))" for kinds in _KIND_GROUPS)
+    odd_cell = F.expr(f"get(sort_array(array_compact(array({', '.join(firsts)}))), 1) AS odd")
+    profile = profile_headers(sheet_rows, odd_cell).orderBy("first_seen").limit(family.max_columns + 1).collect()
+    if len(profile) > family.max_columns:
+        raise InputError(f"{family.pattern} has over {family.max_columns} distinct headers; is the header row right?")
+    return [
+        UnitedColumn(
+            column.header,
+            family.layout.types.get(column.header, column.stored_type),
+            column.is_mixed,
+            *((column.odd.nome, column.odd.sheet_row) if column.is_mixed else ()),
+        )
+        for column in profile
+    ]
+
+
+def unite_family(sheet_rows: DataFrame, family: WorkbookFamily) -> United:
+    """One table from the staged result of `set_declared_apart`, with columns in order of first appearance.
+
+    Typed columns of the layout come as text, ready for the spec's typing. Every other column gets the
+    type that the kinds of its cells allow. A column is null wherever a row or a whole file lacks its
+    header. Only the headers are collected, as they are the schema.
     """
-    profile = profile_headers(sheet_rows).orderBy("first_seen").limit(MAX_COLUMNS + 1).collect()
-    if len(profile) > MAX_COLUMNS:
-        raise InputError(f"{family.pattern} has over {MAX_COLUMNS} distinct headers; is the header row right?")
-    found = {column.header: column.stored_type for column in profile}
+    found = _united_columns(sheet_rows, family)
+    names = family.column_names(column.header for column in found)
+    others = [column for column in found if column.header not in family.layout.columns]
+    values = dict.fromkeys([*(column.header for column in found), *names], F.lit(None).cast("string"))
+    values |= {header: F.col("declared")[names[header]] for header in family.layout.columns}
+    for place, column in enumerate(others):
+        values[column.header] = cast_cell(f"get(texts, {place})", column.stored_type)
+        if column.turned_to_text and family.layout.null_text is not None:
+            values[column.header] = F.coalesce(values[column.header], F.lit(family.layout.null_text))
+    lined_up = sheet_rows.where("NOT is_header").withColumn("texts", line_up("cells", [c.header for c in others]))
+    columns = (value.alias(names[header]) for header, value in values.items())
+    return United(lined_up.select(*columns, F.col("nome").alias("_source_file"), *SHEET_ORDER), found)
+
+
+def require_headers(united: United, family: WorkbookFamily) -> None:
+    """Fail if no workbook at all has one of the family's required headers."""
+    found = {column.header for column in united.columns}
     if absent := [header for header in family.required_headers if header not in found]:
         raise InputError(f"No workbook of {family.pattern} has the column(s) {', '.join(absent)}")
-    names = family.column_names(found)
-    headers = {names[header]: header for header in (*found, *family.declared_headers)}
-    types = {names[header]: found[header] for header in found if header not in family.layout.columns}
-    united = widen(sheet_rows, headers, types)
-    if family.layout.null_text is None:
-        return united
-    mixed = [names[column.header] for column in profile if column.is_mixed and names[column.header] in types]
-    return united.withColumns({name: F.coalesce(quoted(name), F.lit(family.layout.null_text)) for name in mixed})

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.names import has_ending, matches_pattern
 from tablerefinery.functions.numbers import is_bad_integer
 from tablerefinery.operators.ordered import cumulate
-from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS, WorkbookFamily
+from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS, WorkbookFamily, read_family
+from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.bronze import Bronze, BronzeTables
-from tablerefinery.sources.workbooks import profile_headers, read_workbooks, stage_workbooks, unreadable_workbooks
+from tablerefinery.sources.workbooks import profile_headers, read_workbooks, unreadable_workbooks
 
 UNREADABLE_WORKBOOKS = "monitoring.unreadable_workbooks"
 
@@ -18,7 +19,7 @@ UNREADABLE_WORKBOOKS = "monitoring.unreadable_workbooks"
 def workbook_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Decode every landed workbook into one row per filled cell, and report the unreadable ones."""
     workbooks = BronzeTables(spark, data_dir).files.where(has_ending("nome", ".xlsx"))
-    sheet_rows = stage_workbooks(workbooks.drop("modified_at"))
+    sheet_rows = checkpoint(read_workbooks(workbooks.drop("modified_at")))
     warehouse = warehouse or Warehouse.scratch(spark)
     report_faulty_files(unreadable_workbooks(sheet_rows), warehouse, UNREADABLE_WORKBOOKS)
     cells = sheet_rows.where("NOT is_header").selectExpr("nome", "sheet_row", "inline(cells)")
@@ -40,8 +41,7 @@ def workbook_union_schema(
 
     Missing and unreadable workbooks are left out of every count.
     """
-    inputs = BronzeTables(spark, data_dir).listed_files(family.pattern)
-    sheet_rows = stage_workbooks(inputs, family.header_row)
+    sheet_rows = checkpoint(read_family(BronzeTables(spark, data_dir), family))
     profile = profile_headers(sheet_rows).withColumn("inputs", F.lit(sheet_rows.where("is_header").count()))
     header, layout = F.col("header"), family.layout
     stored_type = (

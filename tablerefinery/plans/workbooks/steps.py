@@ -6,17 +6,24 @@ from tablerefinery.operators.summary import preview
 from tablerefinery.plans.specs import SHEET_ORDER
 from tablerefinery.plans.workbooks.families import (
     MUNICIPAL_WORKBOOKS,
-    decode_family,
+    read_family,
+    require_headers,
     require_inputs,
+    stage_family,
     unite_family,
 )
 from tablerefinery.session import checkpoint
+from tablerefinery.sinks.reports import fail_on_faulty_files
 from tablerefinery.sources.bronze import BronzeTables
-from tablerefinery.sources.workbooks import profile_headers
+from tablerefinery.sources.workbooks import profile_headers, unreadable_workbooks
 
 
 def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_family(BronzeTables(spark, data_dir), MUNICIPAL_WORKBOOKS)
+    bronze = BronzeTables(spark, data_dir)
+    require_inputs(bronze, MUNICIPAL_WORKBOOKS)
+    sheet_rows = checkpoint(read_family(bronze, MUNICIPAL_WORKBOOKS))
+    fail_on_faulty_files(unreadable_workbooks(sheet_rows))
+    return sheet_rows
 
 
 def checked_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +47,13 @@ def header_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def united_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all rows of the listed workbooks as one table, mixed columns as text, before any cleaning."""
-    return unite_family(_sheet_rows(spark, data_dir), MUNICIPAL_WORKBOOKS)
+    sheet_rows = stage_family(BronzeTables(spark, data_dir), MUNICIPAL_WORKBOOKS, checkpoint)
+    united = unite_family(sheet_rows, MUNICIPAL_WORKBOOKS)
+    require_headers(united, MUNICIPAL_WORKBOOKS)
+    return united.rows
 
 
 def build_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 20 rows that a build of the listed workbooks would publish, without writing."""
     spec = MUNICIPAL_WORKBOOKS.spec
-    return preview(spec.first_rows(spec.typed(checkpoint(united_workbooks(spark, data_dir)))), SHEET_ORDER)
+    return preview(spec.first_rows(spec.typed(united_workbooks(spark, data_dir))), SHEET_ORDER)
