@@ -5,46 +5,47 @@ from pyspark.sql import DataFrame, SparkSession
 from tablerefinery.functions.names import is_archive, matches_pattern
 from tablerefinery.plans.landing.extraction import extract_archives
 from tablerefinery.plans.specs import SHEET_ORDER
-from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS
+from tablerefinery.plans.workbooks.families import MUNICIPAL_WORKBOOKS, read_family, set_declared_apart
+from tablerefinery.session import checkpoint
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.keyed import KeyedTable, beats_stored
 from tablerefinery.sinks.members import LEDGER_TABLE, MemberStore
 from tablerefinery.sinks.reports import warn_of_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.bronze import Bronze, BronzeTables
-from tablerefinery.sources.workbooks import stage_workbooks, unreadable_workbooks, widen
-from tablerefinery.streaming.runner import Pace, run_stream
+from tablerefinery.sources.workbooks import unreadable_workbooks
+from tablerefinery.streaming.runner import Pace, watch_files
 
 INGESTED_TABLE = "silver.indicador_municipio_ingested"
 SKIPPED_WORKBOOKS = "monitoring.skipped_stream_workbooks"
 
 
 def watch_workbooks(bronze: Bronze, warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
-    """Merge the declared columns of each listed municipal workbook into a table, and return that.
+    """Merge each listed municipal workbook into a table, undeclared cells as `extras`, and return that.
 
     A workbook's rank in the manifest decides which row wins, not when it arrives, so the table
     equals a full build of the same files. List a workbook before it lands. Unreadable ones are
     reported and skipped.
     """
     family, spec = MUNICIPAL_WORKBOOKS, MUNICIPAL_WORKBOOKS.spec
-    schema = f"{spec.schema}, _source_file string, file_no bigint, sheet_row bigint"
+    schema = f"""{spec.schema}, extras array<struct<header: string, kind: string, cell: string>>,
+        _source_file string, file_no bigint, sheet_row bigint"""
     table = KeyedTable(warehouse.location(INGESTED_TABLE), schema, spec.key, spec.partition_by)
     skipped = BatchTable(warehouse.location(SKIPPED_WORKBOOKS), "nome string, error string")
 
     def ingest(files: DataFrame, batch_no: int) -> None:
-        listed = bronze.limited_to(files).listed_files(family.pattern)
-        sheet_rows = stage_workbooks(listed, family.header_row)
+        sheet_rows = checkpoint(set_declared_apart(read_family(bronze.limited_to(files), family), family))
         warn_of_faulty_files(skipped.write(batch_no, unreadable_workbooks(sheet_rows)), SKIPPED_WORKBOOKS)
-        typed = spec.typed(widen(sheet_rows, dict(zip(spec.columns, family.layout.columns)), types={}))
-        table.merge(spec.first_rows(typed), lambda paired: paired.where(beats_stored(SHEET_ORDER, "<")))
+        extras = "transform(cells, c -> struct(c.header AS header, c.kind AS kind, c.cell AS cell)) AS extras"
+        rows = sheet_rows.where("NOT is_header").selectExpr("declared.*", extras, "nome AS _source_file", "file_no")
+        table.merge(spec.first_rows(spec.typed(rows)), lambda paired: paired.where(beats_stored(SHEET_ORDER, "<")))
 
-    workbooks = bronze.arrivals(pace.files_per_batch).where(matches_pattern("nome", family.pattern))
-    run_stream(workbooks, ingest, warehouse, INGESTED_TABLE, pace)
-    return table.read().select(*spec.columns, "_source_file")
+    watch_files(bronze, matches_pattern("nome", family.pattern), ingest, warehouse, INGESTED_TABLE, pace)
+    return table.read().drop(*SHEET_ORDER)
 
 
 def watch_archives(bronze: Bronze, warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
-    """Put each pending archive into the member store, and return the ledger.
+    """Put each pending archive into the member store, and return what each one last gave.
 
     An archive that the ledger already names is skipped, so a repeated batch stores nothing twice.
     """
@@ -54,16 +55,15 @@ def watch_archives(bronze: Bronze, warehouse: Warehouse, pace: Pace = Pace()) ->
         arrived = bronze.limited_to(files)
         extract_archives(arrived, arrived.pending_archives(), store)
 
-    archives = bronze.arrivals(pace.files_per_batch).where(is_archive("nome"))
-    run_stream(archives, extract, warehouse, LEDGER_TABLE, pace)
-    return store.ledger().drop("error", "batch_no")
+    watch_files(bronze, is_archive("nome"), extract, warehouse, LEDGER_TABLE, pace)
+    return store.extractions().drop("error", "batch_no")
 
 
 def stream_workbook_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the municipal silver rows current as workbooks land, instead of rebuilding from all of them."""
-    return watch_workbooks(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark), pace)
+    return watch_workbooks(BronzeTables(spark, data_dir), warehouse or Warehouse.scratch(spark), pace).drop("extras")
 
 
 def stream_archive_expand(

@@ -1,61 +1,83 @@
-"""Keep municipal literacy rates current over a stream of pupil records."""
+"""Keep municipal literacy rates current over a stream of pupil records.
+
+A late record can take back what an earlier one added. Sums of doubles cannot do that: taking away a
+huge weight would also wipe out the small ones added beside it. So a weight is written as a whole
+number of `units` at a binary `scale`, and each municipality keeps one exact sum per scale.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.numbers import snap_to_zero
-from tablerefinery.operators.dedup import keep_first
-from tablerefinery.operators.joins import choose_join, null_safe_join, where_in
-from tablerefinery.plans.silver.pupils import LITERACY_RATE, PUPIL_KEY, first_pupil_records
+from tablerefinery.plans.silver.pupils import PUPIL_KEY, first_pupil_records
 from tablerefinery.session import checkpoint
-from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.keyed import KeyedTable, beats_stored
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.tables import stream_table
 from tablerefinery.streaming.runner import Pace, run_stream
 
 RATES_TABLE = "gold.running_literacy_rates"
-ENTRIES_TABLE = "gold.running_literacy_entries"
+COUNTED_PUPILS_TABLE = "gold.running_literacy_pupils"
 
 _GROUP = ("ano", "co_municipio")
-_SUMS = ("enrolled", "assessed_pupils", "weight", "literate_weight")
-_SUMS_SCHEMA = "enrolled bigint, assessed_pupils bigint, weight double, literate_weight double"
+_PUPIL = "ano bigint, id_aluno bigint, record_no bigint, co_municipio string, scale int, units bigint, literate int"
+_RATE = """ano bigint, co_municipio string, enrolled bigint, assessed_pupils bigint, rate double, last_batch_no bigint,
+    sums map<int, struct<units: decimal(38, 0), literate_units: decimal(38, 0)>>"""
 
 
-def _as_entries(records: DataFrame) -> DataFrame:
-    """What the first record of each pupil adds to the sums of their municipality."""
+def _as_counted(records: DataFrame) -> DataFrame:
+    """Each pupil's first record. The weight of an assessed one is exactly `units * 2 ** (scale - 54)`."""
+    scale = "if(assessed, greatest(8 * floor(log2(vl_peso) / 8), -1074), 0)"
     return first_pupil_records(records).selectExpr(
         *PUPIL_KEY,
         "record_no",
         "co_municipio",
-        "1L AS enrolled",
-        "bigint(assessed) AS assessed_pupils",
-        "if(assessed, vl_peso, 0) AS weight",
-        "if(assessed, vl_peso * in_alfabetizado, 0) AS literate_weight",
+        f"int(least({scale}, 1016)) AS scale",
+        "if(assessed, bigint(vl_peso / pow(2, scale) * pow(2, 54)), 0) AS units",
+        "if(assessed, in_alfabetizado, 0) AS literate",
     )
 
 
-def _against_earlier(arrivals: DataFrame, earlier_entries: DataFrame) -> DataFrame:
-    """The arriving entries that now count, and a negative one for each entry that they displace."""
-    key, arrivals = list(PUPIL_KEY), checkpoint(arrivals)
-    of_same_years = where_in(earlier_entries.where("enrolled > 0"), "ano", arrivals)
-    join = choose_join(arrivals.select(*key), otherwise=null_safe_join)
-    of_same_pupils = join(of_same_years, arrivals.select(*key), key, "left_semi")
-    counted = keep_first(of_same_pupils, key, ["record_no"]).selectExpr(*key, "struct(*) AS stored")
-    credit = ", ".join(("record_no", "co_municipio", *_SUMS))
-    debit = ", ".join(("stored.record_no", "stored.co_municipio", *(f"-stored.{name} AS {name}" for name in _SUMS)))
+def _differences(changes: DataFrame) -> DataFrame:
+    """Per municipality, what the arriving records add less what the records that they displace had added."""
+    sides = (
+        f"struct({sign} AS sign, {row}co_municipio, {row}scale, {row}units, {row}literate)"
+        for sign, row in ((1, ""), (-1, "stored."))
+    )
     return (
-        arrivals.join(counted, key, "left")
-        .where(beats_stored(["record_no"], "<"))
-        .selectExpr(*key, f"inline(array(struct({credit}), struct({debit})))")
-        .where("record_no IS NOT NULL")
+        changes.selectExpr("ano", f"inline(array({', '.join(sides)}))")
+        .where("scale IS NOT NULL")
+        .groupBy(*_GROUP, "scale")
+        .agg(
+            F.expr("sum(sign) AS enrolled"),
+            F.expr("sum(if(units > 0, sign, 0)) AS assessed_pupils"),
+            F.expr("sum(CAST(sign * units AS DECIMAL(38, 0))) AS units"),
+            F.expr("sum(CAST(sign * units * literate AS DECIMAL(38, 0))) AS literate_units"),
+        )
+        .groupBy(*_GROUP)
+        .agg(
+            F.expr("sum(enrolled) AS enrolled"),
+            F.expr("sum(assessed_pupils) AS assessed_pupils"),
+            F.expr("map_from_entries(collect_list(struct(scale, struct(units, literate_units)))) AS sums"),
+        )
     )
 
 
 def _add_to_stored(paired: DataFrame) -> DataFrame:
-    totals = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in _SUMS}
-    uncounted = paired.where(beats_stored(["last_batch_no"], ">"))
-    return uncounted.withColumns(totals).withColumn("rate", snap_to_zero(LITERACY_RATE))
+    added = ", ".join(f"nvl(new.{name}, 0) + nvl(old.{name}, 0) AS {name}" for name in ("units", "literate_units"))
+    sums = f"nvl(map_zip_with(sums, stored.sums, (scale, new, old) -> struct({added})), sums)"
+
+    def total(name: str) -> str:
+        term = f"double(entry.value.{name}) * pow(2, entry.key - array_max(map_keys(sums)))"
+        return f"aggregate(sort_array(map_entries(sums)), 0D, (total, entry) -> total + {term})"
+
+    counts = {name: F.expr(f"{name} + nvl(stored.{name}, 0)") for name in ("enrolled", "assessed_pupils")}
+    return (
+        paired.where(beats_stored(["last_batch_no"], ">"))
+        .withColumns(counts | {"sums": F.expr(f"map_filter({sums}, (scale, sum) -> sum.units > 0)")})
+        .withColumn("rate", F.expr(f"100 * try_divide({total('literate_units')}, {total('units')})"))
+        .withColumn("rate", snap_to_zero("rate"))
+    )
 
 
 def stream_pupil_rates(
@@ -63,29 +85,18 @@ def stream_pupil_rates(
 ) -> DataFrame:
     """Keep literacy rates per municipality current while records arrive late, twice and out of order.
 
-    Pupils are booked like entries in an account: a record with a lower number reverses the pupil's
-    earlier entry and adds its own. A batch thus writes only its own entries, never the pupil
-    table, and adds their sums to the stored totals, which remember the last batch they have taken.
+    The record that counts for each pupil is stored by year and range of pupil ids, and a batch reads
+    only the ranges it touches. The rates are updated before the pupils and remember the last batch
+    they have taken, so a batch that comes again after a stop counts once.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    entries = BatchTable(
-        warehouse.location(ENTRIES_TABLE),
-        f"ano bigint, id_aluno bigint, record_no bigint, co_municipio string, {_SUMS_SCHEMA}",
-    )
-    rates = KeyedTable(
-        warehouse.location(RATES_TABLE),
-        f"ano bigint, co_municipio string, {_SUMS_SCHEMA}, rate double, last_batch_no bigint",
-        key=_GROUP,
-        partition_by=("ano",),
-    )
+    pupils = KeyedTable(warehouse.location(COUNTED_PUPILS_TABLE), _PUPIL, PUPIL_KEY, ("ano",))
+    rates = KeyedTable(warehouse.location(RATES_TABLE), _RATE, _GROUP, ("ano",))
 
     def book(records: DataFrame, batch_no: int) -> None:
-        arrivals = _as_entries(records)
-        if batch_no > 0:
-            arrivals = _against_earlier(arrivals, entries.read(before=batch_no))
-        booked = entries.write(batch_no, arrivals)
-        sums = booked.groupBy(*_GROUP).agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
-        rates.merge(sums.selectExpr("*", f"{batch_no}L AS last_batch_no"), _add_to_stored)
+        changes = checkpoint(pupils.pair(_as_counted(records)).where(beats_stored(["record_no"], "<")))
+        rates.merge(_differences(changes).selectExpr("*", f"{batch_no}L AS last_batch_no"), _add_to_stored)
+        pupils.apply(changes)
 
     run_stream(stream_table(spark, data_dir, "pupil_results", pace.files_per_batch), book, warehouse, RATES_TABLE, pace)
     return rates.read().where("enrolled > 0").select(*_GROUP, "enrolled", "assessed_pupils", "rate")

@@ -1,11 +1,20 @@
 """Run a stream and hand its batches to a job."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tablerefinery.functions.names import text_literal
+from tablerefinery.session import checkpoint
+from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.warehouse import Warehouse
+from tablerefinery.sources.bronze import Bronze, BronzeFolder
+
+BatchJob = Callable[[DataFrame, int], None]
+
+_VERSION = ("nome", "modified_at", "size_bytes")
 
 
 @dataclass(frozen=True)
@@ -20,9 +29,7 @@ class Pace:
     interval: str | None = None
 
 
-def run_stream(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, target: str, pace: Pace
-) -> None:
+def run_stream(stream: DataFrame, apply_batch: BatchJob, warehouse: Warehouse, target: str, pace: Pace) -> None:
     """Feed a stream to `apply_batch`, resuming where the last stream into the table `target` stopped.
 
     Progress is kept in the warehouse, so that it lives exactly as long as the tables it describes.
@@ -40,3 +47,33 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def watch_files(
+    bronze: Bronze, wanted: Column, apply_batch: BatchJob, warehouse: Warehouse, target: str, pace: Pace
+) -> None:
+    """Feed the `wanted` files of a bronze layer to `apply_batch` as they land, like `run_stream`.
+
+    A folder of loose files is listed here and held against a table of the files already taken, as
+    Spark's file stream never shows empty files or names that start with `_` or `.`. A file that
+    changes after it was taken, such as an upload that was still running, is taken again.
+    """
+    if not isinstance(bronze, BronzeFolder):
+        return run_stream(bronze.arrivals(pace.files_per_batch).where(wanted), apply_batch, warehouse, target, pace)
+    taken = BatchTable(
+        warehouse.location(f"streams.{target}") / "taken", "nome string, modified_at timestamp, size_bytes bigint"
+    )
+    while True:
+        listing = bronze.listed_afresh().files.where(wanted)
+        batch_is_full = True
+        while batch_is_full:
+            new = listing.join(taken.read(), list(_VERSION), "left_anti")
+            batch = checkpoint(new.orderBy("modified_at", "nome").limit(pace.files_per_batch))
+            if size := batch.count():
+                apply_batch(batch, taken.next_batch_no())
+                taken.write(taken.next_batch_no(), batch.select(*_VERSION))
+            batch_is_full = size == pace.files_per_batch
+        if not pace.interval:
+            return
+        (pause,) = warehouse.spark.sql(f"SELECT INTERVAL {text_literal(pace.interval)}").first()
+        time.sleep(pause.total_seconds())

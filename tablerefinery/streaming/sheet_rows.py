@@ -86,7 +86,6 @@ def stream_quality_daily(
         warehouse.location(DAILY_QUALITY_TABLE),
         "landing_day date, rule string, status string, records_checked bigint, failures bigint",
         key=("landing_day", "rule"),
-        buckets=1,
     )
 
     def recount(keys: DataFrame, batch_no: int) -> None:

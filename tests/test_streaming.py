@@ -3,23 +3,26 @@
 import shutil
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
+from tablerefinery.plans.workbooks import families
 from tablerefinery.sinks.batches import BatchTable
-from tablerefinery.sinks.keyed import KeyedTable
+from tablerefinery.sinks.keyed import ROWS_PER_FILE, KeyedTable
 from tablerefinery.sinks.members import MemberStore
 from tablerefinery.sinks.storage import Location
+from tablerefinery.sources.bronze import BronzeTables
 from tablerefinery.sources.tables import table_path
 from tablerefinery.sql_files import load_sql
 from tablerefinery.streaming import landed_files
-from tablerefinery.streaming.pupil_rates import stream_pupil_rates
+from tablerefinery.streaming.pupil_rates import COUNTED_PUPILS_TABLE, stream_pupil_rates
 from tablerefinery.streaming.runner import Pace
 from tablerefinery.streaming.sheet_rows import stream_quality_daily, stream_silver_keep_first
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_at
 from tests.support.files import workbook
-from tests.support.tables import deliver, landed, manifest, query, raw_rows
+from tests.support.tables import deliver, landed, local_folder, manifest, query, raw_rows
 
 
 @pytest.fixture
@@ -54,10 +57,43 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(run_with_a_sto
     assert_same_rows(result, query(awkward_dir, load_sql(job.__name__)))
 
 
-def test_a_batch_that_was_half_stored_counts_once(run_with_a_stop, awkward_dir):
-    between_two_moved_files = stopping_at(Location, "move_data_files", call_no=3, after=True)
-    result = run_with_a_stop(stream_silver_keep_first, "municipal_results", between_two_moved_files)
-    assert_same_rows(result, query(awkward_dir, load_sql("stream_silver_keep_first")))
+@pytest.mark.parametrize(
+    ("job", "table", "commit_no"), [
+        (stream_silver_keep_first, "municipal_results", 2), (stream_pupil_rates, "pupil_results", 4)
+    ]
+)
+def test_a_batch_that_was_half_stored_counts_once(run_with_a_stop, awkward_dir, job, table, commit_no):
+    result = run_with_a_stop(job, table, stopping_at(Location, "touch", call_no=commit_no))
+    assert_same_rows(result, query(awkward_dir, load_sql(job.__name__)))
+
+
+def record(record_no, id_aluno, weight, literate):
+    marks = {"in_presenca": 1, "vl_peso": weight, "vl_proficiencia": 700.0, "in_alfabetizado": literate}
+    return {"record_no": record_no, "ano": 2025, "id_aluno": id_aluno, "co_municipio": "a"} | marks
+
+
+@pytest.mark.parametrize(("gross", "usual"), [(1e17, 1.0), (1.7e308, 5e-324)])
+def test_correcting_a_gross_weight_leaves_the_other_pupils_their_share(spark, tmp_path, warehouse, gross, usual):
+    deliver(tmp_path, "pupil_results", [record(9, 1, gross, 1), record(8, 2, usual, 0)])
+    assert tuples(stream_pupil_rates(spark, str(tmp_path), warehouse)) == [(2025, "a", 2, 2, 100.0)]
+    deliver(tmp_path, "pupil_results", [record(1, 1, usual, 1)])
+    assert tuples(stream_pupil_rates(spark, str(tmp_path), warehouse)) == [(2025, "a", 2, 2, 50.0)]
+
+
+def test_a_late_small_batch_reads_only_the_pupils_near_it(spark, tmp_path, warehouse, settings):
+    settings({ROWS_PER_FILE.key: 10})
+    deliver(tmp_path, "pupil_results", [record(1000 + number, number, 1.0, 0) for number in range(200)])
+    stream_pupil_rates(spark, str(tmp_path), warehouse)
+    # Every other file of the history is damaged on purpose, so that reading it would fail the batch.
+    files = list(local_folder(warehouse, COUNTED_PUPILS_TABLE).glob("rows/**/*.parquet"))
+    for path in files:
+        if 77 not in pq.ParquetFile(path).read()["id_aluno"].to_pylist():
+            path.write_bytes(b"damaged")
+
+    deliver(tmp_path, "pupil_results", [record(1, 77, 1.0, 1)])
+
+    assert tuples(stream_pupil_rates(spark, str(tmp_path), warehouse)) == [(2025, "a", 200, 200, 0.5)]
+    assert len(files) >= 20
 
 
 def test_a_pupil_who_moves_leaves_no_empty_municipality_behind(spark, tmp_path, warehouse):
@@ -69,14 +105,15 @@ def test_a_pupil_who_moves_leaves_no_empty_municipality_behind(spark, tmp_path,
 
 
 def test_workbooks_in_any_order_give_the_full_build(run_with_a_stop, awkward_dir, monkeypatch):
-    decoded, stage_workbooks = [], landed_files.stage_workbooks
+    decoded, read_workbooks = [], families.read_workbooks
 
     def recording(files, header_row):
         decoded.append({name for (name,) in files.select("nome").collect()})
-        return stage_workbooks(files, header_row)
+        return read_workbooks(files, header_row)
 
-    monkeypatch.setattr(landed_files, "stage_workbooks", recording)
-    result = run_with_a_stop(landed_files.stream_workbook_ingest, "bronze_files", stopping_at(KeyedTable, "_add_rows"))
+    monkeypatch.setattr(families, "read_workbooks", recording)
+    stop = stopping_at(KeyedTable, "apply", call_no=2)
+    result = run_with_a_stop(landed_files.stream_workbook_ingest, "bronze_files", stop)
 
     assert_same_rows(result, brute_force.first_per_key(brute_force.municipal_sheet_rows(awkward_dir)))
     first, stopped, repeated, last = decoded
@@ -92,6 +129,13 @@ def test_a_workbook_that_lands_late_but_is_listed_first_replaces_stored_rows(spa
         assert tuples(result.select("co_uf", "_source_file")) == [(state, name)]
 
 
+def test_undeclared_cells_of_arriving_workbooks_are_stored(spark, tables, warehouse):
+    files = {"resultados_municipios_a.xlsx": workbook(["ANO", "LEVEL"], [2023, 4])}
+    bronze = BronzeTables(spark, tables(source_manifest=manifest(*files), bronze_files=landed(files)))
+    stored = landed_files.watch_workbooks(bronze, warehouse).selectExpr("ano", "inline(extras)")
+    assert tuples(stored) == [(2023, "LEVEL", "int", "4")]
+
+
 def test_an_unreadable_listed_workbook_is_named_and_skipped(spark, tables, caplog):
     files = {"resultados_municipios_bad.xlsx": b"junk", "resultados_municipios_ok.xlsx": workbook(["ANO"], [2023])}
     data_dir = tables(source_manifest=manifest(*files, "resultados_municipios_late.xlsx"), bronze_files=landed(files))
