@@ -10,7 +10,7 @@ from tablerefinery.operators.joins import lookup_join
 from tablerefinery.plans.specs import SHEET_ORDER
 from tablerefinery.sources.tables import read_table
 
-_VALUE_COLUMNS = {
+VALUE_COLUMNS = {
     "bigint": "long_value",
     "double": "double_value",
     "boolean": "bool_value",
@@ -19,10 +19,10 @@ _VALUE_COLUMNS = {
 }
 
 
-def _extra_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def extra_cells(rows: DataFrame) -> DataFrame:
+    """One row per entry of `extras` that has a header, a kind and a cell, with the header stripped."""
     return (
-        read_table(spark, data_dir, "municipal_results")
-        .selectExpr(*SHEET_ORDER, "posexplode(extras) AS (position, entry)")
+        rows.selectExpr(*SHEET_ORDER, "posexplode(extras) AS (position, entry)")
         .select(*SHEET_ORDER, "position", "entry.*")
         .dropna()
         .withColumn("header", stripped("header"))
@@ -31,7 +31,7 @@ def _extra_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pass-through columns that mix kinds of cells, and the type each can be stored in."""
-    return profile_kinds(_extra_cells(spark, data_dir)).selectExpr(
+    return profile_kinds(extra_cells(read_table(spark, data_dir, "municipal_results"))).selectExpr(
         "header", "cells", "array_join(kinds, ',') AS kinds", "is_mixed", "stored_type"
     )
 
@@ -42,11 +42,11 @@ def mixed_columns_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     The cell goes into the one value column of that type. Of two cells with one header in a row,
     the first wins.
     """
-    cells = _extra_cells(spark, data_dir)
+    cells = extra_cells(read_table(spark, data_dir, "municipal_results"))
     types = profile_kinds(cells).select("header", "stored_type")
     typed = lookup_join(keep_first(cells, [*SHEET_ORDER, "header"], ["position"]), types, ["header"])
     values = (
         F.when(F.expr(f"stored_type = '{stored_type}'"), cast_cell("cell", stored_type)).alias(column)
-        for stored_type, column in _VALUE_COLUMNS.items()
+        for stored_type, column in VALUE_COLUMNS.items()
     )
     return typed.select(*SHEET_ORDER, "header", "stored_type", *values)

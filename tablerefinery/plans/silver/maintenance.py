@@ -14,7 +14,7 @@ from tablerefinery.operators.joins import null_safe_join, where_in
 from tablerefinery.operators.ordered import slice_in_order, with_neighbours, with_running_total
 from tablerefinery.operators.quality import with_complete_key
 from tablerefinery.operators.summary import group_count
-from tablerefinery.plans.silver.results import first_per_key, typed_results
+from tablerefinery.plans.silver.results import PASS_THROUGH, first_per_key, typed_results
 from tablerefinery.plans.specs import MUNICIPAL, SHEET_ORDER, utc_now
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.keyed import KeyedTable, beats_stored
@@ -31,27 +31,31 @@ HISTORY_TABLE = "silver.indicador_municipio_history"
 
 _LANDING_ORDER = ("landed_at", *SHEET_ORDER)
 _LINEAGE = "file_no bigint, sheet_row bigint, landed_at timestamp"
-_SILVER_SCHEMA = f"""{MUNICIPAL.schema}, {_LINEAGE}, _source_file string,
+_CELLS = f"""{MUNICIPAL.schema}, sg_uf string, no_municipio string,
+    extras array<struct<header: string, kind: string, cell: string>>"""
+SILVER_SCHEMA = f"""{_CELLS}, {_LINEAGE}, _source_file string,
     ingested_at timestamp, source string, version string"""
 
 
 def merged_table(warehouse: Warehouse) -> KeyedTable:
     """The silver rows, stored with the input position that later deliveries have to beat."""
-    return KeyedTable(warehouse.location(MERGED_TABLE), _SILVER_SCHEMA, MUNICIPAL.key, MUNICIPAL.partition_by)
+    return KeyedTable(warehouse.location(MERGED_TABLE), SILVER_SCHEMA, MUNICIPAL.key, MUNICIPAL.partition_by)
 
 
 def current_table(warehouse: Warehouse) -> KeyedTable:
     """The most recently landed values of every complete key."""
-    schema = f"{MUNICIPAL.schema}, {_LINEAGE}, source_file string"
+    schema = f"{_CELLS}, {_LINEAGE}, source_file string"
     return KeyedTable(warehouse.location(CURRENT_TABLE), schema, MUNICIPAL.key, MUNICIPAL.partition_by)
 
 
-def _storable_silver(typed: DataFrame) -> DataFrame:
-    survivors = first_per_key(typed).select(*MUNICIPAL.columns, *_LANDING_ORDER, "_source_file")
+def storable_silver(typed: DataFrame) -> DataFrame:
+    """The first of the typed rows of each key, with the columns of SILVER_SCHEMA."""
+    survivors = first_per_key(typed).select(*MUNICIPAL.columns, *PASS_THROUGH, *_LANDING_ORDER, "_source_file")
     return MUNICIPAL.stamped(survivors, utc_now())
 
 
-def _split_at(typed: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+def split_at(typed: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows landed before `cutoff`, and the others."""
     earlier = F.col("landed_at") < cutoff
     return typed.where(earlier), typed.where(~earlier)
 
@@ -72,7 +76,7 @@ def merge_delivery(table: KeyedTable, typed: DataFrame) -> DataFrame:
         winners = paired.where(beats_stored(SHEET_ORDER, "<"))
         return winners.withColumn("outcome", F.expr("if(stored IS NULL, 'inserted', 'replaced')"))
 
-    return table.merge(_storable_silver(typed), earlier_rows_win)
+    return table.merge(storable_silver(typed), earlier_rows_win)
 
 
 def upsert_corrections(table: KeyedTable, typed: DataFrame) -> DataFrame:
@@ -87,12 +91,12 @@ def upsert_corrections(table: KeyedTable, typed: DataFrame) -> DataFrame:
         return paired.where(beats_stored(_LANDING_ORDER, ">")).withColumn("outcome", F.expr(outcome))
 
     latest = keep_last(with_complete_key(typed, MUNICIPAL.key), MUNICIPAL.sort_key, _LANDING_ORDER)
-    return table.merge(latest.select(*MUNICIPAL.columns, *_LANDING_ORDER, "source_file"), later_rows_win)
+    return table.merge(latest.select(*MUNICIPAL.columns, *PASS_THROUGH, *_LANDING_ORDER, "source_file"), later_rows_win)
 
 
 def refresh_years(location: Location, typed: DataFrame, years: DataFrame) -> None:
     """Rebuild the partitions of some `years` from all typed rows, and leave the others' files alone."""
-    rebuilt = _storable_silver(where_in(typed, "ano", years))
+    rebuilt = storable_silver(where_in(typed, "ano", years))
     write_partitioned(rebuilt, location, MUNICIPAL.partition_by, Replace.WRITTEN_PARTITIONS)
 
 
@@ -104,7 +108,7 @@ def silver_incremental_merge(
     Returns the merged table, each key marked `inserted`, `replaced` or `kept`.
     """
     table = merged_table(warehouse or Warehouse.scratch(spark))
-    first_load, delivery = _split_at(typed_results(spark, data_dir), cutoff)
+    first_load, delivery = split_at(typed_results(spark, data_dir), cutoff)
     if not table.exists():
         merge_delivery(table, first_load)
     merged = _with_outcome(table, merge_delivery(table, delivery), otherwise="kept")
@@ -119,7 +123,7 @@ def silver_correction_upsert(
     Returns the final table, each key marked `inserted`, `updated` or `unchanged`.
     """
     table = current_table(warehouse or Warehouse.scratch(spark))
-    first_load, delivery = _split_at(typed_results(spark, data_dir), cutoff)
+    first_load, delivery = split_at(typed_results(spark, data_dir), cutoff)
     if not table.exists():
         upsert_corrections(table, first_load)
     current = _with_outcome(table, upsert_corrections(table, delivery), otherwise="unchanged")
@@ -132,18 +136,18 @@ def silver_year_refresh(
     """Rebuild only the years of silver that the rows landed since `cutoff` touch, and report per year."""
     location = (warehouse or Warehouse.scratch(spark)).location(YEARLY_TABLE)
     typed = typed_results(spark, data_dir)
-    first_load, delivery = _split_at(typed, cutoff)
+    first_load, delivery = split_at(typed, cutoff)
     loaded = location / "_LOADED"
     if not loaded.exists():
-        write_partitioned(_storable_silver(first_load), location, MUNICIPAL.partition_by, Replace.WHOLE_TABLE)
+        write_partitioned(storable_silver(first_load), location, MUNICIPAL.partition_by, Replace.WHOLE_TABLE)
         loaded.touch()
 
-    before = checkpoint(group_count(location.read_parquet(_SILVER_SCHEMA), "ano", True, "rows_before"))
+    before = checkpoint(group_count(location.read_parquet(SILVER_SCHEMA), "ano", True, "rows_before"))
     touched = delivery.selectExpr("ano", "true AS rewritten").distinct()
     refresh_years(location, typed, touched)
 
     after = (
-        location.read_parquet(_SILVER_SCHEMA)
+        location.read_parquet(SILVER_SCHEMA)
         .groupBy("ano")
         .agg(F.count("*").alias("rows_after"), F.count_if(F.col("landed_at") >= cutoff).alias("rows_from_new"))
     )

@@ -16,6 +16,9 @@ from tablerefinery.sources.tables import TARGET_YEARS, read_table
 
 QUARANTINE_TABLE = "quarantine.indicador_municipio"
 
+# The columns of the raw municipal rows that are stored as they come.
+PASS_THROUGH = ("sg_uf", "no_municipio", "extras")
+
 
 def typed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw municipal row with all its columns, the declared ones typed."""
@@ -96,7 +99,7 @@ def silver_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, mode: Mode) -> DataFrame:
     raw = read_table(spark, data_dir, "municipal_results").selectExpr(
-        *MUNICIPAL.columns, "sg_uf", "no_municipio", "source_file AS _source_file", *SHEET_ORDER
+        *MUNICIPAL.columns, *PASS_THROUGH, "source_file AS _source_file", *SHEET_ORDER
     )
     return publish_silver(raw, MUNICIPAL, warehouse or Warehouse.scratch(spark), mode).table
 
@@ -128,7 +131,7 @@ def silver_quarantine_build(spark: SparkSession, data_dir: str, warehouse: Wareh
     raw = read_table(spark, data_dir, "municipal_results")
     # A bad year is typed as null and so already fails the test for a complete key.
     sound = with_complete_key(MUNICIPAL.typed(raw.where(~is_bad_integer("co_uf")), strict=False), MUNICIPAL.key)
-    columns = (*MUNICIPAL.columns, "sg_uf", "no_municipio", *SHEET_ORDER, "_source_file")
+    columns = (*MUNICIPAL.columns, *PASS_THROUGH, *SHEET_ORDER, "_source_file")
     accepted = MUNICIPAL.stamped(first_per_key(sound).select(*columns), utc_now())
     published = warehouse.replace(MUNICIPAL.table, accepted, MUNICIPAL.partition_by)
 

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (extras), 1 AS input_no FROM municipal_results
+SELECT *, 1 AS input_no FROM municipal_results
 UNION ALL BY NAME
 SELECT *, 2 AS input_no FROM state_results

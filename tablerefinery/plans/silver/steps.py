@@ -36,7 +36,7 @@ def pupil_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the state rows under the municipal rows by column name; what they lack is null."""
     tables = (read_table(spark, data_dir, name) for name in ("municipal_results", "state_results"))
-    return conform.union_by_name([conform.trim_column_names(table.drop("extras")) for table in tables])
+    return conform.union_by_name([conform.trim_column_names(table) for table in tables])
 
 
 def integer_cells(spark: SparkSession, data_dir: str) -> DataFrame:
