@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablerefinery.functions.numbers import is_finite
 from tablerefinery.plans.silver.context import NETWORK_KEY, municipal_stats_wide, school_index_rows, socio_rows
 from tablerefinery.plans.silver.results import rated, silver_rows
 from tablerefinery.plans.specs import MUNICIPAL
@@ -23,20 +24,24 @@ def year_before(column: str) -> Column:
     return F.when(F.lag("ano").over(series) + 1 == F.col("ano"), F.lag(column).over(series))
 
 
-def add_context(silver: DataFrame, stats: DataFrame, socio: DataFrame, school_index: DataFrame) -> DataFrame:
-    """The gold rows. Every context table has one row per join key, so none adds or removes a result.
+def prior_index() -> Column:
+    """The latest finite school index of an edition before the row's year, which so cannot know its result."""
+    earlier = (
+        F.when((F.col("ano") > edition) & is_finite(f"vl_{edition}"), F.col(f"vl_{edition}"))
+        for edition in reversed(INDEX_EDITIONS)
+    )
+    return F.coalesce(*earlier)
 
-    `prior_index` comes from the latest edition before the result's year, so that it cannot know
-    the result.
-    """
-    earlier_editions = (f"if(ano > {edition}, vl_{edition}, NULL)" for edition in reversed(INDEX_EDITIONS))
+
+def add_context(silver: DataFrame, stats: DataFrame, socio: DataFrame, school_index: DataFrame) -> DataFrame:
+    """The gold rows. Every context table has one row per join key, so none adds or removes a result."""
     return (
         rated(silver)
         .withColumn("prior_rate", year_before("rate"))
         .join(socio, list(NETWORK_KEY), "left")
         .join(school_index, list(NETWORK_KEY), "left")
         .join(stats, "co_municipio", "left")
-        .withColumn("prior_index", F.expr(f"coalesce({', '.join(earlier_editions)})"))
+        .withColumn("prior_index", prior_index())
         .select(*MUNICIPAL.key, "co_uf", "rate", "target", "prior_rate", *CONTEXT_FACTORS)
     )
 

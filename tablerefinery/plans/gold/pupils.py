@@ -1,5 +1,7 @@
 """Statistics computed from the pupil records."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,15 +72,18 @@ def score_spread(pupils: DataFrame) -> DataFrame:
     """Exact weighted percentiles of the assessed pupils' scores per year and municipality.
 
     A percentile is the lowest score at which the weight so far reaches that share of the group's.
-    Weights are added as decimals, so the result does not depend on the order of addition.
+    Weights are added as decimals, so the result does not depend on the order of addition. The widest
+    decimal can compare a group's weights up to a sum of 1e33; anything more fails the job.
     """
     group, order = ["ano", "co_municipio"], ["vl_proficiencia", "id_aluno"]
+    too_heavy = "raise_error(concat('The weight of record ', record_no, ' is too large to add exactly: ', vl_peso))"
     scores = pupils.where("assessed AND co_municipio IS NOT NULL").selectExpr(
-        *group, *order, "id_escola", "CAST(vl_peso AS DECIMAL(27, 4)) AS weight"
+        *group, *order, "id_escola", f"if(vl_peso < 1e33, CAST(vl_peso AS DECIMAL(38, 4)), {too_heavy}) AS weight"
     )
+    shares = {percent: Fraction(percent, 100).as_integer_ratio() for percent in SPREAD_PERCENTILES}
     percentiles = (
-        F.expr(f"min(if(100 * running >= {percent} * total, vl_proficiencia, NULL)) AS p{percent}")
-        for percent in SPREAD_PERCENTILES
+        F.expr(f"min(if({whole} * running >= {part} * total, vl_proficiencia, NULL)) AS p{percent}")
+        for percent, (part, whole) in shares.items()
     )
     return (
         cumulate(scores, group, order, "weight")

@@ -1,8 +1,8 @@
 WITH weighed AS (
     SELECT
         *,
-        sum(vl_peso::DECIMAL(27, 4)) OVER (PARTITION BY ano, co_municipio ORDER BY vl_proficiencia) AS reached,
-        sum(vl_peso::DECIMAL(27, 4)) OVER (PARTITION BY ano, co_municipio) AS whole
+        sum(vl_peso::DECIMAL(37, 4)) OVER (PARTITION BY ano, co_municipio ORDER BY vl_proficiencia) AS reached,
+        sum(vl_peso::DECIMAL(37, 4)) OVER (PARTITION BY ano, co_municipio) AS whole
     FROM $pupil_silver_build
     WHERE assessed AND co_municipio IS NOT NULL
 )
