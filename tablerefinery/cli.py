@@ -9,8 +9,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablerefinery.errors import RefineryError, SetupError
+from tablerefinery.errors import FaultyFilesError, RefineryError, SetupError
 from tablerefinery.jobs import JOBS
+from tablerefinery.plans.gold.from_files import build_gold
 from tablerefinery.plans.landing.audit import audit_bronze
 from tablerefinery.plans.landing.extraction import land_sources, repair_extractions
 from tablerefinery.plans.publish import Mode
@@ -24,6 +25,7 @@ from tablerefinery.sinks.loose_files import export_members
 from tablerefinery.sinks.members import MemberStore
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.bronze import Bronze, BronzeFolder, BronzeTables
+from tablerefinery.sources.tables import read_table
 from tablerefinery.sources.workbooks import HEADER_ROW
 from tablerefinery.streaming.landed_files import watch_archives, watch_workbooks
 from tablerefinery.streaming.runner import Pace
@@ -49,8 +51,8 @@ def _pace(options: argparse.Namespace) -> Pace:
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Compare the manifest with what has landed."""
-    return audit_bronze(_bronze(spark, options))
+    """Compare the manifest with what has landed and with what the warehouse has extracted."""
+    return audit_bronze(_bronze(spark, options), _warehouse(spark, options) if options.warehouse else None)
 
 
 def _preflight(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,11 +92,20 @@ def _family(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build a silver table from any other family of listed workbooks."""
     roles = {role: tuple(getattr(options, role)) for role in COLUMN_ROLES}
     layout = TableSpec(options.table, options.source or f"bronze/{options.pattern}", **roles)
-    family = WorkbookFamily(options.pattern, layout, options.header_row)
+    family = WorkbookFamily(options.pattern, layout, options.header_row, options.max_columns)
     bronze, warehouse = _bronze(spark, options), _warehouse(spark, options)
     return build_silver(bronze, warehouse, family, options.mode, options.skip_faulty).quality
 
 
+def _gold(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Land, load every source into silver, and build the results in their context."""
+    if options.manifest:
+        context_files = BronzeFolder(spark, options.manifest, options.context or options.bronze).files
+    else:
+        context_files = read_table(spark, options.context or options.bronze, "context_files")
+    return build_gold(_bronze(spark, options), context_files, _warehouse(spark, options))
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the silver tables from the raw tables, and every report from them."""
     return refresh_warehouse(options.tables, _warehouse(spark, options))
@@ -105,8 +116,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     arguments = {}
     if options.warehouse:
         arguments["warehouse"] = _warehouse(spark, options)
-    if options.cutoff:
-        arguments["cutoff"] = options.cutoff
+    arguments |= {name: value for name in ("cutoff", "files", "run_at") if (value := getattr(options, name))}
     if _pace(options) != Pace():
         arguments["pace"] = _pace(options)
     job = JOBS[options.job]
@@ -149,18 +159,21 @@ def _parser() -> argparse.ArgumentParser:
         ("--table", {"required": True, "help": "database.name"}),
         ("--source", {"help": "value of the source audit column"}),
         ("--header-row", {"type": int, "default": HEADER_ROW}),
+        ("--max-columns", {"type": int, "default": WorkbookFamily.max_columns, "help": "most distinct headers"}),
         ("--skip-faulty", {"action": "store_true", "help": "report missing and unreadable files and go on"}),
         *((f"--{role.replace('_', '-')}", headers | {"required": role == "key"}) for role in COLUMN_ROLES),
     )
     job = _options(
         ("job", {"choices": JOBS, "metavar": "JOB"}),
         ("--cutoff", {"type": _instant, "help": "merges: rows landed from this time on are the delivery"}),
+        ("--files", {"nargs": "+", "metavar": "NAME", "help": "withdrawal: the workbooks to take out"}),
+        ("--run-at", {"type": _instant, "help": "quality log: the time of the run, if not now"}),
     )
     tables = _options(("--tables", {"required": True, "help": "folder of the raw tables"}))
     mode = _options(("--mode", {"type": Mode, "choices": list(Mode), "default": Mode.CATALOG}))
     warehouse = _warehouse_options()
     actions = {
-        _audit: [bronze],
+        _audit: [bronze, _warehouse_options(required=False)],
         _preflight: [bronze],
         _land: [bronze, warehouse],
         _repair: [bronze, warehouse],
@@ -168,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         _watch: [_options(("kind", {"choices": ["workbooks", "archives"]})), bronze, warehouse, pace],
         _silver: [bronze, warehouse, mode],
         _family: [bronze, warehouse, mode, family],
+        _gold: [bronze, warehouse, _options(("--context", {"help": "folder of the directory and index files"}))],
         _refresh: [tables, warehouse],
         _run: [job, tables, _warehouse_options(required=False), pace],
     }
@@ -195,6 +209,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = options.action(build_session(options.master), options)
     except RefineryError as error:
         print(f"error: {error}", file=sys.stderr)
+        if isinstance(error, FaultyFilesError):
+            for name, reason in error.files.orderBy("nome").toLocalIterator():
+                print(f"{name}\t{reason}", file=sys.stderr)
         return 1
     if options.output:
         result.write.parquet(options.output)

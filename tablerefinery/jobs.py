@@ -2,6 +2,7 @@
 
 from tablerefinery.plans.gold.comparisons import context_correlations, socio_quintile_gap, state_rank_changes
 from tablerefinery.plans.gold.features import gold_municipal_features
+from tablerefinery.plans.gold.from_files import bronze_to_gold
 from tablerefinery.plans.gold.pupils import (
     absence_weight_raking,
     approx_score_quantiles,
@@ -38,6 +39,7 @@ from tablerefinery.plans.quality.values import (
     quality_value_rules,
     rate_outlier_trimming,
 )
+from tablerefinery.plans.rehearsals import quality_log_rehearsal, snapshot_rehearsal
 from tablerefinery.plans.silver.context import (
     municipal_stats_wide,
     municipality_dimension,
@@ -45,6 +47,8 @@ from tablerefinery.plans.silver.context import (
     socio_silver_build,
     stats_json_load,
 )
+from tablerefinery.plans.silver.directories import directory_json_load
+from tablerefinery.plans.silver.evolution import silver_schema_evolution
 from tablerefinery.plans.silver.extras import mixed_columns_to_text, mixed_type_profile
 from tablerefinery.plans.silver.maintenance import (
     result_revision_history,
@@ -81,14 +85,17 @@ from tablerefinery.plans.silver.steps import (
     year_partitions,
     years_loaded,
 )
+from tablerefinery.plans.silver.withdrawal import silver_file_withdrawal
 from tablerefinery.plans.workbooks.build import (
     bronze_to_silver,
+    silver_build_log,
     silver_catalog_build,
     silver_notebook_build,
     silver_snapshot_build,
     socio_workbook_build,
     workbook_family_build,
 )
+from tablerefinery.plans.workbooks.context import school_index_archive_load
 from tablerefinery.plans.workbooks.inspection import workbook_preflight, workbook_scan, workbook_union_schema
 from tablerefinery.plans.workbooks.steps import (
     build_preview,
@@ -114,6 +121,7 @@ JOBS = {
         silver_catalog_build,
         silver_snapshot_build,
         silver_notebook_build,
+        silver_build_log,
         workbook_family_build,
         socio_workbook_build,
         workbook_scan,
@@ -124,6 +132,8 @@ JOBS = {
         header_kinds,
         united_workbooks,
         build_preview,
+        directory_json_load,
+        school_index_archive_load,
         municipality_dimension,
         stats_json_load,
         municipal_stats_wide,
@@ -134,6 +144,8 @@ JOBS = {
         silver_incremental_merge,
         silver_correction_upsert,
         silver_year_refresh,
+        silver_file_withdrawal,
+        silver_schema_evolution,
         result_revision_history,
         microdata_archive_load,
         pupil_silver_build,
@@ -183,6 +195,7 @@ JOBS = {
         state_rank_changes,
         socio_quintile_gap,
         context_correlations,
+        bronze_to_gold,
         gold_municipal_features,
         literacy_rollup,
         school_literacy_rates,
@@ -201,5 +214,7 @@ JOBS = {
         stream_pupil_rates,
         stream_silver_keep_first,
         stream_quality_daily,
+        snapshot_rehearsal,
+        quality_log_rehearsal,
     )
 }

@@ -3,8 +3,7 @@
 A retried append leaves exact copies of its rows in the log; every report counts those once.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,10 @@ from pyspark.sql import functions as F
 from tablerefinery.operators.dedup import leading_rows
 from tablerefinery.operators.ordered import cumulate, slice_in_order, with_neighbours
 from tablerefinery.plans.silver.results import typed_results
-from tablerefinery.plans.specs import MUNICIPAL
+from tablerefinery.plans.specs import MUNICIPAL, utc_now
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
 from tablerefinery.sources.tables import read_table
 
-SCHEDULED_RUNS = (datetime(2027, 1, 1, tzinfo=UTC), datetime(2027, 1, 2, tzinfo=UTC))
-
 _CHECK = ("table_name", "rule")
 
 
@@ -75,24 +72,23 @@ def status_board(log: DataFrame) -> DataFrame:
     )
 
 
+def take_over_history(warehouse: Warehouse, history: DataFrame) -> None:
+    """Add the rows of earlier runs to the quality log, once and exactly as they stand, whatever it holds already."""
+    warehouse.ensure_table(QUALITY_LOG, history.schema)
+    taken_over = warehouse.location(QUALITY_LOG) / "_HISTORY_LOADED"
+    if not taken_over.exists():
+        # A run that stopped between these two steps has appended them already.
+        warehouse.append(QUALITY_LOG, history.exceptAll(warehouse.read(QUALITY_LOG).select(history.columns)))
+        taken_over.touch()
+
+
 def quality_log_append(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    run_times: Sequence[datetime] = SCHEDULED_RUNS,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_at: datetime | None = None
 ) -> DataFrame:
-    """Append the municipal key checks of each run to the quality log, and return the whole log.
-
-    An empty log first takes over the history of earlier runs, exactly as it stands.
-    """
+    """Append the municipal key checks to the quality log, after the history of earlier runs, and return the log."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    history = read_table(spark, data_dir, "dq_history")
-    warehouse.ensure_table(QUALITY_LOG, history.schema)
-    if warehouse.read(QUALITY_LOG).isEmpty():
-        warehouse.append(QUALITY_LOG, history)
-    typed = typed_results(spark, data_dir)
-    for run_at in run_times:
-        warehouse.append(QUALITY_LOG, MUNICIPAL.key_quality(typed, run_at))
+    take_over_history(warehouse, read_table(spark, data_dir, "dq_history"))
+    warehouse.append(QUALITY_LOG, MUNICIPAL.key_quality(typed_results(spark, data_dir), run_at or utc_now()))
     return warehouse.read(QUALITY_LOG)
 
 
