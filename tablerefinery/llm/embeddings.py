@@ -172,7 +172,9 @@ def _linked(vectors: DataFrame, total: int, width: int, search: VectorSearch, st
     visits = (
         index.selectExpr("vec_id", "explode(probes) AS list")
         .join(layout, "list")
-        .selectExpr("vec_id", "explode(sequence(first, first + shards - 1)) AS shard", "pmod(hash(vec_id), lanes) AS lane")
+        .selectExpr(
+            "vec_id", "explode(sequence(first, first + shards - 1)) AS shard", "pmod(hash(vec_id), lanes) AS lane"
+        )
         .distinct()
     )
     visitors = index.join(visits, "vec_id").withColumn("visitor", F.lit(True))
@@ -241,7 +243,8 @@ def link_recall(
     """
     rows = _keyed_vectors(vectors, id_column, vector_column).where(_USABLE).withColumn("width", F.size("vector"))
     is_query = F.col("vec_id") % every == 0
-    row_blocks, query_blocks = (max(1, ceil(side.count() / search.shard_vectors)) for side in (rows, rows.where(is_query)))
+    asking = rows.where(is_query)
+    row_blocks, query_blocks = (max(1, ceil(side.count() / search.shard_vectors)) for side in (rows, asking))
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         blocks = f"pmod(hash(vec_id), {own_blocks}) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
@@ -256,7 +259,7 @@ def link_recall(
         return pa.table({"links": [links]})
 
     tiles = dealt(rows, "row_block", row_blocks, "query_block", query_blocks).unionByName(
-        dealt(rows.where(is_query), "query_block", query_blocks, "row_block", row_blocks)
+        dealt(asking, "query_block", query_blocks, "row_block", row_blocks)
     )
     counts = tiles.groupBy("width", "row_block", "query_block").applyInArrow(count_links, "links long")
     (true_links,) = counts.agg(F.sum("links")).first()

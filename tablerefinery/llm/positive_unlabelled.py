@@ -78,7 +78,9 @@ def risk_gradient(logits: np.ndarray, is_positive: np.ndarray, prior: float) ->
     return on_negatives + is_positive * shares * (1 - chances)
 
 
-def fit_bags(bags: Bags, is_positive: np.ndarray, prior: float, features: int, settings: Descent = Descent()) -> BagModel:
+def fit_bags(
+    bags: Bags, is_positive: np.ndarray, prior: float, features: int, settings: Descent = Descent()
+) -> BagModel:
     """Fit non-negative weights for so many `features`. There must be positive and unlabelled bags."""
     usual_size = float(np.exp(np.log1p(bags.sizes).mean()))
     model = BagModel(np.zeros(features), np.array([np.log(prior / (1 - prior)), 1, 0]), usual_size)

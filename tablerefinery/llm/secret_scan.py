@@ -60,7 +60,7 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What to look for. A run in which a pattern of `allow_list` is found is no entropy finding; shapes always count."""
+    """What to look for. A run that contains a pattern of `allow_list` is no entropy finding; shapes always count."""
 
     shapes: tuple[Shape, ...] = SHAPES
     character_classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
