@@ -35,33 +35,39 @@ _SHARDS = "shard int, shard_start long"
 # Blocks are large and already compressed.
 _BLOCK_FILE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
 
-_TEXTS_AT_ONCE = 4096
+_SEGMENTS_AT_ONCE = 128
 # Every kind of place at which `cut_segments` cuts.
 _PROBE = "It's a  test.Of cuts,\n\n  tabs\t and 12 345; more:words!\n(so?) é  ß . \r\nend... "
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def _library_encoder(spec: str) -> Encoder:
+def library_encoder(spec: str) -> Encoder:
     """Encode with the library: segment by segment if the tokenizer is indifferent to the cuts, else text by text."""
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        parts = [
-            pa.array([found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)], ID_LISTS)
-            for some in batched(texts.fill_null("").to_numpy(False), _TEXTS_AT_ONCE)
-        ]
-        return pa.chunked_array(parts, ID_LISTS).combine_chunks()
+    def by_text(texts: pa.Array) -> pa.ListArray:
+        found = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_numpy(False))
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in found], ID_LISTS)
 
-    by_segment = SegmentEncoder(encode)
+    def encode_segments(segments: pa.Array) -> pa.ListArray:
+        # One call takes many segments. The library's batch calls would start threads on cores that are already busy.
+        ids, lengths = [], []
+        for some in batched(segments.to_numpy(False), _SEGMENTS_AT_ONCE):
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths += np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)).tolist()
+        return pa.ListArray.from_arrays(bounds_of(lengths), np.array(ids, np.uint32))
+
+    by_segment = SegmentEncoder(encode_segments)
     probes = pa.array([_PROBE, *(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())])
-    return by_segment if by_segment(probes).equals(encode(probes)) else encode
+    return by_segment if by_segment(probes).equals(by_text(probes)) else by_text
 
 
 def _tokenised(texts: DataFrame, spec: str, end_id: int, id_type: np.dtype) -> DataFrame:
-    encoder = per_worker(texts.sparkSession, partial(_library_encoder, spec))
+    encoder = per_worker(texts.sparkSession, partial(library_encoder, spec))
 
     def tokenise(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batch_chunks(batches, "text", SEGMENT_CHUNK_BYTES):
