@@ -85,39 +85,49 @@ class ByteLevelBpe:
         ids, word_bounds = merge_pairs(self.merges, self.symbol_ids[symbols], bounds_of(list(map(len, words))))
         return pa.ListArray.from_arrays(word_bounds[segment_bounds], ids.astype(np.uint32))
 
-    def decode(self, id_lists: pa.Array) -> pa.StringArray:
-        """The text of each packed list of ids."""
-        data, bounds = flat_bytes(id_lists)
-        if (bounds % 4).any():
-            raise ValueError("Token ids must be packed as 32-bit integers.")
-        letters, ends = flat_bytes(self.spellings.take(np.minimum(data.view("<u4"), len(self.spellings) - 1)))
-        texts = packed(letters, ends[bounds // 4])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+def _decode(spellings: pa.BinaryArray, id_lists: pa.Array) -> pa.StringArray:
+    """The text of each packed list of ids. The last of the `spellings` is empty and stands for unknown ids."""
+    data, bounds = flat_bytes(id_lists)
+    if (bounds % 4).any():
+        raise ValueError("Token ids must be packed as 32-bit integers.")
+    letters, ends = flat_bytes(spellings.take(np.minimum(data.view("<u4"), len(spellings) - 1)))
+    texts = packed(letters, ends[bounds // 4])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer: ByteLevelBpe, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    tokenizer: ByteLevelBpe,
+    round_trip: bool = False,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Encode every whole text, without a shuffle. Returns `doc_id`, `n_tokens` and the packed `ids`.
 
     Each task indexes the pairs in its partition's distinct words, a bounded chunk at a time, and
-    merges them rank by rank. The spelling of a special token gives that token. A null or empty text
-    has no tokens. Every row gives one row, whatever its id, and other columns are ignored.
+    merges them rank by rank. With `round_trip` it also decodes the ids again, as `decoded`, which
+    spares the second Python worker that `decoded_text` would add.
+
+    The spelling of a special token gives that token. A null or empty text has no tokens. Every row
+    gives one row, whatever its id, and other columns are ignored.
     """
     encoder = per_worker(documents.sparkSession, lambda: SegmentEncoder(tokenizer.encode_segments))
+    spellings = tokenizer.spellings if round_trip else None
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_chunks(batches, "text", SEGMENT_CHUNK_BYTES):
-            ids = encoder()(batch["text"])
-            bounds = ids.offsets.to_numpy().astype(np.int64)
-            columns = [batch["doc_id"], np.diff(bounds), packed(ids.values.to_numpy(), bounds)]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+            lists = encoder()(batch["text"])
+            bounds = lists.offsets.to_numpy().astype(np.int64)
+            ids = packed(lists.values.to_numpy(), bounds)
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": ids})
+            yield encoded.append_column("decoded", _decode(spellings, ids)) if round_trip else encoded
 
     texts = documents.selectExpr(f"bigint({quoted(id_column)}) AS doc_id", f"string({quoted(text_column)}) AS text")
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary" + ", decoded string" * round_trip)
 
 
 def decoded_text(ids: Column, tokenizer: ByteLevelBpe) -> Column:
@@ -125,9 +135,10 @@ def decoded_text(ids: Column, tokenizer: ByteLevelBpe) -> Column:
 
     Null gives the empty text, unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
+    spellings = tokenizer.spellings
 
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:
-        return pa.chunked_array(map(tokenizer.decode, chunks(id_lists)), pa.string()).combine_chunks()
+        return pa.chunked_array([_decode(spellings, chunk) for chunk in chunks(id_lists)], pa.string()).combine_chunks()
 
     return decode(ids)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerefinery.llm.bpe import ByteLevelBpe, decoded_text, encode_documents
+from tablerefinery.llm.bpe import ByteLevelBpe, encode_documents
 from tablerefinery.llm.corpus import read_corpus_table
 from tablerefinery.llm.decontamination import contamination
 from tablerefinery.llm.embeddings import similar_vectors
@@ -126,8 +126,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_and_decoded(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's BPE `ids`, with the digests of the ids and of the text they decode to."""
     tokenizer = ByteLevelBpe(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return encode_documents(documents, tokenizer).withColumns(
-        {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(decoded_text(F.col("ids"), tokenizer), 256)}
+    return encode_documents(documents, tokenizer, round_trip=True).selectExpr(
+        "doc_id", "n_tokens", "ids", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
