@@ -1,5 +1,6 @@
 """Run a job twice in a scratch warehouse, to see what a rerun does before scheduling it for a real one."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,11 @@ def snapshot_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_snapshot_build(spark, data_dir, warehouse)
 
 
-def quality_log_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the key checks on two days in a row, and return the log: the second run adds to the first."""
-    warehouse = Warehouse.scratch(spark)
+def quality_log_rehearsal(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Log the key checks on two days in a row, and return the log: the second run adds to the first.
+
+    Give the database a `prefix` if the catalog already holds a real log.
+    """
+    warehouse = replace(Warehouse.scratch(spark), prefix=prefix)
     quality_log_append(spark, data_dir, warehouse, _FIRST_DAY)
     return quality_log_append(spark, data_dir, warehouse, _FIRST_DAY + timedelta(days=1))

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -36,7 +37,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_same_columns(actual: pa.Table, expected: pa.Table) -> None:
     def layout(schema: pa.Schema) -> list[tuple[str, str]]:
-        return [(field.name, str(field.type).split("[")[0]) for field in schema]
+        return [(field.name, re.sub(r"\[.*|(?<=list<)\w+", "", str(field.type))) for field in schema]
 
     assert layout(actual.schema) == layout(expected.schema)
 
