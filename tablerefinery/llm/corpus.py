@@ -3,7 +3,6 @@
 from math import ceil, sqrt
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +55,18 @@ def sample_rows(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(_draw(key) < _rate(limit, rows.count())).orderBy(_draw(key), key).limit(limit)
 
 
-def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Fetch whole texts for fitting, with both bounds shared equally among the labels.
+def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Draw and checkpoint whole texts for fitting, with both bounds shared equally among the labels.
 
-    `rows` and the result have `doc_id`, `text` and `label`; rows with a null are not drawn. The
-    result's order is shuffled but repeatable. More than MAX_CLASSES labels are refused.
+    `rows` and the result have `doc_id`, `text` and `label`; rows with a null are not drawn. The draw
+    depends on the ids alone. More than MAX_CLASSES labels are refused.
     """
     rows = rows.select("doc_id", "text", "label").dropna(subset=["doc_id", "label"])
     counts = dict(rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
     if len(counts) > MAX_CLASSES:
         raise InputError(f"The labels have more than {MAX_CLASSES} distinct values.")
     if not counts:
-        return rows.limit(0).toArrow()
+        return rows.limit(0)
     row_share, byte_share = ceil(max_rows / len(counts)), max_bytes // len(counts)
 
     def drawn_up_to(candidates: DataFrame, limits: dict) -> DataFrame:
@@ -81,5 +80,4 @@ def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     by_label = sizes.astype({"size": np.int64}).groupby("label")
     fitting = sizes[(by_label.cumcount() < row_share) & (by_label["size"].cumsum() <= byte_share)]
     last_draws = dict.fromkeys(counts, -1.0) | fitting.groupby("label")["draw"].max().to_dict()
-    sample = drawn_up_to(drawn, last_draws).toArrow()
-    return sample.sort_by([("draw", "ascending"), ("label", "ascending")]).select(["doc_id", "text", "label"])
+    return drawn_up_to(drawn, last_draws).select(rows.columns)

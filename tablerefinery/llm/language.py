@@ -125,7 +125,7 @@ def fit_language_model(
         f"string({quoted(text_column)}) AS text",
         f"string({quoted(label_column)}) AS label",
     )
-    sample = sample_texts(labelled, max_rows, max_bytes)
+    sample = sample_texts(labelled, max_rows, max_bytes).toArrow().sort_by("doc_id")
     if not len(sample):
         return LanguageModel((UNDETERMINED,), np.ones(FEATURES, np.float32), np.zeros((1, FEATURES), np.float32), 1.0)
     idf = _inverse_document_frequencies(labelled.dropna())

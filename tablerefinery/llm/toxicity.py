@@ -1,6 +1,9 @@
 """Score texts for toxicity with a model that needs confirmed toxic examples but no clean ones."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.names import quoted
 from tablerefinery.llm import arrays
 from tablerefinery.llm.corpus import keyed_texts, sample_rows, sample_texts
+from tablerefinery.llm.odd_sketch import MinHashScheme
 from tablerefinery.llm.positive_unlabelled import BagModel, Bags, Descent, fit_bags
 
 FEATURES = 1 << 22
@@ -21,6 +25,9 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # A feature is learned only if this many positives hold it, and this log-likelihood ratio says that is no chance.
 _MIN_POSITIVES = 2
 _MIN_EVIDENCE = 3.0
+_COPIES = MinHashScheme(shingle_words=2, bands=12, band_rows=4)
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def _word_bags(texts: pa.Array) -> Bags:
@@ -40,45 +47,80 @@ def _word_bags(texts: pa.Array) -> Bags:
     return Bags(features, arrays.bounds_of(counts), words.numbers, words.bounds, np.diff(words.bounds))
 
 
-def _text_counts(texts: pa.ChunkedArray) -> np.ndarray:
-    """In how many of the texts each feature occurs."""
-    counts = np.zeros(FEATURES, np.int32)
-    for chunk in arrays.chunks(texts):
-        bags = _word_bags(chunk)
+def _band_keys(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.batch_chunks(batches, "text"):
+        keys = _COPIES.band_keys(_COPIES.samples(_COPIES.shingle_sets(batch["text"])))
+        yield batch.drop_columns("text").append_column("buckets", pa.array(list(keys)))
+
+
+def _originals(sample: DataFrame) -> pa.Table:
+    """The `doc_id` and `label` of the sampled texts that are no near copy of an earlier one with that label."""
+    keys = sample.mapInArrow(_band_keys, "doc_id long, label int, buckets array<long>").toArrow().sort_by("doc_id")
+    buckets = pc.list_flatten(keys["buckets"]).to_numpy() + np.repeat(keys["label"].to_numpy(), _COPIES.bands)
+    _, firsts = np.unique(buckets, return_index=True)
+    return keys.filter(np.bincount(firsts // _COPIES.bands, minlength=len(keys)) == _COPIES.bands).drop("buckets")
+
+
+def _count_holders(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Chunk by chunk, how many texts hold each feature, and how many of them are positive."""
+    for batch in arrays.batch_chunks(batches, "text"):
+        bags = _word_bags(batch["text"])
         lengths = np.diff(bags.item_bounds)[bags.items]
         features = bags.features[arrays.ranges(bags.item_bounds[bags.items], lengths)]
-        cells, _ = arrays.count_distinct(np.repeat(arrays.owners(bags.bag_bounds), lengths) * FEATURES + features)
-        np.add.at(counts, cells % FEATURES, np.int32(1))
-    return counts
-
-
-def _telling_features(positives: pa.ChunkedArray, unlabelled: pa.ChunkedArray) -> np.ndarray:
-    """The MODEL_FEATURES features that are most clearly more common among the positives."""
-    counts = _text_counts(positives)
-    features = np.flatnonzero(counts >= _MIN_POSITIVES)
-    seen = np.array([counts[features], _text_counts(unlabelled)[features]])
-    expected = np.outer([len(positives), len(unlabelled)], seen.sum(axis=0)) / (len(positives) + len(unlabelled))
-    evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    telling = np.flatnonzero((seen[0] > expected[0]) & (evidence >= _MIN_EVIDENCE))
-    return features[telling[np.argsort(-evidence[telling], kind="stable")[:MODEL_FEATURES]]]
-
-
-def _training_bags(texts: pa.ChunkedArray, features: np.ndarray) -> Bags:
-    """The bags of all texts, with just the words that hold one of `features`, which are numbered from 0."""
-    number = np.full(FEATURES, -1, np.int32)
-    number[features] = np.arange(len(features))
-    parts, words_so_far = [], 0
-    for chunk in arrays.chunks(texts):
-        bags = _word_bags(chunk)
-        numbers = number[bags.features]
-        per_word = arrays.sums(numbers >= 0, bags.item_bounds)
-        useful = per_word > 0
-        items = (words_so_far + np.cumsum(useful) - 1)[bags.items[useful[bags.items]]]
-        per_text = arrays.sums(useful[bags.items], bags.bag_bounds)
-        parts.append((numbers[numbers >= 0].astype(np.intp), per_word[useful], items, per_text, bags.sizes))
-        words_so_far += useful.sum()
-    numbers, per_word, items, per_text, sizes = map(np.concatenate, zip(*parts))
-    return Bags(numbers, arrays.bounds_of(per_word), items, arrays.bounds_of(per_text), sizes)
+        held, _ = arrays.count_distinct(np.repeat(arrays.owners(bags.bag_bounds), lengths) * FEATURES + features)
+        cells, holders = arrays.count_distinct(2 * (held % FEATURES) + batch["label"].to_numpy()[held // FEATURES])
+        yield pa.record_batch({"feature": cells // 2, "positives": holders * (cells % 2), "holders": holders})
+
+
+def _telling_features(sample: DataFrame, prior: float) -> np.ndarray:
+    """The MODEL_FEATURES features that are most clearly more common among the positives, ascending.
+
+    Near copies count once, or every rare word of one much-copied toxic text would look like an insult.
+    A feature must also lift the chance of toxicity from the prior to its square root at least.
+    """
+    originals = _originals(sample)
+    share = originals["label"].to_numpy().mean()
+    others, odds = "(holders - positives)", share / (1 - share)
+    evidence = f"""positives * ln(positives / (holders * {share}D))
+        + {others} * ln(greatest({others}, 1) / (holders * {1 - share}D))"""
+    telling = (
+        sample.join(F.broadcast(sample.sparkSession.createDataFrame(originals)), ["doc_id", "label"])
+        .mapInArrow(_count_holders, "feature long, positives long, holders long")
+        .groupBy("feature")
+        .agg(F.expr("sum(positives) AS positives"), F.expr("sum(holders) AS holders"))
+        .where(f"positives >= greatest({_MIN_POSITIVES}, {others} * {odds / sqrt(prior)}D)")
+        .selectExpr("feature", f"{evidence} AS evidence")
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(MODEL_FEATURES)
+    )
+    return np.sort(telling.toArrow()["feature"].to_numpy())
+
+
+def _telling_words(features: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each text's `size`, and those of its `words` that hold any of `features`, as lists of their places in it."""
+    place_of = np.full(FEATURES, -1, np.int16)
+    place_of[features] = np.arange(len(features))
+    for batch in arrays.batch_chunks(batches, "text"):
+        bags = _word_bags(batch["text"])
+        places = place_of[bags.features]
+        per_word = arrays.sums(places >= 0, bags.item_bounds)
+        telling = per_word[bags.items] > 0
+        words = pa.ListArray.from_arrays(arrays.bounds_of(per_word), places[places >= 0]).take(bags.items[telling])
+        per_text = pa.ListArray.from_arrays(arrays.bounds_of(arrays.sums(telling, bags.bag_bounds)), words)
+        yield batch.drop_columns("text").append_column("size", bags.sizes).append_column("words", per_text)
+
+
+def _training_bags(sample: DataFrame, features: np.ndarray) -> tuple[Bags, np.ndarray]:
+    """The sample reduced to its telling words, which is all that is collected, and which of its texts are positive."""
+    schema = "doc_id long, label int, size long, words array<array<short>>"
+    texts = sample.mapInArrow(partial(_telling_words, features), schema).toArrow()
+    texts = texts.sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    words = pc.list_flatten(texts["words"])
+    per_word, per_text = (arrays.bounds_of(pc.list_value_length(lists).to_numpy()) for lists in (words, texts["words"]))
+    places = pc.list_flatten(words).to_numpy().astype(np.intp)
+    bags = Bags(places, per_word, np.arange(len(words)), per_text, texts["size"].to_numpy())
+    return bags, texts["label"].to_numpy() == 1
 
 
 @dataclass(frozen=True)
@@ -95,15 +137,6 @@ class ToxicityModel:
         return np.concatenate([[], *(model.probabilities(_word_bags(chunk)) for chunk in arrays.chunks(texts))])
 
 
-def _fit(positives: pa.ChunkedArray, unlabelled: pa.ChunkedArray, prior: float, settings: Descent) -> ToxicityModel:
-    if not (len(positives) and len(unlabelled)):
-        return ToxicityModel(np.empty(0, np.intp), BagModel(np.empty(0), np.array([-np.inf, 1, 0]), 1.0))
-    features = _telling_features(positives, unlabelled)
-    bags = _training_bags(pa.chunked_array(positives.chunks + unlabelled.chunks), features)
-    is_positive = np.arange(len(positives) + len(unlabelled)) < len(positives)
-    return ToxicityModel(features, fit_bags(bags, is_positive, prior, len(features), settings))
-
-
 def class_prior(labels: DataFrame, label_column: str = "toxic") -> float:
     """The share of 1 among the labels of randomly reviewed documents, smoothed to lie strictly between 0 and 1."""
     label = f"int({quoted(label_column)})"
@@ -135,8 +168,10 @@ def fit_toxicity_model(
     positives = texts.join(F.broadcast(sample_rows(ids, "doc_id", max_rows)), "doc_id")
     examples = positives.withColumn("label", F.lit(1)).union(texts.withColumn("label", F.lit(0)))
     sample = sample_texts(examples, max_rows, max_bytes)
-    is_positive = pc.equal(sample["label"], 1)
-    return _fit(sample["text"].filter(is_positive), sample["text"].filter(pc.invert(is_positive)), prior, settings)
+    if sample.select("label").distinct().count() < 2:
+        return ToxicityModel(np.empty(0, np.intp), BagModel(np.empty(0), np.array([-np.inf, 1, 0]), 1.0))
+    features = _telling_features(sample, prior)
+    return ToxicityModel(features, fit_bags(*_training_bags(sample, features), prior, len(features), settings))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

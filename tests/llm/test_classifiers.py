@@ -153,6 +153,17 @@ def test_toxicity_is_learned_from_a_few_confirmed_examples_and_no_clean_ones(spa
     assert 1 >= found[0] > 0.3 > max(found[1:]) >= 0 and found[2] == found[3]
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    # "zorblak" is an insult made up for the test.
+    texts = [prose(seed, 60) + ["zorblak"] * 3 * (seed < 40) for seed in range(400)]
+    texts += [prose(777, 300) + ["zorblak"] * 3 + [f"copy{number}"] for number in range(200)]
+    confirmed = frame(spark, "doc_id bigint", zip([*range(20), *range(400, 500)]))
+    score = toxicity_score(F.col("text"), fit_toxicity_model(documents(spark, map(" ".join, texts)), confirmed, 0.4))
+
+    harmless, insulting = scores(documents(spark, map(" ".join, [prose(777, 300), texts[30]])), score)
+    assert harmless < 0.3 < insulting
+
+
 def test_toxicity_without_examples_is_zero(spark):
     rows = odd_rows(spark, "a", "b")
     assert scores(rows, toxicity_score(F.col("text"), fit_toxicity_model(rows, rows.limit(0), 0.1))) == [0] * 6
@@ -175,8 +186,8 @@ def test_the_gradient_is_that_of_the_non_negative_risk(unlabelled_logit):
 def test_samples_keep_their_bounds_and_do_not_depend_on_partitioning(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', 100) AS text", "int(id < 20) AS label")
 
-    assert sorted(sample_texts(rows, 100, 10**6)["label"].to_pylist()) == [0] * 50 + [1] * 20
-    assert sample_texts(rows, 100, 2000) == sample_texts(rows.repartition(7), 100, 2000)
-    assert len(sample_texts(rows, 100, 2000)) == 20 and sample_rows(rows, "doc_id", 77).count() == 77
+    assert sorted(tuples(sample_texts(rows, 100, 10**6).select("label"))) == [(0,)] * 50 + [(1,)] * 20
+    assert_same_rows(sample_texts(rows, 100, 2000), sample_texts(rows.repartition(7), 100, 2000))
+    assert sample_texts(rows, 100, 2000).count() == 20 and sample_rows(rows, "doc_id", 77).count() == 77
     with pytest.raises(InputError, match=str(MAX_CLASSES)):
         sample_texts(rows.withColumn("label", F.col("doc_id")), 100, 2000)
