@@ -13,11 +13,18 @@ from tablerefinery.sources.tables import table_path
 
 MAX_CLASSES = 1000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 2**53
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables `documents`, `labels`, `embeddings` and `benchmark`."""
+    """One of the tables `documents`, `labels`, `embeddings` and `benchmark`.
+
+    Unless the session has chosen a size for the batches that Python workers get, it is also given a
+    small one. Spark's default suits short rows; with texts, every worker would hold several times 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
