@@ -142,6 +142,14 @@ def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.where(listed)
 
 
+def where_not_in(rows: DataFrame, column: str, unwanted: DataFrame) -> DataFrame:
+    """The rows that `where_in` would leave out."""
+    listed = _listed_values(unwanted, column)
+    if listed is None:
+        return lookup_join(rows, unwanted.select(quoted(column)).distinct(), [column], "left_anti")
+    return rows.where(~F.coalesce(listed, F.lit(False)))
+
+
 def narrow_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Like `where_in`, but never a join: for many values, some rows that are not wanted stay too.
 

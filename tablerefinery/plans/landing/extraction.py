@@ -13,8 +13,9 @@ from tablerefinery.session import Setting, checkpoint
 from tablerefinery.sinks.members import LEDGER_TABLE, MemberStore
 from tablerefinery.sinks.reports import warn_of_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.archives import expand_archives, split_damaged
+from tablerefinery.sources.archives import expand_archives
 from tablerefinery.sources.bronze import Bronze, BronzeTables
+from tablerefinery.sources.files import split_damaged
 
 # Archives are stored in groups of about this many bytes per core, so that a stop costs only one group.
 GROUP_BYTES_PER_CORE = Setting("spark.tablerefinery.archiveGroupBytesPerCore", 1024**3)

@@ -14,9 +14,10 @@ from tablerefinery.plans.specs import utc_now
 from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import QUALITY_LOG, Warehouse
-from tablerefinery.sources.archives import archive_line_blocks, split_damaged
+from tablerefinery.sources.archives import archive_line_blocks
 from tablerefinery.sources.bronze import Bronze, BronzeTables
 from tablerefinery.sources.delimited import parse_line_blocks
+from tablerefinery.sources.files import split_damaged
 from tablerefinery.sources.tables import read_table
 
 # The pupil comes first because sorts are fastest when the first column varies most.

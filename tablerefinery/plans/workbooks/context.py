@@ -12,7 +12,8 @@ from tablerefinery.session import checkpoint
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.staging import Stage, staging
 from tablerefinery.sinks.warehouse import Warehouse
-from tablerefinery.sources.archives import archive_files, split_damaged
+from tablerefinery.sources.archives import archive_files
+from tablerefinery.sources.files import split_damaged
 from tablerefinery.sources.tables import read_table
 from tablerefinery.sources.workbooks import read_workbooks, unreadable_workbooks
 

@@ -50,8 +50,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table. A replaced table that this catalog has not seen yet is entered in it."""
-        if self._generation(table) and not self._claim(table):
-            self._register(table)
+        self._point_to_latest(table)
         return self.spark.table(self.prefix + table)
 
     def ensure_table(self, table: str, schema: StructType) -> None:
@@ -69,7 +68,7 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all data and the schema of a table, and return it as stored."""
         self._claim(table)
-        generation = self._generation(table) + 1
+        generation = self._point_to_latest(table) + 1
         folder = self.location(table) / _SIDES[generation % 2]
         # Without this, every task would write a file into every partition.
         balanced = rows.hint("rebalance", *(F.col(quoted(name)) for name in partition_by)) if partition_by else rows
@@ -78,7 +77,7 @@ class Warehouse:
         partitioning = f" PARTITIONED BY ({quoted_list(partition_by)})" if partition_by else ""
         (folder / _LAYOUT).write_text(f"({rows.schema.toNullable().toDDL()}) USING {self.table_format}{partitioning}")
         (folder / f"{_GENERATION}{generation}").touch()
-        self._register(table)
+        self._register(table, folder)
         return self.spark.table(self.prefix + table).select(*map(quoted, rows.columns))
 
     def snapshot(self, table: str, rows: DataFrame) -> DataFrame:
@@ -92,10 +91,15 @@ class Warehouse:
         names = (name for side in _SIDES for name in (self.location(table) / side).matching(f"{_GENERATION}*"))
         return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
 
-    def _register(self, table: str) -> None:
-        """Point a table's catalog name to its latest complete generation."""
-        name, folder = self.prefix + table, self.published(table)
-        layout = (folder / _LAYOUT).read_text()
+    def _point_to_latest(self, table: str) -> int:
+        """Return a table's generation. The catalog may lag behind it after a stop, or another session's rebuild."""
+        generation = self._generation(table)
+        if generation and self._claim(table) != self.published(table).qualified():
+            self._register(table, self.published(table))
+        return generation
+
+    def _register(self, table: str, folder: Location) -> None:
+        name, layout = self.prefix + table, (folder / _LAYOUT).read_text()
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         # Column names come from files, and Spark would expand a `${...}` in them.
         with overridden(self.spark, "spark.sql.variable.substitute", "false"):
@@ -104,8 +108,8 @@ class Warehouse:
         if layout.endswith(")") and self.table_format != "delta":
             self.spark.catalog.recoverPartitions(name)
 
-    def _claim(self, table: str) -> bool:
-        """Make a table's catalog name available, and tell whether it already points here.
+    def _claim(self, table: str) -> str | None:
+        """Make a table's catalog name available, and return its folder if it already points into this warehouse.
 
         A name left behind by a trial run is released, which leaves its files alone. A name that
         belongs to any other warehouse is never taken.
@@ -113,12 +117,12 @@ class Warehouse:
         name = self.prefix + table
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name.split('.')[0])}")
         if not self.spark.catalog.tableExists(name):
-            return False
+            return None
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         registered = {row.col_name: row.data_type for row in details}.get("Location", "a view")
         if f"{registered}/".startswith(f"{self.location(table).qualified()}/"):
-            return True
+            return registered
         if f"/{SCRATCH_PREFIX}" not in registered:
             raise SetupError(f"{name} already points to {registered}; use that warehouse or another prefix.")
         self.spark.sql(f"DROP TABLE {name}")
-        return False
+        return None

@@ -10,9 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablerefinery.operators.joins import where_not_in
+
 Decoder = Callable[..., Iterable[pa.RecordBatch]]
 
 BYTES_PER_TASK = 128 * 1024 * 1024
@@ -146,6 +149,12 @@ def decode_files(files: DataFrame, decoder: Decoder, schema: pa.Schema, argument
     return spread_files(files).mapInArrow(decode_partition, columns)
 
 
+def split_damaged(rows: DataFrame, name: str = "nome") -> tuple[DataFrame, DataFrame]:
+    """Of checkpointed rows of `decode_files`: those of the sound files, and the name and `error` of the others."""
+    errors = rows.where("error IS NOT NULL")
+    return where_not_in(rows, name, errors), errors.groupBy(name).agg(F.expr("min(error) AS error"))
+
+
 def with_content(files: DataFrame) -> DataFrame:
     """The files with their bytes as `content`, loading them if they only have a `path`."""
     if "content" in files.columns:

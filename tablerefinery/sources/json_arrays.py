@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablerefinery.operators.joins import lookup_join
 from tablerefinery.session import checkpoint
-from tablerefinery.sources.files import decode_files, expecting_damage, single_row
+from tablerefinery.sources.files import decode_files, expecting_damage, single_row, split_damaged
 
 ELEMENTS_PER_PIECE = 10_000
 MAX_ELEMENT_BYTES = 64 * 1024 * 1024
@@ -102,6 +101,6 @@ def read_json_arrays(
         .withColumn("error", F.expr("nvl2(elements, NULL, nvl(error, 'not one UTF-8 JSON array of objects'))"))
         .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
     )
-    invalid = found.where("error IS NOT NULL").groupBy("nome").agg(F.expr("min(error) AS error"))
-    elements = lookup_join(found.where("position IS NOT NULL"), invalid.select("nome"), ["nome"], "left_anti")
+    sound, invalid = split_damaged(found)
+    elements = sound.where("position IS NOT NULL")
     return JsonArrays(elements.selectExpr("nome", "first_element_no + position AS element_no", "element"), invalid)

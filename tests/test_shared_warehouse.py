@@ -56,3 +56,9 @@ def test_a_failed_rebuild_leaves_the_published_table_readable_also_with_a_fresh_
     spark.sql(f"DROP TABLE {GOLD_TABLE}")
     assert tuples(warehouse.read(GOLD_TABLE).select("ano", "rate")) == [(2023, 50.0)]
     assert tuples(spark.sql(f"SHOW PARTITIONS {GOLD_TABLE}")) == [("ano=2023",)]
+
+    with stopping_at(Location, "touch", after=True):
+        rebuild("2025")
+    with pytest.raises(Exception, match="2023.5"):
+        rebuild("2023.5")
+    assert tuples(spark.table(GOLD_TABLE).select("ano")) == [(2025,)]
