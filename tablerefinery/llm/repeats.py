@@ -1,34 +1,30 @@
 """Remove the lines, paragraphs and passages that have already occurred in the corpus.
 
-Every text is cut into units, which are normalised and hashed. The digests are grouped over the
-whole corpus; the occurrence with the smallest document id and offset stays and the others go.
-
-A passage pasted into the middle of a line never makes two lines equal. Fixed runs of words are
-therefore units too. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks them by their content
-alone, so that every copy of a long enough passage yields the same ones.
+The digests of all units (see `text_units`) are grouped over the whole corpus. The occurrence with the
+smallest document id and offset stays and the others go. The outermost runs of a repeated passage are
+then stretched, word by word, for as long as they agree with what surrounds their first occurrence.
 """
 
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablerefinery.llm import arrays
+from tablerefinery.llm.arrays import batch_chunks
 from tablerefinery.llm.corpus import keyed_texts
-from tablerefinery.operators.joins import salted_join
+from tablerefinery.llm.text_units import DIGEST, UNIT, Units, hash_units
+from tablerefinery.operators.joins import narrow_to, salted_join
 from tablerefinery.session import checkpoint
 
-_DIGEST = ["digest_high", "digest_low"]
-_UNIT = "doc_id long, start int, end int, is_line boolean, again boolean, digest_high long, digest_low long"
+_SURROUNDINGS = pa.schema(dict.fromkeys(DIGEST, pa.int64()) | dict.fromkeys(["before", "after"], pa.string()))
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "first_doc_id": pa.int64()})
 _RESULT = pa.schema(
     {
@@ -42,72 +38,52 @@ _RESULT = pa.schema(
 )
 _REST_OF_LINE = re.compile(r"[ \t\r]*(\n|\Z)")
 _BLANKS = re.compile(r"[ \t]*")
-_WINDOWS_AT_ONCE = 65_536
+_WORD = re.compile(r"\S+", re.ASCII)
 
+Batches = Iterable[pa.RecordBatch]
 
-@dataclass(frozen=True)
-class Units:
-    """What is compared: lines or `paragraphs` of at least `min_words` words, and runs of `run_words`.
 
-    Any repeated passage of `passage_words` or more is found, wherever it lies. Up to
-    `passage_words - run_words` of its words may stay at either end, and passages down to `run_words`
-    may be found as well. Set `passage_words` to None to compare whole lines only.
-    """
+class _Word(NamedTuple):
+    start: int
+    end: int
+    normal: str
+
+
+class _Neighbours:
+    """Finds up to `count` words on either side of the units of one text."""
+
+    def __init__(self, text: str, count: int) -> None:
+        self.text, self.count = text, count
+        self.edges = np.fromiter(chain.from_iterable(map(re.Match.span, _WORD.finditer(text))), np.int64)
+
+    def around(self, unit: dict) -> tuple[list[_Word], list[_Word]]:
+        """The words before and after a unit, nearest first."""
+        first, last = self.edges.searchsorted([unit["start"], unit["end"]]) // 2
+        return self._words(max(0, first - self.count), first)[::-1], self._words(last + 1, last + 1 + self.count)
+
+    def _words(self, first: int, stop: int) -> list[_Word]:
+        spans = self.edges.reshape(-1, 2)[first:stop].tolist()
+        return [_Word(start, end, unicodedata.normalize("NFKC", self.text[start:end]).lower()) for start, end in spans]
 
-    paragraphs: bool = False
-    min_words: int = 6
-    passage_words: int | None = 50
-    run_words: int = 32
-
-    def __post_init__(self) -> None:
-        if self.min_words < 1 or not 1 <= self.run_words <= (self.passage_words or self.run_words):
-            raise ValueError("min_words and run_words must be positive, and run_words at most passage_words.")
-
-
-def _runs(units: Units, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and past-the-last word of the least run in every window, and of each text's first and last run."""
-    if units.passage_words is None:
-        return bounds[:0], bounds[:0]
-    text_end = bounds[1:][arrays.owners(bounds)]
-    chosen = np.zeros(len(hashes), bool)
-    filled = np.diff(bounds) > 0
-    chosen[bounds[:-1][filled]] = chosen[np.maximum(bounds[:-1], bounds[1:] - units.run_words)[filled]] = True
-    run_hashes = arrays.gram_hashes(hashes, units.run_words)
-    windows = np.flatnonzero(np.arange(len(hashes)) + units.passage_words <= text_end)
-    for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-        some = windows[start : start + _WINDOWS_AT_ONCE]
-        least = sliding_window_view(run_hashes, units.passage_words - units.run_words + 1)[some].argmin(axis=1)
-        chosen[some + least] = True
-    first = np.flatnonzero(chosen)
-    return first, np.minimum(first + units.run_words, text_end[first])
-
-
-def _hash_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per unit. `again` says that the same document has it earlier, without overlap."""
-    for batch in arrays.batch_chunks(batches, "text"):
-        words = arrays.split_words(batch["text"])
-        hashes = arrays.string_hashes(pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC")))[words.numbers]
-        lines = arrays.line_bounds(batch["text"], words, 2 if units.paragraphs else 1)
-        first, stop = map(np.concatenate, zip((lines[:-1], lines[1:]), _runs(units, hashes, words.bounds)))
-        is_line = np.arange(len(first)) < len(lines) - 1
-        first, stop, is_line = (column[stop - first >= units.min_words] for column in (first, stop, is_line))
-
-        digests = b"".join(xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(first.tolist(), stop.tolist()))
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        text = np.searchsorted(words.bounds, first, "right") - 1
-        order = np.lexsort((first, low, high, text))
-        same = np.union1d(arrays.run_bounds(text[order]), arrays.run_bounds((high ^ low)[order]))
-        again = np.empty(len(first), bool)
-        again[order] = first[order] >= np.repeat(stop[order[same[:-1]]], np.diff(same))
-
-        data, bounds = arrays.flat_bytes(batch["text"])
-        continuations = np.flatnonzero(data >> 6 == 0b10)
-        origin, start, end = (
-            (place - np.searchsorted(continuations, place)).astype(np.int32)
-            for place in (bounds[text], words.starts[first], words.ends[stop - 1])
-        )
-        columns = [batch["doc_id"].take(text), start - origin, end - origin, is_line, again, high, low]
-        yield pa.record_batch(columns, ["doc_id", "start", "end", "is_line", "again", *_DIGEST])
+
+def _surroundings(units: Units, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each of a text's `runs`, the normalised words `before` and `after` it, one per line."""
+    for batch in batch_chunks(batches, "text"):
+        runs = []
+        for row in batch.to_pylist():
+            neighbours = _Neighbours(row["text"], units.margin)
+            for run in row["runs"]:
+                before, after = ("\n".join(word.normal for word in side) for side in neighbours.around(run))
+                runs.append(run | {"before": before, "after": after})
+        yield pa.RecordBatch.from_pylist(runs, _SURROUNDINGS)
+
+
+def _stretch(run: dict, neighbours: _Neighbours) -> None:
+    for own_words, first_words in zip(neighbours.around(run), (run["before"], run["after"])):
+        for own, first in zip(own_words, first_words.split("\n")):
+            if own.normal != first:
+                break
+            run["start"], run["end"] = min(run["start"], own.start), max(run["end"], own.end)
 
 
 def _merged_spans(text: str, repeats: list[dict]) -> list[dict]:
@@ -129,8 +105,12 @@ def _merged_spans(text: str, repeats: list[dict]) -> list[dict]:
     return spans
 
 
-def _cut_text(doc_id: int, text: str | None, repeats: list[dict] | None) -> dict:
+def _cut_text(units: Units, doc_id: int, text: str | None, repeats: list[dict] | None) -> dict:
     repeats = repeats or []
+    if outer_runs := [repeat for repeat in repeats if repeat["before"] or repeat["after"]]:
+        neighbours = _Neighbours(text, units.margin)
+        for run in outer_runs:
+            _stretch(run, neighbours)
     spans = _merged_spans(text, repeats)
     if spans:
         gaps = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)])
@@ -140,9 +120,43 @@ def _cut_text(doc_id: int, text: str | None, repeats: list[dict] | None) -> dict
     return dict(zip(_RESULT.names, (doc_id, text, spans, removed_chars, lines, len(repeats) > lines)))
 
 
-def _cut_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.batch_chunks(batches, "text"):
-        yield pa.RecordBatch.from_pylist([_cut_text(**row) for row in batch.to_pylist()], _RESULT)
+def _cut_texts(units: Units, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batch_chunks(batches, "text"):
+        yield pa.RecordBatch.from_pylist([_cut_text(units, **row) for row in batch.to_pylist()], _RESULT)
+
+
+def _shared_units(texts: DataFrame, units: Units) -> DataFrame:
+    """The units that occur more than once. `is_repeat` marks those that go, `is_outer` the end runs of a passage."""
+    # Hashing the texts a second time is cheaper than storing a table of all units.
+    found = texts.mapInArrow(partial(hash_units, units), UNIT)
+    digests = checkpoint(
+        found.groupBy(*DIGEST)
+        .agg(F.expr("min(doc_id) AS first_doc_id"), F.expr("count(*) AS occurrences"))
+        .where("occurrences > 1")
+    )
+    in_order = Window.partitionBy("doc_id", "is_line", "is_repeat").orderBy("start")
+    overlaps_both = (F.lag("end").over(in_order) > F.col("start")) & (F.lead("start").over(in_order) < F.col("end"))
+    return (
+        salted_join(found, digests, DIGEST, counted="occurrences")
+        .withColumn("is_repeat", F.expr("again OR doc_id > first_doc_id"))
+        .drop("again", "occurrences")
+        .withColumn("is_outer", F.expr("is_repeat AND NOT is_line") & ~F.coalesce(overlaps_both, F.lit(False)))
+    )
+
+
+def _with_surroundings(outer_runs: DataFrame, shared: DataFrame, texts: DataFrame, units: Units) -> DataFrame:
+    """Add the words around each run's first occurrence. They are read once per digest, however often it repeats."""
+    firsts = checkpoint(
+        shared.where("NOT is_repeat")
+        .join(outer_runs.select(DIGEST).distinct(), DIGEST, "left_semi")
+        .groupBy("doc_id", *DIGEST)
+        .agg(F.expr("min(start) AS start"), F.expr("min(end) AS end"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*DIGEST, "start", "end")).alias("runs"))
+    )
+    sources = narrow_to(texts, "doc_id", firsts).join(firsts, "doc_id")
+    surroundings = sources.mapInArrow(partial(_surroundings, units), from_arrow_schema(_SURROUNDINGS))
+    return salted_join(outer_runs, surroundings, DIGEST)
 
 
 def remove_repeats(
@@ -161,17 +175,11 @@ def remove_repeats(
     greatest text, and other columns are ignored.
     """
     texts = keyed_texts(documents, id_column, text_column)
-    # Hashing the texts a second time is cheaper than storing a table of all units.
-    found = texts.mapInArrow(partial(_hash_units, units), _UNIT)
-    repeated = checkpoint(
-        found.groupBy(*_DIGEST)
-        .agg(F.expr("min(doc_id) AS first_doc_id"), F.expr("count(*) AS occurrences"))
-        .where("occurrences > 1")
-    )
+    shared = checkpoint(_shared_units(texts, units))
     repeats = (
-        salted_join(found, repeated, _DIGEST, counted="occurrences")
-        .where("again OR doc_id > first_doc_id")
+        _with_surroundings(shared.where("is_outer"), shared, texts, units)
+        .unionByName(shared.where("is_repeat AND NOT is_outer"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end", "first_doc_id", "is_line")).alias("repeats"))
+        .agg(F.expr("collect_list(struct(start, end, first_doc_id, is_line, before, after)) AS repeats"))
     )
-    return texts.join(repeats, "doc_id", "left").mapInArrow(_cut_texts, from_arrow_schema(_RESULT))
+    return texts.join(repeats, "doc_id", "left").mapInArrow(partial(_cut_texts, units), from_arrow_schema(_RESULT))

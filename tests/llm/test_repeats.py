@@ -56,7 +56,7 @@ def test_paragraphs_are_equal_however_they_are_wrapped(spark):
     assert [row["text"] for row in found] == [texts[0], "second\n \n", texts[2]]
 
 
-def test_every_passage_of_fifty_words_is_found_inside_a_line_and_shorter_runs_are_not(spark):
+def test_every_passage_of_fifty_words_is_cut_exactly_out_of_its_line_and_shorter_runs_are_not(spark):
     texts = [
         " ".join(prose(1000 * copy + number, 20 + number) + prose(number, size) + prose(5000 * copy + number, 25))
         for copy in (1, 2)
@@ -67,7 +67,7 @@ def test_every_passage_of_fifty_words_is_found_inside_a_line_and_shorter_runs_ar
     assert [row["has_repeated_passage"] for row in found] == [False] * 120 + [True] * 100 + [False] * 20
     for number, row in enumerate(found[120:220]):
         (span,) = row["removed"]
-        assert texts[120 + number][span["start"] : span["end"]].strip() in " ".join(prose(number, 50))
+        assert texts[120 + number][span["start"] : span["end"]] == " ".join(prose(number, 50)) + " "
         assert span["first_doc_id"] == number
 
 
