@@ -16,7 +16,7 @@ from tablerefinery.sinks.staging import staging
 class ContaminationRule:
     """A document is contaminated if `min_percent` of its words lie in a run of `window_words` from an item.
 
-    Windows that occur with their words displaced by up to `slop` positions are counted for review,
+    Windows that occur with their words displaced by up to `slop` positions are counted,
     but decide nothing.
     """
 

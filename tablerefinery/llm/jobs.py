@@ -109,17 +109,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviewed_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the documents that `labels` marks toxic. Clean labels only count towards the class prior."""
+def toxicity_model_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the documents marked toxic outside the held-out quarter. Clean labels only give the class prior."""
     learned_from = ~_held_out(4, 2)
-    reviewed = labels.where(learned_from)
-    return fit_toxicity_model(documents.where(learned_from), reviewed.where("toxic = 1"), class_prior(reviewed))
+    known = labels.where(learned_from)
+    return fit_toxicity_model(documents.where(learned_from), known.where("toxic = 1"), class_prior(known))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity `score` and `predicted` label. A `held_out` quarter is not learned from."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    model = reviewed_toxicity_model(documents, read_corpus_table(spark, data_dir, "labels"))
+    model = toxicity_model_from_labels(documents, read_corpus_table(spark, data_dir, "labels"))
     return _classified(documents, _held_out(4, 2), toxicity_score(F.col("text"), model), MIN_TOXICITY)
 
 

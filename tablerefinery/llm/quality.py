@@ -107,7 +107,7 @@ def fit_quality_model(
 ) -> Forest:
     """Learn the 0 or 1 in `label_column` of `labels` from at most `max_rows` of the documents they name.
 
-    The executors compute the statistics; only those reach the driver. Labels that are neither 0 nor
+    The executors compute the statistics; only those are collected. Labels that are neither 0 nor
     1, or lack an id or a document, are ignored, and of two labels for one id the 1 counts. Null texts
     count as empty. Without any label the model scores every text 0.5.
     """

@@ -138,10 +138,10 @@ class ToxicityModel:
 
 
 def class_prior(labels: DataFrame, label_column: str = "toxic") -> float:
-    """The share of 1 among the labels of randomly reviewed documents, smoothed to lie strictly between 0 and 1."""
+    """The share of 1 among the labels of randomly chosen documents, smoothed to lie strictly between 0 and 1."""
     label = f"int({quoted(label_column)})"
-    toxic, reviewed = labels.selectExpr(f"count_if({label} = 1)", f"count_if({label} IN (0, 1))").first()
-    return (toxic + 0.5) / (reviewed + 1)
+    toxic, labelled = labels.selectExpr(f"count_if({label} = 1)", f"count_if({label} IN (0, 1))").first()
+    return (toxic + 0.5) / (labelled + 1)
 
 
 def fit_toxicity_model(

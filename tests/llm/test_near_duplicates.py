@@ -102,7 +102,7 @@ def test_a_scheme_that_cannot_work_is_refused(mistake):
         MinHashScheme(**mistake)
 
 
-def test_components_of_a_chain_a_hub_and_a_random_graph_over_several_rounds(spark, settings):
+def test_components_of_a_chain_a_hub_and_a_random_graph_over_several_levels(spark, settings):
     settings({LINKS_PER_TASK.key: 150})
     random = Random(2)
     links = [(node, node + 1) for node in range(-5, 400)] + [(900, node) for node in range(500, 900)]
