@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.names import quoted
 from tablerefinery.llm.corpus import read_corpus_table
 from tablerefinery.llm.decontamination import contamination
-from tablerefinery.llm.jobs import MIN_TOXICITY, encoded_and_decoded, reviewed_toxicity_model
+from tablerefinery.llm.jobs import MIN_TOXICITY, encoded_and_decoded, toxicity_model_from_labels
 from tablerefinery.llm.minhash import near_duplicates
 from tablerefinery.llm.secret_scan import redact_secrets
 from tablerefinery.llm.toxicity import toxicity_score
@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each row is judged by its text alone, null as empty. Without a confirmed toxic example all rows stay.
     """
-    model = reviewed_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    model = toxicity_model_from_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(F.col("text"), model) < MIN_TOXICITY)
 
 
