@@ -6,12 +6,13 @@ another.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerefinery.llm.expressions import let
-from tablerefinery.operators.joins import choose_join, lookup_join, salted_join
+from tablerefinery.operators.joins import choose_join, narrow_to, salted_join
 from tablerefinery.session import checkpoint
 
 # A word is a run of ASCII letters and digits and of any characters outside ASCII.
@@ -42,12 +43,16 @@ def postings(texts: DataFrame) -> DataFrame:
     )
 
 
+def _narrowed_join(index: DataFrame, terms: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """The join for more terms than can be broadcast: hardly any other term's postings are shuffled."""
+    return salted_join(narrow_to(index, "term", terms), terms, key, how)
+
+
 def _rarest_terms(index: DataFrame, phrases: DataFrame, count: int) -> DataFrame:
     """Up to `count` places of each phrase, by the `rarity` of their terms in the whole corpus, from 1."""
     places = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, word)")
     places = places.withColumn("term", F.xxhash64("word")).drop("word")
-    wanted = lookup_join(index.select("term"), places.select("term").distinct(), ["term"], "left_semi")
-    frequencies = wanted.groupBy("term").agg(F.expr("count(*) AS frequency"))
+    frequencies = narrow_to(index, "term", places).groupBy("term").agg(F.expr("count(*) AS frequency"))
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
     return (
         salted_join(places, frequencies, ["term"], "left")
@@ -60,7 +65,7 @@ def _rarest_terms(index: DataFrame, phrases: DataFrame, count: int) -> DataFrame
 def _candidates(index: DataFrame, phrases: DataFrame, slop: int, lists: int) -> DataFrame:
     """The `start`s on which the posting lists of a phrase's rarest terms agree, once moved back by their offsets."""
     anchors = checkpoint(_rarest_terms(index, phrases, lists))
-    join = choose_join(anchors)
+    join = choose_join(anchors, otherwise=_narrowed_join)
 
     def starts(rarity: int) -> DataFrame:
         found = join(index, anchors.where(F.col("rarity") == rarity), ["term"], "inner")
@@ -87,9 +92,8 @@ def find_phrases(index: DataFrame, texts: DataFrame, phrases: DataFrame, slop: i
         raise ValueError("slop must not be negative, and lists must be positive.")
     phrases = phrases.select("words").where("size(words) > 0").distinct()
     phrases = checkpoint(phrases.withColumn("phrase_id", F.xxhash64("words")))
-    places = _candidates(index, phrases, slop, lists).groupBy("doc_id").agg(
-        F.collect_list(F.struct("phrase_id", "start", "length")).alias("places")
-    )
+    candidates = _candidates(index, phrases, slop, lists).groupBy("doc_id")
+    places = checkpoint(candidates.agg(F.expr("collect_list(struct(phrase_id, start, length)) AS places")))
 
     def excerpts(words: Column) -> Column:
         def excerpt(place: Column) -> Column:
@@ -102,7 +106,8 @@ def find_phrases(index: DataFrame, texts: DataFrame, phrases: DataFrame, slop: i
     def is_near(word: Column, offset: Column) -> Column:
         return F.array_contains(F.slice("found", offset + 1, 2 * slop + 1), word)
 
-    found = texts.join(places, "doc_id").select("doc_id", F.inline(let(words_of(F.col("text")), excerpts)))
+    suspects = narrow_to(texts, "doc_id", places).join(places, "doc_id")
+    found = suspects.select("doc_id", F.inline(let(words_of(F.col("text")), excerpts)))
     return (
         choose_join(phrases)(found, phrases, ["phrase_id"], "inner")
         .withColumn("exact", F.slice("found", slop + 1, F.size("words")) == F.col("words"))
