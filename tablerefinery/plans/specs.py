@@ -128,7 +128,7 @@ SOCIO = TableSpec(
 )
 
 SCHOOL_INDEX = TableSpec(
-    table="silver.indice_escolar",
+    table="silver.indice_escolar_planilhas",
     source="bronze/indice_escolar",
     key=("co_municipio", "no_tp_rede"),
     texts=("co_municipio", "no_tp_rede"),
