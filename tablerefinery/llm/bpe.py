@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tablerefinery.functions.names import quoted
 from tablerefinery.llm.arrays import batch_chunks, bounds_of, chunks, code_points, flat_bytes, packed
 from tablerefinery.llm.pair_index import MergeTable, merge_pairs
-from tablerefinery.llm.segments import SEGMENT_CHUNK_BYTES, SegmentEncoder, per_worker
+from tablerefinery.llm.segments import CUT_SIGNS, SEGMENT_CHUNK_BYTES, SegmentEncoder, per_worker
 
 
 def _byte_alphabet() -> list[str]:
@@ -38,7 +38,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in model_options)
         or any(token.get(option) for token in spec["added_tokens"] for option in token_options)
-        or any(re.search(r"[\s.,;:!?]", token["content"]) for token in spec["added_tokens"])
+        or any(re.search(rf"[\s{re.escape(CUT_SIGNS)}]", token["content"]) for token in spec["added_tokens"])
     ):
         raise ValueError("Only byte-level BPE without a normaliser, word affixes or token options is supported.")
 

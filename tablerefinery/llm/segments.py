@@ -18,15 +18,19 @@ from pyspark.sql import SparkSession
 
 from tablerefinery.errors import SetupError
 from tablerefinery.functions.text import WHITE_SPACE
-from tablerefinery.llm.arrays import flat_bytes, is_among, packed
+from tablerefinery.llm.arrays import flat_bytes, is_among, packed, string_hashes
 
-SEGMENT_CHUNK_BYTES = 4 * 1024 * 1024
+SEGMENT_CHUNK_BYTES = 5 * 1024 * 1024
 REMEMBERED_BYTES = 32 * 1024 * 1024
 ID_LISTS = pa.list_(pa.uint32())
+# Signs that begin a segment after a letter. Apostrophes and the signs in special tokens are not among them.
+CUT_SIGNS = '.,;:!?)"*#$%&'
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-_ENDS_OF_WHITE_SPACE = bytes({character.encode()[-1] for character in WHITE_SPACE})
+_SLOTS = 2**22
+_NARROW_SPACE = WHITE_SPACE.encode("ascii", "ignore")
+_WIDE_SPACES = [character.encode() for character in WHITE_SPACE if not character.isascii()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,14 +56,19 @@ def per_worker(spark: SparkSession, build: Callable[[], Encoder]) -> Callable[[]
 
 
 def cut_segments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts where a space or line feed follows a word, and between a letter and a sentence mark.
+    """Cut texts where a space or line feed follows a word, and between a Latin-1 letter and one of CUT_SIGNS.
 
     Returns the segments, which together are the whole texts, and the bounds of each text among them.
     """
     data, bounds = flat_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = is_among(data, b" \n")[1:] & ~is_among(data, _ENDS_OF_WHITE_SPACE)[:-1]
-    cuts[1:-1] |= is_among(data, b".,;:!?")[1:] & is_among(data, string.ascii_letters.encode())[:-1]
+    second_last, last = (is_among(data, bytes(space[place] for space in _WIDE_SPACES)) for place in (-2, -1))
+    may_follow_space = is_among(data[1:-1], _NARROW_SPACE) | second_last[:-2] & last[1:-1]
+    cuts[2:-1] = is_among(data[2:], b" \n") & ~may_follow_space
+    signs = 2 + np.flatnonzero(is_among(data[2:], CUT_SIGNS.encode()))
+    # All characters whose first byte is 0xC3 are letters, except × and ÷.
+    after_accent = (data[signs - 2] == 0xC3) & ~is_among(data[signs - 1], "×÷".encode())
+    cuts[signs[after_accent | is_among(data[signs - 1], string.ascii_letters.encode())]] = True
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
     return packed(data, offsets).view(pa.string()), np.searchsorted(offsets, bounds)
@@ -69,24 +78,27 @@ class SegmentEncoder:
     """Encodes texts through a function that turns distinct segments into ID_LISTS.
 
     The first REMEMBERED_BYTES of segments and ids are kept; the frequent ones are soon among them.
+    A segment is looked up in the one slot that its hash names, and compared with what is there.
     """
 
     def __init__(self, encode_segments: Encoder) -> None:
         self.encode_segments = encode_segments
-        self.known = pa.array([], pa.string())
-        self.known_ids = pa.array([], ID_LISTS)
+        # Row 0, which every free slot points to, is the empty text. No segment equals it.
+        self.known, self.known_ids = pa.array([""]), pa.array([[]], ID_LISTS)
+        self.row_in_slot = np.zeros(_SLOTS, np.int32)
 
     def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
-        places = pc.index_in(self.known, distinct)
-        remembered = places.drop_null().to_numpy()
-        missing = np.flatnonzero(np.bincount(remembered, minlength=len(distinct)) == 0)
-        new = distinct.take(missing)
+        slots = (string_hashes(distinct) % _SLOTS).astype(np.intp)
+        rows = self.row_in_slot[slots]
+        is_new = pc.not_equal(self.known.take(rows), distinct).to_numpy(False)
+        new = distinct.filter(is_new)
         new_ids = self.encode_segments(new)
-        ids = pa.concat_arrays([self.known_ids.filter(places.is_valid()), new_ids])
         if self.known.nbytes + self.known_ids.nbytes < REMEMBERED_BYTES:
+            free = np.flatnonzero(rows[is_new] == 0)
+            self.row_in_slot[slots[is_new][free]] = len(self.known) + free
             self.known = pa.concat_arrays([self.known, new])
             self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([remembered, missing])))
+        return interleave(is_new, new_ids, self.known_ids.take(rows[~is_new]))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
@@ -95,6 +107,12 @@ class SegmentEncoder:
         return regroup(self._ids_of(numbered.dictionary).take(numbered.indices), bounds)
 
 
+def interleave(chosen: np.ndarray, where_chosen: pa.Array, elsewhere: pa.Array) -> pa.Array:
+    """Undo a split by the mask `chosen`."""
+    places = np.where(chosen, np.cumsum(chosen), len(where_chosen) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([where_chosen, elsewhere]).take(places)
+
+
 def regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Concatenate the lists within each pair of bounds."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -9,7 +9,6 @@ A store is a folder of three Parquet tables, so Spark commits its files safely o
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
 from math import ceil
 from pathlib import Path
 
@@ -22,8 +21,9 @@ from tokenizers import Tokenizer
 from tablerefinery.errors import InputError, SetupError
 from tablerefinery.llm.arrays import batch_chunks, bounds_of, flat_bytes, packed
 from tablerefinery.llm.corpus import keyed_texts
+from tablerefinery.llm.library_encoder import library_encoder
 from tablerefinery.llm.rans import Coder, CorruptBlock, scaled_frequencies
-from tablerefinery.llm.segments import ID_LISTS, SEGMENT_CHUNK_BYTES, Encoder, SegmentEncoder, per_worker
+from tablerefinery.llm.segments import SEGMENT_CHUNK_BYTES, per_worker
 from tablerefinery.operators.joins import choose_join, null_safe_join
 from tablerefinery.operators.ordered import cumulate
 from tablerefinery.sinks.staging import staging
@@ -35,37 +35,9 @@ _SHARDS = "shard int, shard_start long"
 # Blocks are large and already compressed.
 _BLOCK_FILE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
 
-_SEGMENTS_AT_ONCE = 128
-# Every kind of place at which `cut_segments` cuts.
-_PROBE = "It's a  test.Of cuts,\n\n  tabs\t and 12 345; more:words!\n(so?) é  ß . \r\nend... "
-
 Batches = Iterable[pa.RecordBatch]
 
 
-def library_encoder(spec: str) -> Encoder:
-    """Encode with the library: segment by segment if the tokenizer is indifferent to the cuts, else text by text."""
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def by_text(texts: pa.Array) -> pa.ListArray:
-        found = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_numpy(False))
-        return pa.array([np.array(encoding.ids, np.uint32) for encoding in found], ID_LISTS)
-
-    def encode_segments(segments: pa.Array) -> pa.ListArray:
-        # One call takes many segments. The library's batch calls would start threads on cores that are already busy.
-        ids, lengths = [], []
-        for some in batched(segments.to_numpy(False), _SEGMENTS_AT_ONCE):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(bounds_of(lengths), np.array(ids, np.uint32))
-
-    by_segment = SegmentEncoder(encode_segments)
-    probes = pa.array([_PROBE, *(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())])
-    return by_segment if by_segment(probes).equals(by_text(probes)) else by_text
-
-
 def _tokenised(texts: DataFrame, spec: str, end_id: int, id_type: np.dtype) -> DataFrame:
     encoder = per_worker(texts.sparkSession, partial(library_encoder, spec))
 
@@ -80,7 +52,7 @@ def _tokenised(texts: DataFrame, spec: str, end_id: int, id_type: np.dtype) -> D
 
 
 def _id_counts(tokens: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:
-    """How often each id occurs. Every task sends one row per id, and the driver gets one."""
+    """How often each id occurs. Every task gives one row per id, and one is collected."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)

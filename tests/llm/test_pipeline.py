@@ -6,8 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tablerefinery.llm import jobs
 from tablerefinery.llm.segments import tokenizer_file
-from tests.llm.support import prose, with_clashing_columns
-from tests.llm.test_tokens import library_ids, packed
+from tests.llm.support import library_ids, packed, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import frame
 
