@@ -134,3 +134,20 @@ def encoded_and_decoded(documents: DataFrame, tokenizer_dir: str | None = None)
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of BPE tokens, and the digests of its ids and of the text they decode to."""
     return encoded_and_decoded(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicate_groups,
+        texts_without_repeats,
+        embedding_groups,
+        quality_scores,
+        document_languages,
+        toxicity_scores,
+        secret_findings,
+        benchmark_overlap,
+        token_round_trip,
+        stored_token_ids,
+    )
+}
