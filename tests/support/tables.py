@@ -63,10 +63,10 @@ def stored_files(warehouse: Warehouse, table: str) -> set[str]:
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the raw tables."""
+    """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
