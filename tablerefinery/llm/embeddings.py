@@ -40,10 +40,8 @@ class VectorSearch:
     """The least cosine of a link, and how links are searched.
 
     The quantizer is fitted on at most `sample_rows` vectors and `sample_bytes` bytes. Two linked
-    vectors in different lists are found if either probes the other's list, so it suffices to probe
-    across borders within half the link distance. In many dimensions far less suffices, since only a
-    small part of a link points across any one border: `probe_sigmas` is how many standard deviations
-    of that part are covered. Infinity finds every link for certain.
+    vectors in different lists are found if either probes the other's list. `probe_sigmas` says how
+    far vectors probe (see `Quantizer.probes`); infinity finds every link for certain.
     """
 
     threshold: float = 0.95
@@ -73,11 +71,11 @@ def _keyed_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
     )
 
 
-def _index(quantizer: Quantizer, margin: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index(quantizer: Quantizer, search: VectorSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in _in_blocks(batch)):
         vectors = _matrix(block["vector"])
         codes = quantizer.encode(vectors)
-        probes = quantizer.probes(vectors, codes.home, margin)
+        probes = quantizer.probes(vectors, codes.home, search.radius, search.probe_sigmas)
         added = codes._replace(codewords=[row.tobytes() for row in codes.codewords])._asdict()
         added["probes"] = pa.ListArray.from_arrays(arrays.bounds_of(probes.sum(axis=1)), probes.nonzero()[1])
         yield pa.record_batch(dict(zip(block.column_names, block.columns)) | added)
@@ -158,9 +156,8 @@ def _linked(vectors: DataFrame, total: int, width: int, search: VectorSearch, st
     limit = max(1, min(search.sample_rows, search.sample_bytes // (8 * width)))
     sample = _matrix(sample_rows(vectors.select("vec_id", "vector"), "vec_id", limit).toArrow()["vector"])
     quantizer = Quantizer.fit(sample, max(1, min(isqrt(total), len(sample) // _SAMPLE_ROWS_PER_LIST)))
-    margin = search.radius / 2 * min(1, search.probe_sigmas / sqrt(quantizer.directions))
     added = "home long, codewords binary, square double, error double, probes array<long>"
-    index = stage(vectors.mapInArrow(partial(_index, quantizer, margin), f"{vectors.schema.toDDL()}, {added}"))
+    index = stage(vectors.mapInArrow(partial(_index, quantizer, search), f"{vectors.schema.toDDL()}, {added}"))
 
     layout = F.broadcast(_shard_layout(index, total, search))
     members = index.join(layout, F.col("home") == F.col("list")).selectExpr(

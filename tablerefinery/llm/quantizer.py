@@ -83,13 +83,22 @@ class Quantizer:
         error = np.linalg.norm(vectors - rebuilt, axis=1)
         return Codes(home, codewords.astype(np.uint8), (rebuilt**2).sum(axis=1), error)
 
-    def probes(self, vectors: np.ndarray, home: np.ndarray, margin: float) -> np.ndarray:
-        """For each vector and list, whether the vector is within `margin` of the border between its own and that."""
+    def probes(self, vectors: np.ndarray, home: np.ndarray, radius: float, sigmas: float) -> np.ndarray:
+        """For each vector and list, whether the vector is near enough to the border between its own and that.
+
+        Of two vectors within `radius`, one is within half of it of any border between them. In many
+        dimensions only a small part of a link points across a given border, and covering `sigmas`
+        standard deviations of that part suffices. That does not hold between lists as tight as the
+        links themselves, whose borders cut through one group; they get the whole margin.
+        """
         squares = (self.centroids**2).sum(axis=1)
         closeness = vectors @ self.centroids.T - squares / 2
         lead = closeness[np.arange(len(vectors)), home, None] - closeness
         gaps = np.sqrt(np.maximum(squares[home, None] + squares - 2 * self.centroids[home] @ self.centroids.T, 0))
-        return lead <= (margin + _ROUNDING) * gaps + _ROUNDING**2
+        # The mean squared distance of unit vectors from their centroid is 1 less its squared length.
+        tight = 1 - squares <= 2 * radius**2
+        margins = radius / 2 * np.where(tight[home, None] & tight, 1, min(1, sigmas / np.sqrt(self.directions)))
+        return lead <= (margins + _ROUNDING) * gaps + _ROUNDING**2
 
     def tables(self, queries: np.ndarray) -> np.ndarray:
         """The products of the exact queries with all codewords: query, subspace, codeword."""
