@@ -3,14 +3,11 @@
 from collections.abc import Iterable
 from random import Random
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablerefinery.sql_files import load_sql
 from tests.support.tables import frame
 
 # Names that the operators use for their own columns.
@@ -74,10 +71,3 @@ def packed(ids: list[int]) -> bytes:
 
 def library_ids(library: Tokenizer, texts: Iterable[str | None]) -> list[list[int]]:
     return [found.ids for found in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
-
-
-def statement_result(data_dir: str, name: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.sql(load_sql(name)).to_arrow_table()

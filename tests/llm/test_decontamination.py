@@ -8,9 +8,10 @@ import pytest
 from tablerefinery.llm import jobs
 from tablerefinery.llm.decontamination import ContaminationRule, contamination
 from tablerefinery.llm.positional_index import find_phrases, postings
-from tests.llm.support import AWKWARD_TEXTS, documents, odd_rows, prose, statement_result, with_clashing_columns
+from tablerefinery.sql_files import load_sql
+from tests.llm.support import AWKWARD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, physical_plan, tuples
-from tests.support.tables import frame
+from tests.support.tables import frame, query
 
 ITEMS = "item_id bigint, text string"
 
@@ -38,7 +39,7 @@ def brute_force(texts, items, size=13):
 
 
 def test_the_sample_agrees_with_its_statement(spark, sample_dir):
-    expected = statement_result(sample_dir, "benchmark_overlap")
+    expected = query(sample_dir, load_sql("benchmark_overlap"))
     assert_same_rows(jobs.benchmark_overlap(spark, sample_dir).drop("n_near"), expected)
     assert any(expected["contaminated"].to_pylist())
 

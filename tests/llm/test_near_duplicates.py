@@ -13,9 +13,10 @@ from tablerefinery.llm.components import LINKS_PER_TASK, connected_components
 from tablerefinery.llm.minhash import TILE_WEIGHT, near_duplicates
 from tablerefinery.llm.odd_sketch import MinHashScheme, differing_bits
 from tablerefinery.sinks.staging import staging
-from tests.llm.support import AWKWARD_TEXTS, documents, groups_of, odd_rows, prose, statement_result
+from tablerefinery.sql_files import load_sql
+from tests.llm.support import AWKWARD_TEXTS, documents, groups_of, odd_rows, prose
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.tables import frame
+from tests.support.tables import frame, query
 
 PAIRS = MinHashScheme(shingle_words=2)
 
@@ -34,7 +35,7 @@ def brute_force(texts, size):
 
 
 def test_the_sample_agrees_with_its_statement(spark, sample_dir):
-    expected = statement_result(sample_dir, "near_duplicate_groups")
+    expected = query(sample_dir, load_sql("near_duplicate_groups"))
     assert_same_rows(jobs.near_duplicate_groups(spark, sample_dir), expected)
     assert 50 < expected["kept"].to_pylist().count(False) < 500
 
