@@ -118,18 +118,6 @@ def _listed_values(wanted: DataFrame, column: str) -> Column | None:
     return F.expr(f"{name} IN ({constants or 'NULL'}) OR {None in texts} AND {name} IS NULL")
 
 
-def _hashed_values(wanted: DataFrame, column: str) -> Column:
-    """A test that all values of a column pass, and few others: a bitmap of their hashes, of bounded size."""
-    size = min(4 * wanted.count(), MAX_BITMAP_BYTES)
-    slot = f"pmod(xxhash64({quoted(column)}), {8 * size})"
-    byte, bit = f"int({slot} DIV 8)", f"shiftleft(1, int({slot} % 8))"
-    filled = wanted.groupBy(F.expr(byte)).agg(F.expr(f"bit_or({bit})")).toArrow()
-    bitmap = np.zeros(size, np.uint8)
-    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    bits = F.conv(F.hex(F.substring(F.lit(bitmap.tobytes()), F.expr(byte) + 1, 1)), 16, 10).cast("int")
-    return bits.bitwiseAND(F.expr(bit)) != 0
-
-
 def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The rows whose `column` has a value that occurs in the same column of `wanted`.
 
@@ -150,10 +138,24 @@ def where_not_in(rows: DataFrame, column: str, unwanted: DataFrame) -> DataFrame
     return rows.where(~F.coalesce(listed, F.lit(False)))
 
 
-def narrow_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Like `where_in`, but never a join: for many values, some rows that are not wanted stay too.
+def narrow_by_hash(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of `where_in` and a few others, by a bitmap of hashes of bounded size instead of a join.
 
-    This is for rows too heavy to shuffle. Match exactly whatever is then made of them.
+    This is for rows too heavy to shuffle; match exactly afterwards. Beyond some millions of values
+    the bitmap fills up and lets ever more rows pass. The column must have one type in both tables.
     """
+    size = min(4 * wanted.count() + 1, MAX_BITMAP_BYTES)
+    # With seven bits to a byte, the cheap `ascii` can read it.
+    slot = f"pmod(xxhash64({quoted(column)}), {7 * size})"
+    byte, bit = f"int({slot} DIV 7)", f"shiftleft(1, int({slot} % 7))"
+    filled = wanted.groupBy(F.expr(byte)).agg(F.expr(f"bit_or({bit})")).toArrow()
+    bitmap = np.zeros(size, np.uint8)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    bits = F.ascii(F.substring(F.lit(bitmap.tobytes()), F.expr(byte) + 1, 1).cast("string"))
+    return rows.where(bits.bitwiseAND(F.expr(bit)) != 0)
+
+
+def narrow_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """`where_in` for as many values as fit a list that reaches the scan, and `narrow_by_hash` for more."""
     listed = _listed_values(wanted, column)
-    return rows.where(_hashed_values(wanted, column) if listed is None else listed)
+    return narrow_by_hash(rows, column, wanted) if listed is None else rows.where(listed)
