@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablerefinery.functions.names import matches_pattern
 from tablerefinery.functions.text import stripped_sql
 from tablerefinery.operators.dedup import keep_first
+from tablerefinery.session import overridden
 from tablerefinery.sinks.reports import report_faulty_files
 from tablerefinery.sinks.warehouse import Warehouse
 from tablerefinery.sources.json_arrays import read_json_arrays
@@ -60,7 +61,9 @@ def _first_per_id(elements: DataFrame, pattern: str, *details: Column) -> DataFr
 def load_directories(files: DataFrame, warehouse: Warehouse) -> Directories:
     """Replace both directory tables with what the landed `files` hold, and report the invalid files."""
     wanted = files.where(matches_pattern("nome", _MUNICIPALITY_FILES, _STATE_FILES))
-    elements, invalid = read_json_arrays(wanted, _FIELDS)
+    # Of a field given twice the last counts, inside a variant as anywhere else.
+    with overridden(warehouse.spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        elements, invalid = read_json_arrays(wanted, _FIELDS)
     report_faulty_files(invalid, warehouse, INVALID_DIRECTORY_FILES)
 
     state = F.coalesce(

@@ -3,6 +3,7 @@
 import hashlib
 import io
 import json
+import math
 import re
 import statistics
 from collections import Counter, defaultdict
@@ -245,6 +246,55 @@ def school_index_rows(data_dir: str) -> list[tuple]:
     return first_per_key([row for row in rows if row[0] and row[1]], key=(0, 1))
 
 
+def gold_rows(data_dir: str) -> list[tuple]:
+    def finite(*values: float | None) -> bool:
+        return all(value is not None and math.isfinite(value) for value in values)
+
+    def weighted_mean(pairs: list[tuple[float, float]]) -> float | None:
+        return statistics.fmean(*zip(*pairs)) if pairs else None
+
+    enrolled, marks, levels, figures = Counter(), defaultdict(list), defaultdict(list), {}
+    lines = [line[3:] for line in sorted(microdata_rows(data_dir)[0], key=lambda line: line[:3])]
+    for year, pupil, _, code, _, network, present, weight, score, label in first_per_key(lines, key=(0, 1)):
+        enrolled[year, code, network] += pupil is not None
+        if pupil is not None and present == 1 and label in (0, 1) and finite(weight, score) and weight > 0:
+            marks[year, code, network].append((100 * label, weight))
+
+    readers = {"CO_MUNICIPIO": strip, "NO_TP_REDE": strip, "LOCALIZACAO": strip}
+    readers |= {"MEDIA_NIVEL": number, "QT_ALUNOS": number}
+    locations = [
+        tuple(read(cells.get(header, (None, None))[1]) for header, read in readers.items())
+        for name, content in sorted(landed_files(data_dir).items())
+        if re.fullmatch(r"nivel_socio_.*(?i:\.xlsx)", name) and (sheet := first_sheet(content))
+        for cells in sheet.rows.values()
+    ]
+    for code, network, _, level, pupils in first_per_key(locations, key=(0, 1, 2)):
+        if finite(level, pupils) and pupils > 0:
+            levels[code, network].append((level, pupils))
+
+    dated = sorted((row for row in figure_rows(data_dir)[0] if row[4] is not None), key=lambda row: row[:2])
+    for row in sorted(dated, key=lambda row: row[4], reverse=True):
+        figures.setdefault(row[2:4], row[6] if finite(row[6]) else None)
+    index = {row[:2]: row[2:7] for row in school_index_rows(data_dir)}
+    places = {str(row[1]): (row[2], row[7]) for row in directory_rows(data_dir) if row[0] == "municipality"}
+
+    rows = []
+    for year, state, code, network, rate, *targets in first_per_key(municipal_sheet_rows(data_dir)):
+        if year is None or not (code and network and finite(rate) and 0 <= rate <= 100):
+            continue
+        target = dict(zip(range(2024, 2031), targets)).get(year)
+        people, product = figures.get((code, "93")), figures.get((code, "37"))
+        editions = zip(range(2017, 2026, 2), index.get((code, network), ()))
+        earlier = [None, *(value for edition, value in editions if edition < year and finite(value))]
+        rows.append(
+            (year, code, network, state, rate, target if finite(target) and 0 <= target <= 100 else None)
+            + (enrolled[year, code, network], weighted_mean(marks[year, code, network]), people)
+            + (1000 * product / people if finite(product, people) and people > 0 else None,)
+            + (weighted_mean(levels[code, network]), earlier[-1], *places.get(code, (None, None)))
+        )
+    return rows
+
+
 def trimmed(rows: list[tuple], group: tuple[int, ...], value: int) -> list[tuple]:
     """The rows that three-sigma trimming removes, each with its pass, mean and deviation."""
     groups, removed = defaultdict(list), []

@@ -34,6 +34,12 @@ def test_the_sample_directories_and_index_agree_with_a_plain_reading(spark, samp
     assert_same_rows(context.school_index_archive_load(spark, sample_dir), brute_force.school_index_rows(sample_dir))
 
 
+def test_the_sample_gold_table_agrees_with_a_plain_reading(spark, sample_dir):
+    gold = from_files.bronze_to_gold(spark, sample_dir)
+    assert_same_rows(gold, brute_force.gold_rows(sample_dir))
+    assert not gold.dropna().isEmpty()
+
+
 def test_no_files_give_empty_tables(spark, empty_dir):
     assert tuples(directories.directory_json_load(spark, empty_dir)) == []
     assert tuples(context.school_index_archive_load(spark, empty_dir)) == []
@@ -49,6 +55,8 @@ def test_directory_ids_fallbacks_and_first_elements(spark, tables, warehouse):
         ),
         "estados_a.json": array({"id": 1, "nome": "Alfa", "sigla": "AA", "regiao": {"id": -4, "sigla": "N"}}),
         "municipios_0.json": array({"id": 1, "nome": "Invalid"}) + b" junk",
+        "estados_b.json": b'[{"id":2,"nome":"B","regiao":{"id":5,"id":6}},{"id":99999999999999999999,"nome":"C"}]',
+        "estados_c.json": b'[{"id":1e2,"nome":"D"},{"id":true,"nome":"E"},{"id":7,"nome":null}]',
         "Municipios_c.json": array({"id": 9, "nome": "Other case"}),
     }
     data_dir = tables(context_files=landed(files))
@@ -59,6 +67,7 @@ def test_directory_ids_fallbacks_and_first_elements(spark, tables, warehouse):
             ("municipality", 1, "Sé", 12, 7, "Micro", None, "Meso", *[None] * 4, "municipios_a.json"),
             ("municipality", 2, "", *[None] * 9, "municipios_b.json"),
             ("state", 1, "Alfa", *[None] * 5, "AA", -4, "N", None, "estados_a.json"),
+            ("state", 2, "B", *[None] * 6, 6, None, None, "estados_b.json"),
         ],
     )
     assert names_in(warehouse, directories.INVALID_DIRECTORY_FILES) == {"municipios_0.json"}
