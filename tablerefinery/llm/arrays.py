@@ -4,6 +4,8 @@ Many short sequences are held as one flat array and its `bounds`: sequence i is
 `flat[bounds[i]:bounds[i + 1]]`.
 """
 
+import ctypes
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -118,10 +120,18 @@ def chunks(values: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iter
         yield from (part[rows] for rows in _chunk_slices(part, limit))
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would sit on its free memory through the stages that follow."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def batch_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches as `chunks` cuts one of their columns."""
+    """Cut a task's batches as `chunks` cuts one of their columns, and hand back free memory after the last."""
     for batch in batches:
         yield from (batch[rows] for rows in _chunk_slices(batch[column], limit))
+    _release_memory()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
