@@ -25,7 +25,7 @@ from tablerefinery.llm.arrays import batch_chunks, bounds_of, flat_bytes, groups
 from tablerefinery.llm.components import connected_components
 from tablerefinery.llm.corpus import keyed_texts
 from tablerefinery.llm.odd_sketch import MinHashScheme, differing_bits
-from tablerefinery.operators.joins import narrow_to, salted_join
+from tablerefinery.operators.joins import narrow_by_hash, salted_join
 from tablerefinery.session import Setting, checkpoint
 from tablerefinery.sinks.staging import Stage, staging
 
@@ -207,7 +207,7 @@ def near_duplicates(
         )
         members = stage(_shared_buckets(originals.where("n_shingles > 0"), stage))
         sketches = stage(originals.select("doc_id", "sketch").join(members.select("doc_id"), "doc_id", "left_semi"))
-        contenders = stage(sketches.join(narrow_to(texts, "doc_id", sketches), "doc_id"))
+        contenders = stage(sketches.join(narrow_by_hash(texts, "doc_id", sketches), "doc_id"))
 
         settled = connected_components(_links(_pivot_pools(members), contenders, judge, stage), stage)
         late_links = _links(_unsettled_pools(members, settled, stage), contenders, judge, stage)

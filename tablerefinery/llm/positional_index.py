@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerefinery.llm.expressions import let
-from tablerefinery.operators.joins import choose_join, narrow_to, salted_join
+from tablerefinery.operators.joins import choose_join, narrow_by_hash, narrow_to, salted_join
 from tablerefinery.session import checkpoint
 
 # A word is a run of ASCII letters and digits and of any characters outside ASCII.
@@ -45,7 +45,7 @@ def postings(texts: DataFrame) -> DataFrame:
 
 def _narrowed_join(index: DataFrame, terms: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """The join for more terms than can be broadcast: hardly any other term's postings are shuffled."""
-    return salted_join(narrow_to(index, "term", terms), terms, key, how)
+    return salted_join(narrow_by_hash(index, "term", terms), terms, key, how)
 
 
 def _rarest_terms(index: DataFrame, phrases: DataFrame, count: int) -> DataFrame:
@@ -106,7 +106,7 @@ def find_phrases(index: DataFrame, texts: DataFrame, phrases: DataFrame, slop: i
     def is_near(word: Column, offset: Column) -> Column:
         return F.array_contains(F.slice("found", offset + 1, 2 * slop + 1), word)
 
-    suspects = narrow_to(texts, "doc_id", places).join(places, "doc_id")
+    suspects = narrow_by_hash(texts, "doc_id", places).join(places, "doc_id")
     found = suspects.select("doc_id", F.inline(let(words_of(F.col("text")), excerpts)))
     return (
         choose_join(phrases)(found, phrases, ["phrase_id"], "inner")
