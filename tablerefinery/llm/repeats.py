@@ -9,10 +9,8 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
-from typing import NamedTuple
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablerefinery.llm.arrays import batch_chunks
 from tablerefinery.llm.corpus import keyed_texts
 from tablerefinery.llm.text_units import DIGEST, UNIT, Units, hash_units
-from tablerefinery.operators.joins import narrow_to, salted_join
+from tablerefinery.operators.joins import narrow_by_hash, salted_join
 from tablerefinery.session import checkpoint
 
-_SURROUNDINGS = pa.schema(dict.fromkeys(DIGEST, pa.int64()) | dict.fromkeys(["before", "after"], pa.string()))
+_SURROUNDINGS = pa.schema(zip([*DIGEST, "before", "after"], [pa.int64(), pa.int32(), pa.string(), pa.string()]))
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "first_doc_id": pa.int64()})
 _RESULT = pa.schema(
     {
@@ -41,29 +39,25 @@ _BLANKS = re.compile(r"[ \t]*")
 _WORD = re.compile(r"\S+", re.ASCII)
 
 Batches = Iterable[pa.RecordBatch]
-
-
-class _Word(NamedTuple):
-    start: int
-    end: int
-    normal: str
+Span = tuple[int, int]
 
 
 class _Neighbours:
     """Finds up to `count` words on either side of the units of one text."""
 
     def __init__(self, text: str, count: int) -> None:
-        self.text, self.count = text, count
-        self.edges = np.fromiter(chain.from_iterable(map(re.Match.span, _WORD.finditer(text))), np.int64)
+        self.text, self.mirrored, self.count = text, text[::-1], count
 
-    def around(self, unit: dict) -> tuple[list[_Word], list[_Word]]:
+    def around(self, unit: dict) -> tuple[Iterator[Span], Iterator[Span]]:
         """The words before and after a unit, nearest first."""
-        first, last = self.edges.searchsorted([unit["start"], unit["end"]]) // 2
-        return self._words(max(0, first - self.count), first)[::-1], self._words(last + 1, last + 1 + self.count)
+        size = len(self.text)
+        before = islice(_WORD.finditer(self.mirrored, size - unit["start"]), self.count)
+        after = islice(_WORD.finditer(self.text, unit["end"]), self.count)
+        return ((size - word.end(), size - word.start()) for word in before), (word.span() for word in after)
 
-    def _words(self, first: int, stop: int) -> list[_Word]:
-        spans = self.edges.reshape(-1, 2)[first:stop].tolist()
-        return [_Word(start, end, unicodedata.normalize("NFKC", self.text[start:end]).lower()) for start, end in spans]
+    def normal(self, word: Span) -> str:
+        """A word in the form in which it is compared."""
+        return unicodedata.normalize("NFKC", self.text[slice(*word)]).lower()
 
 
 def _surroundings(units: Units, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -73,7 +67,7 @@ def _surroundings(units: Units, batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             neighbours = _Neighbours(row["text"], units.margin)
             for run in row["runs"]:
-                before, after = ("\n".join(word.normal for word in side) for side in neighbours.around(run))
+                before, after = ("\n".join(map(neighbours.normal, side)) for side in neighbours.around(run))
                 runs.append(run | {"before": before, "after": after})
         yield pa.RecordBatch.from_pylist(runs, _SURROUNDINGS)
 
@@ -81,9 +75,9 @@ def _surroundings(units: Units, batches: Batches) -> Iterator[pa.RecordBatch]:
 def _stretch(run: dict, neighbours: _Neighbours) -> None:
     for own_words, first_words in zip(neighbours.around(run), (run["before"], run["after"])):
         for own, first in zip(own_words, first_words.split("\n")):
-            if own.normal != first:
+            if neighbours.normal(own) != first:
                 break
-            run["start"], run["end"] = min(run["start"], own.start), max(run["end"], own.end)
+            run["start"], run["end"] = min(run["start"], *own), max(run["end"], *own)
 
 
 def _merged_spans(text: str, repeats: list[dict]) -> list[dict]:
@@ -141,6 +135,8 @@ def _shared_units(texts: DataFrame, units: Units) -> DataFrame:
         .withColumn("is_repeat", F.expr("again OR doc_id > first_doc_id"))
         .drop("again", "occurrences")
         .withColumn("is_outer", F.expr("is_repeat AND NOT is_line") & ~F.coalesce(overlaps_both, F.lit(False)))
+        # Most rows have no further use for their digest, which is the part of them that does not compress.
+        .withColumns({part: F.expr(f"if(is_outer OR NOT is_repeat, {part}, NULL)") for part in DIGEST})
     )
 
 
@@ -154,7 +150,7 @@ def _with_surroundings(outer_runs: DataFrame, shared: DataFrame, texts: DataFram
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct(*DIGEST, "start", "end")).alias("runs"))
     )
-    sources = narrow_to(texts, "doc_id", firsts).join(firsts, "doc_id")
+    sources = narrow_by_hash(texts, "doc_id", firsts).join(firsts, "doc_id")
     surroundings = sources.mapInArrow(partial(_surroundings, units), from_arrow_schema(_SURROUNDINGS))
     return salted_join(outer_runs, surroundings, DIGEST)
 

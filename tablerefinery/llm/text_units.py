@@ -16,8 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tablerefinery.llm import arrays
 
+# 96 bits: among a million million units, two different ones share a digest with a chance below 1 in 100,000.
 DIGEST = ["digest_high", "digest_low"]
-UNIT = "doc_id long, start int, end int, is_line boolean, again boolean, digest_high long, digest_low long"
+UNIT = "doc_id long, start int, end int, is_line boolean, again boolean, digest_high long, digest_low int"
 
 _WINDOWS_AT_ONCE = 65_536
 
@@ -87,5 +88,5 @@ def hash_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             (place - np.searchsorted(continuations, place)).astype(np.int32)
             for place in (bounds[text], words.starts[first], words.ends[stop - 1])
         )
-        columns = [batch["doc_id"].take(text), start - origin, end - origin, is_line, again, high, low]
+        columns = [batch["doc_id"].take(text), start - origin, end - origin, is_line, again, high, low.astype(np.int32)]
         yield pa.record_batch(columns, ["doc_id", "start", "end", "is_line", "again", *DIGEST])
