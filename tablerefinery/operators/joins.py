@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +152,9 @@ def narrow_by_hash(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame
     filled = wanted.groupBy(F.expr(byte)).agg(F.expr(f"bit_or({bit})")).toArrow()
     bitmap = np.zeros(size, np.uint8)
     bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    bits = F.ascii(F.substring(F.lit(bitmap.tobytes()), F.expr(byte) + 1, 1).cast("string"))
+    # As a literal, the bitmap would be spelt out in every description of the plan.
+    value = rows.sparkSession.createDataFrame(pa.table({"bitmap": [bitmap.tobytes()]})).scalar()
+    bits = F.ascii(F.substring(value, F.expr(byte) + 1, 1).cast("string"))
     return rows.where(bits.bitwiseAND(F.expr(bit)) != 0)
 
 
