@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerefinery.llm.expressions import let
-from tablerefinery.operators.joins import choose_join, narrow_by_hash, narrow_to, salted_join
+from tablerefinery.operators.joins import choose_join, narrow_by_hash, salted_join
 from tablerefinery.session import checkpoint
 
 # A word is a run of ASCII letters and digits and of any characters outside ASCII.
@@ -52,7 +52,8 @@ def _rarest_terms(index: DataFrame, phrases: DataFrame, count: int) -> DataFrame
     """Up to `count` places of each phrase, by the `rarity` of their terms in the whole corpus, from 1."""
     places = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, word)")
     places = places.withColumn("term", F.xxhash64("word")).drop("word")
-    frequencies = narrow_to(index, "term", places).groupBy("term").agg(F.expr("count(*) AS frequency"))
+    wanted = narrow_by_hash(index, "term", places.select("term").distinct())
+    frequencies = wanted.groupBy("term").agg(F.expr("count(*) AS frequency"))
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
     return (
         salted_join(places, frequencies, ["term"], "left")
