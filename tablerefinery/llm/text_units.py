@@ -25,10 +25,11 @@ _WINDOWS_AT_ONCE = 65_536
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared: lines or `paragraphs` of at least `min_words` words, and runs of `run_words`.
+    """What is compared: all lines or `paragraphs` that have a word, and runs of `run_words`.
 
     Any repeated passage of `passage_words` or more is found, wherever it lies, and passages down to
-    `run_words` may be. Set `passage_words` to None to compare whole lines only.
+    `run_words` may be. A shorter text is one run if it has `min_words`; lines have no such floor.
+    Set `passage_words` to None to compare whole lines only.
     """
 
     paragraphs: bool = False
@@ -72,7 +73,8 @@ def hash_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         lines = arrays.line_bounds(batch["text"], words, 2 if units.paragraphs else 1)
         first, stop = map(np.concatenate, zip((lines[:-1], lines[1:]), _runs(units, hashes, words.bounds)))
         is_line = np.arange(len(first)) < len(lines) - 1
-        first, stop, is_line = (column[stop - first >= units.min_words] for column in (first, stop, is_line))
+        compared = is_line | (stop - first >= units.min_words)
+        first, stop, is_line = (column[compared] for column in (first, stop, is_line))
 
         digests = b"".join(xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(first.tolist(), stop.tolist()))
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T

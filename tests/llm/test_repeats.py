@@ -1,5 +1,6 @@
 """Removing repeated lines and passages."""
 
+import re
 import unicodedata
 from collections import Counter
 from random import Random
@@ -28,11 +29,21 @@ def test_the_earliest_occurrence_stays_and_offsets_count_code_points(spark):
     found = remove_repeats(documents(spark, texts)).drop("has_repeated_passage")
     assert sorted(tuples(found)) == [
         (3, f"{LINE}\nend\nlast", [{"start": 41, "end": 79, "first_doc_id": 3}], 38, 1),
-        (7, "😀 top\nend\nend", [{"start": 6, "end": 47, "first_doc_id": 3}], 41, 1),
+        (7, "😀 top\n", [{"start": 6, "end": 54, "first_doc_id": 3}], 48, 3),
         (9, "", [{"start": 0, "end": 36, "first_doc_id": 3}], 36, 1),
     ]
 
 
+def test_short_lines_and_short_copies_go_but_are_no_passages(spark):
+    texts = ["All rights reserved.\nok", "new\nall  RIGHTS reserved.\n\nnew\nlast", "ok", "All rights reserved.\nok"]
+    assert sorted(tuples(remove_repeats(documents(spark, texts)))) == [
+        (0, texts[0], [], 0, 0, False),
+        (1, "new\nlast", [{"start": 4, "end": 31, "first_doc_id": 0}], 27, 2, False),
+        (2, "", [{"start": 0, "end": 2, "first_doc_id": 0}], 2, 1, False),
+        (3, "", [{"start": 0, "end": 23, "first_doc_id": 0}], 23, 2, False),
+    ]
+
+
 def test_lines_agree_with_a_single_pass_when_one_is_in_most_texts(spark, as_if_large):
     random = Random(1)
     pool = [" ".join(prose(seed, random.randint(1, 12))) for seed in range(150)] + [LINE] * 100
@@ -42,7 +53,7 @@ def test_lines_agree_with_a_single_pass_when_one_is_in_most_texts(spark, as_if_l
         kept = []
         for line in text.splitlines(keepends=True):
             seen[line] += 1
-            kept += [line] if seen[line] == 1 or len(line.split()) < 6 else []
+            kept += [line] if seen[line] == 1 else []
         expected.append("".join(kept))
 
     found = by_id(remove_repeats(documents(spark, texts).repartition(5), Units(passage_words=None)))
@@ -73,12 +84,21 @@ def test_every_passage_of_fifty_words_is_cut_exactly_out_of_its_line_and_shorter
 
 def test_on_the_sample_nothing_new_is_lost_and_no_long_repeat_is_missed(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in raw_rows(sample_dir, "documents")}
-    passages, so_far = set(), ""
+    passages, lines, so_far = set(), set(), ""
     for row in by_id(jobs.texts_without_repeats(spark, sample_dir)):
         text = remaining = texts.pop(row["doc_id"])
+        repeated = []
+        for line in re.finditer(r"\S(.*\S)?", text):
+            repeated += [line] if normal_words(line[0]) in lines else []
+            lines.add(normal_words(line[0]))
+        assert row["n_repeated_lines"] == len(repeated)
+        for line in repeated:
+            assert any(span["start"] <= line.start() and line.end() <= span["end"] for span in row["removed"])
         for span in reversed(row["removed"]):
             remaining = remaining[: span["start"]] + remaining[span["end"] :]
-            lead = " ".join(normal_words(text[span["start"] : span["end"]])[:6])
+            # A repeated line and its neighbours in a span may come from different places.
+            edges = [edge for line in repeated for edge in line.span() if text[span["start"] : edge].strip()]
+            lead = " ".join(normal_words(text[span["start"] : min([span["end"], *edges])])[:6])
             assert lead in so_far or lead in " ".join(normal_words(text[: span["start"]]))
         assert row["text"] == remaining
         words = normal_words(text)
@@ -92,7 +112,8 @@ def test_on_the_sample_nothing_new_is_lost_and_no_long_repeat_is_missed(spark, s
 def test_awkward_periodic_and_very_long_texts(spark):
     long = "\n".join(" ".join(prose(seed, 1 + seed % 20)) for seed in range(20_000))
     found = by_id(remove_repeats(documents(spark, [long, long, "ha " * 5000, *AWKWARD_TEXTS])))
-    assert [row["text"] for row in found] == [long, "", "ha " * 32, *AWKWARD_TEXTS]
+    distinct_lines = "\n".join(dict.fromkeys(long.split("\n")))
+    assert [row["text"] for row in found] == [distinct_lines, "", "ha " * 32, *AWKWARD_TEXTS]
 
 
 def test_odd_rows_and_an_empty_table(spark):
