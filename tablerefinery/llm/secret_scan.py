@@ -32,12 +32,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of characters from `alphabet` is a secret if some `window` of it has `min_bits` per character."""
+    """A run of characters from `alphabet` is a secret if some `window` of it has `min_bits` per character.
+
+    A `fallback` class reports only the runs that no earlier span covers.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    fallback: bool = False
 
 
 SHAPES = (
@@ -48,6 +52,10 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.85),
+    # Fewer characters repeat more often. Over 99 in 100 random windows reach these bits, in base32 too.
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.3, fallback=True),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.3, fallback=True),
+    CharacterClass("entropy_mixed", string.ascii_letters + string.digits, 20, 3.6, fallback=True),
 )
 # Strings that look random but are harmless: UUIDs, placeholders, counting, and words or numbers joined into a name.
 ALLOW_LIST = (
@@ -138,9 +146,20 @@ def _findings(text: Column, rules: SecretRules, measure: Callable[[Column], Colu
         spans = _spans(text, pattern, counts, measure)
         return F.transform(spans, lambda span: F.struct(span.start.alias("start"), *order, span.end.alias("end")))
 
+    def without_covered_fallbacks(spans: Column) -> Column:
+        fallbacks = [characters.kind for characters in rules.character_classes if characters.fallback]
+
+        def needed(reach: Column) -> Column:
+            def is_needed(span: Column, number: Column) -> Column:
+                return ~span.kind.isin(fallbacks) | (span.end > F.coalesce(F.get(reach, number - 1), F.lit(0)))
+
+            return F.filter(spans, is_needed)
+
+        return F.when(F.size(spans) > 1, let(scan(spans.end, F.greatest), needed)).otherwise(spans)
+
     kinds = [of_kind(rank, *detector) for rank, detector in enumerate(_detectors(rules))]
     return F.transform(
-        F.sort_array(F.flatten(F.array_compact(F.array(*kinds)))),
+        let(F.sort_array(F.flatten(F.array_compact(F.array(*kinds)))), without_covered_fallbacks),
         lambda found: F.struct(*(found[field].alias(field) for field in ("kind", "start", "end"))),
     )
 

@@ -66,6 +66,30 @@ def test_entropy_adds_spans_after_the_shapes_with_the_same_start(spark):
     ]
 
 
+def test_a_key_is_judged_by_its_own_alphabet(spark):
+    # Made up for the test: keys of 3.5 to 3.8 bits per character, and a run that is not random.
+    lower, mixed = "k7x2k9q7m2x5k9z3w8qt", "k7X2k9Q7m2X5b9z3W8rt"
+    texts = [lower, lower.upper(), mixed, f"kk_{lower}", "k7x2" * 8]
+    found = [[tuple(span.values()) for span in spans] for spans in evaluate(spark, texts, secret_spans)]
+    assert found == [
+        [("entropy_lower", 0, 20)],
+        [("entropy_upper", 0, 20)],
+        [("entropy_mixed", 0, 20)],
+        [("entropy_lower", 3, 23)],
+        [],
+    ]
+
+
+def test_nearly_all_random_keys_of_letters_and_digits_are_redacted(spark):
+    # Made up for the test: random keys of the shortest length that is looked for.
+    alphabets = [string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"]
+    alphabets += [string.ascii_letters + string.digits]
+    random = Random(3)
+    keys = ["".join(random.choices(alphabet, k=20)) for _ in range(500) for alphabet in alphabets]
+    redacted = evaluate(spark, keys, redact_secrets)
+    assert min(redacted[number::3].count("[REDACTED]") for number in range(3)) >= 480
+
+
 def test_the_sliding_entropy_equals_a_recount_of_every_window(spark):
     def entropy(window):
         return -sum(count / 12 * log2(count / 12) for count in Counter(window).values())
