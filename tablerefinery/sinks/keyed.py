@@ -1,13 +1,10 @@
 """Merge rows into a partitioned Parquet table at a cost that follows the delivery, not the table."""
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,7 +52,7 @@ class KeyedTable:
 
     def files(self) -> pa.Table:
         """Each `file` of the table, relative to `rows`, with its partition and its range of keys."""
-        return self._file_lists.batch(self.writes() - 1).toArrow()
+        return self._file_list().toArrow()
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -75,12 +72,13 @@ class KeyedTable:
         if not self.exists():
             return self.overwrite(rows)
         replacing = changes.where("stored IS NOT NULL")
-        paths = replacing.select("stored._file").distinct().selectExpr(self._relative_path).toArrow()["file"]
+        paths = replacing.select("stored._file").distinct().selectExpr(self._relative_path).toArrow()
+        kept_files = self._file_list()
         if len(paths):
-            neighbours = self._join_keys(self._scan(paths.to_pylist()), replacing, "left_anti")
+            neighbours = self._join_keys(self._scan(paths["file"].to_pylist()), replacing, "left_anti")
             rows = rows.select(*self._columns).union(neighbours.select(*self._columns))
-        files = self.files()
-        self._commit(rows, files.filter(pc.invert(pc.is_in(files["file"], paths.combine_chunks()))))
+            kept_files = kept_files.join(self.location.spark.createDataFrame(paths), "file", "left_anti")
+        self._commit(rows, kept_files)
 
     def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """`pair` rows, let `resolve` choose and change them, `apply` its result and return that.
@@ -119,6 +117,9 @@ class KeyedTable:
     def _relative_path(self) -> str:
         return f"substring_index(url_decode(replace(_file, '+', '%2B')), '/', -{len(self.partition_by) + 2}) AS file"
 
+    def _file_list(self) -> DataFrame:
+        return self._file_lists.batch(self.writes() - 1)
+
     def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         """With few `rows`, the stored ones are only scanned, never shuffled."""
         keys = rows.select(*self.key)
@@ -141,30 +142,23 @@ class KeyedTable:
 
     def _files_in_reach(self, incoming: DataFrame) -> list[str]:
         """The files whose range holds an incoming key; for many keys, whose range meets that of the keys."""
-        wanted = self._ranges(incoming, self._clustered_by[0]).limit(MAX_LISTED_VALUES + 1).toArrow()
-        if len(wanted) > MAX_LISTED_VALUES:
-            wanted = self._ranges(incoming).toArrow()
-        with_null = set(wanted.filter(wanted["has_null"])["partition"].to_pylist())
-        spans = defaultdict(list)
-        for span in wanted.drop_null().sort_by("high").to_pylist():
-            spans[span["partition"]].append(span)
-
-        def is_reached(file: dict) -> bool:
-            if file["has_null"] and file["partition"] in with_null:
-                return True
-            nearby = spans[file["partition"]] if file["low"] is not None else []
-            first = bisect_left(nearby, file["low"], key=lambda span: span["high"])
-            return first < len(nearby) and nearby[first]["low"] <= file["high"]
-
-        return [file["file"] for file in self.files().to_pylist() if is_reached(file)]
-
-    def _commit(self, rows: DataFrame, kept_files: pa.Table | None) -> None:
+        wanted = self._ranges(incoming, self._clustered_by[0])
+        if wanted.limit(MAX_LISTED_VALUES + 1).count() > MAX_LISTED_VALUES:
+            wanted = self._ranges(incoming)
+        is_reached = F.expr(
+            "listed.partition = wanted.partition"
+            " AND (listed.has_null AND wanted.has_null OR listed.low <= wanted.high AND wanted.low <= listed.high)"
+        )
+        reached = self._file_list().alias("listed").join(F.broadcast(wanted.alias("wanted")), is_reached, "left_semi")
+        return reached.select("file").toArrow()["file"].to_pylist()
+
+    def _commit(self, rows: DataFrame, kept_files: DataFrame | None) -> None:
         spark, number = self.location.spark, self.writes()
         folder, order = f"write_no={number}", [*self.partition_by, *self._clustered_by]
         clustered = rows.select(*self._columns).repartitionByRange(*order).sortWithinPartitions(*order)
         writer = clustered.write.options(maxRecordsPerFile=ROWS_PER_FILE.read(spark), partitionOverwriteMode="static")
         writer.parquet((self.location / "rows" / folder).uri, "overwrite", list(self.partition_by))
         files = self._ranges(self._scan([folder]), "_file").selectExpr(self._relative_path, "* EXCEPT (_file)")
-        if kept_files:
-            files = files.union(spark.createDataFrame(kept_files))
-        self._file_lists.write(number, files.coalesce(1))
+        if kept_files is not None:
+            files = files.unionByName(kept_files)
+        self._file_lists.write(number, files.hint("rebalance"))

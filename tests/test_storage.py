@@ -96,6 +96,22 @@ def test_a_merge_opens_only_the_files_in_reach(spark, many_files, monkeypatch):
     assert 10 <= opened("050", "150") <= 14
 
 
+def test_a_merge_never_collects_the_whole_list_of_files(spark, many_files, monkeypatch):
+    frame_class, collected = type(many_files.read()), []
+    to_arrow = frame_class.toArrow
+
+    def recorded(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_class, "toArrow", recorded)
+        many_files.upsert(frame(spark, SCHEMA, [(2023, "050", 2.0)]))
+
+    assert max(map(len, collected)) == 1
+    assert_same_rows(many_files.read(), {row[:2]: row for row in [*ROWS, (2023, "050", 2.0)]}.values())
+
+
 def test_new_keys_are_added_without_rewriting_anything(spark, many_files):
     before, new = live_files(many_files), [(2023, "050x", 2.0), (2024, "050", 2.0)]
     many_files.upsert(frame(spark, SCHEMA, new))
