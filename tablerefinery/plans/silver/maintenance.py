@@ -60,6 +60,17 @@ def split_at(typed: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return typed.where(earlier), typed.where(~earlier)
 
 
+def join_changes(silver: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored silver rows with the further columns of a merge's `changes`, null where it left a row alone.
+
+    A row that was ingested before all of the changes is none of them, and is not shuffled for the join.
+    """
+    first_change = changes.agg(F.min("ingested_at")).scalar()
+    is_recent = F.coalesce(F.col("ingested_at") >= first_change, F.lit(False))
+    joined = null_safe_join(silver.where(is_recent), changes.drop("ingested_at"), MUNICIPAL.key, "left")
+    return joined.unionByName(silver.where(~is_recent), allowMissingColumns=True)
+
+
 def _with_outcome(table: KeyedTable, changes: DataFrame, otherwise: str) -> DataFrame:
     outcomes = changes.select(*table.key, "outcome")
     return null_safe_join(table.read(), outcomes, table.key, "left").fillna(otherwise, ["outcome"])

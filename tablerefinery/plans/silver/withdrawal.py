@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerefinery.operators.joins import lookup_join, null_safe_join, where_in
-from tablerefinery.plans.silver.maintenance import merge_delivery, merged_table, storable_silver
+from tablerefinery.plans.silver.maintenance import join_changes, merge_delivery, merged_table, storable_silver
 from tablerefinery.plans.silver.results import typed_results
 from tablerefinery.plans.specs import MUNICIPAL
 from tablerefinery.session import checkpoint
@@ -29,23 +29,21 @@ def withdraw_files(warehouse: Warehouse, typed: DataFrame, files: DataFrame) ->
     """Remove the rows of each `source_file` in `files` from the merged table.
 
     A key falls back to its first row among `typed` from a file that was never withdrawn, now or
-    earlier, and is deleted if it has none. Returns the affected keys with their `outcome` and
-    `withdrawn_file`. Withdrawing a file again changes nothing.
+    earlier, and is deleted if it has none. Returns the affected keys with their `outcome`,
+    `withdrawn_file` and new `ingested_at`. Withdrawing a file again changes nothing.
     """
     table, record = merged_table(warehouse), BatchTable(warehouse.location(WITHDRAWN_FILES), "source_file string")
     record.write(record.next_batch_no(), files.select("source_file"))
     withdrawn = record.read().select("source_file")
 
-    affected = checkpoint(
-        where_in(table.read(), "_source_file", withdrawn.toDF("_source_file")).selectExpr(
-            *table.key, "_source_file AS withdrawn_file"
-        )
-    )
-    same_keys = lookup_join(typed, affected.select(*table.key), table.key, "left_semi")
-    successors = storable_silver(lookup_join(same_keys, withdrawn, ["source_file"], "left_anti"))
-    fates = null_safe_join(affected, successors, table.key, "left").withColumn("deleted", F.isnull("sheet_row"))
-    changes = table.merge(fates, lambda paired: paired)
-    return changes.selectExpr(*table.key, "if(deleted, 'deleted', 'replaced') AS outcome", "withdrawn_file")
+    affected = checkpoint(where_in(table.read(), "_source_file", withdrawn.toDF("_source_file")).select(*table.key))
+    still_listed = lookup_join(typed, withdrawn, ["source_file"], "left_anti")
+    successors = checkpoint(storable_silver(lookup_join(still_listed, affected, table.key, "left_semi")))
+    orphans = null_safe_join(affected, successors, table.key, "left_anti")
+    fates = successors.unionByName(orphans, allowMissingColumns=True).withColumn("deleted", F.isnull("sheet_row"))
+    changes = table.merge(fates, lambda paired: paired.withColumn("withdrawn_file", F.col("stored._source_file")))
+    outcome = "if(deleted, 'deleted', 'replaced') AS outcome"
+    return changes.selectExpr(*table.key, outcome, "withdrawn_file", "ingested_at")
 
 
 def silver_file_withdrawal(
@@ -62,7 +60,7 @@ def silver_file_withdrawal(
         merge_delivery(table, typed)
     names = superseded_files(typed) if files is None else spark.createDataFrame(list(zip(files)), "source_file string")
     changes = withdraw_files(warehouse, typed, names)
-    remaining = null_safe_join(table.read(), changes, table.key, "left").fillna("kept", ["outcome"])
+    remaining = join_changes(table.read(), changes.where("outcome = 'replaced'")).fillna("kept", ["outcome"])
     every_key = remaining.unionByName(changes.where("outcome = 'deleted'"), allowMissingColumns=True)
     return every_key.select(
         *table.key, "outcome", "withdrawn_file", "co_uf", *MUNICIPAL.measures, "_source_file", "sheet_row"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablerefinery.functions.names import literal_path, quoted, quoted_list
-from tablerefinery.operators.joins import MAX_LISTED_VALUES, choose_join, null_safe_join
+from tablerefinery.operators.dedup import keep_first
+from tablerefinery.operators.joins import MAX_LISTED_VALUES, Join, choose_join, null_safe_join
 from tablerefinery.session import Setting, checkpoint
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.storage import Location
@@ -18,13 +19,14 @@ from tablerefinery.sinks.storage import Location
 # Files are cut at Spark's advisory partition size in bytes, and at this many rows.
 ROWS_PER_FILE = Setting("spark.tablerefinery.rowsPerFile", 1_000_000)
 # The names that a merge uses for itself, and that a table's columns must therefore avoid.
-MERGE_COLUMNS = ("stored", "deleted", "_file")
+MERGE_COLUMNS = ("stored", "deleted", "_file", "_place")
 
 
 def beats_stored(order: Sequence[str], comparison: Literal["<", ">"]) -> Column:
     """In a merge: whether an incoming row's key is new, or its `order` is lower or higher than stored."""
     stored_order = ", ".join(f"stored.{column}" for column in order)
-    return F.expr(f"stored IS NULL OR struct({quoted_list(order)}) {comparison} struct({stored_order})")
+    # A test of the whole struct for null would make the merge read and shuffle every stored column.
+    return F.expr(f"stored._file IS NULL OR struct({quoted_list(order)}) {comparison} struct({stored_order})")
 
 
 @dataclass(frozen=True)
@@ -68,15 +70,18 @@ class KeyedTable:
 
     def apply(self, changes: DataFrame) -> None:
         """Write checkpointed rows of `pair` in place of their `stored` ones. A true `deleted` only removes that."""
-        rows = changes.where("NOT deleted") if "deleted" in changes.columns else changes
+        changes = changes if "deleted" in changes.columns else changes.withColumn("deleted", F.lit(False))
+        rows = changes.where("NOT deleted")
         if not self.exists():
             return self.overwrite(rows)
-        replacing = changes.where("stored IS NOT NULL")
+        replacing = changes.where("stored._file IS NOT NULL")
         paths = replacing.select("stored._file").distinct().selectExpr(self._relative_path).toArrow()
         kept_files = self._file_list()
         if len(paths):
-            neighbours = self._join_keys(self._scan(paths["file"].to_pylist()), replacing, "left_anti")
-            rows = rows.select(*self._columns).union(neighbours.select(*self._columns))
+            # Too many keys to broadcast get no join: their stored rows give way in the shuffle of the write.
+            stored = self._scan(paths["file"].to_pylist())
+            stored = self._join_keys(stored, replacing, "left_anti", otherwise=lambda unjoined, *_: unjoined)
+            rows = self._overlay(stored, changes)
             kept_files = kept_files.join(self.location.spark.createDataFrame(paths), "file", "left_anti")
         self._commit(rows, kept_files)
 
@@ -87,7 +92,9 @@ class KeyedTable:
         twice. Columns that the table lacks are returned but not stored.
         """
         changes = resolve(self.pair(incoming))
-        changes = checkpoint(changes) if self.exists() else changes
+        if self.exists():
+            # `apply` needs only the file, so the join carries just the stored columns that `resolve` has used.
+            changes = checkpoint(changes.withColumn("stored", F.struct("stored._file")))
         self.apply(changes)
         return changes.drop("stored")
 
@@ -107,6 +114,10 @@ class KeyedTable:
     def _clustered_by(self) -> list[str]:
         return [column for column in self.key if column not in self.partition_by]
 
+    @property
+    def _file_order(self) -> list[str]:
+        return [*self.partition_by, *self._clustered_by]
+
     @property
     def _file_lists(self) -> BatchTable:
         bound = StructType.fromDDL(self.schema)[self._clustered_by[0]].dataType.simpleString()
@@ -120,10 +131,18 @@ class KeyedTable:
     def _file_list(self) -> DataFrame:
         return self._file_lists.batch(self.writes() - 1)
 
-    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str, otherwise: Join = null_safe_join) -> DataFrame:
         """With few `rows`, the stored ones are only scanned, never shuffled."""
         keys = rows.select(*self.key)
-        return choose_join(keys, otherwise=null_safe_join)(stored, keys, self.key, how)
+        return choose_join(keys, otherwise)(stored, keys, self.key, how)
+
+    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The `stored` rows after `changes`, in the order of the files. No key has more than two rows to move."""
+        versions = changes.selectExpr(*self._columns, "deleted", "false AS stored").union(
+            stored.selectExpr(*self._columns, "false AS deleted", "true AS stored")
+        )
+        ranged = versions.repartitionByRange(*self._file_order)
+        return keep_first(ranged, self._file_order, ["stored"]).where("NOT deleted")
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         spark, root = self.location.spark, self.location / "rows"
@@ -154,8 +173,9 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kept_files: DataFrame | None) -> None:
         spark, number = self.location.spark, self.writes()
-        folder, order = f"write_no={number}", [*self.partition_by, *self._clustered_by]
-        clustered = rows.select(*self._columns).repartitionByRange(*order).sortWithinPartitions(*order)
+        folder = f"write_no={number}"
+        # Unlike a repartition, this costs neither a shuffle nor a sort if the rows are in that order already.
+        clustered = rows.select(*self._columns).orderBy(*self._file_order)
         writer = clustered.write.options(maxRecordsPerFile=ROWS_PER_FILE.read(spark), partitionOverwriteMode="static")
         writer.parquet((self.location / "rows" / folder).uri, "overwrite", list(self.partition_by))
         files = self._ranges(self._scan([folder]), "_file").selectExpr(self._relative_path, "* EXCEPT (_file)")

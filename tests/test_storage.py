@@ -17,8 +17,9 @@ from tablerefinery.sinks.keyed import ROWS_PER_FILE, KeyedTable
 from tablerefinery.sinks.storage import Location
 from tablerefinery.sinks.warehouse import Warehouse
 from tests.support.awkward import AS_IF_LARGE
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, physical_plan, tuples
 from tests.support.faults import stopping_at
+from tests.support.shuffles import computed_frames, shuffles_of
 from tests.support.tables import extras, frame, sheet_row, stored_files, utc
 
 SCHEMA = "ano bigint, code string, rate double"
@@ -85,6 +86,22 @@ def test_a_merge_rewrites_only_the_files_with_a_changed_key_and_each_once(spark,
     assert_same_rows(many_files.read(), {row[:2]: row for row in ROWS + changed}.values())
 
 
+def test_a_large_merge_reads_and_shuffles_the_stored_values_once(spark, many_files, as_if_large):
+    replaced, deleted = [(None, None), (2023, "050"), (2023, "")], [(2023, None), (None, "007"), (2024, "absent")]
+    keys = [(*key, key in deleted) for key in replaced + deleted]
+
+    with computed_frames(spark) as frames:
+        many_files.merge(
+            frame(spark, "ano bigint, code string, deleted boolean", keys),
+            lambda paired: paired.selectExpr("*", "double(ano) AS rate"),
+        )
+
+    untouched = [row for row in ROWS if row[:2] not in replaced + deleted]
+    assert_same_rows(many_files.read(), [*untouched, (None, None, None), (2023, "050", 2023.0), (2023, "", 2023.0)])
+    assert shuffles_of("rate", frames) == 1
+    assert sum(physical_plan(rows).count("rate:double") for rows in frames) == 1
+
+
 def test_a_merge_opens_only_the_files_in_reach(spark, many_files, monkeypatch):
     def opened(*codes):
         paired = many_files.pair(frame(spark, SCHEMA, [(2023, code, 2.0) for code in codes]))

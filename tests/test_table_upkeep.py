@@ -1,13 +1,15 @@
 """Withdrawing workbooks from a stored table, and evolving its columns."""
 
+from tablerefinery.plans.silver import maintenance
 from tablerefinery.plans.silver.evolution import EvolvingSilver, silver_schema_evolution
-from tablerefinery.plans.silver.maintenance import merged_table
+from tablerefinery.plans.silver.maintenance import merge_delivery, merged_table
 from tablerefinery.plans.silver.results import typed_results
 from tablerefinery.plans.silver.withdrawal import silver_file_withdrawal
 from tablerefinery.sinks.keyed import KeyedTable
 from tablerefinery.sinks.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_at
+from tests.support.shuffles import computed_frames, rows_shuffled, shuffles_of
 from tests.support.tables import extras, sheet_row, utc
 
 NEW = {"landed_at": utc(2026, 1, 1)}
@@ -44,6 +46,38 @@ def test_keys_fall_back_or_go_and_never_return_to_a_withdrawn_file(spark, tables
     assert tuples(merged_table(warehouse).read()) == []
 
 
+def test_a_successor_is_shuffled_only_to_be_chosen_matched_and_written(spark, tables, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [sheet_row(1, 3, None, None, "1"), sheet_row(1, 4, "2023", "a", "2"), sheet_row(2, 3, None, None, None)]
+    data_dir = tables(municipal_results=rows * 2)
+    merge_delivery(merged_table(warehouse), typed_results(spark, data_dir))
+
+    with computed_frames(spark) as frames:
+        result = silver_file_withdrawal(spark, data_dir, warehouse, ["file_1.xlsx"])
+
+    assert_same_rows(
+        result.select("ano", "outcome", "_source_file"), [(None, "replaced", "file_2.xlsx"), (2023, "deleted", None)]
+    )
+    assert shuffles_of("extras", frames) == 3
+
+
+REVISED = [sheet_row(1, 3 + number, "2023", str(number), "1") for number in range(50)]
+REVISED += [sheet_row(2, 3, None, None, "2"), sheet_row(3, 3, None, None, "3", source_file="file_2_v2.xlsx")]
+
+
+def test_kept_rows_are_reported_without_a_shuffle(spark, tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    result = silver_file_withdrawal(spark, tables(municipal_results=REVISED))
+    assert 0 < rows_shuffled(result) < 25
+    assert_same_rows(result.groupBy("outcome").count(), [("kept", 50), ("replaced", 1)])
+
+
+def test_outcomes_are_right_even_if_the_clock_goes_back(spark, tables, monkeypatch):
+    monkeypatch.setattr(maintenance, "utc_now", iter([utc(2026, 1, 2), utc(2026, 1, 1)]).__next__)
+    result = silver_file_withdrawal(spark, tables(municipal_results=REVISED))
+    assert_same_rows(result.groupBy("outcome").count(), [("kept", 50), ("replaced", 1)])
+
+
 FIRST = [
     sheet_row(2, 3, "2023", "a", "1", **extras(("N", "int", "03"), ("Old", "bool", "True"), ("ANO", "int", "7"))),
     sheet_row(2, 4, "2024", "a", "1", **extras(("N", "int", "4"), ("Old", "bool", "False"))),
