silver_schema_evolution: deduplicate in the shuffle of the write

Symptom: Loading the table and retyping a column shuffled about 16 times the bytes of the input.
Evidence: On 816,114 rows (22 MB), whole rows went through five shuffles: three by key hash to deduplicate (53, 44 and 96 MB) and two by key range to write (56 and 102 MB). Finding the ranges read 149 MB of them a second time.
Fix: The first load of the evolving or merged table, and a retyping, now choose each key's first row inside the range shuffle that the write needs anyway. Keys are counted first, so that hot keys, or all keys of an input full of repeats, are still reduced before they move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1065 -> 1083 s, shuffle 3.69 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.36 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 4263 -> 4407 s, shuffle 22.70 -> 9.32 GB, spill 3.71 -> 0.09 GB, read 3.25 -> 8.17 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 988 -> 1119 s, shuffle 3.69 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.36 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerefinery.functions.names import quoted
+from tablerefinery.operators.joins import hot_keys, is_hot
+from tablerefinery.operators.quality import count_copies
+from tablerefinery.session import checkpoint
 
 
 def leading_rows(
@@ -26,6 +29,23 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return leading_rows(rows, key, order, 1, "_place").drop("_place")
 
 
+def keep_first_sorted(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`keep_first` for rows that will be sorted by `key` next: one shuffle into ranges of keys serves both.
+
+    Spark cannot reduce rows before such a shuffle, so the keys are counted now and the hot ones are
+    reduced on their own. With more than two rows to a key on average, it is cheaper to reduce them all.
+    """
+    copies = checkpoint(count_copies(rows, key))
+    hot = F.broadcast(checkpoint(hot_keys(copies, key, "copies")))
+    (often_repeated,) = copies.join(hot, is_hot(key), "left_anti").selectExpr("avg(copies) > 2").first()
+    if often_repeated:
+        return keep_first(rows, key, order)
+    if not hot.isEmpty():
+        reduced = keep_first(rows.join(hot, is_hot(key), "left_semi"), key, order)
+        rows = rows.join(hot, is_hot(key), "left_anti").unionByName(reduced)
+    return keep_first(rows.repartitionByRange(*map(quoted, key)), key, order)
+
+
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the highest `order` for each key."""
     return leading_rows(rows, key, [F.desc(column) for column in order], 1, "_place").drop("_place")

@@ -77,12 +77,13 @@ class EvolvingSilver:
         """Merge typed rows by the keep-first rule. Rows that lose still count for the types of the columns."""
         before = self.columns()
         after = self._evolved(before, typed)
-        table, delivery = self._table(after), storable_silver(typed)
+        table = self._table(after)
         self._column_lists.write(table.writes(), local_rows(typed.sparkSession, after, _EXTRA_COLUMN))
         if any(old.stored_type != new.stored_type for old, new in zip(before, after)):
-            stored = self._table([]).read()
-            table.overwrite(_with_extra_columns(MUNICIPAL.first_rows(stored.unionByName(delivery)), after))
+            survivors = storable_silver(typed, to_sort=True, stored=self._table([]).read())
+            table.overwrite(_with_extra_columns(survivors, after))
         else:
+            delivery = storable_silver(typed, to_sort=not table.exists())
             table.merge(_with_extra_columns(delivery, after), lambda rows: rows.where(beats_stored(SHEET_ORDER, "<")))
 
     def _table(self, columns: list[ExtraColumn]) -> KeyedTable:

@@ -48,9 +48,15 @@ def current_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.location(CURRENT_TABLE), schema, MUNICIPAL.key, MUNICIPAL.partition_by)
 
 
-def storable_silver(typed: DataFrame) -> DataFrame:
-    """The first of the typed rows of each key, with the columns of SILVER_SCHEMA."""
-    survivors = first_per_key(typed).select(*MUNICIPAL.columns, *PASS_THROUGH, *_LANDING_ORDER, "_source_file")
+def storable_silver(typed: DataFrame, to_sort: bool = False, stored: DataFrame | None = None) -> DataFrame:
+    """The first of the typed rows of each key, with the columns of SILVER_SCHEMA; see `TableSpec.first_rows`.
+
+    Silver rows that are already `stored` compete in the same shuffle, and keep their audit columns.
+    """
+    if stored is not None:
+        earlier = stored.withColumnRenamed("_source_file", "source_file")
+        return first_per_key(earlier.union(MUNICIPAL.stamped(typed, utc_now()).select(*earlier.columns)), to_sort)
+    survivors = first_per_key(typed, to_sort).select(*MUNICIPAL.columns, *PASS_THROUGH, *_LANDING_ORDER, "_source_file")
     return MUNICIPAL.stamped(survivors, utc_now())
 
 
@@ -87,7 +93,7 @@ def merge_delivery(table: KeyedTable, typed: DataFrame) -> DataFrame:
         winners = paired.where(beats_stored(SHEET_ORDER, "<"))
         return winners.withColumn("outcome", F.expr("if(stored IS NULL, 'inserted', 'replaced')"))
 
-    return table.merge(storable_silver(typed), earlier_rows_win)
+    return table.merge(storable_silver(typed, to_sort=not table.exists()), earlier_rows_win)
 
 
 def upsert_corrections(table: KeyedTable, typed: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ def typed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return MUNICIPAL.typed(read_table(spark, data_dir, "municipal_results"))
 
 
-def first_per_key(typed: DataFrame) -> DataFrame:
+def first_per_key(typed: DataFrame, to_sort: bool = False) -> DataFrame:
     """The typed municipal rows that survive deduplication, with their file as `_source_file`."""
-    return MUNICIPAL.first_rows(typed).withColumnRenamed("source_file", "_source_file")
+    return MUNICIPAL.first_rows(typed, to_sort=to_sort).withColumnRenamed("source_file", "_source_file")
 
 
 def _with_own_target(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tablerefinery.errors import SetupError
 from tablerefinery.functions.names import quoted
 from tablerefinery.operators.conform import add_audit_columns, coerce_integers, coerce_measures, normalize_text
-from tablerefinery.operators.dedup import keep_first
+from tablerefinery.operators.dedup import keep_first, keep_first_sorted
 from tablerefinery.operators.quality import key_quality
 from tablerefinery.sources.tables import INDEX_EDITIONS, MEASURES
 
@@ -86,9 +86,12 @@ class TableSpec:
         rows = normalize_text(coerce_integers(raw, self.integers, strict), self.texts, self.null_text)
         return coerce_measures(rows, self.measures)
 
-    def first_rows(self, typed: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
-        """The silver rule: per key, the whole row that stands first in the input, however poor its values."""
-        return keep_first(typed, self.sort_key, order)
+    def first_rows(self, typed: DataFrame, order: Sequence[str] = SHEET_ORDER, to_sort: bool = False) -> DataFrame:
+        """The silver rule: per key, the whole row that stands first in the input, however poor its values.
+
+        Set `to_sort` if the rows will be sorted by `key` next, which then needs no shuffle of its own.
+        """
+        return keep_first_sorted(typed, self.key, order) if to_sort else keep_first(typed, self.sort_key, order)
 
     def stamped(self, rows: DataFrame, run_at: datetime) -> DataFrame:
         """Rows with this table's audit columns."""

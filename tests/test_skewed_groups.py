@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablerefinery.operators import joins
-from tablerefinery.operators.dedup import keep_first
+from tablerefinery.operators.dedup import keep_first, keep_first_sorted
 from tablerefinery.operators.fuzzy import join_within_one_edit
 from tablerefinery.operators.ordered import SLICE, cumulate, slice_in_order, standings, with_neighbours
 from tablerefinery.operators.raking import rake
@@ -17,6 +17,7 @@ from tablerefinery.operators.trimming import trim_outliers
 from tablerefinery.session import HOT_KEY_ROWS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, physical_plan, tuples
+from tests.support.shuffles import rows_shuffled
 from tests.support.tables import frame
 
 ROWS = 6000
@@ -36,6 +37,27 @@ def test_deduplication_thins_a_hot_key_out_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in below_the_shuffle
 
 
+@pytest.mark.parametrize(
+    ("code", "position", "most_shuffled"),
+    [
+        pytest.param("nullif(id % 5000, 7)", "-id", ROWS, id="few repeats"),
+        pytest.param("nvl2(team, id, NULL)", "nullif(id, 8)", ROWS / 3 + 10, id="hot null key"),
+        pytest.param("nvl2(team, id, 0)", "0", ROWS / 3 + 10, id="hot exact copies"),
+        pytest.param("id DIV 50", "id", 2 * ROWS / 50, id="many repeats"),
+    ],
+)
+def test_deduplicating_and_sorting_moves_a_row_once_and_a_repeated_key_hardly(skewed, code, position, most_shuffled):
+    rows = skewed.selectExpr(f"{code} AS code", f"{position} AS position")
+    firsts = keep_first_sorted(rows, ["code"], ["position"]).orderBy("code")
+
+    assert 0 < rows_shuffled(firsts) <= most_shuffled
+    assert tuples(firsts) == tuples(keep_first(rows, ["code"], ["position"]).orderBy("code"))
+
+
+def test_deduplicating_and_sorting_no_rows_gives_none(skewed):
+    assert keep_first_sorted(skewed.where("id < 0"), ["team"], ["id"]).isEmpty()
+
+
 def test_only_the_large_group_is_sliced_and_evenly_even_inside_one_tie(skewed):
     sizes = Counter(tuples(slice_in_order(skewed, ["team"], ["score", "id"]).select(SLICE)))
     assert sizes.pop((None,)) == ROWS / 3

@@ -106,6 +106,25 @@ def test_a_delivery_retypes_old_rows_even_if_its_own_row_loses(spark, tables, wa
     assert_same_rows(reopened.read(), before)
 
 
+def test_a_first_load_and_a_retyping_each_shuffle_their_rows_once(spark, tables, warehouse):
+    def merge(*rows):
+        typed = typed_results(spark, tables(municipal_results=list(rows)))
+        with computed_frames(spark) as frames:
+            table.merge(typed)
+        assert shuffles_of("extras", frames) == 1
+        return max(tuples(table.read().select("ingested_at")))
+
+    table, keyless = EvolvingSilver(warehouse), sheet_row(2, 5, None, None, None, no_tp_rede=None)
+    loaded_at = merge(*FIRST, keyless, keyless)
+    retyped_at = merge(keyless | {"file_no": 1} | extras(("N", "text", "x")), sheet_row(3, 3, "2023", "a", "1"))
+
+    assert loaded_at < retyped_at
+    assert_same_rows(
+        table.read().select("ano", "file_no", "n", "ingested_at"),
+        [(2023, 2, "03", *loaded_at), (2024, 2, "4", *loaded_at), (None, 1, "x", *retyped_at)],
+    )
+
+
 def test_a_stopped_retyping_changes_nothing_and_a_new_column_rewrites_nothing(spark, tables, warehouse):
     table = EvolvingSilver(warehouse)
 
