silver_incremental_merge: join only the rows that can have a match

Symptom: A first load and one merge shuffled about 14 times the bytes of the input.
Evidence: On 816,114 rows (22 MB), the whole delivery was shuffled again (50 MB) to look for stored rows, even for a year that the table did not have, and the whole merged table (31 MB) to label it.
Fix: Rows of a partition that the table lacks bypass both joins, and rows that landed before every change bypass the labelling join. Of the stored rows only the key, position and file are joined.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 848 -> 941 s, shuffle 3.50 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.92 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3029 -> 3098 s, shuffle 23.51 -> 11.57 GB, spill 1.68 -> 1.43 GB, read 3.14 -> 5.58 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 903 -> 972 s, shuffle 3.50 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.92 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -66,20 +66,20 @@ def split_at(typed: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return typed.where(earlier), typed.where(~earlier)
 
 
-def join_changes(silver: DataFrame, changes: DataFrame) -> DataFrame:
+def join_changes(silver: DataFrame, changes: DataFrame, time: str) -> DataFrame:
     """Stored silver rows with the further columns of a merge's `changes`, null where it left a row alone.
 
-    A row that was ingested before all of the changes is none of them, and is not shuffled for the join.
+    A row whose `time` lies before that of all the changes is none of them, and is not shuffled for the join.
     """
-    first_change = changes.agg(F.min("ingested_at")).scalar()
-    is_recent = F.coalesce(F.col("ingested_at") >= first_change, F.lit(False))
-    joined = null_safe_join(silver.where(is_recent), changes.drop("ingested_at"), MUNICIPAL.key, "left")
+    first_change = changes.agg(F.min(time)).scalar()
+    is_recent = F.coalesce(F.col(time) >= first_change, F.lit(False))
+    joined = null_safe_join(silver.where(is_recent), changes.drop(time), MUNICIPAL.key, "left")
     return joined.unionByName(silver.where(~is_recent), allowMissingColumns=True)
 
 
-def _with_outcome(table: KeyedTable, changes: DataFrame, otherwise: str) -> DataFrame:
-    outcomes = changes.select(*table.key, "outcome")
-    return null_safe_join(table.read(), outcomes, table.key, "left").fillna(otherwise, ["outcome"])
+def _with_outcome(stored: DataFrame, changes: DataFrame, otherwise: str) -> DataFrame:
+    outcomes = changes.select(*MUNICIPAL.key, "landed_at", "outcome")
+    return join_changes(stored, outcomes, "landed_at").fillna(otherwise, ["outcome"])
 
 
 def merge_delivery(table: KeyedTable, typed: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def merge_delivery(table: KeyedTable, typed: DataFrame) -> DataFrame:
 
     def earlier_rows_win(paired: DataFrame) -> DataFrame:
         winners = paired.where(beats_stored(SHEET_ORDER, "<"))
-        return winners.withColumn("outcome", F.expr("if(stored IS NULL, 'inserted', 'replaced')"))
+        return winners.withColumn("outcome", F.expr("if(stored._file IS NULL, 'inserted', 'replaced')"))
 
     return table.merge(storable_silver(typed, to_sort=not table.exists()), earlier_rows_win)
 
@@ -128,7 +128,11 @@ def silver_incremental_merge(
     first_load, delivery = split_at(typed_results(spark, data_dir), cutoff)
     if not table.exists():
         merge_delivery(table, first_load)
-    merged = _with_outcome(table, merge_delivery(table, delivery), otherwise="kept")
+    in_known_year = table.may_be_stored()
+    changes = merge_delivery(table, delivery).where(in_known_year)
+    stored = table.read()
+    new_years = stored.where(~in_known_year).withColumn("outcome", F.lit("inserted"))
+    merged = _with_outcome(stored.where(in_known_year), changes, otherwise="kept").unionByName(new_years)
     return merged.select(*MUNICIPAL.columns, *SHEET_ORDER, "outcome")
 
 
@@ -143,7 +147,8 @@ def silver_correction_upsert(
     first_load, delivery = split_at(typed_results(spark, data_dir), cutoff)
     if not table.exists():
         upsert_corrections(table, first_load)
-    current = _with_outcome(table, upsert_corrections(table, delivery), otherwise="unchanged")
+    changes = upsert_corrections(table, delivery)
+    current = _with_outcome(table.read(), changes, otherwise="unchanged")
     return current.select(*MUNICIPAL.columns, "source_file", "landed_at", "outcome")
 
 

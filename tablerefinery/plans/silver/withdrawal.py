@@ -60,7 +60,8 @@ def silver_file_withdrawal(
         merge_delivery(table, typed)
     names = superseded_files(typed) if files is None else spark.createDataFrame(list(zip(files)), "source_file string")
     changes = withdraw_files(warehouse, typed, names)
-    remaining = join_changes(table.read(), changes.where("outcome = 'replaced'")).fillna("kept", ["outcome"])
+    replaced = changes.where("outcome = 'replaced'")
+    remaining = join_changes(table.read(), replaced, "ingested_at").fillna("kept", ["outcome"])
     every_key = remaining.unionByName(changes.where("outcome = 'deleted'"), allowMissingColumns=True)
     return every_key.select(
         *table.key, "outcome", "withdrawn_file", "co_uf", *MUNICIPAL.measures, "_source_file", "sheet_row"

@@ -60,13 +60,25 @@ class KeyedTable:
         """The stored rows."""
         return self._scan(self.files()["file"].to_pylist()).drop("_file")
 
+    def may_be_stored(self) -> Column:
+        """A test that is false only for the keys of a partition in which the table has no row so far."""
+        partitions = self._file_list().select("partition").distinct().limit(MAX_LISTED_VALUES + 1).collect()
+        if len(partitions) > MAX_LISTED_VALUES:
+            return F.lit(True)
+        # Spark takes an IN list for a selective filter, and would build Bloom filters for the joins that follow.
+        return F.array_contains(F.lit([row.partition for row in partitions]).cast("array<bigint>"), self._partition)
+
     def pair(self, incoming: DataFrame) -> DataFrame:
-        """Add to rows that are unique by key the struct `stored`: the key's stored row, or null."""
-        stored = self._scan([])
-        if self.exists():
-            incoming = checkpoint(incoming)
-            stored = self._join_keys(self._scan(self._files_in_reach(incoming)), incoming, "left_semi")
-        return null_safe_join(incoming, stored.selectExpr(*self.key, "struct(*) AS stored"), self.key, "left")
+        """Add to rows that are unique by key the struct `stored`: the key's stored row, or null.
+
+        The rows of a new partition have none to find, and are not shuffled for the join.
+        """
+        if not self.exists():
+            return self._with_stored(incoming, self._scan([]))
+        incoming, may_be_stored = checkpoint(incoming), self.may_be_stored()
+        sought = incoming.where(may_be_stored)
+        stored = self._join_keys(self._scan(self._files_in_reach(sought)), sought, "left_semi")
+        return self._with_stored(sought, stored).unionByName(incoming.where(~may_be_stored), allowMissingColumns=True)
 
     def apply(self, changes: DataFrame) -> None:
         """Write checkpointed rows of `pair` in place of their `stored` ones. A true `deleted` only removes that."""
@@ -124,6 +136,10 @@ class KeyedTable:
         schema = f"file string, partition bigint, low {bound}, high {bound}, has_null boolean"
         return BatchTable(self.location / "files", schema)
 
+    @property
+    def _partition(self) -> Column:
+        return F.xxhash64(F.lit(0), *self.partition_by)
+
     @property
     def _relative_path(self) -> str:
         return f"substring_index(url_decode(replace(_file, '+', '%2B')), '/', -{len(self.partition_by) + 2}) AS file"
@@ -136,6 +152,9 @@ class KeyedTable:
         keys = rows.select(*self.key)
         return choose_join(keys, otherwise)(stored, keys, self.key, how)
 
+    def _with_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return null_safe_join(rows, stored.selectExpr(*self.key, "struct(*) AS stored"), self.key, "left")
+
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The `stored` rows after `changes`, in the order of the files. No key has more than two rows to move."""
         versions = changes.selectExpr(*self._columns, "deleted", "false AS stored").union(
@@ -155,7 +174,7 @@ class KeyedTable:
     def _ranges(self, rows: DataFrame, *by: str) -> DataFrame:
         """The lowest and highest value of the first clustered column, per partition and `by`."""
         column = self._clustered_by[0]
-        return rows.groupBy(*by, F.xxhash64(F.lit(0), *self.partition_by).alias("partition")).agg(
+        return rows.groupBy(*by, self._partition.alias("partition")).agg(
             F.min(column).alias("low"), F.max(column).alias("high"), F.bool_or(F.isnull(column)).alias("has_null")
         )
 

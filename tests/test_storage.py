@@ -19,7 +19,7 @@ from tablerefinery.sinks.warehouse import Warehouse
 from tests.support.awkward import AS_IF_LARGE
 from tests.support.compare import assert_same_rows, physical_plan, tuples
 from tests.support.faults import stopping_at
-from tests.support.shuffles import computed_frames, shuffles_of
+from tests.support.shuffles import computed_frames, rows_shuffled, shuffles_of
 from tests.support.tables import extras, frame, sheet_row, stored_files, utc
 
 SCHEMA = "ano bigint, code string, rate double"
@@ -136,6 +136,34 @@ def test_new_keys_are_added_without_rewriting_anything(spark, many_files):
     assert_same_rows(many_files.read(), ROWS + new)
 
 
+def test_the_rows_of_a_new_partition_are_paired_without_a_shuffle(spark, many_files, as_if_large):
+    new = [(2024, code, 2.0) for year, code, _ in ROWS if year]
+    paired = many_files.pair(frame(spark, SCHEMA, [*new, (None, None, 2.0), (2023, "", 2.0)]))
+    found = paired.select("ano", "code", "stored.rate")
+
+    assert 0 < rows_shuffled(found) < len(new) / 4
+    assert_same_rows(found, [*((year, code, None) for year, code, _ in new), (None, None, 1.0), (2023, "", None)])
+
+
+def test_a_merge_labels_earlier_rows_and_new_years_without_a_shuffle(spark, tables, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [sheet_row(2, 3 + number, "2023", str(number), "1") for number in range(50)]
+    rows += [sheet_row(3, 3 + number, "2024", str(number), "1", **NEW) for number in range(50)]
+    rows += [sheet_row(4, 3, None, None, None), sheet_row(1, 3, None, None, None, **NEW)]
+    rows += [sheet_row(5, 3, "2023", "7", "2", **NEW), sheet_row(5, 4, "2023", " ", "2", **NEW)]
+    data_dir = tables(municipal_results=rows * 2)
+
+    merged = maintenance.silver_incremental_merge(spark, data_dir, warehouse)
+
+    assert 0 < rows_shuffled(merged) < 25
+    assert_same_rows(
+        merged.groupBy("ano", "outcome").count(),
+        [(2023, "kept", 50), (2023, "inserted", 1), (2024, "inserted", 50), (None, "replaced", 1)],
+    )
+    again = maintenance.silver_incremental_merge(spark, data_dir, warehouse)
+    assert tuples(again.groupBy("outcome").count()) == [("kept", 102)]
+
+
 def test_a_read_after_a_stopped_merge_loses_no_row_and_sees_none_of_its_files(spark, many_files):
     with stopping_at(Location, "touch"):
         many_files.upsert(frame(spark, SCHEMA, [(2023, "050", 2.0), (2025, "a", 2.0)]))
