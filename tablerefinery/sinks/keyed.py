silver_incremental_merge: skip ranking when few keys are replaced

Symptom: A merge that replaced few keys spent needless CPU while writing.
Evidence: On 816,114 rows (22 MB), the write ranked all of its 406,384 rows by key, although a join had already removed the replaced ones.
Fix: Rows are ranked only when the replaced keys are too many to broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 848 -> 941 s, shuffle 3.50 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.92 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3029 -> 3098 s, shuffle 23.51 -> 11.57 GB, spill 1.68 -> 1.43 GB, read 3.14 -> 5.58 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 903 -> 972 s, shuffle 3.50 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.92 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablerefinery.functions.names import literal_path, quoted, quoted_list
 from tablerefinery.operators.dedup import keep_first
-from tablerefinery.operators.joins import MAX_LISTED_VALUES, Join, choose_join, null_safe_join
+from tablerefinery.operators.joins import MAX_LISTED_VALUES, choose_join, null_safe_join
 from tablerefinery.session import Setting, checkpoint
 from tablerefinery.sinks.batches import BatchTable
 from tablerefinery.sinks.storage import Location
@@ -90,10 +90,14 @@ class KeyedTable:
         paths = replacing.select("stored._file").distinct().selectExpr(self._relative_path).toArrow()
         kept_files = self._file_list()
         if len(paths):
-            # Too many keys to broadcast get no join: their stored rows give way in the shuffle of the write.
-            stored = self._scan(paths["file"].to_pylist())
-            stored = self._join_keys(stored, replacing, "left_anti", otherwise=lambda unjoined, *_: unjoined)
-            rows = self._overlay(stored, changes)
+            stored, keys = self._scan(paths["file"].to_pylist()), replacing.select(*self.key)
+            join = choose_join(keys, otherwise=null_safe_join)
+            if join is null_safe_join:
+                # With too many keys to broadcast, replaced rows give way in the shuffle that the write needs anyway.
+                rows = self._overlay(stored, changes)
+            else:
+                neighbours = join(stored, keys, self.key, "left_anti")
+                rows = rows.select(*self._columns).union(neighbours.select(*self._columns))
             kept_files = kept_files.join(self.location.spark.createDataFrame(paths), "file", "left_anti")
         self._commit(rows, kept_files)
 
@@ -147,10 +151,10 @@ class KeyedTable:
     def _file_list(self) -> DataFrame:
         return self._file_lists.batch(self.writes() - 1)
 
-    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str, otherwise: Join = null_safe_join) -> DataFrame:
+    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         """With few `rows`, the stored ones are only scanned, never shuffled."""
         keys = rows.select(*self.key)
-        return choose_join(keys, otherwise)(stored, keys, self.key, how)
+        return choose_join(keys, otherwise=null_safe_join)(stored, keys, self.key, how)
 
     def _with_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return null_safe_join(rows, stored.selectExpr(*self.key, "struct(*) AS stored"), self.key, "left")

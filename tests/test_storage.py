@@ -102,6 +102,12 @@ def test_a_large_merge_reads_and_shuffles_the_stored_values_once(spark, many_fil
     assert sum(physical_plan(rows).count("rate:double") for rows in frames) == 1
 
 
+def test_a_small_merge_does_not_rank_the_rows_that_it_writes(spark, many_files):
+    with computed_frames(spark) as frames:
+        many_files.upsert(frame(spark, SCHEMA, [(None, None, 2.0)]))
+    assert frames and not any("Window" in physical_plan(rows) for rows in frames)
+
+
 def test_a_merge_opens_only_the_files_in_reach(spark, many_files, monkeypatch):
     def opened(*codes):
         paired = many_files.pair(frame(spark, SCHEMA, [(2023, code, 2.0) for code in codes]))
